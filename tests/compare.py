@@ -43,10 +43,13 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert len(found) == len(wanted)
 
 
-def assert_matches_sql(result: DataFrame, job: Job, data_dir: str) -> None:
+def assert_matches_sql(
+    result: DataFrame, job: Job, data_dir: str, ignore_other_columns: bool = False
+) -> None:
     """A result equals what the job's SQL gives on the same tables."""
     expected = connect(data_dir).sql(defining_sql(job)).to_arrow_table()
-    assert_same_table(result.toArrow(), expected)
+    columns = expected.column_names if ignore_other_columns else result.columns
+    assert_same_table(result.select(columns).toArrow(), expected)
 
 
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:

@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from comptoir.session import build_session
+from tests.builders import write_tables
+from tests.rough_tables import rough_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +40,13 @@ def sample_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def tiny_dir(data_root) -> str:
     return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def rough_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("rough"), **rough_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
