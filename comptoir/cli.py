@@ -7,7 +7,7 @@ from argparse import Namespace
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from comptoir.domain.messages import CONTACT_TOPIC, FOOTFALL, SALES, STOCK
 from comptoir.domain.values import PERIOD_END
@@ -21,7 +21,7 @@ from comptoir.session import build_session
 from comptoir.sources.bus import open_bus
 from comptoir.sources.database import Database, open_database
 from comptoir.sources.tables import read_reference_tables, read_table, read_tables, stream_table
-from comptoir.streaming import aggregates, alerts
+from comptoir.streaming import aggregates, alerts, trending
 from comptoir.streaming.delivery import Archive, FanOut
 from comptoir.streaming.end_to_end import run_chain
 from comptoir.streaming.ingest import Ingest, sale_route, sensor_routes
@@ -34,6 +34,7 @@ CREDENTIALS = {"user": "COMPTOIR_DB_USER", "password": "COMPTOIR_DB_PASSWORD"}
 OPTIONS = {
     "--data": {"required": True, "help": "folder of the input tables"},
     "--database": {"required": True, "help": "a jdbc: URL, or a folder that stands in for one"},
+    "--snapshot-from": {"help": "database of the customers, stores and prices (default: --data)"},
     "--bus": {"required": True, "help": "kafka://HOST:PORT,..., or a folder that stands in for it"},
     "--target": {"required": True, "help": "folder of the tables that the job writes"},
     "--checkpoint": {"help": "folder of the restart state (default: inside the target)"},
@@ -46,7 +47,7 @@ OPTIONS = {
 # The streaming monitors and the tables that each follows.
 MONITORS = {
     "sales-rate": (aggregates.SalesRate, ["vente"]),
-    "trending-products": (aggregates.TrendingProducts, ["vente"]),
+    "trending-products": (trending.TrendingProducts, ["vente"]),
     "customer-visits": (aggregates.CustomerVisits, ["vente"]),
     "latest-stock": (aggregates.LatestStock, ["releve_stock"]),
     "store-footfall": (aggregates.StoreFootfall, ["frequentation"]),
@@ -56,9 +57,9 @@ MONITORS = {
 }
 
 
-def _database(spark: SparkSession, args: Namespace) -> Database:
+def _database(spark: SparkSession, address: str) -> Database:
     given = {name: os.environ[key] for name, key in CREDENTIALS.items() if key in os.environ}
-    return open_database(spark, args.database, given)
+    return open_database(spark, address, given)
 
 
 def _pacing(args: Namespace) -> dict:
@@ -68,12 +69,15 @@ def _pacing(args: Namespace) -> dict:
 def load_reference(spark: SparkSession, args: Namespace) -> None:
     """Load the five reference tables under one commit; rejected rows go to the target."""
     tables = read_reference_tables(spark, args.data)
-    load_checked(tables, _database(spark, args), args.target, args.as_of).show()
+    load_checked(tables, _database(spark, args.database), args.target, args.as_of).show()
 
 
 def publish_sales(spark: SparkSession, args: Namespace) -> None:
     """Price the till receipts and publish them as sales."""
-    snapshot = Snapshot.of(*read_tables(spark, args.data, "client", "magasin", "produit"))
+    if args.snapshot_from:
+        snapshot = Snapshot.scan(_database(spark, args.snapshot_from))
+    else:
+        snapshot = Snapshot.of(*read_tables(spark, args.data, "client", "magasin", "produit"))
     receipts = read_tables(spark, args.data, "ticket", "ticket_ligne")
     publish_receipts(*receipts, snapshot, open_bus(spark, args.bus))
 
@@ -86,7 +90,7 @@ def publish_sensors(spark: SparkSession, args: Namespace) -> None:
 
 def publish_contacts(spark: SparkSession, args: Namespace) -> None:
     """Append the contacts to the database, publish them and show what both now hold."""
-    database, bus = _database(spark, args), open_bus(spark, args.bus)
+    database, bus = _database(spark, args.database), open_bus(spark, args.bus)
     deliver_contacts(read_table(spark, args.data, "contact"), database, bus)
     delivered_contacts(database, bus).show()
 
@@ -107,7 +111,8 @@ def ingest_sensors(spark: SparkSession, args: Namespace) -> None:
 
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Archive the raw messages of the four topics."""
-    messages = open_bus(spark, args.bus).stream(SALES.name, STOCK.name, FOOTFALL.name, CONTACT_TOPIC)
+    bus = open_bus(spark, args.bus)
+    messages = bus.stream(SALES.name, STOCK.name, FOOTFALL.name, CONTACT_TOPIC)
     Archive(spark, args.target, **_pacing(args)).start(messages).awaitTermination()
 
 
@@ -149,7 +154,7 @@ def daily_revenue(spark: SparkSession, args: Namespace) -> None:
 def end_to_end(spark: SparkSession, args: Namespace) -> None:
     """Load, publish, consume and report, in order; run it again to resume."""
     bus = open_bus(spark, args.bus)
-    run_chain(spark, args.data, _database(spark, args), bus, args.target).show()
+    run_chain(spark, args.data, _database(spark, args.database), bus, args.target).show()
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
@@ -164,7 +169,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
 STREAM_OPTIONS = ("--target", "--checkpoint", "--every")
 COMMANDS = {
     load_reference: ("--data", "--database", "--target", "--as-of"),
-    publish_sales: ("--data", "--bus"),
+    publish_sales: ("--data", "--bus", "--snapshot-from"),
     publish_sensors: ("--data", "--bus"),
     publish_contacts: ("--data", "--database", "--bus"),
     ingest_sales: ("--data", "--bus", *STREAM_OPTIONS),

@@ -22,9 +22,10 @@ def sale_lines(sales: DataFrame, *fields: str) -> DataFrame:
 
 def baskets(sales: DataFrame) -> DataFrame:
     """The distinct products of each sale that has any, as the ascending array ``items``."""
-    items = F.sort_array(F.array_distinct(F.array_compact("details.produit_id")))
-    sets = sales.select(F.col("sale_id").alias("basket_id"), items.alias("items"))
-    return sets.where(F.array_size("items") > 0)
+    products = F.col("details.produit_id")
+    items = F.sort_array(F.array_distinct(F.array_compact(products)))
+    filled = sales.where(F.array_max(products).isNotNull())
+    return filled.select(F.col("sale_id").alias("basket_id"), items.alias("items"))
 
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:

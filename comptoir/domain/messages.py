@@ -15,9 +15,9 @@ from comptoir.functions.json_text import has_types, json_value, message_key, par
 from comptoir.functions.times import epoch_seconds, iso_text, parse_iso
 
 
-def _once(value: Column) -> Column:
-    """Compute a costly column once per row. Spark copies a plain one into every later filter."""
-    return F.explode(F.array(value))
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column behind a generator. Spark copies a plain one into every later filter."""
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def _byte_faults() -> Column:
@@ -83,22 +83,23 @@ class JsonTopic:
         A message is readable if it is one complete UTF-8 JSON object, each declared field is
         absent, null or of its type, and its event time is a real time in ISO form.
         """
-        parsed = messages.where(F.col("topic") == self.name).withColumn(
-            "_parsed", _once(parse_object(utf8_text("msg_value"), self.schema))
+        own = messages.where(F.col("topic") == self.name)
+        parsed = _computed_once(own, "_parsed", parse_object(utf8_text("msg_value"), self.schema))
+        raw, typed = F.col("_parsed"), F.col("_typed")
+        converted = parsed.withColumn("_typed", raw.try_cast(self.schema)).withColumn(
+            "_time", parse_iso(typed[self.time_field])
         )
-        raw = F.col("_parsed")
-        time = parse_iso(raw[self.time_field].try_cast("string"))
         reason = (
             _byte_faults()
-            .when(raw.isNull() | ~has_types(raw, self.schema), "malformed")
-            .when(time.isNull(), "bad_time")
+            .when(raw.isNull() | ~has_types(raw, typed, self.schema), "malformed")
+            .when(F.col("_time").isNull(), "bad_time")
         )
-        event = F.when(F.col("reason").isNull(), raw.try_cast(self.schema))
-        return (
-            parsed.withColumn("reason", _once(reason))
-            .select(*messages.columns, "reason", F.inline(F.array(event)))
-            .withColumn(self.time_field, F.col(self.time_field).cast("timestamp_ntz"))
-            .withColumnRenamed(self.time_field, self.time_column)
+        fields = {name: typed[name] for name in self.row_schema.names}
+        fields[self.time_column] = F.col("_time")
+        return _computed_once(converted, "reason", reason).select(
+            *messages.columns,
+            "reason",
+            *(F.when(F.isnull("reason"), value).alias(name) for name, value in fields.items()),
         )
 
 
@@ -169,10 +170,7 @@ def encode_contacts(contacts: DataFrame) -> DataFrame:
 
 def decode_contacts(messages: DataFrame) -> DataFrame:
     """Decode the contact topic's messages."""
+    own = messages.where(F.col("topic") == CONTACT_TOPIC)
     contact = parse_dict_text(utf8_text("msg_value"), CONTACT_SCHEMA)
-    reason = _byte_faults().when(F.col("_contact").isNull(), "malformed")
-    return (
-        messages.where(F.col("topic") == CONTACT_TOPIC)
-        .withColumn("_contact", _once(contact))
-        .select(*messages.columns, reason.alias("reason"), "_contact.*")
-    )
+    reason = _byte_faults().when(F.isnull("_contact"), "malformed").alias("reason")
+    return _computed_once(own, "_contact", contact).select(*messages.columns, reason, "_contact.*")

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from comptoir.domain import values
-from comptoir.functions.amounts import basket_total, is_priced
+from comptoir.functions.amounts import basket_total
 from comptoir.functions.times import completed_years, day_of
 
 
@@ -14,25 +14,38 @@ def _present(column: str) -> Column:
     return F.col(column).isNotNull()
 
 
+def _all_known(elements: Column) -> Column:
+    """Whether a non-empty array has no null. Unlike ``forall``, sorting is compiled."""
+    return F.get(F.sort_array(elements), 0).isNotNull()
+
+
+def _all_between(elements: Column, low, high) -> Column:
+    return _all_known(elements) & (F.array_min(elements) >= low) & (F.array_max(elements) <= high)
+
+
 def sale_rules() -> dict[str, Column]:
     """The rules of a sale. A missing basket has no lines, so it breaks no rule about a line."""
-    details = F.col("details")
-    products = F.array_compact(details["produit_id"])
+    products, quantities, prices = (
+        F.col("details")[name] for name in ("produit_id", "quantite", "prix_unitaire")
+    )
+    lines = F.array_size("details")
+    no_lines = lines.isNull() | (lines == 0)
+    priced = (lines == 0) | (_all_known(quantities) & _all_known(prices))
 
-    def every_line(holds) -> Column:
-        return details.isNull() | F.forall(details, holds)
+    def distinct(elements: Column) -> Column:
+        return F.array_size(F.array_distinct(elements)) == F.array_size(elements)
 
     return {
         "client": _present("client_id"),
         "store": _present("magasin_id"),
         "time": _present("date_achat"),
         "payment": F.col("mode_paiement").isin(*values.PAYMENT_SHARES),
-        "line_count": F.array_size(details).between(*values.LINE_COUNT_RANGE),
-        "product": every_line(lambda line: line["produit_id"].isNotNull()),
-        "repeated_product": products.eqNullSafe(F.array_distinct(products)),
-        "quantity": every_line(lambda line: line["quantite"].between(*values.QUANTITY_RANGE)),
-        "price": every_line(lambda line: line["prix_unitaire"].between(*values.PRICE_RANGE)),
-        "total": F.forall(details, is_priced) & (F.col("montant_total") == basket_total(details)),
+        "line_count": lines.between(*values.LINE_COUNT_RANGE),
+        "product": no_lines | _all_known(products),
+        "repeated_product": no_lines | distinct(products) | distinct(F.array_compact(products)),
+        "quantity": no_lines | _all_between(quantities, *values.QUANTITY_RANGE),
+        "price": no_lines | _all_between(prices, *values.PRICE_RANGE),
+        "total": priced & (F.col("montant_total") == basket_total()),
     }
 
 

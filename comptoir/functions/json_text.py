@@ -3,7 +3,7 @@
 ``from_json`` forgives too much for messages of unknown origin: it ignores text after the object,
 takes a number for a string, and reads the string ``"12,50"`` as the decimal 1250. The strict
 reader here works in two steps: :func:`parse_object` keeps the JSON type of each such field, then
-:func:`has_types` checks it and ``try_cast`` gives the declared type.
+``try_cast`` gives the declared type and :func:`has_types` says whether that was faithful.
 """
 
 from functools import reduce
@@ -75,17 +75,22 @@ def parse_object(text: Column, schema: StructType) -> Column:
     return F.transform(F.array(F.from_json(sealed, wrapper, _STANDARD_JSON)), unwrap)[0]
 
 
-def has_types(parsed: Column, declared: DataType) -> Column:
-    """Whether every part of a value from :func:`parse_object` is null or of its declared type."""
+def has_types(parsed: Column, typed: Column, declared: DataType) -> Column:
+    """Whether every part of a value from :func:`parse_object` is null or of its declared type.
+
+    ``typed`` is the same value after ``try_cast(declared)``.
+    """
     if isinstance(declared, StructType):
-        fits = reduce(and_, (has_types(parsed[f.name], f.dataType) for f in declared))
+        each = (has_types(parsed[f.name], typed[f.name], f.dataType) for f in declared)
+        fits = reduce(and_, each)
     elif isinstance(declared, ArrayType):
-        fits = F.forall(parsed, lambda element: has_types(element, declared.elementType))
+        each = F.zip_with(parsed, typed, lambda a, b: has_types(a, b, declared.elementType))
+        fits = ~F.array_contains(each, False)
     elif isinstance(declared, StringType):
         fits = F.schema_of_variant(parsed).isin("STRING", "VOID")
     elif isinstance(declared, DecimalType):
         number = ~F.schema_of_variant(parsed).isin("STRING", "BOOLEAN")
-        fits = F.is_variant_null(parsed) | (number & parsed.try_cast(declared).isNotNull())
+        fits = F.when(typed.isNull(), F.is_variant_null(parsed)).otherwise(number)
     else:
         return F.lit(True)
     return parsed.isNull() | fits

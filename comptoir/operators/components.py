@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.operators.pairs import both_directions
-from comptoir.operators.skew import lookup
+from comptoir.operators.skew import fits_broadcast, lookup
 from comptoir.sources.scratch import materialize, materialize_measured
 
 
@@ -29,6 +29,23 @@ def _follow(rows: DataFrame, column: str, parents: DataFrame, spread_by: str) ->
     return followed.withColumn(column, F.coalesce("_parent", column)).drop("_parent")
 
 
+def _compose(passes: list[DataFrame]) -> DataFrame:
+    """Each node's final parent.
+
+    Passes are applied from the last, the smallest, so the work shrinks geometrically. A run of
+    passes that are small enough to broadcast is applied in one step.
+    """
+    later: list[DataFrame] = []
+    for parents in reversed(passes):
+        if parents is passes[0] or not fits_broadcast(parents):
+            for step in later:
+                parents = _follow(parents, "parent", step, spread_by="node")
+            later = [materialize(parents)]
+        else:
+            later.insert(0, parents)
+    return later[0].select("node", "parent")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected edges ``(a, b)`` a ``label`` shared by its component.
 
@@ -40,16 +57,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         distinct = proper.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct()
         edges, measured = materialize_measured(distinct, edges=F.count("*"))
         if not measured["edges"]:
-            break
-        parents = materialize(_choose_parents(edges, seed))
-        passes.append(parents)
+            return (_compose(passes) if passes else edges).toDF("node", "label")
+        parents = _choose_parents(edges, seed)
+        passes.append(parents if fits_broadcast(parents) else materialize(parents))
         edges = edges.withColumn("edge", F.xxhash64("a", "b"))
-        edges = _follow(_follow(edges, "a", parents, "edge"), "b", parents, "edge")
-
-    labels = passes.pop() if passes else edges.toDF("node", "parent")
-    while passes:
-        labels = materialize(_follow(passes.pop(), "parent", labels, spread_by="node"))
-    return labels.select("node", F.col("parent").alias("label"))
+        for end in ("a", "b"):
+            edges = _follow(edges, end, passes[-1], spread_by="edge")
 
 
 def with_components(nodes: DataFrame, node_id: str, edges: DataFrame) -> DataFrame:
@@ -58,8 +71,8 @@ def with_components(nodes: DataFrame, node_id: str, edges: DataFrame) -> DataFra
     summaries = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    members = lookup(labels, summaries, "label", spread_by="node").withColumnRenamed("node", node_id)
-    return nodes.join(members, node_id, "left").select(
+    members = lookup(labels, summaries, "label", spread_by="node")
+    return nodes.join(members.withColumnRenamed("node", node_id), node_id, "left").select(
         *nodes.columns,
         F.coalesce("component", node_id).alias("component"),
         F.coalesce("component_size", F.lit(1)).alias("component_size"),

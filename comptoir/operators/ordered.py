@@ -9,7 +9,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from comptoir.functions import ColumnOrName, as_column
 from comptoir.functions.amounts import or_zero
@@ -19,34 +18,28 @@ from comptoir.operators.skew import SAMPLE_ROWS_PER_SHARE, share_sample
 _FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-def _place(keys: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
-    """A value that sorts the rows of each key together and in order."""
-    fields = (as_column(column).alias(f"order_{n}") for n, column in enumerate(order))
-    return F.struct(F.xxhash64(F.lit(0), *keys).alias("key"), *fields)
-
-
-def _range_number(rows: DataFrame, place: Column) -> Column | None:
-    """A number that rises along each hot key and is null for other keys; None if none is hot."""
+def _cut_points(places: DataFrame) -> tuple[list[int], Column]:
+    """Where to cut the hot keys: the key hash of each cut, and the sorted array of its places."""
     stride = SAMPLE_ROWS_PER_SHARE
-    places = rows.select(place.alias("place"))
-    sample = share_sample(places).agg(F.sort_array(F.collect_list("place")).alias("places"))
+    sample = share_sample(places).agg(F.sort_array(F.collect_list("_place")).alias("places"))
 
     def ends_a_share(sampled: Column, index: Column) -> Column:
         return (index % stride == 0) & (F.get("places", index - stride)["key"] == sampled["key"])
 
     picked = F.filter("places", ends_a_share)
-    cut_keys, cuts_json = sample.select(picked["key"], F.to_json(picked, _FULL_PRECISION)).first()
-    if not cut_keys:
-        return None
-
+    cut_keys, cuts = sample.select(picked["key"], F.to_json(picked, _FULL_PRECISION)).first()
     # As JSON, the cut points enter the plan as one literal however many there are.
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(places.schema[0].dataType), _FULL_PRECISION)
-    steps = [2**bit for bit in reversed(range(len(cut_keys).bit_length()))]
+    return cut_keys, F.from_json(F.lit(cuts), sample.schema["places"].dataType, _FULL_PRECISION)
 
-    def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
 
-    return F.when(place["key"].isin(set(cut_keys)), F.aggregate(F.lit(steps), F.lit(0), bisect))
+def _with_range(placed: DataFrame, hot: Column, cuts: Column, cut_count: int) -> DataFrame:
+    """Add ``_range``: for hot rows the number of cuts up to their place, by binary search."""
+    passed = F.col("_range")
+    ranged = placed.withColumn("_range", F.when(hot, 0))
+    for bit in reversed(range(cut_count.bit_length())):
+        beyond = F.get(cuts, passed + 2**bit - 1) <= F.col("_place")
+        ranged = ranged.withColumn("_range", F.when(beyond, passed + 2**bit).otherwise(passed))
+    return ranged
 
 
 def _over_earlier_rows(
@@ -79,18 +72,21 @@ def look_back(
     means the whole table. ``rows`` is read several times, so it should be a scan or materialized.
     """
     latest, totals = latest or {}, totals or {}
-    place = _place(keys, order)
-    range_number = _range_number(rows, place)
-    if range_number is None:
+    key = F.xxhash64(F.lit(0), *keys)
+    position = (as_column(column).alias(f"order_{n}") for n, column in enumerate(order))
+    placed = rows.withColumn("_place", F.struct(key.alias("key"), *position))
+    cut_keys, cuts = _cut_points(placed.select("_place"))
+    if not cut_keys:
         return rows.withColumns(_over_earlier_rows(keys, order, latest, totals))
 
-    ranged = rows.withColumn("_range", range_number)
+    hot = key.isin(set(cut_keys))
+    ranged = _with_range(placed, hot, cuts, len(cut_keys))
     summaries = (
-        ranged.where(F.col("_range").isNotNull())
-        .groupBy(*keys, "_range")
+        ranged.where(hot)
+        .groupBy("_range", *keys)
         .agg(
             *(
-                F.max_by(value, F.when(as_column(value).isNotNull(), place)).alias(name)
+                F.max_by(value, F.when(F.isnotnull(value), F.col("_place"))).alias(name)
                 for name, value in latest.items()
             ),
             *(F.sum(value).alias(name) for name, value in totals.items()),
@@ -110,7 +106,7 @@ def look_back(
             **{name: F.coalesce(name, F.col("_carried")[name]) for name in latest},
             **{name: F.col(name) + or_zero(F.col("_carried")[name]) for name in totals},
         }
-    ).drop("_range", "_address", "_carried")
+    ).drop("_place", "_range", "_address", "_carried")
 
 
 def number_rows(
@@ -164,9 +160,9 @@ def median_per_key(rows: DataFrame, keys: Sequence[str], value: str, row_id: str
         union_all([values, sizes]),
         keys,
         [value, row_id],
-        totals={"_size": "_values", "_place": F.lit(1)},
+        totals={"_size": "_values", "_rank": F.lit(1)},
     )
-    offset = 2 * F.col("_place") - F.col("_size")
+    offset = 2 * F.col("_rank") - F.col("_size")
     middle = placed.where(F.col(value).isNotNull() & offset.between(0, 2))
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
 
@@ -177,7 +173,8 @@ def quantile_cuts(counts: DataFrame, key: str, value: str, parts: int) -> dict[o
     ``counts`` has one row per key and value, with the ``count`` of rows that have the value. Of n
     rows in ascending order, the k-th cut is the value of the one at place ``ceil(k * n / parts)``.
     """
-    sizes = counts.groupBy(key).agg(F.sum("count").alias("_size"))
+    # One row per key, and so smaller than the result.
+    sizes = F.broadcast(counts.groupBy(key).agg(F.sum("count").alias("_size")))
     placed = look_back(counts, [key], [value], totals={"_before": "count"}).join(sizes, key)
 
     def falls_here(part: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from comptoir.operators.combine import union_all
 from comptoir.operators.pairs import both_directions
 from comptoir.operators.skew import lookup
-from comptoir.sources.scratch import cached, materialize, materialize_measured
+from comptoir.sources.scratch import cached, materialize_measured
 
 NEIGHBOURS_PER_ROW = 4096
 MAX_STEPS = 200

@@ -31,7 +31,7 @@ def _pairs_of_tiles(tiles: DataFrame) -> DataFrame:
 
 
 def _tiles(baskets: DataFrame, width: int) -> DataFrame:
-    """Cut each basket into runs of ``width`` items, and pair each run with itself and later ones."""
+    """Cut each basket into runs of ``width`` items, each paired with itself and the later ones."""
     size, step = F.array_size("items"), F.lit(width)
     starts = baskets.withColumn("i", F.explode(F.sequence(F.lit(1), size, step)))
     starts = starts.withColumn("j", F.explode(F.sequence("i", size, step)))

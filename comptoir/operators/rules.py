@@ -10,16 +10,13 @@ from comptoir.functions import ColumnOrName
 Rules = Mapping[str, Column]
 
 
-def _names_if_broken(rules: Rules) -> list[Column]:
-    return [F.when(~holds.eqNullSafe(True), name) for name, holds in rules.items()]
-
-
 def broken_rules(rules: Rules) -> Column:
     """The names of the rules that a row breaks, separated by commas; null for a sound row."""
-    return F.nullif(F.concat_ws(",", *_names_if_broken(rules)), F.lit(""))
+    names = (F.when(holds, None).otherwise(name) for name, holds in rules.items())
+    return F.nullif(F.concat_ws(",", *names), F.lit(""))
 
 
 def violations(rows: DataFrame, identity: ColumnOrName, rules: Rules) -> DataFrame:
     """One row, with the ``rule_name``, for each rule that each row breaks."""
-    checked = rows.select(identity, F.explode(F.array(*_names_if_broken(rules))).alias("rule_name"))
-    return checked.where(F.col("rule_name").isNotNull())
+    checked = rows.select(identity, broken_rules(rules).alias("rule_name"))
+    return checked.withColumn("rule_name", F.explode(F.split("rule_name", ",")))

@@ -4,6 +4,8 @@ A *share* is the part of a table that one task can take comfortably. A key is ho
 than one. Samples only decide how work is divided; results are the same whatever they show.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from comptoir.sources.scratch import materialize
 SHARES_PER_TASK = 4
 MAX_SHARES = 20_000
 SAMPLE_ROWS_PER_SHARE = 20
+STREAM_SALTS = 32
 
 
 def share_sample(rows: DataFrame) -> DataFrame:
@@ -32,10 +35,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``_key`` hash of each hot key, and the number of ``_salts`` to spread it over."""
+    sample = share_sample(rows.select(F.xxhash64(*keys).alias("_key")))
+    salts = F.floor(F.count("*") / SAMPLE_ROWS_PER_SHARE) + 1
+    # Both sides of the join must see the same hot keys, of which there are at most MAX_SHARES.
+    return materialize(sample.groupBy("_key").agg(salts.alias("_salts")).where("_salts > 1"))
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     *,
     spread_by: ColumnOrName,
     how: str = "left",
@@ -46,26 +57,26 @@ def lookup(
     A dimension that passes the size check is broadcast. Otherwise the facts of each hot key, null
     included, are salted by ``spread_by`` into as many groups as they hold shares, and only those
     keys' dimension rows are repeated. Adaptive execution alone would not split the join when the
-    step after it groups by the same key.
+    step after it groups by the same key. A stream cannot be sampled, so all its keys are salted.
 
-    ``how`` is ``left`` or ``inner``. Finding hot keys reads the key column twice; where ``facts``
+    ``how`` is ``left`` or ``inner``. Finding hot keys reads the key columns twice; where ``facts``
     is costly, give a cheaper table with a like spread of keys as ``sample_from``.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), key, how)
+        return facts.join(F.broadcast(dimension), keys, how)
 
-    keys = (facts if sample_from is None else sample_from).select(F.xxhash64(key).alias("_key"))
-    salts = F.floor(F.count("*") / SAMPLE_ROWS_PER_SHARE) + 1
-    hot = share_sample(keys).groupBy("_key").agg(salts.alias("_salts")).where("_salts > 1")
-    # Both sides must see the same hot keys, of which there are at most MAX_SHARES.
-    hot = F.broadcast(materialize(hot))
+    sampled = facts if sample_from is None else sample_from
+    hot = None if sampled.isStreaming else F.broadcast(_hot_keys(sampled, keys))
 
     def with_salts(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", F.xxhash64(key)).join(hot, "_key", "left").drop("_key")
+        if hot is None:
+            return side.withColumn("_salts", F.lit(STREAM_SALTS))
+        return side.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left").drop("_key")
 
     groups = F.coalesce("_salts", F.lit(1))
     salted = with_salts(facts).withColumn("_salt", F.pmod(F.xxhash64(spread_by), groups))
     repeated = with_salts(dimension).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), groups - 1))
     )
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt", "_salts")
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt", "_salts")

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from comptoir.domain.events import having
 from comptoir.functions.times import period_number, seconds_between
 from comptoir.operators.combine import union_tagged
 from comptoir.sources.tables import read_tables
@@ -31,7 +32,9 @@ def coverage(stores: DataFrame, cameras: DataFrame, counts: DataFrame) -> DataFr
     return covered.fillna(0, ["cameras", "reporting_cameras", "readings"])
 
 
-def silences(devices: DataFrame, readings: DataFrame, key: str, longer_than: timedelta) -> DataFrame:
+def silences(
+    devices: DataFrame, readings: DataFrame, key: str, longer_than: timedelta
+) -> DataFrame:
     """Each device's long silences, up to the feed's last arrival; one null row if never heard.
 
     No such silence fits inside one period of that length, so only a device's first and last
@@ -53,6 +56,23 @@ def silences(devices: DataFrame, readings: DataFrame, key: str, longer_than: tim
     )
 
 
+def home_stores(sensors: DataFrame, readings: DataFrame) -> DataFrame:
+    """For every sensor, the store that most of its readings name, and how many name another."""
+    per_store = (
+        having(readings, "magasin_id")
+        .groupBy("capteur_id", "magasin_id")
+        .agg(F.count_distinct("reading_id").alias("readings"))
+    )
+    homes = per_store.groupBy("capteur_id").agg(
+        F.min_by("magasin_id", F.struct(-F.col("readings"), "magasin_id")).alias("magasin_id"),
+        F.count("*").alias("stores"),
+        F.sum("readings").alias("readings"),
+        (F.sum("readings") - F.max("readings")).alias("stray_readings"),
+    )
+    placed = sensors.select("capteur_id", "type_capteur").join(homes, "capteur_id", "left")
+    return placed.fillna(0, ["stores", "readings", "stray_readings"])
+
+
 def camera_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many cameras each store has and how many of them report."""
     return coverage(*read_tables(spark, data_dir, "magasin", "camera", "frequentation"))
@@ -67,3 +87,8 @@ def device_silences(
         for device, feed in (("capteur", "releve_stock"), ("camera", "frequentation"))
     }
     return union_tagged("device_type", found)
+
+
+def sensor_home_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer each sensor's store from its readings, since the sensor table does not record it."""
+    return home_stores(*read_tables(spark, data_dir, "capteur", "releve_stock"))

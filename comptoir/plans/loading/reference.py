@@ -16,7 +16,7 @@ from comptoir.operators.rules import broken_rules
 from comptoir.operators.skew import lookup
 from comptoir.sources.database import Database, scratch_database
 from comptoir.sources.outputs import VersionedTable
-from comptoir.sources.scratch import materialize, new_folder
+from comptoir.sources.scratch import materialize, materialize_measured, new_folder
 from comptoir.sources.tables import (
     SCHEMAS,
     from_rows,
@@ -106,10 +106,11 @@ class Snapshot:
     def scan(cls, database: Database) -> "Snapshot":
         """Read the lists from a database once, so that a retried task sees the same prices."""
         live = cls.of(*(database.read(n, SCHEMAS[n]) for n in ("client", "magasin", "produit")))
-        lists = [materialize(rows) for rows in (live.customers, live.stores, live.prices)]
-        sizes = (rows.count() for rows in lists)
-        log.info("snapshot of %d customers, %d stores and %d products in stock", *sizes)
-        return cls(*lists)
+        lists = {}
+        for name, rows in vars(live).items():
+            lists[name], measured = materialize_measured(rows, size=F.count("*"))
+            log.info("the snapshot holds %d %s", measured["size"], name)
+        return cls(**lists)
 
 
 def load_reference_tables(

@@ -1,8 +1,14 @@
 """Publishing events to the bus, and reading its raw log."""
 
 from comptoir.plans.messages.encodings import encode_dict_text, encode_sales, format_times
-from comptoir.plans.messages.raw_log import decode_events, topic_health
-from comptoir.plans.messages.receipts import nest_baskets, price_lines, publish_sales, sale_records
+from comptoir.plans.messages.raw_log import decode_events, message_key_audit, topic_health
+from comptoir.plans.messages.receipts import (
+    nest_baskets,
+    price_lines,
+    publish_sales,
+    sale_records,
+    withheld_tickets,
+)
 from comptoir.plans.messages.sensors import footfall_records, publish_sensor_events, stock_records
 
 __all__ = [
@@ -11,6 +17,7 @@ __all__ = [
     "encode_sales",
     "footfall_records",
     "format_times",
+    "message_key_audit",
     "nest_baskets",
     "price_lines",
     "publish_sales",
@@ -18,4 +25,5 @@ __all__ = [
     "sale_records",
     "stock_records",
     "topic_health",
+    "withheld_tickets",
 ]

@@ -6,7 +6,8 @@ WITH readings AS (
     FROM releve_stock
     UNION
     SELECT 'frequentation-events', reading_id, 'frequentation', 'camera-sensor', camera_id, NULL,
-           NULL, nombre_clients, event_time, to_json(struct_pack(camera_id, nombre_clients))::VARCHAR
+           NULL, nombre_clients, event_time,
+           to_json(struct_pack(camera_id, nombre_clients))::VARCHAR
     FROM frequentation
 ), timed AS (
     SELECT *, replace(strftime(event_time, '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '') AS time_text,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from comptoir.domain.events import as_sensor_readings
 from comptoir.domain.messages import FOOTFALL, SALES, STOCK
 from comptoir.functions.amounts import or_zero
+from comptoir.functions.json_text import message_key, utf8_text
 from comptoir.functions.times import day_of
 from comptoir.operators.combine import union_all
 from comptoir.sources.bus import first_deliveries
@@ -78,11 +79,36 @@ def daily_topic_figures(messages: DataFrame) -> DataFrame:
     )
 
 
+def miskeyed_sales(messages: DataFrame) -> DataFrame:
+    """The readable sale messages whose key is not their customer's id.
+
+    Redeliveries are dropped after the check, so only the few faulty messages are shuffled.
+    """
+    key = F.col("msg_key")
+    faulty = F.isnull("reason") & ~key.eqNullSafe(message_key("client_id"))
+    return (
+        SALES.decode(messages)
+        .where(faulty)
+        .select(
+            "message_id",
+            "client_id",
+            F.when(key.isNull(), "missing").otherwise("wrong").alias("fault"),
+            utf8_text(key).alias("msg_key"),
+        )
+        .distinct()
+    )
+
+
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill typed events from the log of the three JSON topics, setting unreadable ones aside."""
+    """Backfill typed events from the log of the JSON topics, setting unreadable ones aside."""
     return backfill_events(read_table(spark, data_dir, "bus_message"), new_folder(spark, "events"))
 
 
 def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor each topic per day: volume, redeliveries, empty messages, sizes and key skew."""
     return daily_topic_figures(read_table(spark, data_dir, "bus_message"))
+
+
+def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find sale messages not keyed by their customer, which the bus may deliver out of order."""
+    return miskeyed_sales(read_table(spark, data_dir, "bus_message"))

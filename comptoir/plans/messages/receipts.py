@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from comptoir.domain.events import having, in_stock
 from comptoir.domain.messages import SALES
 from comptoir.functions.amounts import AMOUNT, SALE_TOTAL, basket_total, line_amount
+from comptoir.operators.rules import broken_rules
 from comptoir.operators.skew import lookup
 from comptoir.plans.loading.reference import Snapshot
-from comptoir.sources.bus import Bus, first_deliveries, scratch_bus
+from comptoir.sources.bus import Bus, scratch_bus
 from comptoir.sources.tables import read_tables
 
 
@@ -33,11 +34,32 @@ def assemble_sales(tickets: DataFrame, lines: DataFrame, snapshot: Snapshot) ->
     """One stamped sale per dated ticket with a known customer and store and a priced line."""
     headers = having(tickets, "client_id", "magasin_id", "date_achat")
     for key, parents in (("client_id", snapshot.customers), ("magasin_id", snapshot.stores)):
-        headers = lookup(headers, parents, key, spread_by="ticket_id", how="inner")
+        headers = lookup(
+            headers, parents, key, spread_by="ticket_id", how="inner", sample_from=tickets
+        )
     sales = headers.join(nest_lines(add_prices(lines, snapshot.prices)), "ticket_id")
     return SALES.stamp(sales.withColumn("montant_total", basket_total().cast(SALE_TOTAL)))
 
 
+def unpublishable(tickets: DataFrame, lines: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """The tickets that :func:`assemble_sales` leaves out, with all the ``reasons`` for it."""
+    checked = tickets
+    for key, parents in (("client_id", snapshot.customers), ("magasin_id", snapshot.stores)):
+        known = parents.withColumn(f"{key}_known", F.lit(True))
+        checked = lookup(checked, known, key, spread_by="ticket_id", sample_from=tickets)
+    priced = add_prices(lines, snapshot.prices).groupBy("ticket_id").count()
+    rules = {
+        "client": F.col("client_id_known"),
+        "store": F.col("magasin_id_known"),
+        "time": F.col("date_achat").isNotNull(),
+        "lines": F.col("count").isNotNull(),
+    }
+    explained = checked.join(priced, "ticket_id", "left").select(
+        "ticket_id", "client_id", "magasin_id", "date_achat", broken_rules(rules).alias("reasons")
+    )
+    return having(explained, "reasons")
+
+
 def publish_receipts(tickets: DataFrame, lines: DataFrame, snapshot: Snapshot, bus: Bus) -> int:
     """Publish the sales of the given receipts, keyed by customer; return the confirmed count."""
     return bus.publish(SALES.encode(assemble_sales(tickets, lines, snapshot), "ticket_id"))
@@ -45,7 +67,7 @@ def publish_receipts(tickets: DataFrame, lines: DataFrame, snapshot: Snapshot, b
 
 def published_sales(bus: Bus) -> DataFrame:
     """The sales topic read back, with the main fields of each payload beside it."""
-    return SALES.unpack(first_deliveries(bus.read(SALES.name))).select(
+    return SALES.unpack(bus.read(SALES.name)).select(
         F.col("message_id").alias("ticket_id"),
         "topic",
         F.col("msg_key").cast("string"),
@@ -85,7 +107,7 @@ def price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nest_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gather each ticket's priced lines in order, and list their products, quantities and prices."""
+    """Gather each ticket's priced lines in order and list their products, quantities and prices."""
     lines, products = read_tables(spark, data_dir, "ticket_ligne", "produit")
     return nest_lines(add_prices(lines, in_stock(products))).select(
         "ticket_id",
@@ -109,3 +131,8 @@ def sale_records(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("metadata.source").alias("sender"),
         F.col("metadata.timestamp").alias("epoch_seconds"),
     )
+
+
+def withheld_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the receipts that are not published as sales, and why, so that none vanishes unseen."""
+    return unpublishable(*_read_receipts(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from comptoir.domain.events import as_sensor_readings, having
 from comptoir.domain.messages import FOOTFALL, STOCK, JsonTopic
 from comptoir.operators.combine import union_all
-from comptoir.sources.bus import Bus, first_deliveries, scratch_bus
+from comptoir.sources.bus import Bus, scratch_bus
 from comptoir.sources.tables import read_table, read_tables
 
 
@@ -26,8 +26,7 @@ def publish_readings(readings: DataFrame, counts: DataFrame, bus: Bus) -> int:
 def published_readings(bus: Bus) -> DataFrame:
     """Both sensor topics read back, with the fields of each payload beside it."""
     events = union_all(
-        as_sensor_readings(topic.unpack(first_deliveries(bus.read(topic.name))))
-        for topic in (STOCK, FOOTFALL)
+        as_sensor_readings(topic.unpack(bus.read(topic.name))) for topic in (STOCK, FOOTFALL)
     )
     return events.select(
         "topic",

@@ -129,7 +129,9 @@ def score_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
         "card": or_zero(F.when(F.col("client_id").isNotNull() & unissued, FLAG_SURPRISE)),
     }
     parts = {name: F.col(f"{name}_surprise") for name in surprises}
-    largest = F.greatest(*(F.struct(p.alias("nats"), F.lit(n).alias("name")) for n, p in parts.items()))
+    largest = F.greatest(
+        *(F.struct(part.alias("nats"), F.lit(name).alias("name")) for name, part in parts.items())
+    )
     return (
         compared.join(_mispriced_sales(sales, products), "sale_id", "left")
         .withColumns({f"{name}_surprise": surprise for name, surprise in surprises.items()})

@@ -105,7 +105,11 @@ def repeat_probabilities(sales: DataFrame, cutoff: date) -> DataFrame:
 
 
 def customer_segments(
-    spark: SparkSession, data_dir: str, as_of: date = PERIOD_END, segments: int = 5, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = PERIOD_END,
+    segments: int = 5,
+    seed: int = SEED,
 ) -> DataFrame:
     """Learn five customer segments from how recently, how often and how much customers buy."""
     return segment_customers(read_table(spark, data_dir, "vente"), as_of, segments, seed)

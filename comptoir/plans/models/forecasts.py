@@ -102,7 +102,9 @@ def _clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-def forecast_head_counts(counts: DataFrame, cameras: DataFrame, start: date, days: int) -> DataFrame:
+def forecast_head_counts(
+    counts: DataFrame, cameras: DataFrame, start: date, days: int
+) -> DataFrame:
     """Forecast each camera's hourly head count as its own multiple of the chain's weekly rhythm.
 
     Only readings before ``start`` are learned from. A camera without any gets the chain's figures.

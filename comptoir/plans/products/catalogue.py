@@ -37,7 +37,8 @@ def display_labels(products: DataFrame, stores: DataFrame, sensors: DataFrame) -
         "magasin": stores.select("magasin_id", store_label("ville")),
         "capteur": sensors.select("capteur_id", aisle_label("emplacement")),
     }
-    return union_tagged("entity", {n: rows.toDF("entity_id", "label") for n, rows in labels.items()})
+    named = {table: rows.toDF("entity_id", "label") for table, rows in labels.items()}
+    return union_tagged("entity", named)
 
 
 def monthly_best_products(sales: DataFrame, products: DataFrame, count: int) -> DataFrame:

@@ -78,7 +78,7 @@ def bundles(sales: DataFrame, min_baskets: int = 10, one_in: int = 2000) -> Data
     sets = baskets(sales).select("items")
     total = sets.count()
     needed = max(min_baskets, -(-total // one_in))
-    # FP-growth rounds its share up to a count. Half a basket less keeps float error from adding one.
+    # FP-growth takes the ceiling of share times total; half a basket less absorbs float error.
     share = (needed - 0.5) / max(total, needed)
     model = FPGrowth(minSupport=share, numPartitions=shuffle_width(sales.sparkSession)).fit(sets)
     frequent = model.freqItemsets.where((F.array_size("items") > 1) & (F.col("freq") >= needed))
@@ -101,7 +101,7 @@ def product_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank products by how central they are among co-purchases, to find those that anchor baskets."""
+    """Rank products by how central they are among co-purchases, to find what anchors baskets."""
     return centrality(read_table(spark, data_dir, "vente"))
 
 

@@ -7,8 +7,9 @@ WITH totals AS (
     GROUP BY ALL
 )
 SELECT magasin_id, sale_month,
-       row_number() OVER (PARTITION BY magasin_id, sale_month ORDER BY revenue DESC, produit_id)::INT
-           AS rank_no,
+       row_number() OVER (
+           PARTITION BY magasin_id, sale_month ORDER BY revenue DESC, produit_id
+       )::INT AS rank_no,
        produit_id, nom AS product_name, units, revenue
 FROM totals LEFT JOIN produit USING (produit_id)
 QUALIFY rank_no <= 10

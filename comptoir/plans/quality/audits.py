@@ -36,18 +36,23 @@ def orphans(tables: Mapping[str, DataFrame], links: Sequence[str] = LINKS) -> Da
 
     Ids are counted before they are looked up, so a popular id reaches the join as one row.
     """
-    references, parents = [], {}
-    for link in links:
+    keys = [link.rsplit(".", 1)[1] for link in links]
+    references = []
+    for number, link in enumerate(links):
         child, path = link.split(".", 1)
-        key = path.split(".")[-1]
-        parent = key.removesuffix("_id")
-        parents[parent] = tables[parent].select(F.col(key).alias("missing_id"))
-        ids = tables[child].select((F.explode(path) if "." in path else F.col(path)).alias(key))
-        counted = having(ids, key).groupBy(F.col(key).alias("missing_id")).count()
-        references.append(counted.withColumns({"link": F.lit(link), "parent": F.lit(parent)}))
-    known = union_tagged("parent", parents)
-    missing = union_all(references).join(known, ["missing_id", "parent"], "left_anti")
-    return missing.select("link", "missing_id", F.col("count").alias("occurrences"))
+        ids = F.explode(path) if "." in path else F.col(path)
+        references.append(tables[child].select(F.lit(number), ids).toDF("number", "missing_id"))
+    known = union_tagged(
+        "key", {key: tables[key.removesuffix("_id")].select(key).toDF("missing_id") for key in keys}
+    )
+    return (
+        having(union_all(references), "missing_id")
+        .groupBy("number", "missing_id")
+        .agg(F.count("*").alias("occurrences"))
+        .withColumn("key", F.get(F.lit(keys), "number"))
+        .join(known, ["missing_id", "key"], "left_anti")
+        .select(F.get(F.lit(list(links)), "number").alias("link"), "missing_id", "occurrences")
+    )
 
 
 def recomputed_totals(sales: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH checked(table_name, row_id, rule_name, holds) AS (
     SELECT 'produit', produit_id, 'category', categorie IN (
-        'Électronique', 'Vêtements', 'Alimentation', 'Maison', 'Sport', 'Beauté', 'Livres', 'Jouets')
+        'Électronique', 'Vêtements', 'Alimentation', 'Maison', 'Sport', 'Beauté', 'Livres', 'Jouets'
+    )
     FROM produit
     UNION ALL SELECT 'produit', produit_id, 'price', prix BETWEEN 5.99 AND 999.99 FROM produit
     UNION ALL SELECT 'produit', produit_id, 'stock', stock BETWEEN 0 AND 100 FROM produit

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.domain.events import having, sale_lines
+from comptoir.functions import ColumnOrName
 from comptoir.functions.amounts import sum_count
 from comptoir.functions.times import day_of, month_of
 from comptoir.operators.combine import union_all
@@ -21,12 +22,10 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 ACTIVE_SPANS = (1, 7, 28)
 
 
-def _customer_sketches(sales: DataFrame, *groups) -> DataFrame:
-    return (
-        having(sales, "client_id", "date_achat")
-        .groupBy(*groups)
-        .agg(F.count("*").alias("sales"), F.hll_sketch_agg("client_id", SKETCH_BITS).alias("sketch"))
-    )
+def _customer_sketches(sales: DataFrame, *groups: ColumnOrName) -> DataFrame:
+    sketch = F.hll_sketch_agg("client_id", SKETCH_BITS)
+    grouped = having(sales, "client_id", "date_achat").groupBy(*groups)
+    return grouped.agg(F.count("*").alias("sales"), sketch.alias("sketch"))
 
 
 def distinct_customers(sales: DataFrame) -> DataFrame:
@@ -68,8 +67,8 @@ def heavy_hitters(sales: DataFrame, share: float = 0.002) -> DataFrame:
         F.count("*").alias("total_lines"),
         F.expr(f"approx_top_k(produit_id, {at_most}, {counters})").alias("top"),
     )
-    estimates = summary.select(F.inline("top").alias("produit_id", "estimated_lines"), "total_lines")
-    return estimates.where(F.col("estimated_lines") >= 0.75 * share * F.col("total_lines"))
+    found = summary.select(F.inline("top").alias("produit_id", "estimated_lines"), "total_lines")
+    return found.where(F.col("estimated_lines") >= 0.75 * share * F.col("total_lines"))
 
 
 def store_overlap(sales: DataFrame, stores: DataFrame) -> DataFrame:

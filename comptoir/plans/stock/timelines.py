@@ -79,9 +79,10 @@ def shelf_intervals(readings: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def unexplained_movements(readings: DataFrame, sales: DataFrame) -> DataFrame:
-    """The change between readings that sales do not explain: a loss if negative, else a delivery."""
+    """The change between readings that sales do not explain: a loss or, above 0, a delivery."""
     unexplained = F.col("to_level") - F.col("from_level") + F.col("units_sold")
-    return having(shelf_intervals(readings, sales), "to_time").withColumn("unexplained", unexplained)
+    closed = having(shelf_intervals(readings, sales), "to_time")
+    return closed.withColumn("unexplained", unexplained)
 
 
 def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +91,7 @@ def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to every sale line the last shelf level known in that store at the time of the sale."""
+    """Attach to every sale line the last shelf level known in that store at that time."""
     return lines_with_shelf_level(*read_tables(spark, data_dir, "vente", "releve_stock"))
 
 

@@ -62,7 +62,7 @@ class JdbcDatabase(Database):
 
     Spark commits a JDBC write task by task, and a task that is retried after its commit writes
     its rows twice. So rows first go to a staging table, in parallel; once its count is right, one
-    transaction inside the database moves them to the target.
+    transaction inside the database copies them to the target, or renames the table to become it.
     """
 
     spark: SparkSession = field(repr=False)
@@ -98,7 +98,7 @@ class JdbcDatabase(Database):
 
     def append(self, table: str, rows: DataFrame) -> None:
         with self._staged(rows) as staging:
-            self.execute(*self._move_statements(staging, table, rows.columns))
+            self.execute(self._move_statement(staging, table, rows.columns))
 
     def load(self, tables: Mapping[str, DataFrame]) -> None:
         self._require_empty(tables)
@@ -106,7 +106,7 @@ class JdbcDatabase(Database):
             statements = []
             for table, rows in tables.items():
                 staging = stack.enter_context(self._staged(rows))
-                statements += self._move_statements(staging, table, rows.columns)
+                statements.append(self._move_statement(staging, table, rows.columns))
             self.execute(*statements)
 
     def execute(self, *statements: str) -> None:
@@ -128,12 +128,14 @@ class JdbcDatabase(Database):
         options = sql.execution.datasources.jdbc.JDBCOptions(self.url, "unused", properties)
         return sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
 
-    def _move_statements(self, staging: str, table: str, columns: list[str]) -> list[str]:
-        names = ", ".join(map(_quoted, columns))
-        rows = f"SELECT {names} FROM {_quoted(staging)}"
-        create = f"CREATE TABLE {_quoted(table)} AS {rows} WITH NO DATA"
-        insert = f"INSERT INTO {_quoted(table)} ({names}) {rows}"
-        return [insert] if self.has_table(table) else [create, insert]
+    def _move_statement(self, staging: str, table: str, columns: list[str]) -> str:
+        source, target = _quoted(staging), _quoted(table)
+        if self.has_table(table):
+            names = ", ".join(map(_quoted, columns))
+            return f"INSERT INTO {target} ({names}) SELECT {names} FROM {source}"
+        if self.url.startswith("jdbc:derby:"):
+            return f"RENAME TABLE {source} TO {target}"
+        return f"ALTER TABLE {source} RENAME TO {target}"
 
     def _write(self, table: str, rows: DataFrame) -> None:
         writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)

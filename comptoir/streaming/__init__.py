@@ -9,7 +9,6 @@ from comptoir.streaming.aggregates import (
     stream_latest_stock,
     stream_sales_rate,
     stream_store_footfall,
-    stream_trending_products,
 )
 from comptoir.streaming.alerts import (
     stream_card_sharing_alerts,
@@ -19,6 +18,7 @@ from comptoir.streaming.alerts import (
 from comptoir.streaming.delivery import stream_archive_topics, stream_fan_out_sales
 from comptoir.streaming.end_to_end import retail_end_to_end
 from comptoir.streaming.ingest import stream_ingest_sales, stream_ingest_sensor_events
+from comptoir.streaming.trending import stream_trending_products
 
 __all__ = [
     "retail_end_to_end",

@@ -9,16 +9,16 @@ import logging
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from comptoir.domain.events import having, sale_lines, usable_head_counts, usable_readings
+from comptoir.domain.events import having, usable_head_counts, usable_readings
 from comptoir.domain.values import SHELF
 from comptoir.functions.amounts import amount_or_zero, sum_amount, sum_count
 from comptoir.functions.times import duration_text, from_instant, hour_of, interval, to_instant
-from comptoir.operators.combine import union_all
-from comptoir.operators.ranking import latest_per_key, top_per_key
+from comptoir.operators.ranking import latest_per_key
+from comptoir.operators.skew import lookup
 from comptoir.sources.outputs import KeyedTable, VersionedTable
 from comptoir.sources.scratch import new_folder
 from comptoir.sources.tables import read_table, read_tables, stream_table
@@ -27,14 +27,11 @@ from comptoir.streaming.job import FINAL_VERSION, LATENESS, StreamJob, commit_ba
 log = logging.getLogger(__name__)
 
 HOUR = timedelta(hours=1)
-TRENDING_WINDOW = timedelta(hours=24)
-TRENDING_REFRESH = timedelta(hours=6)
-TRENDING_PRODUCTS = 10
 VISIT_GAP = timedelta(minutes=30)
 
 
 def _watermarked(events: DataFrame, time: Column | str, delay: timedelta) -> DataFrame:
-    """Add the event time as ``instant``. The extra second admits an event exactly ``delay`` late."""
+    """Add the event time as ``instant``. An extra second admits events exactly ``delay`` late."""
     stamped = events.withColumn("instant", to_instant(time))
     return stamped.withWatermark("instant", duration_text(delay + timedelta(seconds=1)))
 
@@ -76,10 +73,10 @@ class SalesRate(UpsertJob):
 
     def start(self, sales: DataFrame) -> StreamingQuery:
         counted = F.col("counted")
-        judged = sales.withColumn("counted", _made_its_hour("date_achat").eqNullSafe(True))
+        marked = sales.withColumn("counted", _made_its_hour("date_achat").eqNullSafe(True))
         time = F.when(counted, F.col("date_achat")).otherwise(F.col("received_at"))
         hours = (
-            _watermarked(judged, time, LATENESS)
+            _watermarked(marked, time, LATENESS)
             .groupBy(F.window("instant", duration_text(HOUR)))
             .agg(
                 F.count_if(counted).alias("sales"),
@@ -129,10 +126,10 @@ class StoreFootfall(UpsertJob):
 
     def start(self, counts: DataFrame) -> StreamingQuery:
         timely = usable_head_counts(counts).where(_made_its_hour("event_time"))
+        marked = _watermarked(timely, "event_time", HOUR + LATENESS)
+        distinct = marked.dropDuplicates(["reading_id", "instant"])
         hours = (
-            _watermarked(timely, "event_time", HOUR + LATENESS)
-            .dropDuplicates(["reading_id", "instant"])
-            .join(self.cameras, "camera_id")
+            lookup(distinct, self.cameras, "camera_id", spread_by="reading_id", how="inner")
             .groupBy("magasin_id", F.window("instant", duration_text(HOUR)))
             .agg(
                 F.count("*").alias("readings"),
@@ -143,45 +140,8 @@ class StoreFootfall(UpsertJob):
         return self._upsert(_with_window_start(hours))
 
 
-class TrendingProducts(UpsertJob):
-    """The products with most units in each sliding window.
-
-    Units only grow, so a product can enter a ranking only in a batch that changes its own count.
-    The stored ranking and the leaders of the batch are therefore all that a refresh must compare.
-    """
-
-    SCHEMA = "window_start timestamp_ntz, rank_no int, produit_id bigint, units bigint"
-    KEY = ("window_start", "rank_no")
-
-    def start(self, sales: DataFrame) -> StreamingQuery:
-        timely = _watermarked(sales.where(on_time("date_achat")), "date_achat", LATENESS)
-        lines = having(sale_lines(timely, "produit_id", "quantite"), "produit_id")
-        window = F.window("instant", duration_text(TRENDING_WINDOW), duration_text(TRENDING_REFRESH))
-        units = (
-            lines.where(F.col("quantite") > 0)
-            .groupBy(window, "produit_id")
-            .agg(F.sum("quantite").alias("units"))
-        )
-        return self._start(_with_window_start(units), self._refresh, mode="update")
-
-    def _refresh(self, changes: DataFrame, batch_id: int) -> None:
-        def leaders(units: DataFrame) -> DataFrame:
-            order = [F.desc("units"), "produit_id"]
-            return top_per_key(units, ["window_start"], order, TRENDING_PRODUCTS)
-
-        touched = F.bool_or("changed").over(Window.partitionBy("window_start"))
-        contenders = (
-            union_all([leaders(changes).withColumn("changed", F.lit(True)), self.table.read()])
-            .withColumn("touched", touched)
-            .where("touched")
-            .groupBy("window_start", "produit_id")
-            .agg(F.max("units").alias("units"))
-        )
-        commit_batch(self.table, leaders(contenders), batch_id)
-
-
 class CustomerVisits(StreamJob):
-    """A customer's sales in one store with no gap over ``VISIT_GAP``, written once each has ended."""
+    """A customer's sales in one store with no gap over ``VISIT_GAP``, written when it ends."""
 
     SCHEMA = """
         client_id bigint, magasin_id bigint, first_sale timestamp_ntz, last_sale timestamp_ntz,
@@ -226,7 +186,9 @@ class CustomerVisits(StreamJob):
 
 def stream_sales_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report sales, revenue and rate per hour as sales stream in, dropping those too late."""
-    sales = read_table(spark, data_dir, "vente").select("date_achat", "montant_total", "received_at")
+    sales = read_table(spark, data_dir, "vente").select(
+        "date_achat", "montant_total", "received_at"
+    )
     return SalesRate(spark, new_folder(spark, "sales-rate")).backfill(sales)
 
 
@@ -242,12 +204,6 @@ def stream_store_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
     return StoreFootfall(spark, new_folder(spark, "footfall"), cameras).backfill(counts)
 
 
-def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the ten best sellers of the last 24 hours, every six hours, as sales stream in."""
-    sales = read_table(spark, data_dir, "vente").select("date_achat", "details", "received_at")
-    return TrendingProducts(spark, new_folder(spark, "trending")).backfill(sales)
-
-
 def stream_customer_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each customer's purchases in a store into visits as sales stream in."""
     sales = read_table(spark, data_dir, "vente").select(

@@ -1,102 +1,26 @@
-"""Alerts that compare each event with its neighbours in event time.
-
-Keyed state would bring all events of a customer or a shelf to one task. These jobs instead carry
-the few events that they still need from batch to batch in a table, and judge each batch with the
-operators that split hot keys.
-"""
+"""Alerts that compare each event with its neighbours in event time."""
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from comptoir.domain.events import having, sale_lines, usable_readings
 from comptoir.domain.values import SHELF
 from comptoir.functions.times import interval, moment, seconds_between
-from comptoir.operators.combine import union_all, union_tagged
+from comptoir.operators.combine import union_all
 from comptoir.operators.ordered import look_back
 from comptoir.operators.ranking import latest_per_key
-from comptoir.sources.outputs import VersionedTable
-from comptoir.sources.scratch import cached, new_folder
+from comptoir.sources.scratch import new_folder
 from comptoir.sources.tables import read_table, read_tables
-from comptoir.streaming.job import FINAL_VERSION, LATENESS, StreamJob, on_time
+from comptoir.streaming.job import on_time
+from comptoir.streaming.ordered_job import OrderedJob
 
 LOW_STOCK = 10
 TRAVEL_TIME = timedelta(minutes=10)
 WATCH_TIME = timedelta(hours=6)
 
 
-class OrderedJob(StreamJob):
-    """A job that judges each event once, as soon as no event still to come can change the verdict.
-
-    That is the case before the *horizon*: the latest event time of the slowest feed, less
-    ``LATENESS`` and ``LOOK_AHEAD``. Results and carried events are both committed under the number
-    of their batch, and a batch reads the carry of the one before, so repeating it changes nothing.
-    """
-
-    EVENT_SCHEMA: str
-    RESULT_SCHEMA: str
-    FEEDS: tuple[str, ...]
-    LOOK_AHEAD = timedelta(0)
-
-    def events(self, *streams: DataFrame) -> list[DataFrame]:
-        """The events of each feed that count, with their ``event_time``."""
-        raise NotImplementedError
-
-    def merge(self, events: DataFrame) -> DataFrame:
-        """Reduce rows that stand for the same event to one."""
-        return events
-
-    def judge(self, events: DataFrame) -> DataFrame:
-        """The results, each with the ``event_time`` and ``judged`` mark of the event it is about."""
-        raise NotImplementedError
-
-    def context(self, settled: DataFrame, horizon: datetime) -> DataFrame:
-        """Those of the events before the horizon that the judging of later ones may need."""
-        return settled.limit(0)
-
-    @property
-    def table(self) -> VersionedTable:
-        """The results."""
-        return VersionedTable(self.spark, f"{self.folder}/results", self.RESULT_SCHEMA)
-
-    @property
-    def _carry(self) -> VersionedTable:
-        schema = f"{self.EVENT_SCHEMA}, event_time timestamp_ntz, feed string, judged boolean"
-        return VersionedTable(self.spark, f"{self.folder}/_carry", schema)
-
-    def start(self, *streams: DataFrame) -> StreamingQuery:
-        self._require_unfinished(self.table)
-        events = union_tagged("feed", dict(zip(self.FEEDS, self.events(*streams), strict=True)))
-        fresh = events.withColumn("judged", F.lit(False)).select(*self._carry.columns)
-        return self._start(fresh, self._advance)
-
-    def finish(self) -> None:
-        results = self.judge(self._carried_into(FINAL_VERSION))
-        self.table.commit(results.where(~F.col("judged")), FINAL_VERSION)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _carried_into(self, batch_id: int) -> DataFrame:
-        earlier = [version for version in self._carry.versions() if version < batch_id]
-        return self._carry.history(earlier[-1:]).drop("version")
-
-    def _horizon(self, events: DataFrame) -> datetime:
-        clocks = (F.max(F.when(F.col("feed") == feed, F.col("event_time"))) for feed in self.FEEDS)
-        latest = tuple(events.agg(*clocks).first())
-        return datetime.min if None in latest else min(latest) - LATENESS - self.LOOK_AHEAD
-
-    def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self.merge(batch.unionByName(self._carried_into(batch_id)))) as events:
-            horizon = self._horizon(events)
-            settled = F.col("event_time") < moment(horizon)
-            self.table.commit(self.judge(events).where(settled & ~F.col("judged")), batch_id)
-            kept = self.context(events.where(settled), horizon).withColumn("judged", F.lit(True))
-            self._carry.commit(events.where(~settled).unionByName(kept), batch_id)
-
-
 class LowStockAlerts(OrderedJob):
     """One alert each time a shelf falls below ``LOW_STOCK``, or is first seen below it."""
 
@@ -112,7 +36,7 @@ class LowStockAlerts(OrderedJob):
     def merge(self, events: DataFrame) -> DataFrame:
         return latest_per_key(events, [*SHELF, "event_time"], ["reading_id"])
 
-    def judge(self, events: DataFrame) -> DataFrame:
+    def results(self, events: DataFrame) -> DataFrame:
         levels = look_back(events, SHELF, ["event_time"], latest={"previous_level": "niveau_stock"})
         was_low = (F.col("previous_level") < LOW_STOCK).eqNullSafe(True)
         return levels.where((F.col("niveau_stock") < LOW_STOCK) & ~was_low)
@@ -134,7 +58,7 @@ class CardSharingAlerts(OrderedJob):
         timely = having(sales, "client_id", "magasin_id").where(on_time("date_achat"))
         return [timely.withColumnRenamed("date_achat", "event_time")]
 
-    def judge(self, events: DataFrame) -> DataFrame:
+    def results(self, events: DataFrame) -> DataFrame:
         previous = {f"previous_{name}": name for name in ("sale_id", "magasin_id", "event_time")}
         return (
             look_back(events, ["client_id"], ["event_time", "sale_id"], latest=previous)
@@ -176,7 +100,7 @@ class SalesAfterStockout(OrderedJob):
         identity = (name for name in events.columns if name != "quantite")
         return events.groupBy(*identity).agg(F.sum("quantite").alias("quantite"))
 
-    def judge(self, events: DataFrame) -> DataFrame:
+    def results(self, events: DataFrame) -> DataFrame:
         time, sign = F.col("event_time"), F.col("sign")
         ends = F.array(
             F.struct(time.alias("at"), F.lit(-1).alias("sign")),
@@ -191,7 +115,7 @@ class SalesAfterStockout(OrderedJob):
             ["at", "sign", "event_id"],
             totals={"sales": sign.isNull().cast("int"), "units": "quantite"},
         )
-        reading = (F.col("event_id").alias("reading_id"), *SHELF, "event_time", "judged")
+        reading = (F.col("event_id").alias("reading_id"), *SHELF, "event_time")
         return (
             having(running, "sign")
             .groupBy(*reading)

@@ -31,7 +31,8 @@ class Archive(StreamJob):
     def start(self, messages: DataFrame) -> StreamingQuery:
         topic = F.col("topic")
         folder = F.when(topic.rlike(FOLDER_SAFE), topic).otherwise(F.sha2(topic, 256))
-        filed = messages.withColumns({"topic_folder": folder, "arrival_date": day_of("received_at")})
+        day = day_of("received_at")
+        filed = messages.withColumns({"topic_folder": folder, "arrival_date": day})
         return self._start(filed, lambda batch, _: self.table.append(first_deliveries(batch)))
 
     def read(self) -> DataFrame:

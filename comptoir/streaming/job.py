@@ -1,5 +1,6 @@
 """What all streaming jobs share: where they write, how they start and how they resume."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -32,7 +33,7 @@ STATE_SETTINGS = {
 def on_time(event_time: str) -> Column:
     """Whether an event was received at its own time or at most ``LATENESS`` after it.
 
-    Lateness is judged by the row's two clocks and not by the watermark, so that results do not
+    Lateness is decided by the row's two clocks and not by the watermark, so that results do not
     depend on how the stream is cut into batches. Watermarks only release state.
     """
     time = F.col(event_time)
@@ -42,11 +43,11 @@ def on_time(event_time: str) -> Column:
 def commit_batch(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
     """Write a batch of a stateful query once, as the table version of the same number."""
     if not table.commit(rows, batch_id):
-        # A repeated batch is not written again, but it must still run to bring the state up to date.
+        # A repeated batch is not written again, but must still run to update the state.
         rows.write.format("noop").mode("append").save()
 
 
-class StreamJob:
+class StreamJob(ABC):
     """A streaming job that keeps its tables under ``folder``.
 
     Started again with the same ``checkpoint``, it resumes where it stopped, and its tables end up
@@ -66,16 +67,16 @@ class StreamJob:
         self.checkpoint = checkpoint or f"{folder}/_checkpoint"
         self.every = every
 
+    @abstractmethod
     def start(self, *streams: DataFrame) -> StreamingQuery:
         """Start or resume the job on its input streams."""
-        raise NotImplementedError
 
     def finish(self) -> None:
         """Declare the input ended, and write whatever was still waiting for later events."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The job's result so far, read from its tables."""
-        raise NotImplementedError
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Run the job until it ends and return its result."""

@@ -1,0 +1,101 @@
+"""Streaming jobs whose results depend on the order of events in event time.
+
+Keyed state would bring all events of a customer or a shelf to one task, and Spark cannot rank a
+streaming aggregate. These jobs instead carry the events that they still need from batch to batch
+in a table, and work on each batch with the batch operators, which split hot keys.
+"""
+
+from abc import abstractmethod
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from comptoir.functions.times import moment
+from comptoir.operators.combine import union_tagged
+from comptoir.sources.outputs import VersionedTable
+from comptoir.sources.scratch import cached
+from comptoir.streaming.job import FINAL_VERSION, LATENESS, StreamJob
+
+
+class OrderedJob(StreamJob):
+    """A job that writes each result once, as soon as no event still to come can change it.
+
+    That is the case before the *horizon*: the latest event time of the slowest feed, less
+    ``LATENESS`` and ``LOOK_AHEAD``. A batch writes the results between the old horizon and the new.
+    Results and carried events are both committed under the number of their batch, and a batch
+    reads the carry of the one before, so repeating it changes nothing.
+    """
+
+    EVENT_SCHEMA: str
+    RESULT_SCHEMA: str
+    FEEDS: tuple[str, ...]
+    LOOK_AHEAD = timedelta(0)
+
+    @abstractmethod
+    def events(self, *streams: DataFrame) -> list[DataFrame]:
+        """The events of each feed that count, with their ``event_time``."""
+
+    def merge(self, events: DataFrame) -> DataFrame:
+        """Combine the events that the job need not tell apart, keeping each feed's latest time."""
+        return events
+
+    @abstractmethod
+    def results(self, events: DataFrame) -> DataFrame:
+        """The results if no more events came, each with the ``event_time`` that it is about."""
+
+    def context(self, settled: DataFrame, horizon: datetime) -> DataFrame:
+        """Those of the events before the horizon that later results may depend on."""
+        return settled.limit(0)
+
+    @property
+    def table(self) -> VersionedTable:
+        """The results."""
+        return VersionedTable(self.spark, f"{self.folder}/results", self.RESULT_SCHEMA)
+
+    @property
+    def _carry(self) -> VersionedTable:
+        schema = f"{self.EVENT_SCHEMA}, event_time timestamp_ntz, feed string"
+        return VersionedTable(self.spark, f"{self.folder}/_carry", schema)
+
+    def start(self, *streams: DataFrame) -> StreamingQuery:
+        self._require_unfinished(self.table)
+        events = union_tagged("feed", dict(zip(self.FEEDS, self.events(*streams), strict=True)))
+        return self._start(events.select(*self._carry.columns), self._advance)
+
+    def finish(self) -> None:
+        carried = self._carried_into(FINAL_VERSION)
+        reached, _ = self._horizons(carried, carried.limit(0))
+        remaining = self.results(carried).where(F.col("event_time") >= moment(reached))
+        self.table.commit(remaining, FINAL_VERSION)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def _carried_into(self, batch_id: int) -> DataFrame:
+        earlier = [version for version in self._carry.versions() if version < batch_id]
+        return self._carry.history(earlier[-1:]).drop("version")
+
+    def _horizons(self, carried: DataFrame, batch: DataFrame) -> list[datetime]:
+        """The horizon before a batch and after it. Each feed's latest event is always carried."""
+        events = union_tagged("origin", {"carried": carried, "batch": batch})
+        time, feed = F.col("event_time"), F.col("feed")
+        clocks = (
+            F.array(*(F.max(F.when(counts & (feed == name), time)) for name in self.FEEDS))
+            for counts in (F.col("origin") == "carried", F.lit(True))
+        )
+        return [
+            datetime.min if None in latest else min(latest) - LATENESS - self.LOOK_AHEAD
+            for latest in events.agg(*clocks).first()
+        ]
+
+    def _advance(self, batch: DataFrame, batch_id: int) -> None:
+        carried = self._carried_into(batch_id)
+        reached, horizon = self._horizons(carried, batch)
+        settled = F.col("event_time") < moment(horizon)
+        due = settled & (F.col("event_time") >= moment(reached))
+        with cached(self.merge(batch.unionByName(carried))) as events:
+            self.table.commit(self.results(events).where(due), batch_id)
+            kept = self.context(events.where(settled), horizon)
+            self._carry.commit(events.where(~settled).unionByName(kept), batch_id)

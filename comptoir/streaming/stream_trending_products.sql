@@ -7,7 +7,8 @@ WITH totals AS (
     GROUP BY ALL
 )
 SELECT window_start,
-       row_number() OVER (PARTITION BY window_start ORDER BY units DESC, produit_id)::INT AS rank_no,
+       row_number() OVER (PARTITION BY window_start ORDER BY units DESC, produit_id)::INT
+           AS rank_no,
        produit_id, units
 FROM totals
 QUALIFY rank_no <= 10

@@ -29,13 +29,15 @@ def test_the_load_exits_with_0_and_a_failed_load_with_1(spark, comptoir):
         stores = database.count("magasin")
         assert comptoir("load-reference", "--database", database.url) == 1
         assert database.count("magasin") == stores > 0
+        assert comptoir("publish-sales", "--snapshot-from", database.url) == 0
     assert comptoir("load-reference", "--database", "jdbc:nowhere:retail") == 1
 
 
 def test_everything_that_is_published_is_landed_or_quarantined(spark, comptoir, tmp_path):
     assert comptoir("publish-contacts", "--database", str(tmp_path / "database")) == 0
-    for command in ("publish-sales", "publish-sensors", "ingest-sales", "ingest-sensors", "archive"):
+    for command in ("publish-sales", "publish-sensors", "ingest-sales", "ingest-sensors"):
         assert comptoir(command) == 0
+    assert comptoir("archive") == 0
     tables = ["sales/sales", "sales/quarantine", "sensors/stock", "sensors/footfall"]
     consumed = sum(count(spark, tmp_path / f"ingest-{t}") for t in [*tables, "sensors/quarantine"])
     published = count(spark, tmp_path / "bus")

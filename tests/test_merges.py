@@ -44,7 +44,8 @@ def test_contact_messages_may_come_again_and_out_of_order(spark, tmp_path):
 
 def test_older_stock_messages_never_overwrite(spark, tmp_path):
     target = ShelfLevels(spark, str(tmp_path))
-    target.start(frame(spark, "releve_stock", [reading(n, at(2), 50, produit_id=n) for n in (8, 9)]))
+    stored = [reading(n, at(2), 50, produit_id=n) for n in (8, 9)]
+    target.start(frame(spark, "releve_stock", stored))
     messages = [
         stock_message(1, 8, 7, at(2)),
         stock_message(2, 9, 7, at(1)),

@@ -108,13 +108,15 @@ def test_extra_decimals_are_rounded_half_up(spark):
 )
 def test_decoding_undoes_encoding(spark, rough_dir, topic, table, identity):
     events = topic.stamp(read_table(spark, rough_dir, table).dropna(subset=topic.time_column))
-    returned = topic.decode(topic.encode(events, identity)).withColumnRenamed("message_id", identity)
-    columns = [identity, *topic.row_schema.names]
-    assert reconcile(events.select(columns), returned.select(columns)).collect() == []
+    returned = topic.decode(topic.encode(events, identity))
+    sent = events.withColumnRenamed(identity, "message_id")
+    columns = ["message_id", *topic.row_schema.names]
+    assert reconcile(sent.select(columns), returned.select(columns)).collect() == []
 
 
 def test_sale_payloads_mean_the_same_to_another_json_parser(spark, rough_dir):
-    sales = {row.sale_id: row.asDict(True) for row in read_table(spark, rough_dir, "vente").collect()}
+    rows = read_table(spark, rough_dir, "vente").collect()
+    sales = {row.sale_id: row.asDict(recursive=True) for row in rows}
     for sale_id, key, payload in encode_sales(spark, rough_dir).collect():
         sale = sales.pop(sale_id)
         expected = {name: sale[name] for name in SALES.schema.names}
@@ -132,7 +134,8 @@ def awkward_contacts():
         anything = (chr(draw.randrange(0xE000, sys.maxunicode)), chr(draw.randrange(0xD800)))
         return "".join(draw.choices([*tricky, *anything], k=draw.randrange(8)))
 
-    names = [None, "", "None", "\\x41", "a'b" * 30_000, "\n" * 30_000, *(text() for _ in range(500))]
+    names = [None, "", "None", "\\x41", "a'b" * 30_000, "\n" * 30_000]
+    names += [text() for _ in range(500)]
     ids = [None, 0, -4, 2**63 - 1]
     return [{"client_id": draw.choice(ids), "email": text(), "name": name} for name in names]
 
@@ -158,7 +161,8 @@ def test_contacts_are_read_exactly_as_python_reads_them(spark):
 
 
 def test_broken_dict_text_is_refused(spark):
-    names = ["'open", "'a'b'", "'a\nb'", r"'\x4'", r"'\ud800'", r"'\U00110000'", "5", "null", "'a\\'"]
+    names = ["'open", "'a'b'", "'a\nb'", r"'\x4'", r"'\ud800'", r"'\U00110000'"]
+    names += ["5", "null", "'a\\'"]
     texts = [f"{{'client_id': 1, 'email': None, 'name': {name}}}" for name in names]
     texts += [f"{{'client_id': {n}, 'email': None, 'name': None}}" for n in ("'1'", "1.0", "True")]
     texts += ["{'client_id': 1, 'email': None}", "{'client_id': 1, 'email': None, 'name': None}}"]

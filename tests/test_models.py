@@ -106,7 +106,7 @@ def test_later_events_do_not_reach_the_forecasts(spark, rough_dir):
         hourly = forecast_head_counts(counts, cameras, start, 14)
         return [row[2] for row in rows_of(daily) + rows_of(hourly)]
 
-    past = forecasts(sales.where(f"date_achat < '{start}'"), counts.where(f"event_time < '{start}'"))
+    past = forecasts(sales.where(sales.date_achat < start), counts.where(counts.event_time < start))
     assert forecasts(sales, counts) == pytest.approx(past, rel=1e-9)
     assert all(0 <= forecast < math.inf for forecast in past)
 

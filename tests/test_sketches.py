@@ -91,6 +91,6 @@ def test_rolling_active_customers(spark, data_dir):
 
 
 def test_no_sales_leave_only_the_grand_total(spark, empty_dir):
-    results = {name: rows_of(getattr(sketches, name)(spark, empty_dir)) for name in sketches.__all__}
+    results = {job: rows_of(getattr(sketches, job)(spark, empty_dir)) for job in sketches.__all__}
     assert results.pop("approx_distinct_customers") == [(None, None, 0, 0)]
     assert not any(results.values())

@@ -11,7 +11,7 @@ from comptoir.domain.messages import SALES
 from comptoir.sources.bus import FolderBus, PublishError
 from comptoir.sources.database import FolderDatabase
 from comptoir.sources.tables import read_table, read_tables
-from comptoir.streaming import aggregates, alerts
+from comptoir.streaming import aggregates, alerts, trending
 from comptoir.streaming.delivery import Archive, FanOut
 from comptoir.streaming.end_to_end import run_chain
 from comptoir.streaming.ingest import Ingest, sale_route, sensor_routes
@@ -43,7 +43,7 @@ CASES = {
     "stream_sales_rate": (aggregates.SalesRate, ["vente"], None),
     "stream_latest_stock": (aggregates.LatestStock, ["releve_stock"], None),
     "stream_store_footfall": (aggregates.StoreFootfall, ["frequentation"], with_cameras),
-    "stream_trending_products": (aggregates.TrendingProducts, ["vente"], None),
+    "stream_trending_products": (trending.TrendingProducts, ["vente"], None),
     "stream_customer_visits": (aggregates.CustomerVisits, ["vente"], None),
     "stream_low_stock_alerts": (alerts.LowStockAlerts, ["releve_stock"], None),
     "stream_card_sharing_alerts": (alerts.CardSharingAlerts, ["vente"], None),
@@ -103,7 +103,8 @@ def test_the_archive_and_the_quarantine_keep_the_raw_bytes(spark, rough_dir, tmp
     archive = Archive(spark, str(tmp_path / "archive"))
     archive.catch_up(stream)
     assert rows_of(archive.table.read(), *messages.columns) == rows_of(messages.distinct())
-    assert (tmp_path / "archive/messages/topic_folder=transactions/arrival_date=2024-02-16").is_dir()
+    folder = tmp_path / "archive/messages/topic_folder=transactions/arrival_date=2024-02-16"
+    assert folder.is_dir()
 
     ingest = Ingest(spark, str(tmp_path / "ingest"), **with_sale_route(spark, rough_dir))
     ingest.catch_up(stream)
@@ -159,7 +160,8 @@ def test_a_visit_waits_for_a_sale_exactly_on_both_limits(spark, tmp_path):
 def test_an_alert_is_written_as_soon_as_no_earlier_reading_can_come(spark, tmp_path):
     feed = Feed(spark, tmp_path, "releve_stock")
     job = alerts.LowStockAlerts(spark, str(tmp_path / "job"))
-    assert job.catch_up(feed.add(reading(1, at(-900), 40), reading(2, at(10, 5), 3))).collect() == []
+    raised = job.catch_up(feed.add(reading(1, at(-900), 40), reading(2, at(10, 5), 3)))
+    assert raised.collect() == []
     raised = job.catch_up(
         feed.add(reading(3, at(10), 9, received_at=at(10, 10)), reading(4, at(10, 16), 2))
     )
