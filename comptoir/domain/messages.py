@@ -158,16 +158,22 @@ CONTACT_TOPIC = "client-topic"
 CONTACT_SCHEMA = StructType().add("client_id", "long").add("email", "string").add("name", "string")
 
 
-def encode_contacts(contacts: DataFrame) -> DataFrame:
-    """Contacts as unkeyed envelopes of dict text. They have no identity, so the bus gives one."""
-    return contacts.select(
+def encode_rows(rows: DataFrame, topic: str, as_dict_text: bool = False) -> DataFrame:
+    """Any table's rows as unkeyed envelopes of JSON or dict text. The bus gives them their ids."""
+    value = dict_text(rows.schema) if as_dict_text else json_value(F.struct(*rows.columns))
+    return rows.select(
         F.lit(None).cast("long").alias("message_id"),
-        F.lit(CONTACT_TOPIC).alias("topic"),
+        F.lit(topic).alias("topic"),
         message_key(F.lit(None)).alias("msg_key"),
-        dict_text(CONTACT_SCHEMA).cast("binary").alias("msg_value"),
+        value.cast("binary").alias("msg_value"),
     )
 
 
+def encode_contacts(contacts: DataFrame) -> DataFrame:
+    """Contacts as envelopes for the contact topic."""
+    return encode_rows(contacts.select(*CONTACT_SCHEMA.names), CONTACT_TOPIC, as_dict_text=True)
+
+
 def decode_contacts(messages: DataFrame) -> DataFrame:
     """Decode the contact topic's messages."""
     own = messages.where(F.col("topic") == CONTACT_TOPIC)

@@ -24,6 +24,11 @@ from pyspark.sql.types import (
 
 from comptoir.functions import ColumnOrName, as_column
 
+# By default Spark leaves null fields out and cuts times to milliseconds.
+LOSSLESS_JSON = {
+    "ignoreNullFields": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -38,7 +43,7 @@ def message_key(value: ColumnOrName) -> Column:
 
 def json_value(record: Column) -> Column:
     """A struct as UTF-8 JSON, with its null fields written out."""
-    return F.to_json(record, {"ignoreNullFields": "false"}).cast("binary")
+    return F.to_json(record, LOSSLESS_JSON).cast("binary")
 
 
 def utf8_text(value: ColumnOrName) -> Column:

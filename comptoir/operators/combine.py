@@ -17,6 +17,13 @@ def union_tagged(tag: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(tag), "*") for name, rows in tables.items())
 
 
+def count_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``row_count`` of each ``table_name``, empty tables included, in one pass."""
+    origins = union_tagged("origin", {name: rows.select() for name, rows in tables.items()})
+    counts = origins.agg(*(F.count_if(F.col("origin") == name).alias(name) for name in tables))
+    return counts.unpivot([], list(tables), "table_name", "row_count")
+
+
 def reconcile(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """The rows of which two tables hold different numbers of copies. Nulls equal nulls.
 

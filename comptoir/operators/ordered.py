@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from comptoir.functions import ColumnOrName, as_column
 from comptoir.functions.amounts import or_zero
+from comptoir.functions.json_text import LOSSLESS_JSON
 from comptoir.operators.combine import union_all
 from comptoir.operators.skew import SAMPLE_ROWS_PER_SHARE, share_sample
 
-_FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-
 
 def _cut_points(places: DataFrame) -> tuple[list[int], Column]:
     """Where to cut the hot keys: the key hash of each cut, and the sorted array of its places."""
@@ -27,9 +26,9 @@ def _cut_points(places: DataFrame) -> tuple[list[int], Column]:
         return (index % stride == 0) & (F.get("places", index - stride)["key"] == sampled["key"])
 
     picked = F.filter("places", ends_a_share)
-    cut_keys, cuts = sample.select(picked["key"], F.to_json(picked, _FULL_PRECISION)).first()
+    cut_keys, cuts = sample.select(picked["key"], F.to_json(picked, LOSSLESS_JSON)).first()
     # As JSON, the cut points enter the plan as one literal however many there are.
-    return cut_keys, F.from_json(F.lit(cuts), sample.schema["places"].dataType, _FULL_PRECISION)
+    return cut_keys, F.from_json(F.lit(cuts), sample.schema["places"].dataType, LOSSLESS_JSON)
 
 
 def _with_range(placed: DataFrame, hot: Column, cuts: Column, cut_count: int) -> DataFrame:
@@ -43,7 +42,7 @@ def _with_range(placed: DataFrame, hot: Column, cuts: Column, cut_count: int) ->
 
 
 def _over_earlier_rows(
-    keys: Sequence[str],
+    keys: Sequence[ColumnOrName],
     order: Sequence[ColumnOrName],
     latest: Mapping[str, ColumnOrName],
     totals: Mapping[str, ColumnOrName],
@@ -92,7 +91,9 @@ def look_back(
             *(F.sum(value).alias(name) for name, value in totals.items()),
         )
     )
-    before = _over_earlier_rows(keys, ["_range"], {n: n for n in latest}, {n: n for n in totals})
+    # Without keys, Spark would warn about this window of one row per range; the mark is constant.
+    group = [*keys, F.col("_range") >= 0]
+    before = _over_earlier_rows(group, ["_range"], {n: n for n in latest}, {n: n for n in totals})
     address = F.struct(*keys, "_range")
     carried = summaries.withColumns(before).select(
         address.alias("_address"), F.struct(*before).alias("_carried")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from comptoir.domain.events import in_stock
 from comptoir.domain.rules import customer_rules, product_rules, sensor_rules
 from comptoir.domain.values import PERIOD_END
-from comptoir.operators.combine import union_tagged
+from comptoir.operators.combine import count_tables, union_tagged
 from comptoir.operators.rules import broken_rules
 from comptoir.operators.skew import lookup
 from comptoir.sources.database import Database, scratch_database
@@ -31,12 +31,6 @@ REJECTED_SCHEMA = "table_name string, row_id bigint, broken_rules string, row_js
 REPORT_SCHEMA = "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint"
 
 
-def count_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The number of rows of each table, empty ones included, in one job."""
-    counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()}
-    return union_tagged("table_name", counts)
-
-
 def check_reference_tables(tables: Mapping[str, DataFrame], as_of: date) -> dict[str, DataFrame]:
     """Add ``broken_rules`` to each of the five tables; it is null on the rows that may load."""
     stores = tables["magasin"].select("magasin_id", F.lit(True).alias("store_found"))

@@ -46,10 +46,15 @@ def with_customer_and_store(
 
 def newest_sales(sales: DataFrame, count: int) -> DataFrame:
     """The most recently received sales, numbered from 1. Each task passes on only its newest."""
-    order = (F.desc("received_at"), F.desc("sale_id"))
-    newest = sales.orderBy(*order).limit(count)
-    row_no = F.row_number().over(Window.orderBy(*order)).alias("row_no")
-    return newest.select(row_no, *SALE_COLUMNS, "mode_paiement", "received_at")
+    columns = (*SALE_COLUMNS, "mode_paiement")
+    newest = sales.orderBy(F.desc("received_at"), F.desc("sale_id")).limit(count)
+    in_order = F.sort_array(F.collect_list(F.struct("received_at", *columns)), asc=False)
+    return (
+        newest.agg(in_order.alias("sales"))
+        .select(F.posexplode("sales").alias("index", "sale"))
+        .select((F.col("index") + 1).alias("row_no"), "sale.*")
+        .select("row_no", *columns, "received_at")
+    )
 
 
 def throughput_marks(sales: DataFrame, every: int) -> DataFrame:

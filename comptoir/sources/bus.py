@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 ENVELOPE = ("message_id", "topic", "msg_key", "msg_value")
 ID_HEADER = "message_id"
 OFFSET_BITS = 47
+BATCH_MESSAGES_PER_CORE = 1_000_000
 
 
 class PublishError(RuntimeError):
@@ -157,7 +158,9 @@ class KafkaBus(Bus):
         return self._subscribe(self.spark.read, topics)
 
     def stream(self, *topics: str) -> DataFrame:
-        return self._subscribe(self.spark.readStream, topics)
+        batch_size = BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        reader = self.spark.readStream.option("maxOffsetsPerTrigger", batch_size)
+        return self._subscribe(reader, topics)
 
 
 def open_bus(spark: SparkSession, address: str) -> Bus:

@@ -3,7 +3,7 @@
 import logging
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from comptoir.operators.combine import count_tables
 from comptoir.session import runs_in_one_process
 from comptoir.sources import files
 from comptoir.sources.scratch import new_folder
@@ -39,17 +40,19 @@ class Database(ABC):
         """The number of rows of a table, without moving them."""
 
     @abstractmethod
+    def _add(self, tables: Mapping[str, DataFrame]) -> None:
+        """Add rows to several tables, in order and under one commit."""
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if it is missing. A second call adds them again."""
+        self._add({table: rows})
 
-    @abstractmethod
     def load(self, tables: Mapping[str, DataFrame]) -> None:
         """Fill missing or empty tables, given parents first, so that all appear or none does."""
-
-    def _require_empty(self, tables: Iterable[str]) -> None:
         filled = [table for table in tables if self.has_table(table) and self.count(table)]
         if filled:
             raise ValueError(f"already loaded: {', '.join(filled)}")
+        self._add(tables)
 
 
 def _quoted(name: str) -> str:
@@ -96,16 +99,12 @@ class JdbcDatabase(Database):
             result.next()
             return result.getLong(1)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        with self._staged(rows) as staging:
-            self.execute(self._move_statement(staging, table, rows.columns))
-
-    def load(self, tables: Mapping[str, DataFrame]) -> None:
-        self._require_empty(tables)
+    def _add(self, tables: Mapping[str, DataFrame]) -> None:
+        sizes = dict(count_tables(tables).collect())
         with ExitStack() as stack:
             statements = []
             for table, rows in tables.items():
-                staging = stack.enter_context(self._staged(rows))
+                staging = stack.enter_context(self._staged(rows, sizes[table]))
                 statements.append(self._move_statement(staging, table, rows.columns))
             self.execute(*statements)
 
@@ -142,9 +141,8 @@ class JdbcDatabase(Database):
         writer.jdbc(self.url, _quoted(table), "append", dict(self.properties))
 
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[str]:
+    def _staged(self, rows: DataFrame, expected: int) -> Iterator[str]:
         """A new table that holds each of the rows exactly once, dropped on leaving."""
-        expected = rows.count()
         for _ in range(STAGING_ATTEMPTS):
             staging = f"staging_{uuid.uuid4().hex}"
             try:
@@ -180,7 +178,7 @@ class FolderDatabase(Database):
             raise LookupError(f"{self.path} has no table {table}")
         return folders
 
-    def _add_group(self, tables: Mapping[str, DataFrame]) -> None:
+    def _add(self, tables: Mapping[str, DataFrame]) -> None:
         group = uuid.uuid4().hex
         for table, rows in tables.items():
             rows.write.parquet(f"{self.path}/_drafts/{group}/{table}")
@@ -195,13 +193,6 @@ class FolderDatabase(Database):
     def count(self, table: str) -> int:
         return self.spark.read.parquet(*self._require_folders(table)).count()
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        self._add_group({table: rows})
-
-    def load(self, tables: Mapping[str, DataFrame]) -> None:
-        self._require_empty(tables)
-        self._add_group(tables)
-
 
 def open_database(
     spark: SparkSession, address: str, properties: Mapping[str, str] | None = None

@@ -1,10 +1,12 @@
 """Folder operations on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -31,12 +33,14 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
 
 
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """The values of the ``column=value`` folders directly under ``path``."""
+    """The values, numbers or plain words, of the ``column=value`` folders under ``path``."""
     if not exists(spark, path):
         return []
     system, location = _locate(spark, path)
-    names = (entry.getPath().getName() for entry in system.listStatus(location))
-    return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
+    # Printed inside the JVM as "{path,path}", a listing of any length comes back in one call.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return re.findall(rf"/{column}=([\w-]+)[,}}]", listing)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -42,9 +42,10 @@ class VersionedTable:
         """The names of the table's columns."""
         return StructType.fromDDL(self.schema).names
 
-    def versions(self) -> list[int]:
-        """The committed versions, oldest first."""
-        return sorted(map(int, files.partition_values(self.spark, self.path, "version")))
+    def versions(self, up_to: int | None = None) -> list[int]:
+        """The committed versions, or those no greater than ``up_to``, oldest first."""
+        numbers = map(int, files.partition_values(self.spark, self.path, "version"))
+        return sorted(number for number in numbers if up_to is None or number <= up_to)
 
     def next_version(self) -> int:
         """The number after that of the newest commit; 0 for a new table."""
@@ -77,7 +78,7 @@ class VersionedTable:
 class KeyedTable(VersionedTable):
     """A table with one current row per key: the one in the newest commit that has the key.
 
-    A commit holds only the rows that changed, so its cost follows the change and not the table.
+    A commit holds only the rows that changed, so the rest of the table is not rewritten.
     Every ``snapshot_every`` commits the current rows are written out, and reads start from there.
     """
 
@@ -97,8 +98,8 @@ class KeyedTable(VersionedTable):
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those that were current at version ``as_of``."""
-        versions = [number for number in self.versions() if as_of is None or number <= as_of]
-        base = sorted(set(self._snapshots.versions()) & set(versions))[-1:]
+        versions = self.versions(as_of)
+        base = self._snapshots.versions(as_of)[-1:]
         changes = [number for number in versions if not base or number > base[0]]
         rows = self.history(changes)
         if base:

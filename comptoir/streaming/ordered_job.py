@@ -74,8 +74,7 @@ class OrderedJob(StreamJob):
         return self.table.read()
 
     def _carried_into(self, batch_id: int) -> DataFrame:
-        earlier = [version for version in self._carry.versions() if version < batch_id]
-        return self._carry.history(earlier[-1:]).drop("version")
+        return self._carry.history(self._carry.versions(batch_id - 1)[-1:]).drop("version")
 
     def _horizons(self, carried: DataFrame, batch: DataFrame) -> list[datetime]:
         """The horizon before a batch and after it. Each feed's latest event is always carried."""

@@ -17,6 +17,7 @@ from comptoir.domain.messages import (
     STOCK,
     decode_contacts,
     encode_contacts,
+    encode_rows,
 )
 from comptoir.operators.combine import reconcile
 from comptoir.plans.messages import encode_sales
@@ -126,6 +127,19 @@ def test_sale_payloads_mean_the_same_to_another_json_parser(spark, rough_dir):
     assert not sales
 
 
+def test_any_table_can_be_published_as_json(spark):
+    ticket = {"ticket_id": 1, "date_achat": datetime(2024, 1, 2, 3, 4, 5, 6)}
+    rows = frame(spark, "ticket", [ticket])
+    [(_, topic, key, value)] = encode_rows(rows.drop("magasin_id"), "tickets").collect()
+    assert (topic, key) == ("tickets", None)
+    assert json.loads(value) == {
+        "ticket_id": 1,
+        "client_id": None,
+        "date_achat": "2024-01-02T03:04:05.000006",
+        "mode_paiement": None,
+    }
+
+
 def awkward_contacts():
     draw = random.Random(5)
     tricky = "'\"\\\t\n\r\x00\x07\x7f\x85\xa0\xad\u200d\u2028\ufeff\ufffe\U000e0001 xuN0é🌿🫠{},:$"

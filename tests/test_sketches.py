@@ -5,7 +5,7 @@ import shutil
 import pytest
 
 from comptoir.plans import sketches
-from tests.compare import connect, rows_of
+from tests.compare import connect, rows_of, settings
 
 
 @pytest.fixture(scope="module", params=["rough", "large"])
@@ -40,6 +40,13 @@ def test_distinct_customers(spark, data_dir):
         assert row[:3] == truth[:3] and is_close(row[3], truth[3])
 
 
+def test_sketches_merge_across_tasks_that_saw_no_rows(spark, rough_dir):
+    together = rows_of(sketches.approx_distinct_customers(spark, rough_dir))
+    sparse = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}
+    with settings(spark, sparse):
+        assert rows_of(sketches.approx_distinct_customers(spark, rough_dir)) == together
+
+
 def test_basket_quantiles(spark, data_dir):
     exact = connect(data_dir).sql("""
         SELECT magasin_id, list(montant_total ORDER BY montant_total) FROM vente
