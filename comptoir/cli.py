@@ -39,6 +39,7 @@ OPTIONS = {
     "--target": {"required": True, "help": "folder of the tables that the job writes"},
     "--checkpoint": {"help": "folder of the restart state (default: inside the target)"},
     "--every": {"help": "keep running at this interval, such as '30 seconds' (default: catch up)"},
+    "--backfill": {"action": "store_true", "help": "replay stored tables in order, then finish"},
     "--as-of": {"type": date.fromisoformat, "default": PERIOD_END, "help": "date of the age check"},
     "--cutoff": {"type": datetime.fromisoformat, "help": "leave sales received from this time on"},
     "--output": {"help": "write the result to this new Parquet folder (default: show it)"},
@@ -128,8 +129,11 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
     options = _pacing(args)
     if job_class is aggregates.StoreFootfall:
         options["cameras"] = read_table(spark, args.data, "camera")
-    streams = (stream_table(spark, args.data, table) for table in tables)
-    job_class(spark, args.target, **options).start(*streams).awaitTermination()
+    job = job_class(spark, args.target, **options)
+    if args.backfill:
+        job.backfill(*read_tables(spark, args.data, *tables))
+    else:
+        job.start(*(stream_table(spark, args.data, table) for table in tables)).awaitTermination()
 
 
 def merge_contacts(spark: SparkSession, args: Namespace) -> None:
@@ -176,7 +180,7 @@ COMMANDS = {
     ingest_sensors: ("--data", "--bus", *STREAM_OPTIONS),
     archive: ("--bus", *STREAM_OPTIONS),
     fan_out: ("--data", "--bus", *STREAM_OPTIONS),
-    monitor: ("--data", *STREAM_OPTIONS),
+    monitor: ("--data", *STREAM_OPTIONS, "--backfill"),
     merge_contacts: ("--data", "--bus", "--target"),
     merge_stock: ("--data", "--bus", "--target"),
     daily_revenue: ("--data", "--target", "--cutoff"),

@@ -14,6 +14,7 @@ from comptoir.functions import ColumnOrName, as_column
 from comptoir.functions.amounts import or_zero
 from comptoir.functions.json_text import LOSSLESS_JSON
 from comptoir.operators.combine import union_all
+from comptoir.operators.presence import split_by_presence
 from comptoir.operators.skew import SAMPLE_ROWS_PER_SHARE, share_sample
 
 
@@ -131,11 +132,13 @@ def as_of_join(
 
     ``states`` has at most one row per key and time, none of them null. The two tables are sorted
     into one sequence, so the work is linear where a range join would pair events with states.
+    Events whose key has no state at all skip the sort.
     """
     values = [name for name in states.columns if name not in keys]
+    matchable, stateless = split_by_presence(events, states, keys)
     sequence = union_all(
         [
-            events.withColumn("_is_event", F.lit(True)),
+            matchable.withColumn("_is_event", F.lit(True)),
             states.select(
                 *keys,
                 F.col(state_time).alias(event_time),
@@ -146,7 +149,7 @@ def as_of_join(
     )
     order = [event_time, "_is_event", event_id]
     matched = look_back(sequence, keys, order, latest={"_latest": "_state"})
-    return matched.where("_is_event").select(*events.columns, "_latest.*")
+    return union_all([matched.where("_is_event").select(*events.columns, "_latest.*"), stateless])
 
 
 def median_per_key(rows: DataFrame, keys: Sequence[str], value: str, row_id: str) -> DataFrame:

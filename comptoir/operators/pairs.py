@@ -18,10 +18,13 @@ from comptoir.sources.scratch import materialize
 TILE_ITEMS = 256
 
 
-def both_directions(pairs: DataFrame) -> DataFrame:
-    """Each pair ``(a, b)`` and its reverse, with the same other columns."""
-    ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    return pairs.select(F.inline(ends), *(name for name in pairs.columns if name not in ("a", "b")))
+def both_directions(pairs: DataFrame, *also: tuple[str, str]) -> DataFrame:
+    """Each row and its mirror image, with ``a`` and ``b`` and ``also`` these columns swapped."""
+    mirror = {"a": "b", **dict(also)}
+    mirror |= {right: left for left, right in mirror.items()}
+    mirrored = F.struct(*(F.col(other).alias(name) for name, other in mirror.items()))
+    others = (name for name in pairs.columns if name not in mirror)
+    return pairs.select(F.inline(F.array(F.struct(*mirror), mirrored)), *others)
 
 
 def _pairs_of_tiles(tiles: DataFrame) -> DataFrame:

@@ -75,7 +75,9 @@ def lookup(
         return side.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left").drop("_key")
 
     groups = F.coalesce("_salts", F.lit(1))
-    salted = with_salts(facts).withColumn("_salt", F.pmod(F.xxhash64(spread_by), groups))
+    # The partition's number parts exact copies of a row, and is the same when a task is retried.
+    lot = F.xxhash64(spread_by, F.spark_partition_id())
+    salted = with_salts(facts).withColumn("_salt", F.pmod(lot, groups))
     repeated = with_salts(dimension).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), groups - 1))
     )

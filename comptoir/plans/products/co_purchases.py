@@ -22,12 +22,7 @@ def association_rules(sales: DataFrame, min_together: int = MIN_SHARED_BASKETS)
     sets = baskets(sales)
     all_baskets = F.lit(sets.count())
     confidence = ratio("together", "baskets_a")
-    pairs = pair_statistics(sets, min_together)
-    mirrored = F.array(
-        F.struct("a", "b", "baskets_a", "baskets_b"),
-        F.struct("b", "a", "baskets_b", "baskets_a").cast(pairs.drop("together").schema),
-    )
-    return pairs.select("together", F.inline(mirrored)).select(
+    return both_directions(pair_statistics(sets, min_together), ("baskets_a", "baskets_b")).select(
         F.col("a").alias("produit_id"),
         F.col("b").alias("other_id"),
         "together",

@@ -9,6 +9,7 @@ from comptoir.functions.amounts import sum_count
 from comptoir.functions.times import seconds_between
 from comptoir.operators.combine import union_all
 from comptoir.operators.ordered import as_of_join, look_back
+from comptoir.operators.presence import split_by_presence
 from comptoir.sources.scratch import materialize
 from comptoir.sources.tables import read_table, read_tables
 
@@ -61,6 +62,7 @@ def shelf_intervals(readings: DataFrame, sales: DataFrame) -> DataFrame:
     levels = materialize(shelf_levels(readings))
     lines = having(sale_lines(sales, "produit_id", "quantite"), *SHELF, "date_achat", "quantite")
     sold = lines.select(*SHELF, F.col("date_achat").alias("event_time"), "sale_id", "quantite")
+    sold, _ = split_by_presence(sold, levels, SHELF)
     is_reading = F.col("niveau_stock").isNotNull()
     reading_time = F.when(is_reading, F.col("event_time"))
     sequence = look_back(

@@ -10,8 +10,9 @@ from comptoir.domain.values import SHELF
 from comptoir.functions.times import interval, moment, seconds_between
 from comptoir.operators.combine import union_all
 from comptoir.operators.ordered import look_back
+from comptoir.operators.presence import split_by_presence
 from comptoir.operators.ranking import latest_per_key
-from comptoir.sources.scratch import new_folder
+from comptoir.sources.scratch import materialize, new_folder
 from comptoir.sources.tables import read_table, read_tables
 from comptoir.streaming.job import on_time
 from comptoir.streaming.ordered_job import OrderedJob
@@ -79,7 +80,7 @@ class SalesAfterStockout(OrderedJob):
     """
 
     EVENT_SCHEMA = """
-        event_id bigint, magasin_id bigint, produit_id bigint, niveau_stock int, quantite bigint"""
+        event_id bigint, magasin_id bigint, produit_id bigint, niveau_stock int, quantite int"""
     RESULT_SCHEMA = """
         reading_id bigint, magasin_id bigint, produit_id bigint, event_time timestamp_ntz,
         sales bigint, units bigint"""
@@ -96,21 +97,20 @@ class SalesAfterStockout(OrderedJob):
             sold.withColumnsRenamed({"sale_id": "event_id", "date_achat": "event_time"}),
         ]
 
-    def merge(self, events: DataFrame) -> DataFrame:
-        identity = (name for name in events.columns if name != "quantite")
-        return events.groupBy(*identity).agg(F.sum("quantite").alias("quantite"))
-
     def results(self, events: DataFrame) -> DataFrame:
         time, sign = F.col("event_time"), F.col("sign")
         ends = F.array(
             F.struct(time.alias("at"), F.lit(-1).alias("sign")),
             F.struct((time + interval(WATCH_TIME)).alias("at"), F.lit(1).alias("sign")),
         )
-        probes = events.where(F.col("niveau_stock") == 0).select("*", F.inline(ends))
-        sold = having(events, "quantite").withColumn("at", time)
+        event = ("event_id", *SHELF, "event_time")
+        empty = events.where(F.col("niveau_stock") == 0)
+        probes = empty.select(*event).distinct().select("*", F.inline(ends))
+        lines, _ = split_by_presence(having(events, "quantite"), empty, SHELF)
+        sold = lines.groupBy(*event).agg(F.sum("quantite").alias("quantite")).withColumn("at", time)
         # A sale has no sign, so it sorts before the probes of the same instant.
         running = look_back(
-            union_all([probes, sold]),
+            materialize(union_all([probes, sold])),
             SHELF,
             ["at", "sign", "event_id"],
             totals={"sales": sign.isNull().cast("int"), "units": "quantite"},

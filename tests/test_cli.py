@@ -52,6 +52,7 @@ def test_everything_that_is_published_is_landed_or_quarantined(spark, comptoir,
         ("merge-stock", "levels"),
         ("daily-revenue --cutoff 2024-02-01", "."),
         ("monitor store-footfall", "results"),
+        ("monitor sales-rate --backfill", "results"),
         ("fan-out", "sales"),
     ],
 )

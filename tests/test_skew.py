@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from comptoir.operators import presence
 from comptoir.operators.skew import lookup, share_sample
 from tests.compare import NO_BROADCAST, plan_of, rows_of, settings
 
@@ -9,7 +10,7 @@ def facts_with_hot_keys(spark, count):
     """Facts of which key 1 holds a half and the null key a quarter."""
     row = F.col("id")
     key = F.when(row % 2 == 0, 1).when(row % 4 == 1, row % 300)
-    return spark.range(count).withColumn("key", key)
+    return spark.range(count, numPartitions=32).withColumn("key", key)
 
 
 def dimension(spark):
@@ -25,10 +26,12 @@ def test_a_salted_lookup_equals_a_plain_join(spark, how):
         assert rows_of(joined) == rows_of(facts.join(twice, "key", how))
 
 
-def test_no_task_of_a_salted_lookup_gets_a_whole_hot_key(spark):
+@pytest.mark.parametrize("spread_by", ["id", "key"], ids=["distinct rows", "copies"])
+def test_no_task_of_a_salted_lookup_gets_a_whole_hot_key(spark, spread_by):
     unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    facts = facts_with_hot_keys(spark, 40_000)
     with settings(spark, NO_BROADCAST | unmerged):
-        joined = lookup(facts_with_hot_keys(spark, 40_000), dimension(spark), "key", spread_by="id")
+        joined = lookup(facts, dimension(spark), "key", spread_by=spread_by)
         loads = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("value")).collect()
     assert max(load for _, load, _ in loads) < 40_000 / 3
 
@@ -43,3 +46,12 @@ def test_only_a_dimension_that_passes_the_size_check_is_broadcast(spark):
 def test_the_sample_does_not_grow_with_the_table(spark):
     small, large = (share_sample(spark.range(count)).count() for count in (10**5, 10**7))
     assert large == pytest.approx(small, rel=0.25)
+
+
+@pytest.mark.parametrize(("words", "most_passed"), [(presence.BITMAP_WORDS, 301), (1, 1_000)])
+def test_a_row_with_a_match_passes_even_a_full_bitmap(spark, monkeypatch, words, most_passed):
+    monkeypatch.setattr(presence, "BITMAP_WORDS", words)
+    others = spark.range(300).select(F.col("id").cast("int"))
+    passed, rest = map(rows_of, presence.split_by_presence(spark.range(1_000), others, ["id"]))
+    assert sorted(passed + rest) == [(n,) for n in range(1_000)]
+    assert passed[:300] == rows_of(others) and len(passed) <= most_passed
