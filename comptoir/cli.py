@@ -9,12 +9,13 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from comptoir.domain.messages import CONTACT_TOPIC, FOOTFALL, SALES, STOCK
+from comptoir.domain.messages import CONTACT_TOPIC, FOOTFALL, SALES, STOCK, TOPIC_NAMES
 from comptoir.domain.values import PERIOD_END
 from comptoir.jobs import JOBS
 from comptoir.plans.loading.contacts import deliver_contacts, delivered_contacts
 from comptoir.plans.loading.merges import CustomerDirectory, DailyRevenue, ShelfLevels
 from comptoir.plans.loading.reference import Snapshot, load_checked
+from comptoir.plans.messages.raw_log import republish
 from comptoir.plans.messages.receipts import publish_receipts
 from comptoir.plans.messages.sensors import publish_readings
 from comptoir.session import build_session
@@ -37,6 +38,8 @@ OPTIONS = {
     "--snapshot-from": {"help": "database of the customers, stores and prices (default: --data)"},
     "--bus": {"required": True, "help": "kafka://HOST:PORT,..., or a folder that stands in for it"},
     "--target": {"required": True, "help": "folder of the tables that the job writes"},
+    "--archive": {"required": True, "help": "the target of the archive command"},
+    "--since": {"type": date.fromisoformat, "help": "first arrival date (default: all)"},
     "--checkpoint": {"help": "folder of the restart state (default: inside the target)"},
     "--every": {"help": "keep running at this interval, such as '30 seconds' (default: catch up)"},
     "--backfill": {"action": "store_true", "help": "replay stored tables in order, then finish"},
@@ -112,11 +115,18 @@ def ingest_sensors(spark: SparkSession, args: Namespace) -> None:
 
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Archive the raw messages of the four topics."""
-    bus = open_bus(spark, args.bus)
-    messages = bus.stream(SALES.name, STOCK.name, FOOTFALL.name, CONTACT_TOPIC)
+    messages = open_bus(spark, args.bus).stream(*TOPIC_NAMES)
     Archive(spark, args.target, **_pacing(args)).start(messages).awaitTermination()
 
 
+def replay_archive(spark: SparkSession, args: Namespace) -> None:
+    """Publish archived messages again, to rebuild a topic or to feed a new consumer."""
+    messages = Archive(spark, args.archive).table.read()
+    if args.since:
+        messages = messages.where(messages.arrival_date >= args.since)
+    republish(messages, open_bus(spark, args.bus))
+
+
 def fan_out(spark: SparkSession, args: Namespace) -> None:
     """Deliver landed sales, as their files appear, to a table and to the sales topic."""
     job = FanOut(spark, args.target, open_bus(spark, args.bus), **_pacing(args))
@@ -179,6 +189,7 @@ COMMANDS = {
     ingest_sales: ("--data", "--bus", *STREAM_OPTIONS),
     ingest_sensors: ("--data", "--bus", *STREAM_OPTIONS),
     archive: ("--bus", *STREAM_OPTIONS),
+    replay_archive: ("--archive", "--bus", "--since"),
     fan_out: ("--data", "--bus", *STREAM_OPTIONS),
     monitor: ("--data", *STREAM_OPTIONS, "--backfill"),
     merge_contacts: ("--data", "--bus", "--target"),

@@ -157,6 +157,9 @@ FOOTFALL = JsonTopic(
 CONTACT_TOPIC = "client-topic"
 CONTACT_SCHEMA = StructType().add("client_id", "long").add("email", "string").add("name", "string")
 
+JSON_TOPICS = (SALES, STOCK, FOOTFALL)
+TOPIC_NAMES = (*(topic.name for topic in JSON_TOPICS), CONTACT_TOPIC)
+
 
 def encode_rows(rows: DataFrame, topic: str, as_dict_text: bool = False) -> DataFrame:
     """Any table's rows as unkeyed envelopes of JSON or dict text. The bus gives them their ids."""

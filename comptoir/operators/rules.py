@@ -20,3 +20,13 @@ def violations(rows: DataFrame, identity: ColumnOrName, rules: Rules) -> DataFra
     """One row, with the ``rule_name``, for each rule that each row breaks."""
     checked = rows.select(identity, broken_rules(rules).alias("rule_name"))
     return checked.withColumn("rule_name", F.explode(F.split("rule_name", ",")))
+
+
+def failure_counts(rows: DataFrame, rules: Rules) -> DataFrame:
+    """For each ``rule_name``, the rows ``checked`` and the ``failures`` among them, in one pass."""
+    checked = F.count("*")
+    failures = ((checked - F.count_if(holds)).alias(name) for name, holds in rules.items())
+    totals = rows.agg(checked.alias("checked"), *failures)
+    return totals.unpivot("checked", list(rules), "rule_name", "failures").select(
+        "rule_name", "checked", "failures"
+    )

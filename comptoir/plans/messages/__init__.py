@@ -1,7 +1,12 @@
 """Publishing events to the bus, and reading its raw log."""
 
 from comptoir.plans.messages.encodings import encode_dict_text, encode_sales, format_times
-from comptoir.plans.messages.raw_log import decode_events, message_key_audit, topic_health
+from comptoir.plans.messages.raw_log import (
+    decode_events,
+    message_key_audit,
+    republish_messages,
+    topic_health,
+)
 from comptoir.plans.messages.receipts import (
     nest_baskets,
     price_lines,
@@ -22,6 +27,7 @@ __all__ = [
     "price_lines",
     "publish_sales",
     "publish_sensor_events",
+    "republish_messages",
     "sale_records",
     "stock_records",
     "topic_health",

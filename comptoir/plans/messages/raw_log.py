@@ -1,20 +1,21 @@
-"""Jobs on the raw log of the bus: backfilling typed events and watching the topics."""
+"""Jobs on the raw log of the bus: backfilling typed events, watching the topics, replaying them."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.domain.events import as_sensor_readings
-from comptoir.domain.messages import FOOTFALL, SALES, STOCK
-from comptoir.functions.amounts import or_zero
+from comptoir.domain.messages import JSON_TOPICS, SALES, TOPIC_NAMES
+from comptoir.functions.amounts import or_zero, sum_count
 from comptoir.functions.json_text import message_key, utf8_text
 from comptoir.functions.times import day_of
 from comptoir.operators.combine import union_all
-from comptoir.sources.bus import first_deliveries
+from comptoir.sources.bus import Bus, first_deliveries, scratch_bus
 from comptoir.sources.quarantine import Quarantine, accepted, triage
 from comptoir.sources.scratch import cached, new_folder, write_table
 from comptoir.sources.tables import read_table
 
-JSON_TOPICS = (SALES, STOCK, FOOTFALL)
 ORIGIN_COLUMNS = ("message_id", "topic", "received_at", "value_bytes")
 
 
@@ -99,6 +100,14 @@ def miskeyed_sales(messages: DataFrame) -> DataFrame:
     )
 
 
+def republish(messages: DataFrame, bus: Bus, topics: Sequence[str] = TOPIC_NAMES) -> int:
+    """Send logged messages again, each once and to its own topic; return the confirmed count.
+
+    They keep their ids and bytes, so a consumer lands only those that it does not have yet.
+    """
+    return bus.publish(first_deliveries(messages.where(F.col("topic").isin(*topics))))
+
+
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill typed events from the log of the JSON topics, setting unreadable ones aside."""
     return backfill_events(read_table(spark, data_dir, "bus_message"), new_folder(spark, "events"))
@@ -112,3 +121,15 @@ def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find sale messages not keyed by their customer, which the bus may deliver out of order."""
     return miskeyed_sales(read_table(spark, data_dir, "bus_message"))
+
+
+def republish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the four topics on an empty bus from the raw log, and report what each holds."""
+    bus = scratch_bus(spark)
+    republish(read_table(spark, data_dir, "bus_message"), bus)
+    topics = bus.read(*TOPIC_NAMES).groupBy("topic")
+    return topics.agg(
+        F.count("*").alias("messages"),
+        F.count("msg_key").alias("keyed_messages"),
+        sum_count(F.length("msg_value")).alias("value_bytes"),
+    )

@@ -9,6 +9,7 @@ from comptoir.plans.quality.audits import (
 )
 from comptoir.plans.quality.validation import (
     validate_dimensions,
+    validate_events,
     validate_sales,
     validate_sensor_readings,
 )
@@ -20,6 +21,7 @@ __all__ = [
     "reconcile_write",
     "resent_sale_suspects",
     "validate_dimensions",
+    "validate_events",
     "validate_sales",
     "validate_sensor_readings",
 ]

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from comptoir.domain import rules
 from comptoir.domain.values import PERIOD_END
+from comptoir.functions.amounts import ratio
 from comptoir.operators.combine import union_tagged
-from comptoir.operators.rules import violations
+from comptoir.operators.rules import failure_counts, violations
 from comptoir.sources.tables import read_table, read_tables
 
 
@@ -40,6 +41,16 @@ def dimension_violations(
     return union_tagged("table_name", found)
 
 
+def failure_rates(sales: DataFrame, readings: DataFrame, counts: DataFrame) -> DataFrame:
+    """For every rule of every feed, how many distinct events break it, and their share."""
+    found = {
+        "vente": failure_counts(sales, rules.sale_rules()),
+        "releve_stock": failure_counts(readings.distinct(), rules.stock_rules()),
+        "frequentation": failure_counts(counts.distinct(), rules.footfall_rules()),
+    }
+    return union_tagged("table_name", found).withColumn("share", ratio("failures", "checked"))
+
+
 def validate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every rule of a sale message that each landed sale breaks."""
     return violations(read_table(spark, data_dir, "vente"), "sale_id", rules.sale_rules())
@@ -54,3 +65,8 @@ def validate_dimensions(spark: SparkSession, data_dir: str, as_of: date = PERIOD
     """List the products, customers and sensors whose values lie outside their domains."""
     tables = read_tables(spark, data_dir, "produit", "client", "capteur")
     return dimension_violations(*tables, as_of)
+
+
+def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the three event feeds rule by rule, rules that nothing breaks included."""
+    return failure_rates(*read_tables(spark, data_dir, "vente", "releve_stock", "frequentation"))

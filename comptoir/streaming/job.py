@@ -72,7 +72,7 @@ class StreamJob(ABC):
         """Start or resume the job on its input streams."""
 
     def finish(self) -> None:
-        """Declare the input ended, and write whatever was still waiting for later events."""
+        """After a run that ended normally, write what was still waiting for later events."""
 
     @abstractmethod
     def read(self) -> DataFrame:

@@ -33,7 +33,7 @@ def test_the_load_exits_with_0_and_a_failed_load_with_1(spark, comptoir):
     assert comptoir("load-reference", "--database", "jdbc:nowhere:retail") == 1
 
 
-def test_everything_that_is_published_is_landed_or_quarantined(spark, comptoir, tmp_path):
+def test_every_message_is_landed_or_quarantined_once(spark, comptoir, tmp_path):
     assert comptoir("publish-contacts", "--database", str(tmp_path / "database")) == 0
     for command in ("publish-sales", "publish-sensors", "ingest-sales", "ingest-sensors"):
         assert comptoir(command) == 0
@@ -44,6 +44,12 @@ def test_everything_that_is_published_is_landed_or_quarantined(spark, comptoir,
     assert consumed == published - count(spark, tmp_path / "bus/topic=client-topic")
     assert count(spark, tmp_path / "archive/messages") == published
 
+    landed = count(spark, tmp_path / "ingest-sales/sales")
+    assert comptoir("replay-archive", "--archive", str(tmp_path / "archive")) == 0
+    assert comptoir("ingest-sales") == 0
+    assert count(spark, tmp_path / "bus") == 2 * published
+    assert count(spark, tmp_path / "ingest-sales/sales") == landed
+
 
 @pytest.mark.parametrize(
     ("command", "table"),
