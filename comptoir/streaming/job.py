@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from comptoir.functions.times import interval
+from comptoir.session import runs_in_one_process
 from comptoir.sources.outputs import VersionedTable
 from comptoir.sources.replay import replay
 
@@ -94,14 +95,23 @@ class StreamJob(ABC):
         if table.has_version(FINAL_VERSION):
             raise RuntimeError(f"the job in {self.folder} has been finished and cannot resume")
 
+    def _default_settings(self) -> dict[str, str]:
+        settings = dict(STATE_SETTINGS)
+        if not self.every:
+            # A job that ends by itself leaves expired state to its next run, and saves a batch.
+            settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+        if runs_in_one_process(self.spark):
+            # Partitions of state are never coalesced, and Spark's default is sized for a cluster.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
+        return settings
+
     def _start(
         self, stream: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        # A job that ends by itself leaves expired state to its next run and saves an empty batch.
-        empty_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(bool(self.every))}
         conf = stream.sparkSession.conf
-        defaults = (STATE_SETTINGS | empty_batches).items()
+        defaults = self._default_settings().items()
         unset = {name: value for name, value in defaults if conf.get(name, None) is None}
         for name, value in unset.items():
             conf.set(name, value)
