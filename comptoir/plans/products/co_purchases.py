@@ -1,16 +1,17 @@
 """What is bought together. A basket is the set of products of one sale, whatever its size."""
 
-from pyspark.ml.fpm import FPGrowth
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.domain.events import baskets
 from comptoir.functions.amounts import or_zero, ratio
 from comptoir.operators.components import with_components
+from comptoir.operators.itemsets import frequent_sets
 from comptoir.operators.pagerank import pagerank
 from comptoir.operators.pairs import both_directions, pair_counts, pair_statistics
 from comptoir.operators.skew import lookup
-from comptoir.session import shuffle_width
 from comptoir.sources.scratch import materialize
 from comptoir.sources.tables import read_table, read_tables
 
@@ -65,23 +66,14 @@ def centrality(sales: DataFrame) -> DataFrame:
 
 
 def bundles(sales: DataFrame, min_baskets: int = 10, one_in: int = 2000) -> DataFrame:
-    """All sets of two or more products held by ``min_baskets`` and by one in ``one_in`` baskets.
-
-    The second bound limits the frequent products, which FP-growth shares among the tasks, to
-    ``one_in`` times the mean basket size, however many sales there are.
-    """
-    sets = baskets(sales).select("items")
+    """All sets of two or more products held by ``min_baskets`` and by one in ``one_in`` baskets."""
+    sets = baskets(sales)
     total = sets.count()
-    needed = max(min_baskets, -(-total // one_in))
-    # FP-growth takes the ceiling of share times total; half a basket less absorbs float error.
-    share = (needed - 0.5) / max(total, needed)
-    model = FPGrowth(minSupport=share, numPartitions=shuffle_width(sales.sparkSession)).fit(sets)
-    frequent = model.freqItemsets.where((F.array_size("items") > 1) & (F.col("freq") >= needed))
-    return frequent.select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("produit_ids"),
-        F.array_size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-        ratio("freq", F.lit(total)).alias("support"),
+    return frequent_sets(sets, max(min_baskets, math.ceil(total / one_in))).select(
+        F.array_join(F.col("itemset").cast("array<string>"), ",").alias("produit_ids"),
+        F.array_size("itemset").alias("set_size"),
+        "baskets",
+        ratio("baskets", F.lit(total)).alias("support"),
     )
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from comptoir.operators import pagerank
 from comptoir.operators.components import with_components
+from comptoir.operators.itemsets import frequent_sets
 from comptoir.operators.pairs import pair_counts
 from comptoir.plans.products import product_centrality
 from comptoir.sources.tables import from_rows, read_table
@@ -36,6 +37,15 @@ def test_two_giant_baskets_are_not_expanded_into_their_billions_of_pairs(spark):
     assert rows_of(pair_counts(baskets, min_together=3)) == [(5, 59_999, 3)]
 
 
+def test_frequent_sets_of_every_size_equal_a_count_of_all_subsets(spark):
+    draw = random.Random(2)
+    baskets = [sorted(draw.sample(range(-3, 9), draw.randint(1, 5))) for _ in range(60)]
+    baskets += [[0, 1, 2, 3, 4, 2**40, rare] for rare in range(2**41, 2**41 + 4)]
+    subsets = Counter(s for items in baskets for n in range(2, 8) for s in combinations(items, n))
+    found = frequent_sets(from_rows(spark, enumerate(baskets), BASKETS), min_baskets=4)
+    assert rows_of(found) == sorted((list(s), n) for s, n in subsets.items() if n >= 4)
+
+
 def test_components_of_a_long_chain_a_star_and_loners(spark):
     chain = random.Random(1).sample(range(1_000, 2_000), 300)
     edges = [*pairwise(chain), *((50, leaf) for leaf in range(-20, 60)), (50, 7), (70, 70)]
