@@ -5,7 +5,9 @@ stored table promise no order.
 """
 
 import math
-from collections.abc import Iterator
+import uuid
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -14,42 +16,58 @@ from pyspark.sql import functions as F
 from comptoir.functions.times import period_number
 from comptoir.operators.combine import union_all
 from comptoir.sources import files
-from comptoir.sources.scratch import new_folder
 
 SLICE_ROWS_PER_CORE = 5_000_000
 MIN_SLICES = 2
 
 
-def replay(*tables: DataFrame, slices: int | None = None) -> Iterator[list[DataFrame]]:
-    """Release tables in consecutive slices of ``received_at``, yielding their streams after each.
-
-    Run the streaming job from its checkpoint at every step; it then takes the new slice of all the
-    tables as one micro-batch. By default slices are sized to the cluster, which bounds the job's
-    state. Cutting them is one pass without a shuffle, and no row is changed, added or left out.
-    """
+def _cut(tables: Sequence[DataFrame], folder: str, slices: int | None) -> None:
+    """Write each table to ``<folder>/<its number>/slice=N``, in one pass without a shuffle."""
     spark = tables[0].sparkSession
     arrivals = union_all(table.select("received_at") for table in tables)
     rows, first, last = arrivals.agg(
         F.count("*"), F.min("received_at"), F.max("received_at")
     ).first()
+    files.make_folder(spark, folder)
     if not rows:
         return
     if slices is None:
         slice_rows = SLICE_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
         slices = max(MIN_SLICES, math.ceil(rows / slice_rows))
     length = (last - first) / slices + timedelta(seconds=1)
-
-    folders = [new_folder(spark, "replay") for _ in tables]
-    streams = []
-    for table, folder in zip(tables, folders):
+    for number, table in enumerate(tables):
         sliced = table.withColumn("slice", period_number("received_at", length, first))
-        sliced.write.partitionBy("slice").parquet(f"{folder}/waiting")
-        files.make_folder(spark, f"{folder}/released")
-        streams.append(spark.readStream.schema(table.schema).parquet(f"{folder}/released/*"))
-
-    for number in range(slices):
-        for folder in folders:
-            waiting = f"{folder}/waiting/slice={number}"
-            if files.exists(spark, waiting):
-                files.move(spark, waiting, f"{folder}/released/{number}")
+        sliced.write.partitionBy("slice").parquet(f"{folder}/{number}")
+
+
+def replay(
+    tables: Sequence[DataFrame], folder: str, slices: int | None = None
+) -> Iterator[list[DataFrame]]:
+    """Release tables in consecutive slices of ``received_at``, yielding their streams after each.
+
+    Run the streaming job from its checkpoint at every step; it then takes the new slice of all the
+    tables as one micro-batch. By default slices are sized to the cluster, which bounds the job's
+    state. No row is changed, added or left out.
+
+    The slices are cut once and kept in ``folder``, so an interrupted replay goes on where it was.
+    """
+    spark = tables[0].sparkSession
+    waiting = f"{folder}/waiting"
+    if not files.exists(spark, waiting):
+        draft = f"{folder}/_drafts/{uuid.uuid4().hex}"
+        _cut(tables, draft, slices)
+        files.move(spark, draft, waiting)
+
+    streams, releases = [], defaultdict(list)
+    for number, table in enumerate(tables):
+        source, target = f"{waiting}/{number}", f"{folder}/released/{number}"
+        files.make_folder(spark, target)
+        streams.append(spark.readStream.schema(table.schema).parquet(f"{target}/*"))
+        for name in files.partition_values(spark, source, "slice"):
+            releases[int(name)].append((f"{source}/slice={name}", f"{target}/{name}"))
+
+    # With no slice left to release, one more run completes the batch that may have been cut short.
+    for moves in [releases[name] for name in sorted(releases)] or [[]]:
+        for source, target in moves:
+            files.move(spark, source, target)
         yield streams

@@ -62,6 +62,7 @@ class UpsertJob(StreamJob):
         return self.table.read()
 
     def _upsert(self, changes: DataFrame) -> StreamingQuery:
+        self._require_resumable(self.table)
         return self._start(changes, partial(commit_batch, self.table), mode="update")
 
 
@@ -153,7 +154,7 @@ class CustomerVisits(StreamJob):
         return VersionedTable(self.spark, f"{self.folder}/results", self.SCHEMA)
 
     def start(self, sales: DataFrame) -> StreamingQuery:
-        self._require_unfinished(self.table)
+        self._require_resumable(self.table)
         timely = having(sales, "client_id", "magasin_id").where(on_time("date_achat"))
         session = F.session_window("instant", duration_text(VISIT_GAP))
         sessions = (

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from comptoir.functions.times import interval
 from comptoir.session import runs_in_one_process
+from comptoir.sources import files
 from comptoir.sources.outputs import VersionedTable
 from comptoir.sources.replay import replay
 
@@ -85,15 +86,21 @@ class StreamJob(ABC):
         return self.read()
 
     def backfill(self, *tables: DataFrame, slices: int | None = None) -> DataFrame:
-        """Feed the job stored events in order of arrival, finish it and return its result."""
-        for streams in replay(*tables, slices=slices):
+        """Feed the job stored events in order of arrival, finish it and return its result.
+
+        Called again after a stop, it resumes with the events that were stored at the first call.
+        """
+        for streams in replay(tables, f"{self.folder}/replay", slices):
             self.start(*streams).awaitTermination()
         self.finish()
         return self.read()
 
-    def _require_unfinished(self, table: VersionedTable) -> None:
+    def _require_resumable(self, table: VersionedTable) -> None:
+        """Refuse a start whose batches would be mistaken for versions that the table has."""
         if table.has_version(FINAL_VERSION):
             raise RuntimeError(f"the job in {self.folder} has been finished and cannot resume")
+        if not files.exists(self.spark, self.checkpoint) and table.versions():
+            raise RuntimeError(f"{table.path} has another checkpoint than {self.checkpoint}")
 
     def _default_settings(self) -> dict[str, str]:
         settings = dict(STATE_SETTINGS)

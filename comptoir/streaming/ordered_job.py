@@ -60,7 +60,7 @@ class OrderedJob(StreamJob):
         return VersionedTable(self.spark, f"{self.folder}/_carry", schema)
 
     def start(self, *streams: DataFrame) -> StreamingQuery:
-        self._require_unfinished(self.table)
+        self._require_resumable(self.table)
         events = union_tagged("feed", dict(zip(self.FEEDS, self.events(*streams), strict=True)))
         return self._start(events.select(*self._carry.columns), self._advance)
 

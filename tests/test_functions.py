@@ -1,6 +1,7 @@
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from comptoir.functions import amounts, labels, times
@@ -96,19 +97,18 @@ def test_basket_totals_are_exact_and_skip_unpriced_lines(spark):
     assert [row[0] for row in found] == list(totals)
 
 
-def test_labels(spark):
-    names = [" éTÉ  sous-VIDE d'AZIL", "x", "  ", "", None]
-    assert evaluate(spark, labels.product_label, names, "string") == [
-        *("Été Sous-vide D'azil", "X", None, None, None)
-    ]
-    towns = ["éTÉ chaud", " LYS", " ", None]
-    assert evaluate(spark, labels.store_label, towns, "string") == [
-        *("Magasin Été chaud", "Magasin  lys", None, None)
-    ]
-    places = ["rayon 007 bis 2", "00", "r100", "9" * 30, "Réserve ٣", None]
-    assert evaluate(spark, labels.aisle_label, places, "string") == [
-        *("Rayon 7", "Rayon 0", "Rayon 100", f"Rayon {'9' * 30}", None, None)
-    ]
+@pytest.mark.parametrize(
+    ("label", "cases"),
+    [
+        (labels.product_label, {" éTÉ  sous-VIDE d'AZIL": "Été Sous-vide D'azil", "x": "X"}),
+        (labels.store_label, {"éTÉ chaud": "Magasin Été chaud", " LYS": "Magasin  lys"}),
+        (labels.aisle_label, {"rayon 007 bis 2": "Rayon 7", "00": "Rayon 0", "r100": "Rayon 100"}),
+        (labels.aisle_label, {"9" * 30: f"Rayon {'9' * 30}", "Réserve ٣": None}),
+    ],
+)
+def test_labels(spark, label, cases):
+    expected = cases | {"  ": None, "": None, None: None}
+    assert evaluate(spark, label, expected, "string") == list(expected.values())
 
 
 def test_a_ratio_over_zero_is_null(spark):

@@ -10,13 +10,14 @@ from comptoir import streaming
 from comptoir.domain.messages import SALES
 from comptoir.sources.bus import FolderBus, PublishError
 from comptoir.sources.database import FolderDatabase
+from comptoir.sources.replay import replay
 from comptoir.sources.tables import read_table, read_tables
 from comptoir.streaming import aggregates, alerts, trending
 from comptoir.streaming.delivery import Archive, FanOut
 from comptoir.streaming.end_to_end import run_chain
-from comptoir.streaming.ingest import Ingest, sale_route, sensor_routes
-from comptoir.streaming.job import StreamJob
-from tests.builders import Feed, at, reading, sale
+from comptoir.streaming.ingest import Ingest, Route, sale_route, sensor_routes
+from comptoir.streaming.job import STATE_SETTINGS, StreamJob
+from tests.builders import Feed, at, frame, reading, sale
 from tests.compare import assert_matches_sql, rows_of, settings
 from tests.rough_tables import rough_tables
 
@@ -116,6 +117,52 @@ def test_the_archive_and_the_quarantine_keep_the_raw_bytes(spark, rough_dir, tmp
     assert all(details for (details,) in rows_of(ingest.tables["sales"].read(), "details"))
 
 
+def test_a_running_job_picks_up_topics_that_begin_after_it(spark, tmp_path):
+    bus = FolderBus(spark, str(tmp_path / "bus"))
+    job = Ingest(spark, str(tmp_path / "job"), [Route(SALES, "sales", {})], every="1 second")
+    query = job.start(bus.stream(SALES.name))
+    try:
+        for sales in ([sale(1)], [sale(1), sale(2)]):
+            bus.publish(SALES.encode(frame(spark, "vente", sales), "sale_id"))
+            query.processAllAvailable()
+            assert rows_of(job.read(), "message_id") == [(row["sale_id"],) for row in sales]
+    finally:
+        query.stop()
+    assert not [name for name in STATE_SETTINGS if spark.conf.get(name, None)]
+
+
+def test_a_replay_delivers_every_row_once_and_in_order_of_arrival(spark, tmp_path):
+    hours = [99, 0, 30, 1, 100]
+    sales = frame(spark, "vente", [sale(hour, None, received_at=at(hour)) for hour in hours])
+    tables, batches = [sales, frame(spark, "releve_stock", [])], []
+    for stream, _ in replay(tables, str(tmp_path / "replay"), slices=4):
+        writer = stream.writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
+        writer = writer.foreachBatch(lambda batch, _: batches.append(rows_of(batch, "sale_id")))
+        writer.trigger(availableNow=True).start().awaitTermination()
+    assert batches == [[(0,), (1,)], [(30,)], [(99,), (100,)]]
+
+
+def test_an_interrupted_backfill_resumes_but_only_from_its_checkpoint(
+    spark, rough_dir, tmp_path, crashes
+):
+    sales = read_table(spark, rough_dir, "vente")
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        aggregates.SalesRate(spark, str(tmp_path)).backfill(sales, slices=3)
+    for _ in range(2):
+        hours = aggregates.SalesRate(spark, str(tmp_path)).backfill(sales)
+        assert_matches_sql(hours, streaming.stream_sales_rate, rough_dir)
+
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        aggregates.SalesRate(spark, str(tmp_path), str(tmp_path / "new")).backfill(sales)
+
+
+def test_empty_shelves_are_reported_even_if_nothing_is_ever_sold(spark, tmp_path):
+    readings = frame(spark, "releve_stock", [reading(1, at(1), 0), reading(2, at(90), 0)])
+    job = alerts.SalesAfterStockout(spark, str(tmp_path))
+    found = job.backfill(readings, frame(spark, "vente", []))
+    assert rows_of(found, "reading_id", "sales", "units") == [(1, 0, 0), (2, 0, 0)]
+
+
 def test_a_restart_completes_the_topic_and_adds_no_table_rows(spark, tmp_path):
     stream = Feed(spark, tmp_path, "vente").add(sale(1), sale(2, client_id=0))
     (tmp_path / "file").touch()
