@@ -7,6 +7,8 @@ over the edges that power iteration does. The form used is that of Chronopoulos
 preconditioned by ``S``, in which one Spark job per step yields all the sums for the next.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,22 +29,27 @@ def _adjacency(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return lists.agg(F.collect_list(F.struct("b", "weight")).alias("links"))
 
 
-def _multiply(state: DataFrame, adjacency: DataFrame, damping: float) -> tuple[DataFrame, dict]:
-    """Add ``product``, the matrix times the preconditioned residual, and take the step's sums."""
+def _multiplier(adjacency: DataFrame, columns: list[str], damping: float) -> Callable:
+    """The step that adds ``product``, the matrix times the scaled residual, and takes its sums."""
     scaled = F.col("residual") / F.col("strength")
-    part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-    sent = state.select("node", part, scaled.alias("scaled")).join(adjacency, ["node", "part"])
-    received = sent.select("scaled", F.inline("links")).select(
-        F.col("b").alias("node"), (F.col("weight") * F.col("scaled")).alias("inflow")
-    )
-    kept = (F.max(name).alias(name) for name in state.columns if name not in ("node", "product"))
-    product = F.max("residual") - damping * F.sum("inflow")
-    return materialize_measured(
-        union_all([state, received]).groupBy("node").agg(*kept, product.alias("product")),
-        energy=F.sum(scaled * F.col("residual")),
-        curvature=F.sum(scaled * F.col("product")),
-        worst=F.max(F.abs("residual")),
-    )
+    part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    sending = ("node", part.alias("part"), scaled.alias("scaled"))
+    receiving = (F.col("b").alias("node"), (F.col("weight") * F.col("scaled")).alias("inflow"))
+    gathering = [F.max(name).alias(name) for name in columns if name != "node"]
+    gathering.append((F.max("residual") - damping * F.sum("inflow")).alias("product"))
+    sums = {
+        "energy": F.sum(scaled * F.col("residual")),
+        "curvature": F.sum(scaled * F.col("product")),
+        "worst": F.max(F.abs("residual")),
+    }
+
+    def multiply(state: DataFrame) -> tuple[DataFrame, dict]:
+        sent = state.select(*sending).join(adjacency, ["node", "part"])
+        received = sent.select("scaled", F.inline("links")).select(*receiving)
+        gathered = union_all([state, received]).groupBy("node").agg(*gathering)
+        return materialize_measured(gathered, **sums)
+
+    return multiply
 
 
 def pagerank(pairs: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
@@ -72,9 +79,10 @@ def pagerank(pairs: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
         }
     )
     with cached(_adjacency(edges, nodes)) as adjacency:
+        multiply = _multiplier(adjacency, state.columns, damping)
         energy, stride = float("inf"), 1.0
         for _ in range(MAX_STEPS):
-            state, sums = _multiply(state, adjacency, damping)
+            state, sums = multiply(state)
             if not graph["size"] or sums["worst"] <= tolerance * (1 - damping):
                 score = F.col("strength") * F.col("y") / graph["size"]
                 return state.select("node", "neighbours", "strength", score.alias("score"))

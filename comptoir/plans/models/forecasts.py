@@ -80,7 +80,7 @@ def hourly_head_counts(counts: DataFrame, cameras: DataFrame) -> DataFrame:
     )
 
 
-def weekly_rhythm(hours: DataFrame) -> list[float]:
+def weekly_rhythm(hours: DataFrame) -> np.ndarray:
     """The chain's usual head count in each of the 168 hours of the week, from Monday midnight.
 
     An hour with few readings leans on the product of its hour-of-day and weekday patterns.
@@ -95,7 +95,7 @@ def weekly_rhythm(hours: DataFrame) -> list[float]:
     by_hour = (heads.sum(axis=0) + overall) / (readings.sum(axis=0) + 1)
     by_weekday = (heads.sum(axis=1) + 1) / (readings @ by_hour + 1)
     expected = np.outer(by_weekday, by_hour)
-    return ((heads + PRIOR_READINGS * expected) / (readings + PRIOR_READINGS)).ravel().tolist()
+    return ((heads + PRIOR_READINGS * expected) / (readings + PRIOR_READINGS)).ravel()
 
 
 def _clamp(value: Column, low: float, high: float) -> Column:

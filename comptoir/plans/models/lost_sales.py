@@ -6,8 +6,8 @@ trading hour is learned while it is stocked and applied to the trading hours for
 """
 
 from datetime import date, timedelta
-from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +36,7 @@ PRIOR_HOURS = HOURS_PER_WEEK
 MIN_HEADS = 1e-3
 
 
-def _store_clocks(hours: DataFrame, rhythm: list[float]) -> DataFrame:
+def _store_clocks(hours: DataFrame, rhythm: np.ndarray) -> DataFrame:
     """For each store with cameras, the trading hours elapsed at each hour of the week, 0 to 168."""
     slots = hours.groupBy("magasin_id", hour_of_week("hour_start").alias("slot")).agg(
         F.sum("readings").alias("readings"), F.sum("heads").alias("heads")
@@ -68,8 +68,8 @@ def _with_trading_hours(
 ) -> DataFrame:
     """Add each interval's length from ``start`` on, in ``hours`` and in ``trading_hours``."""
     hours = materialize(hourly_head_counts(counts, cameras))
-    rhythm = [heads + MIN_HEADS for heads in weekly_rhythm(hours)]
-    chain_clock = [HOURS_PER_WEEK * heads / sum(rhythm) for heads in accumulate(rhythm, initial=0)]
+    rhythm = weekly_rhythm(hours) + MIN_HEADS
+    chain_clock = HOURS_PER_WEEK * np.cumsum([0, *rhythm]) / rhythm.sum()
     clocks = materialize(_store_clocks(hours, rhythm))
 
     monday = moment(start - timedelta(days=start.weekday()))
