@@ -13,11 +13,7 @@ from pyspark.sql.types import ArrayType, DecimalType, StructField, StructType, T
 from comptoir.functions.dict_text import dict_text, parse_dict_text
 from comptoir.functions.json_text import has_types, json_value, message_key, parse_object, utf8_text
 from comptoir.functions.times import epoch_seconds, iso_text, parse_iso
-
-
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column behind a generator. Spark copies a plain one into every later filter."""
-    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+from comptoir.operators.columns import computed_once
 
 
 def _byte_faults() -> Column:
@@ -84,7 +80,7 @@ class JsonTopic:
         absent, null or of its type, and its event time is a real time in ISO form.
         """
         own = messages.where(F.col("topic") == self.name)
-        parsed = _computed_once(own, "_parsed", parse_object(utf8_text("msg_value"), self.schema))
+        parsed = computed_once(own, "_parsed", parse_object(utf8_text("msg_value"), self.schema))
         raw, typed = F.col("_parsed"), F.col("_typed")
         converted = parsed.withColumn("_typed", raw.try_cast(self.schema)).withColumn(
             "_time", parse_iso(typed[self.time_field])
@@ -96,7 +92,7 @@ class JsonTopic:
         )
         fields = {name: typed[name] for name in self.row_schema.names}
         fields[self.time_column] = F.col("_time")
-        return _computed_once(converted, "reason", reason).select(
+        return computed_once(converted, "reason", reason).select(
             *messages.columns,
             "reason",
             *(F.when(F.isnull("reason"), value).alias(name) for name, value in fields.items()),
@@ -182,4 +178,4 @@ def decode_contacts(messages: DataFrame) -> DataFrame:
     own = messages.where(F.col("topic") == CONTACT_TOPIC)
     contact = parse_dict_text(utf8_text("msg_value"), CONTACT_SCHEMA)
     reason = _byte_faults().when(F.isnull("_contact"), "malformed").alias("reason")
-    return _computed_once(own, "_contact", contact).select(*messages.columns, reason, "_contact.*")
+    return computed_once(own, "_contact", contact).select(*messages.columns, reason, "_contact.*")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from comptoir.functions import ColumnOrName, as_column
 from comptoir.functions.amounts import or_zero
 from comptoir.functions.json_text import LOSSLESS_JSON
+from comptoir.operators.columns import computed_once
 from comptoir.operators.combine import union_all
 from comptoir.operators.presence import split_by_presence
 from comptoir.operators.skew import SAMPLE_ROWS_PER_SHARE, share_sample
@@ -39,7 +40,8 @@ def _with_range(placed: DataFrame, hot: Column, cuts: Column, cut_count: int) ->
     for bit in reversed(range(cut_count.bit_length())):
         beyond = F.get(cuts, passed + 2**bit - 1) <= F.col("_place")
         ranged = ranged.withColumn("_range", F.when(beyond, passed + 2**bit).otherwise(passed))
-    return ranged
+    # Written out as one expression, the steps would triple in size with every bit.
+    return computed_once(ranged, "_range", passed)
 
 
 def _over_earlier_rows(

@@ -127,8 +127,14 @@ class StoreFootfall(UpsertJob):
 
     def start(self, counts: DataFrame) -> StreamingQuery:
         timely = usable_head_counts(counts).where(_made_its_hour("event_time"))
-        marked = _watermarked(timely, "event_time", HOUR + LATENESS)
-        distinct = marked.dropDuplicates(["reading_id", "instant"])
+        # Streaming deduplication has no map-side step. A first pass for each input partition
+        # keeps a reading that is sent over and over from flooding one task.
+        distinct = (
+            _watermarked(timely, "event_time", HOUR + LATENESS)
+            .withColumn("lane", F.spark_partition_id())
+            .dropDuplicates(["reading_id", "instant", "lane"])
+            .dropDuplicates(["reading_id", "instant"])
+        )
         hours = (
             lookup(distinct, self.cameras, "camera_id", spread_by="reading_id", how="inner")
             .groupBy("magasin_id", F.window("instant", duration_text(HOUR)))

@@ -68,6 +68,12 @@ def test_numbers_are_dense_and_independent_of_partitioning(spark):
         assert rows_of(numbered, "number", "id") == list(enumerate((r[2] for r in in_order), 11))
 
 
+def test_numbering_works_with_the_thousands_of_ranges_of_a_large_cluster(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        numbered = ordered.number_rows(spark.range(400_000), ["id"], "number", start=0)
+        assert numbered.where("number = id").count() == 400_000
+
+
 def test_as_of_join_takes_the_state_at_or_before_each_event(spark):
     events = [*skewed_rows(), ("hot", None, -1, None)]
     states = [(key, at(microseconds=t), t) for key in ("hot", "cold 1") for t in (5, 6, 30)]
