@@ -2,7 +2,8 @@
 
 In each pass every node merges into the member of its neighbourhood with the smallest hash. A
 constant fraction of the nodes goes each time whatever the graph's shape, so even a long chain
-takes a logarithmic number of passes, and each pass works on a smaller graph than the last.
+takes a logarithmic number of passes, and each pass works on a smaller graph than the last. The
+first pass compares the ids themselves, which settles at once the stars around a smallest id.
 """
 
 from itertools import count
@@ -17,7 +18,7 @@ from comptoir.sources.scratch import materialize, materialize_measured
 
 def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the member of its neighbourhood, itself included, with the smallest hash."""
-    a, b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
+    a, b = (F.xxhash64(F.lit(seed), end) if seed else F.col(end) for end in ("a", "b"))
     parent = F.min_by(F.when(a <= b, F.col("a")).otherwise(F.col("b")), F.least(a, b))
     return both_directions(edges).groupBy(F.col("a").alias("node")).agg(parent.alias("parent"))
 

@@ -24,6 +24,5 @@ def split_by_presence(
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
     bitmap = materialize(others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
 
-    probed = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
-    present = F.col("_bits").bitwiseAND(bit).eqNullSafe(bit)
-    return tuple(probed.where(side).select(*rows.columns) for side in (present, ~present))
+    present = (word == bitmap["_word"]) & (bitmap["_bits"].bitwiseAND(bit) != 0)
+    return tuple(rows.join(F.broadcast(bitmap), present, how) for how in ("left_semi", "left_anti"))

@@ -1,6 +1,8 @@
 """Folder operations on any file system that Spark can reach."""
 
 import re
+from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -23,14 +25,33 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create {path}")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that lasts until the application ends."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a new folder that lasts until the application ends or the result is called."""
     if exists(spark, path):
         raise FileExistsError(path)
     make_folder(spark, path)
     system, location = _locate(spark, path)
     system.deleteOnExit(location)
 
+    def release() -> None:
+        if system.delete(location, True):
+            system.cancelDeleteOnExit(location)
+
+    return release
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and authority under which Spark finds it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file. An existing path is an error."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
 
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values, numbers or plain words, of the ``column=value`` folders under ``path``."""

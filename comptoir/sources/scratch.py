@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -11,6 +12,8 @@ from comptoir.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -22,12 +25,25 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Make an empty folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """Make an empty folder under ``spark.checkpoint.dir``.
+
+    It lasts until the innermost :func:`scope` ends, or else until the application does.
+    """
     folder = f"{_shared_folder(spark)}/comptoir-{label}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
+    release = files.make_temporary_folder(spark, folder)
+    if (releases := _releases.get()) is not None:
+        releases.callback(release)
     return folder
 
 
+@contextmanager
+def scope() -> Iterator[None]:
+    """Free, at the end of a ``with`` block, the scratch space that this thread took inside it."""
+    with ExitStack() as releases:
+        releases.callback(_releases.reset, _releases.set(releases))
+        yield
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return what it holds. An existing path is an error."""
     rows.write.parquet(path)
