@@ -134,7 +134,9 @@ def repair_joins(encoder: Encoder, texts: Ragged, chunks: Ragged, ids: np.ndarra
         reach *= 2
 
     edges = np.concatenate([[0], stop_tokens[np.column_stack([start, end]).ravel()], [len(ids)]])
-    pieces = Ragged(np.append(ids, patches.values), np.append(edges, patches.offsets[1:] + len(ids)))
+    pieces = Ragged(
+        np.append(ids, patches.values), np.append(edges, patches.offsets[1:] + len(ids))
+    )
     order = np.arange(len(edges) - 1)
     order[1::2] = len(order) + np.arange(len(patches))
     growth = np.bincount(rows[heads], patches.lengths - np.diff(edges)[1::2], len(texts))
@@ -158,9 +160,13 @@ def _encode_wanted(tokenizer: Broadcast, chunk_bytes: int, batch: pa.RecordBatch
 
 def shared_chunks(texts: DataFrame, tokenizer: Broadcast, chunk_bytes: int) -> DataFrame:
     """For each document that shares chunks with another, their ``known`` digests and ids."""
-    listed = map_batches(texts, partial(_list_chunks, chunk_bytes), "doc_id long, digests array<long>")
+    listed = map_batches(
+        texts, partial(_list_chunks, chunk_bytes), "doc_id long, digests array<long>"
+    )
     uses = stored(listed).select("doc_id", F.explode(F.array_distinct("digests")).alias("digest"))
-    users = uses.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+    users = uses.groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")
+    )
     shared = users.where("doc_id < last").groupBy("doc_id")
     wanted = stored(shared.agg(F.collect_list("digest").alias("wanted")))
 
@@ -200,9 +206,10 @@ def encode_documents(
 ) -> DataFrame:
     """Give each document's ``doc_id``, ``token_ids``, and the ``reused_bytes`` of shared chunks.
 
-    The ids are those of the tokenizers library for the whole text with ``add_special_tokens=False``,
-    whatever ``chunk_bytes``, the typical size of a chunk. With ``decode``, the column ``decoded``
-    holds what :func:`decode_documents` would give for them, at less cost.
+    The ids are those of the tokenizers library for the whole text with
+    ``add_special_tokens=False``, whatever ``chunk_bytes``, the typical size of a chunk. With
+    ``decode``, the column ``decoded`` holds what :func:`decode_documents` would give for them, at
+    less cost.
 
     A null or empty text has no ids. Every row is encoded, also repeated rows and those without id.
     Other columns are left out, and no documents give no rows. Only the texts of documents that may

@@ -107,7 +107,10 @@ LAYOUTS = (
     Layout(
         "speakers",
         ("conversations[].from",),
-        (_SYSTEM, Messages("conversations[]", "from", ("value",), {"human": "user", "gpt": "assistant"})),
+        (
+            _SYSTEM,
+            Messages("conversations[]", "from", ("value",), {"human": "user", "gpt": "assistant"}),
+        ),
     ),
     Layout(
         "parts",
@@ -158,7 +161,9 @@ def with_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataF
     """
     ship_package(records.sparkSession)
 
-    @F.arrow_udf("fingerprint string, layout string, turns array<struct<role: string, text: string>>")
+    @F.arrow_udf(
+        "fingerprint string, layout string, turns array<struct<role: string, text: string>>"
+    )
     def convert(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         resolved: dict[str, Layout | None] = {}
         for texts in batches:

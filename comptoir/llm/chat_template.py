@@ -38,7 +38,9 @@ class Template:
     def __post_init__(self):
         firsts, rests = {c[:1] for c in self._controls}, [c[1:] for c in self._controls]
         if not all(rests) or "\\" in firsts or (firsts | {"\\", "\n"}) & set("".join(rests)):
-            raise ValueError("a control string must begin with a character found nowhere inside one")
+            raise ValueError(
+                "a control string must begin with a character found nowhere inside one"
+            )
 
     @property
     def _controls(self) -> tuple[str, ...]:
@@ -130,9 +132,9 @@ def conversation_digests(formatted: DataFrame, template: Template = Template())
     """Read formatted text back, and sum up what a trainer would see of each ``conv_id``.
 
     A conversation's rows are taken in order of ``part``. They stream through the digests one at a
-    time, so none is ever held whole. The result has ``n_turns``, ``turns_sha256`` over role and text
-    of each turn, each followed by a line feed, ``loss_chars`` and ``loss_sha256`` of the unescaped
-    text under the mask, and ``formatted_chars``. Rows without id are one conversation.
+    time, so none is ever held whole. The result has ``n_turns``, ``turns_sha256`` over role and
+    text of each turn, each followed by a line feed, ``loss_chars`` and ``loss_sha256`` of the
+    unescaped text under the mask, and ``formatted_chars``. Rows without id are one conversation.
     """
     parts = formatted.select(F.col("conv_id").cast("long"), "part", "formatted", "loss_spans")
     ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").drop("part")

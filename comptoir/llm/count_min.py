@@ -62,7 +62,9 @@ class CountMin:
         shards, places = np.divmod(cells, self.shard_cells)
         heads = np.flatnonzero(run_heads(shards))
         packed = _pack(Ragged(places, np.append(heads, len(cells))))
-        return pa.table([np.full(len(heads), block), shards[heads], packed], ["block", "shard", "cells"])
+        return pa.table(
+            [np.full(len(heads), block), shards[heads], packed], ["block", "shard", "cells"]
+        )
 
     def sketch(self, block: int, hashes: np.ndarray) -> pa.Table:
         """The sketch of one partition's items, as one part for each shard that they touch."""

@@ -75,7 +75,9 @@ def _blocks(benchmark: DataFrame, min_words: int, size: int) -> Iterator[pa.Tabl
     """All pieces of all items, ``size`` at a time."""
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     texts = (F.make_valid_utf8(text.cast("string")) for text in (F.col("text"), answer))
-    items = benchmark.select(F.col("item_id").cast("long"), *texts).toDF("item_id", "text", "answer")
+    items = benchmark.select(F.col("item_id").cast("long"), *texts).toDF(
+        "item_id", "text", "answer"
+    )
     cut = partial(_cut_items, max(min_words, lsa.MIN_PASSAGE_WORDS))
     pieces = map_batches(items, cut, "item_id long, terms binary, answer binary")
     remaining = pieces = stored(pieces.withColumn("key", F.xxhash64("*")).dropDuplicates(["key"]))
@@ -84,7 +86,9 @@ def _blocks(benchmark: DataFrame, min_words: int, size: int) -> Iterator[pa.Tabl
         remaining = pieces.where(F.col("key") > block["key"][-1].as_py())
 
 
-def align(pieces: np.ndarray, weights: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def align(
+    pieces: np.ndarray, weights: np.ndarray, texts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Row by row, the weight of the heaviest common subsequence and the longest common run."""
     shape = texts.shape[1] + 1, len(texts)
     heaviest, runs, longest = np.zeros(shape, np.float32), np.zeros(shape, np.uint8), 0
@@ -109,7 +113,12 @@ class _Search:
     evidence: Evidence
 
     def judge(
-        self, idf: np.ndarray, terms: Ragged, rows: np.ndarray, starts: np.ndarray, sought: np.ndarray
+        self,
+        idf: np.ndarray,
+        terms: Ragged,
+        rows: np.ndarray,
+        starts: np.ndarray,
+        sought: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray]:
         """The overlap of each candidate passage with its piece, and whether they match."""
         pieces, width = self.pieces[sought], 2 * lsa.SEGMENT_WORDS + 2 * PIECE_WORDS
@@ -130,7 +139,9 @@ def _find(shared: Broadcast, idf: Broadcast, batches: Batches) -> Iterator[Colum
     for batch in batches:
         terms = Ragged.from_bytes(batch["terms"], np.uint32)
         for passages in lsa.cut_passages(terms):
-            candidates = np.stack(search.index.candidates(passages, idf.value, search.evidence.cosine))
+            candidates = np.stack(
+                search.index.candidates(passages, idf.value, search.evidence.cosine)
+            )
             for start in range(0, candidates.shape[1], ALIGNMENTS_AT_ONCE):
                 passage, sought = candidates[:, start : start + ALIGNMENTS_AT_ONCE]
                 rows, starts = passages.rows[passage], passages.starts[passage]
@@ -154,8 +165,8 @@ def find_contamination(
     ``doc_id``, ``contaminated``, the sorted ``item_ids`` found and their largest ``overlap``.
 
     The latent space has ``rank`` dimensions, fitted in ``passes`` over the whole corpus. For each
-    block of twice ``rank`` pieces of the benchmark the corpus is read that often and once more. What
-    is broadcast is bounded by the block, and no text is shuffled.
+    block of twice ``rank`` pieces of the benchmark the corpus is read that often and once more.
+    What is broadcast is bounded by the block, and no text is shuffled.
 
     Null and empty texts match nothing, on either side, nor do documents without id. An item without
     id still contaminates but is not listed. Rows that repeat an id get the same result. Other

@@ -40,8 +40,12 @@ def default_templates(spark: SparkSession) -> DataFrame:
 
 def _term_weights(texts: DataFrame, *keys: str) -> DataFrame:
     """The damped frequency ``tf`` of each ``term`` of each text. Copyright holders are left out."""
-    spelled = F.replace(F.lower(F.regexp_replace("text", _HOLDER_LINE, "")), F.lit("licenc"), F.lit("licens"))
-    terms = texts.select(*keys, F.explode(F.regexp_extract_all(spelled, F.lit(_TERM), 0)).alias("term"))
+    spelled = F.replace(
+        F.lower(F.regexp_replace("text", _HOLDER_LINE, "")), F.lit("licenc"), F.lit("licens")
+    )
+    terms = texts.select(
+        *keys, F.explode(F.regexp_extract_all(spelled, F.lit(_TERM), 0)).alias("term")
+    )
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
@@ -67,11 +71,13 @@ def _best_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
     products = products.groupBy("notice", "template", "license").agg(product)
     nearest = F.max(F.struct(F.round("product", 9).alias("product"), "license")).alias("nearest")
     best = products.groupBy("notice").agg(nearest).join(own.groupBy("notice").agg(length), "notice")
-    return best.selectExpr("notice", "nearest.license", "round(nearest.product / length, 6) AS score")
+    return best.selectExpr(
+        "notice", "nearest.license", "round(nearest.product / length, 6) AS score"
+    )
 
 
 def _with_notices(files: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``notices``: lines with a cue, runs of them, and all of a licence file."""
+    """Replace ``text`` by ``notices``: lines with a cue, runs of them, a whole licence file."""
     files = computed_once(files, "lines", F.split("text", "\n"))
     numbers = F.sequence(F.lit(0), F.size("lines") - 1)
     files = computed_once(files, "cues", F.filter(numbers, lambda n: F.col("lines")[n].rlike(CUES)))
@@ -128,11 +134,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Name the licence of files, given as ``doc_id``, ``repo``, ``path`` and ``text``.
 
-    Each row gives the first three, and ``license``, its cosine ``score``, its ``origin`` (``header``,
-    ``license_file`` or ``inherited``) and the ``license_path`` that states it. These four are null
-    if nothing applies. Notices are looked for in the whole text. A licence file that reaches
-    ``min_score`` with no template is ``UNKNOWN`` and still hides those further up. Of several in
-    one directory the best match counts, and ties go to the name that sorts last.
+    Each row gives the first three, and ``license``, its cosine ``score``, its ``origin``
+    (``header``, ``license_file`` or ``inherited``) and the ``license_path`` that states it. These
+    four are null if nothing applies. Notices are looked for in the whole text. A licence file that
+    reaches ``min_score`` with no template is ``UNKNOWN`` and still hides those further up. Of
+    several in one directory the best match counts, and ties go to the name that sorts last.
 
     A null text states nothing. A file without path neither inherits nor passes on. A null ``repo``
     is one repository. Every row is scanned, also repeated rows and those without id. Other columns
@@ -143,10 +149,11 @@ def scan_licenses(
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     rows = computed_once(rows, "steps", steps)
     folders = F.slice("steps", 1, F.greatest(F.size("steps") - 1, F.lit(0)))
+    file_name = F.try_element_at("steps", F.lit(-1))
     rows = rows.withColumns(
         {
             "directory": F.concat(F.array(F.to_json(F.array("repo"))), folders),
-            "is_license_file": F.try_element_at("steps", F.lit(-1)).rlike(LICENSE_FILE).eqNullSafe(True),
+            "is_license_file": file_name.rlike(LICENSE_FILE).eqNullSafe(True),
         }
     )
     # Files with the same notices share a key, so the identity of a row is never needed.

@@ -79,7 +79,7 @@ def _post(filters: Filters, buckets: int, batch: pa.RecordBatch) -> Columns:
 
 
 def _search(filters: Filters, bucket: pa.Table) -> pa.Table:
-    """The postings that passed the filters with another, or that have not met all of their token's."""
+    """The postings that passed the filters with another, or whose token has other lists."""
     postings = Ragged.from_bytes(bucket["postings"], POSTING).values
     paired, partners, scores = filters.likeliest_partners(postings)
     dealt = set_join.list_counts(postings["token"]) > 1
@@ -109,7 +109,9 @@ def _verified(pairs: DataFrame, contents: DataFrame, filters: Filters) -> DataFr
 
 def _later_matches(texts: DataFrame, searched: DataFrame, filters: Filters) -> DataFrame:
     """The distinct lines that are similar to an earlier one."""
-    every_line = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    every_line = texts.select(
+        "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content")
+    )
     contents = stored(split_by_presence(every_line, searched, _LINE)[0].dropDuplicates(_LINE))
 
     likeliest = F.max(F.struct("score", "other_doc_id", "other_line")).alias("other")

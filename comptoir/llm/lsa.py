@@ -86,7 +86,7 @@ def inverse_lengths(features: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Passages:
-    """Passage ``i`` is ``segments[i:i + 2]``. It begins at word ``starts[i]`` of text ``rows[i]``."""
+    """Passage ``i`` is ``segments[i:i + 2]``, from word ``starts[i]`` of text ``rows[i]`` on."""
 
     segments: np.ndarray
     rows: np.ndarray
@@ -183,7 +183,7 @@ def _corpus_product(corpus: DataFrame, idf: Broadcast, weighted: Projection) ->
 
 @dataclass(frozen=True)
 class LatentIndex:
-    """The texts searched for, as unit ``directions`` in latent space and their ``lengths`` there."""
+    """The texts searched for, as unit ``directions`` and ``lengths`` in latent space."""
 
     projection: Projection
     directions: np.ndarray
@@ -239,4 +239,6 @@ def fit_index(
     components = np.linalg.svd(factor, full_matrices=False)[0][:, :rank]
     vectors = Projection(vocabulary, components * weights).of_segments(sought) * scales
     lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
-    return LatentIndex(Projection(vocabulary, components * weights), vectors / lengths[:, None], lengths)
+    return LatentIndex(
+        Projection(vocabulary, components * weights), vectors / lengths[:, None], lengths
+    )

@@ -52,7 +52,9 @@ def chi_square_quantile(share: float, degrees: int) -> float:
 def squared_distance(dimensions: int) -> Column:
     """The squared Mahalanobis distance of ``point`` under the model ``center`` and ``whitener``."""
     whitened = (
-        " + ".join(f"whitener[{i * dimensions + j}] * (point[{j}] - center[{j}])" for j in range(i + 1))
+        " + ".join(
+            f"whitener[{i * dimensions + j}] * (point[{j}] - center[{j}])" for j in range(i + 1)
+        )
         for i in range(dimensions)
     )
     return F.expr(" + ".join(f"pow({coordinate}, 2)" for coordinate in whitened))
@@ -81,7 +83,9 @@ def _rings(points: DataFrame, models: DataFrame, dimensions: int) -> DataFrame:
     return rings.groupBy("group", "log_determinant").agg(F.flatten(ordered).alias("sums"))
 
 
-def _concentrate(dimensions: int, support: float, correction: float, batch: pa.RecordBatch) -> Columns:
+def _concentrate(
+    dimensions: int, support: float, correction: float, batch: pa.RecordBatch
+) -> Columns:
     lower = np.tril_indices(dimensions + 1)
     moments, counts = np.zeros((len(batch), dimensions + 1, dimensions + 1)), []
     for matrix, sums in zip(moments, Ragged.from_lists(batch["sums"])):
@@ -113,7 +117,9 @@ def fit(points: DataFrame, dimensions: int, support: float, min_points: int) ->
     if not 0.5 <= support < 1:
         raise ValueError("support must be at least one half and less than one")
     edge = chi_square_quantile(support, dimensions)
-    step = partial(_concentrate, dimensions, support, support / chi_square_share(edge, dimensions + 2))
+    step = partial(
+        _concentrate, dimensions, support, support / chi_square_share(edge, dimensions + 2)
+    )
     models = stored(_medians(points, dimensions).where(F.col("points") >= min_points))
     settled = []
     # A determinant is at least one and falls at each step that a group stays in, so this ends.

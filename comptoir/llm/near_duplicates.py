@@ -60,12 +60,16 @@ def _tiles(distinct: DataFrame, minhash: MinHash) -> DataFrame:
     met = met.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
     signed = met.join(distinct.select("doc_id", "signature"), "doc_id")
     tiled = signed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiled = tiled.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    tiled = tiled.withColumns(
+        {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    )
     member = F.struct((F.col("block") > F.col("low")).alias("is_high"), "doc_id", "signature")
     return tiled.groupBy(_TILE).agg(F.sort_array(F.collect_list(member)).alias("members"))
 
 
-def _promising_pairs(minhash: MinHash, tiles: pa.RecordBatch, is_high: Ragged) -> Iterator[np.ndarray]:
+def _promising_pairs(
+    minhash: MinHash, tiles: pa.RecordBatch, is_high: Ragged
+) -> Iterator[np.ndarray]:
     """Pairs of member numbers, in order. A pair belongs to the first band on which it agrees."""
     signatures = Ragged.from_bytes(tiles["members"].flatten().field("signature"), np.uint16)
     signatures = signatures.values.reshape(-1, minhash.size)
@@ -132,12 +136,15 @@ def _roots(linked: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
 def _verify(threshold: Fraction, size: int, tiles: pa.RecordBatch) -> Columns:
     members = tiles["members"].flatten()
     grams = gram_ids(_at_least_one_gram(Words(members.field("text")).ids(), size), size)
-    doc_ids, copies = Ragged.from_lists(tiles["members"], "doc_id"), members.field("copies").to_numpy()
+    doc_ids = Ragged.from_lists(tiles["members"], "doc_id")
+    copies = members.field("copies").to_numpy()
     links, roots = [], []
     for start, ids, bits in zip(doc_ids.offsets, doc_ids, Ragged.from_bytes(tiles["pairs"])):
         count = len(ids)
         bounds = grams.offsets[start : start + count + 1]
-        sizes, overlaps = _overlaps(Ragged(grams.values[bounds[0] : bounds[-1]], bounds - bounds[0]))
+        sizes, overlaps = _overlaps(
+            Ragged(grams.values[bounds[0] : bounds[-1]], bounds - bounds[0])
+        )
         unions = sizes + sizes[:, None] - overlaps
         linked = np.unpackbits(bits, count=count * count).reshape(count, count).view(bool)
         linked = (linked | linked.T) & (
@@ -171,9 +178,9 @@ def near_duplicate_classes(
     ``class_id``, the smallest id that can be reached along links. No false link is ever made; see
     :class:`MinHash` for the chance of missing one.
 
-    A text of fewer than ``ngram`` words is a single n-gram. Null and wordless texts and rows without
-    id have no links and are their own class. Rows that repeat an id count once and get the same
-    result. Other columns are left out, and no documents give no rows.
+    A text of fewer than ``ngram`` words is a single n-gram. Null and wordless texts and rows
+    without id have no links and are their own class. Rows that repeat an id count once and get the
+    same result. Other columns are left out, and no documents give no rows.
     """
     texts = id_and_text(docs)
     schema = "doc_id long, digest binary, bytes long, signature binary"
@@ -186,7 +193,9 @@ def near_duplicate_classes(
     links = _links(texts, distinct, minhash, ngram)
     labels = connected_components(links.selectExpr("doc_id AS a", "root AS b"))
     smallest = labels.groupBy("label").agg(F.min("node").alias("class_id"))
-    classes = lookup(labels, smallest, "label", spread_by="node").selectExpr("node AS doc_id", "class_id")
+    classes = lookup(labels, smallest, "label", spread_by="node").selectExpr(
+        "node AS doc_id", "class_id"
+    )
 
     by_text = (
         distinct.join(classes, "doc_id", "left")
@@ -198,6 +207,7 @@ def near_duplicate_classes(
         )
     )
     linked = stored(by_text.where("n_links > 0"))
-    return lookup(signed.select("doc_id", "digest"), linked, "digest", spread_by="doc_id").selectExpr(
+    rows = lookup(signed.select("doc_id", "digest"), linked, "digest", spread_by="doc_id")
+    return rows.selectExpr(
         "doc_id", "coalesce(class_id, doc_id) AS class_id", "coalesce(n_links, 0) AS n_links"
     )

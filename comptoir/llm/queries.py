@@ -47,10 +47,11 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Each document's number of byte-level BPE tokens, with digests of its ids and their text."""
     docs = read_table(spark, data_dir, "documents")
+    listed_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return encode_documents(docs, tokenizer_file(BYTE_BPE, tokenizer_dir), decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(listed_ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "reused_bytes",
     )
@@ -95,7 +96,9 @@ def url_filter(
     """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     rule_list = from_rows(spark, rules, urls.LIST_SCHEMA)
-    listed = urls.listed_verdicts(pages, rule_list).selectExpr("url", "verdict = 'block' AS blocked")
+    listed = urls.listed_verdicts(pages, rule_list).selectExpr(
+        "url", "verdict = 'block' AS blocked"
+    )
     rated = pages.join(read_table(spark, data_dir, "labels"), F.col("page_id") == F.col("doc_id"))
     labelled = listed.union(rated.selectExpr("url", "quality = 0 OR toxic = 1"))
     return urls.judge_urls(pages, rule_list, urls.mine_blocking_rules(labelled))

@@ -83,7 +83,8 @@ def list_keys(postings: np.ndarray) -> np.ndarray:
     """A hash of the list to which each posting belongs."""
     keys, lists = mix(postings["token"]), list_counts(postings["token"])
     dealt = np.flatnonzero(lists > 1)
-    owner = mix(postings["doc_id"][dealt].view(np.uint64)) + postings["line"][dealt].astype(np.uint64)
+    owner = mix(postings["doc_id"][dealt].view(np.uint64))
+    owner += postings["line"][dealt].astype(np.uint64)
     keys[dealt] = mix(keys[dealt] + mix(keys[dealt] + owner) % lists[dealt])
     return keys
 
@@ -153,7 +154,9 @@ class Filters:
             )
             swap = np.where(left_doc == right_doc, left_line < right_line, left_doc < right_doc)
             scores = (overlaps[passed] << 30) // both[passed] + 1
-            np.maximum.at(best, np.where(swap, right, left), scores << 32 | np.where(swap, left, right))
+            np.maximum.at(
+                best, np.where(swap, right, left), scores << 32 | np.where(swap, left, right)
+            )
             paired[left] = paired[right] = True
         return paired, best & 2**32 - 1, best >> 32
 

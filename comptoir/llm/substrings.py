@@ -91,7 +91,8 @@ def _first_places(passages: DataFrame, window: int) -> DataFrame:
 
 def _cut(window: int, batch: pa.RecordBatch) -> Columns:
     words = Words(batch["text"])
-    suspects, firsts = Ragged.from_lists(batch["suspects"], "start"), Ragged.from_lists(batch["firsts"])
+    suspects = Ragged.from_lists(batch["suspects"], "start")
+    firsts = Ragged.from_lists(batch["firsts"])
     lengths = Ragged.from_lists(batch["suspects"], "windows").values
     rows = np.repeat(suspects.owners, lengths)
     repeats = words.offsets[rows] + ranges(suspects.values, lengths)
@@ -140,6 +141,8 @@ def remove_repeated_passages(
     suspects = passages.groupBy("doc_id").agg(
         F.sort_array(F.collect_set(F.struct("start", "windows"))).alias("suspects")
     )
-    firsts = _first_places(passages, window).groupBy("doc_id").agg(F.collect_list("start").alias("firsts"))
+    firsts = _first_places(passages, window).groupBy("doc_id").agg(
+        F.collect_list("start").alias("firsts")
+    )
     marked = texts.join(suspects, "doc_id", "left").join(firsts, "doc_id", "left")
     return map_batches(marked, partial(_cut, window), _RESULT)

@@ -87,7 +87,7 @@ def map_partitions(
     schema: str,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """``mapInArrow`` over batches of about ``batch_bytes``. The function yields lists of columns."""
+    """``mapInArrow`` over batches of about ``batch_bytes``; ``function`` yields column lists."""
     ship_package(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -119,7 +119,7 @@ def sum_over(
     shape: int | tuple[int, ...],
     dtype: type,
 ) -> np.ndarray:
-    """The sum, in single precision, of what ``add(total, batch)`` puts into an array of fixed shape.
+    """The single-precision sum of what ``add(total, batch)`` puts into an array of fixed shape.
 
     Each task fills one array. The arrays are added up slice by slice on the executors, so the
     application receives one array however many tasks there are.

@@ -97,7 +97,9 @@ class Encoder:
 
     def encode_plainly(self, texts: list[str]) -> Ragged:
         """The ids of each text, straight from the library."""
-        rows = [row.ids for row in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        rows = [
+            row.ids for row in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ]
         offsets = offsets_of(np.fromiter(map(len, rows), np.int64, len(rows)))
         return Ragged(np.fromiter(chain.from_iterable(rows), self.dtype, offsets[-1]), offsets)
 
@@ -122,7 +124,8 @@ class Encoder:
         new = np.flatnonzero(np.equal(ids, None))
         content = Ragged.from_bytes(distinct.take(new))
         spaced = self.word_starts(content.values)[content.offsets[:-1]] & (content.lengths > 1)
-        for chosen, encode in (new[spaced], self._encode_spaced), (new[~spaced], self.encode_plainly):
+        ways = (new[spaced], self._encode_spaced), (new[~spaced], self.encode_plainly)
+        for chosen, encode in ways:
             for start in range(0, len(chosen), WORDS_PER_CALL):
                 call = chosen[start : start + WORDS_PER_CALL]
                 ids[call] = encode(words[call].tolist()).to_bytes().to_numpy(zero_copy_only=False)

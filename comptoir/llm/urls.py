@@ -30,7 +30,7 @@ def path_of(url: Column) -> Column:
 
 
 def tokens_of(url: Column) -> Column:
-    """The distinct words of host, path and query, as ``host:shop``, ``path:cart``, ``query:ref``."""
+    """The distinct words of host, path and query: ``host:shop``, ``path:cart``, ``query:ref``."""
 
     def words(group: int, kind: str) -> Column:
         part = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, group))
@@ -71,7 +71,9 @@ def mine_blocking_rules(
     FP-growth would list all subsets of a long, common URL. Candidates therefore come from each
     URL's ``tokens_per_url`` most telling tokens, and are then counted on all tokens of all URLs.
     """
-    urls = labelled.where("blocked IS NOT NULL").groupBy("url").agg(F.max("blocked").alias("blocked"))
+    urls = labelled.where("blocked IS NOT NULL").groupBy("url").agg(
+        F.max("blocked").alias("blocked")
+    )
     examples = stored(urls.withColumn("own", tokens_of(F.col("url"))))
     total, blocked = examples.agg(F.count("*"), F.count_if("blocked")).first()
     needed = max(min_count, min_support * total, 1)
@@ -90,7 +92,9 @@ def mine_blocking_rules(
     share = min((needed - 0.5) / max(baskets.count(), 1), 1.0)
     itemsets = FPGrowth(minSupport=share).fit(baskets).freqItemsets
     itemsets = itemsets.where(F.size("items") <= max_rule_tokens)
-    members = itemsets.select(F.sort_array("items").alias("tokens"), F.explode("items").alias("token"))
+    members = itemsets.select(
+        F.sort_array("items").alias("tokens"), F.explode("items").alias("token")
+    )
     anchor = F.min(F.struct("urls", "token"))["token"].alias("anchor")
     candidates = stored(members.join(frequent, "token").groupBy("tokens").agg(anchor))
 
@@ -117,9 +121,13 @@ def listed_verdicts(pages: DataFrame, rule_list: DataFrame) -> DataFrame:
 
     url = F.col("url")
     urls = pages.select(url).distinct()
-    urls = urls.select(url, F.split(host_of(url), r"\.").alias("labels"), path_of(url).alias("path"))
+    urls = urls.select(
+        url, F.split(host_of(url), r"\.").alias("labels"), path_of(url).alias("path")
+    )
     depths = F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(most_labels)))
-    suffixes = F.transform(depths, lambda depth: F.array_join(F.slice("labels", -depth, depth), "."))
+    suffixes = F.transform(
+        depths, lambda depth: F.array_join(F.slice("labels", -depth, depth), ".")
+    )
     probes = urls.select(url, "path", F.explode(suffixes).alias("suffix"))
     fits = lookup(probes, rules, "suffix", spread_by=url, how="inner")
     rule = F.concat("suffix", "prefix").alias("rule")

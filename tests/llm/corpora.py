@@ -26,7 +26,9 @@ def words_of(text: str | None) -> list[str]:
 def prose(rng: random.Random, length: int, vocabulary: int = 20_000) -> list[str]:
     """Invented words whose frequencies follow Zipf's law."""
     numbers = (int(vocabulary ** rng.random()) for _ in range(length))
-    return [str(number * 37).translate(str.maketrans("0123456789", "aeioustnré")) for number in numbers]
+    return [
+        str(number * 37).translate(str.maketrans("0123456789", "aeioustnré")) for number in numbers
+    ]
 
 
 def edited(rng: random.Random, words: list[str], edits: int) -> list[str]:
@@ -41,7 +43,9 @@ def odd_documents(first_id: int) -> list[Document]:
     """Null, empty, blank, very long, repeated and unnamed documents, and awkward characters."""
     rng = random.Random(99)
     twice, long = " ".join(prose(rng, 60)), " ".join(prose(rng, 200_000))
-    texts = [None, "", " \t\r\n\n", "one", "a\u00a0b\u2003c\x00d \x0b🙂 e\u0301 日本語", "z" * 5000, long]
+    texts = [
+        None, "", " \t\r\n\n", "one", "a\u00a0b\u2003c\x00d \x0b🙂 e\u0301 日本語", "z" * 5000, long
+    ]
     numbered = list(enumerate(texts, first_id + 1))
     return [(first_id, twice), (first_id, twice), (None, twice), (None, None), *numbered]
 

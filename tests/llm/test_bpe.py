@@ -20,7 +20,9 @@ FRAGMENTS = [
     *" \n\t\r\u00a0\u0085\u2003\u3000\x00\x1c\u0301'.,!~<|>_İΣé日🙂a1",
     *("  ", " the", "ing", "'s", "'ll", "2024", " ~", "<|endoftext|>", "<|startoftext|>", "a" * 40),
 ]
-AWKWARD_TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=150).map("".join), max_size=6)
+AWKWARD_TEXTS = st.lists(
+    st.lists(st.sampled_from(FRAGMENTS), max_size=150).map("".join), max_size=6
+)
 THOROUGH = settings(max_examples=150, deadline=None, database=None, derandomize=True)
 
 
@@ -33,7 +35,9 @@ def encoders() -> dict[str, Encoder]:
     files = {name: Path(tokenizer_file(name)).read_text() for name in (BYTE_BPE, WORD_BPE)}
     unsplit = json.loads(files[BYTE_BPE])
     unsplit["pre_tokenizer"]["use_regex"] = False
-    return {name: Encoder(text) for name, text in (files | {"unsplit": json.dumps(unsplit)}).items()}
+    return {
+        name: Encoder(text) for name, text in (files | {"unsplit": json.dumps(unsplit)}).items()
+    }
 
 
 @pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE, "unsplit"])
@@ -84,7 +88,9 @@ def test_arbitrary_ids_decode_as_the_library_does(spark):
     rng, path = random.Random(6), tokenizer_file(BYTE_BPE)
     rows = [(n, rng.choices([*range(300), 50256, 60000], k=400)) for n in range(5)]
     expected = [(n, Tokenizer.from_file(path).decode(ids, False)) for n, ids in rows]
-    encoded = from_rows(spark, [*rows, (8, None), (9, [None, -1])], "doc_id long, token_ids array<int>")
+    encoded = from_rows(
+        spark, [*rows, (8, None), (9, [None, -1])], "doc_id long, token_ids array<int>"
+    )
     assert rows_of(decode_documents(encoded, path)) == [*expected, (8, ""), (9, "")]
 
 

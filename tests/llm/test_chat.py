@@ -34,7 +34,11 @@ RECORDS = [
         "messages",
         [("tool", "ab"), ("", "")],
     ),
-    ({"contents": [{"role": "model", "parts": [{"text": "\ud800"}]}]}, "parts", [("assistant", "?")]),
+    (
+        {"contents": [{"role": "model", "parts": [{"text": "\ud800"}]}]},
+        "parts",
+        [("assistant", "?")],
+    ),
     ({"task": {"ask": "Q"}, "reply": "A"}, "own", EXCHANGE),
     ({"title": "no chat"}, None, None),
     ([1, 2], None, None),
@@ -42,9 +46,14 @@ RECORDS = [
 
 
 def test_each_layout_gives_canonical_turns_and_odd_records_keep_their_rows(spark):
-    own = Layout("own", ("task.ask",), (Fields("user", ("task.ask",)), Fields("assistant", ("reply",))))
-    texts = [json.dumps(record) for record, _, _ in RECORDS] + [None, "", '{"prompt": ', "[" * 10**5]
-    records = from_rows(spark, enumerate(texts), "n int, record string").withColumn("turns", F.lit(1))
+    own = Layout(
+        "own", ("task.ask",), (Fields("user", ("task.ask",)), Fields("assistant", ("reply",)))
+    )
+    texts = [json.dumps(record) for record, _, _ in RECORDS] + [
+        None, "", '{"prompt": ', "[" * 10**5
+    ]
+    records = from_rows(spark, enumerate(texts), "n int, record string")
+    records = records.withColumn("turns", F.lit(1))
     rows = with_turns(records, [*LAYOUTS, own]).orderBy("n").collect()
     found = [(row.layout, row.turns and list(map(tuple, row.turns))) for row in rows]
     assert found == [case[1:] for case in RECORDS] + [(None, None)] * 4
@@ -75,9 +84,13 @@ def test_markers_that_could_overlap_are_refused():
 
 def test_a_conversation_in_parts_digests_as_a_whole(spark):
     long = "é</s>" * 400_000
-    parts = [(1, 1, [("assistant", long)]), (1, 0, [("user", None), (None, "x"), None]), (2, 0, None)]
+    parts = [
+        (1, 1, [("assistant", long)]), (1, 0, [("user", None), (None, "x"), None]), (2, 0, None)
+    ]
     parts += [(None, 0, EXCHANGE)] * 2
-    chats = from_rows(spark, parts, "conv_id long, part int, turns array<struct<role: string, text: string>>")
+    chats = from_rows(
+        spark, parts, "conv_id long, part int, turns array<struct<role: string, text: string>>"
+    )
     formatted = with_formatted(chats.withColumn("formatted", F.lit(0)))
     assert formatted.where("conv_id IS NULL").first().formatted == (
         "<|im_start|>user\nQ<|im_end|>\n<|im_start|>assistant\nA<|im_end|>\n"

@@ -21,7 +21,9 @@ def surrounded(rng, words):
 def test_the_sample_corpus_gives_what_a_plain_search_gives(spark, sample_dir):
     docs, benchmark = (read_table(spark, sample_dir, name) for name in ("documents", "benchmark"))
     items = rows_of(benchmark)
-    expected = [(n, [i for i, item in items if item in text]) for n, text in rows_of(docs, "doc_id", "text")]
+    expected = [
+        (n, [i for i, item in items if item in text]) for n, text in rows_of(docs, "doc_id", "text")
+    ]
     assert rows_of(find_contamination(docs, benchmark), "doc_id", "item_ids") == expected
     assert any(item_ids for _, item_ids in expected)
 
@@ -36,14 +38,18 @@ def test_recall_with_more_items_than_dimensions_or_than_one_block_holds(spark):
         rows.append((1000 + number, surrounded(rng, paraphrase).upper()))
         rows.append((2000 + number, surrounded(rng, item[:4] + prose(rng, 200))))
     benchmark = from_rows(spark, [(n, " ".join(item), None) for n, item in enumerate(items)], ITEMS)
-    found = dict(rows_of(find_contamination(documents(spark, rows), benchmark), "doc_id", "item_ids"))
+    found = dict(
+        rows_of(find_contamination(documents(spark, rows), benchmark), "doc_id", "item_ids")
+    )
     assert all(found[n] == [n] and found[2000 + n] == [] for n in range(700))
     assert sum(found[1000 + n] == [n] for n in range(700)) >= 0.97 * 700
 
 
 def test_answers_excerpts_and_odd_rows(spark):
     rng = random.Random(13)
-    question, essay, unnamed = ([f"{kind}{n}" for n in range(size)] for kind, size in zip("qeu", (30, 500, 20)))
+    question, essay, unnamed = (
+        [f"{kind}{n}" for n in range(size)] for kind, size in zip("qeu", (30, 500, 20))
+    )
     loose = [word if number % 2 else "other" for number, word in enumerate(question)]
     items = [(1, " ".join(question), "Forty-two"), (2, " ".join(essay), None)] * 2
     items += [(None, " ".join(unnamed), None), (3, None, None), (4, "", ""), (5, "one", None)]
@@ -56,13 +62,17 @@ def test_answers_excerpts_and_odd_rows(spark):
         (unnamed, []),
     ]
     rows = [(n, surrounded(rng, words)) for n, (words, _) in enumerate(cases)]
-    result = find_contamination(documents(spark, rows + odd_documents(50)), from_rows(spark, items, ITEMS))
+    result = find_contamination(
+        documents(spark, rows + odd_documents(50)), from_rows(spark, items, ITEMS)
+    )
     expected = [(n, found is not None, found or []) for n, (_, found) in enumerate(cases)]
     expected += [(doc_id, False, []) for doc_id, _ in odd_documents(50)]
     assert rows_of(result, "doc_id", "contaminated", "item_ids") == in_order(expected)
 
 
-@pytest.mark.parametrize("text, items", [("a b c d e f g h", []), (None, [(1, "a b c d e f g h", None)])])
+@pytest.mark.parametrize(
+    "text, items", [("a b c d e f g h", []), (None, [(1, "a b c d e f g h", None)])]
+)
 def test_nothing_on_one_side_contaminates_nothing(spark, text, items):
     result = find_contamination(documents(spark, [(1, text)]), from_rows(spark, items, ITEMS))
     assert rows_of(result) == [(1, False, [], None)]
@@ -70,7 +80,9 @@ def test_nothing_on_one_side_contaminates_nothing(spark, text, items):
 
 def test_the_randomised_svd_finds_the_leading_directions_of_the_dense_one(spark):
     rng = random.Random(14)
-    terms = lsa.terms_of(pa.array([" ".join(prose(rng, 32 * (1 + n % 5), 300)) for n in range(200)]))
+    terms = lsa.terms_of(
+        pa.array([" ".join(prose(rng, 32 * (1 + n % 5), 300)) for n in range(200)])
+    )
     corpus = from_rows(spark, zip(terms.to_bytes().to_pylist()), "terms binary").repartition(3)
     idf, n_passages = lsa.inverse_frequencies(corpus)
     sought = lsa.features_of(terms.values[: 40 * 32].reshape(40, 32))
@@ -83,7 +95,8 @@ def test_the_randomised_svd_finds_the_leading_directions_of_the_dense_one(spark)
         return (weights / np.linalg.norm(weights, axis=1)[:, None])[:, np.isin(columns, vocabulary)]
 
     passages = np.vstack([part.features for part in lsa.cut_passages(terms)])
-    matrix = np.vstack([dense(passages) * (len(sought) / len(passages)) ** 0.5, dense(sought)])[:, 1:]
+    weight = (len(sought) / len(passages)) ** 0.5
+    matrix = np.vstack([dense(passages) * weight, dense(sought)])[:, 1:]
     components = index.projection.matrix[1:] / idf[vocabulary[1:], None]
     singular_values = np.linalg.svd(matrix, compute_uv=False)[:6]
     assert np.linalg.norm(matrix @ components, axis=0) == pytest.approx(singular_values, rel=1e-2)

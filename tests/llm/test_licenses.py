@@ -57,9 +57,13 @@ def test_the_score_is_the_cosine_of_tf_idf_vectors(spark):
     text = "use and share and enjoy freely"
 
     def vector(words):
-        frequency = Counter(term for template in templates.values() for term in set(template.split()))
+        frequency = Counter(
+            term for template in templates.values() for term in set(template.split())
+        )
         counts = Counter(words.split()).items()
-        return {t: (1 + math.log(n)) * (1 + math.log(3 / (1 + max(frequency[t], 1)))) for t, n in counts}
+        return {
+            t: (1 + math.log(n)) * (1 + math.log(3 / (1 + max(frequency[t], 1)))) for t, n in counts
+        }
 
     own, other = vector(text), vector(templates["Open"])
     product = sum(weight * other.get(term, 0) for term, weight in own.items())

@@ -40,7 +40,9 @@ def test_removal_equals_brute_force(spark, threshold):
     for length in [*range(1, 30), 60, 150, 900, 2500]:
         base = prose(rng, length)
         for _ in range(20):
-            variant = edited(rng, base, rng.randint(0, length // 5 + 1)) + prose(rng, rng.randrange(2))
+            variant = edited(rng, base, rng.randint(0, length // 5 + 1)) + prose(
+                rng, rng.randrange(2)
+            )
             lines.append(" ".join(rng.sample(variant, len(variant))))
     assert_exact(spark, lines, threshold, rng)
 

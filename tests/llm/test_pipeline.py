@@ -23,9 +23,13 @@ def test_each_stage_removes_what_it_is_for_and_keeps_clean_documents(spark, tmp_
     halves = texts[8].split(" ")
     texts[300] = " ".join(halves[:150]) + "\n" + " ".join(halves[150:])
     texts[400] = " ".join([*prose(rng, 130), item, *prose(rng, 130)])
-    from_rows(spark, [(1, item)], SCHEMAS["benchmark"]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    from_rows(spark, [(1, item)], SCHEMAS["benchmark"]).write.parquet(
+        f"{tmp_path}/benchmark.parquet"
+    )
 
-    rows = [(n, text, "en", None, text and len(text)) for n, text in [*texts.items(), (9, texts[9])]]
+    rows = [
+        (n, text, "en", None, text and len(text)) for n, text in [*texts.items(), (9, texts[9])]
+    ]
     docs = with_clashing_columns(from_rows(spark, rows, SCHEMAS["documents"]))
     schema, remaining = docs.dtypes, set(texts)
     for (_, stage), dropped in zip(STAGES, [{100, 101, 102, None}, {200}, {300}, {400}]):

@@ -12,7 +12,7 @@ from tests.compare import rows_of
 from tests.llm.corpora import in_order, odd_documents, prose, with_clashing_columns, words_of
 
 SCHEMA = "doc_id long, text string, lang string, source string"
-BASE = "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
+BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 
 
 def base_counts(text):
@@ -20,7 +20,9 @@ def base_counts(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    repeats = len({n + k for n, window in enumerate(windows) if counts[window] > 1 for k in range(3)})
+    repeats = len(
+        {n + k for n, window in enumerate(windows) if counts[window] > 1 for k in range(3)}
+    )
     symbols = sum(char in "#*$%&|<>" for char in text or "")
     failed = len(words) < 50 or 100 * repeats > 50 * len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -53,7 +55,9 @@ def test_documents_are_judged_among_their_own_kind(spark):
 
 def test_verdicts_agree_with_labels_that_the_method_never_sees(spark, sample_dir):
     judged = judge_quality(read_table(spark, sample_dir, "documents")).where("NOT base_failed")
-    counts = Counter(rows_of(judged.join(read_table(spark, sample_dir, "labels"), "doc_id"), "quality", "kept"))
+    counts = Counter(
+        rows_of(judged.join(read_table(spark, sample_dir, "labels"), "doc_id"), "quality", "kept")
+    )
     assert counts[1, False] <= 0.01 * counts[1, True]
     assert counts[0, True] <= 0.1 * counts[0, False]
 
@@ -68,7 +72,9 @@ def test_the_estimate_equals_concentration_on_sorted_points_despite_outliers(spa
 
     center, scatter = np.median(points, axis=0), np.eye(2)
     for _ in range(50):
-        distances = np.einsum("ij,jk,ik->i", points - center, np.linalg.inv(scatter), points - center)
+        distances = np.einsum(
+            "ij,jk,ik->i", points - center, np.linalg.inv(scatter), points - center
+        )
         nearest = points[np.argsort(distances)[: int(0.6 * len(points))]]
         center, scatter = nearest.mean(axis=0), np.cov(nearest.T) + np.eye(2)
     whitener = np.reshape(model.whitener, (2, 2))

@@ -57,7 +57,8 @@ def empty_corpus(spark, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize(
-    "job", [queries.substring_dedup, queries.token_file_index, queries.url_filter, corpus_pipeline.run]
+    "job",
+    [queries.substring_dedup, queries.token_file_index, queries.url_filter, corpus_pipeline.run],
 )
 def test_empty_tables_give_no_rows(spark, empty_corpus, job):
     result = job(spark, empty_corpus)

@@ -35,7 +35,13 @@ def test_removal_equals_brute_force(spark, window):
     rows += odd_documents(1000)
     result = remove_repeated_passages(documents(spark, rows), window, block_bytes=50_000).collect()
     found = (
-        (r.doc_id, r.n_words, r.n_removed, words_of(r.text), [n for s in r.removed for n in range(*s)])
+        (
+            r.doc_id,
+            r.n_words,
+            r.n_removed,
+            words_of(r.text),
+            [n for s in r.removed for n in range(*s)],
+        )
         for r in result
     )
     assert in_order(found) == in_order(brute_force(rows, window))
@@ -49,7 +55,8 @@ def test_white_space_outside_a_removed_passage_stays(spark):
 def test_few_single_windows_get_past_the_sketch(spark):
     rng = random.Random(2)
     docs = documents(spark, [(n, " ".join(prose(rng, 1019))) for n in range(100)])
-    assert sum(row.windows for row in suspect_passages(id_and_text(docs), 20, 50_000).collect()) < 500
+    suspects = suspect_passages(id_and_text(docs), 20, 50_000).collect()
+    assert sum(passage.windows for passage in suspects) < 500
 
 
 def test_an_overloaded_sketch_still_loses_no_repeat():

@@ -6,8 +6,8 @@ from itertools import combinations
 
 import pytest
 
-from comptoir.llm.urls import LIST_SCHEMA, MINED_SCHEMA, judge_urls, mine_blocking_rules
 from comptoir.llm.queries import URL_RULES
+from comptoir.llm.urls import LIST_SCHEMA, MINED_SCHEMA, judge_urls, mine_blocking_rules
 from comptoir.sources.tables import from_rows
 from tests.compare import NO_BROADCAST, rows_of, settings
 from tests.llm.corpora import in_order, with_clashing_columns
@@ -19,7 +19,13 @@ LONG_PATH = "/" + "/".join(f"p{n}" for n in range(5000))
 def test_the_longest_listed_rule_decides(spark):
     cases = [
         ("http://a.example.net/fr/1", "a.example.net", "/fr/1", "net/", "block"),
-        ("https://WWW.Example.NET/en/x?y=/#z", "www.example.net", "/en/x", "example.net/en/", "allow"),
+        (
+            "https://WWW.Example.NET/en/x?y=/#z",
+            "www.example.net",
+            "/en/x",
+            "example.net/en/",
+            "allow",
+        ),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("http://badexample.net/en/", "badexample.net", "/en/", "net/", "block"),
         ("http://example.net?to=://org/fr/", "example.net", "", None, "allow"),
@@ -33,11 +39,17 @@ def test_the_longest_listed_rule_decides(spark):
         (None, "", "", None, "allow"),
     ]
     numbered = [*enumerate(cases), (0, cases[0]), (None, cases[1])]
-    rules = [*URL_RULES, ("TIE.test", None, "block"), ("tie.test", "", "allow"), (None, None, "block")]
+    rules = [
+        *URL_RULES, ("TIE.test", None, "block"), ("tie.test", "", "allow"), (None, None, "block")
+    ]
     pages = with_clashing_columns(from_rows(spark, [(n, case[0]) for n, case in numbered], PAGES))
     with settings(spark, NO_BROADCAST):
-        judged = judge_urls(pages, from_rows(spark, rules, LIST_SCHEMA), from_rows(spark, [], MINED_SCHEMA))
-        assert rows_of(judged.drop("mined_rule")) == in_order((n, *case[1:]) for n, case in numbered)
+        judged = judge_urls(
+            pages, from_rows(spark, rules, LIST_SCHEMA), from_rows(spark, [], MINED_SCHEMA)
+        )
+        assert rows_of(judged.drop("mined_rule")) == in_order(
+            (n, *case[1:]) for n, case in numbered
+        )
 
 
 def made_up_pages(rng, count):
@@ -47,14 +59,17 @@ def made_up_pages(rng, count):
         words = rng.sample(["free", "casino", "books", "maps", "games", "help"], 2)
         bad = host == "spam" or {"free", "casino"} == set(words)
         tokens = [f"host:{host}", "host:test", *(f"path:{word}" for word in words)]
-        yield f"https://{host}.test/{'-'.join(words)}/{number}", sorted(tokens), bad, rng.random() < 0.02
+        url = f"https://{host}.test/{'-'.join(words)}/{number}"
+        yield url, sorted(tokens), bad, rng.random() < 0.02
 
 
 def test_mined_rules_equal_brute_force_and_judge_held_out_pages(spark):
     rng = random.Random(15)
     pages = list(made_up_pages(rng, 2500))
     labels = [(url, bad != wrong) for url, _, bad, wrong in pages[:2000]]
-    labelled = from_rows(spark, [*labels, *labels[:50], (None, None)], "url string, blocked boolean")
+    labelled = from_rows(
+        spark, [*labels, *labels[:50], (None, None)], "url string, blocked boolean"
+    )
     rules = mine_blocking_rules(labelled)
 
     seen, blocked = Counter(), Counter()
@@ -68,7 +83,9 @@ def test_mined_rules_equal_brute_force_and_judge_held_out_pages(spark):
     assert rows_of(rules, "tokens", "support", "confidence") == expected
 
     held_out = from_rows(spark, [(n, page[0]) for n, page in enumerate(pages[2000:])], PAGES)
-    verdicts = rows_of(judge_urls(held_out, from_rows(spark, [], LIST_SCHEMA), rules), "page_id", "verdict")
+    verdicts = rows_of(
+        judge_urls(held_out, from_rows(spark, [], LIST_SCHEMA), rules), "page_id", "verdict"
+    )
     assert [verdict == "block" for _, verdict in verdicts] == [page[2] for page in pages[2000:]]
 
 
