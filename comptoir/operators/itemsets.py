@@ -1,57 +1,64 @@
 """Frequent sets of items, found level by level (Agrawal and Srikant, VLDB 1994).
 
-Only a set that is frequent is extended, by one later item of the baskets that hold it. Every level
-is an aggregation that is taken in each task first and can spill, where FP-growth would have to hold
-an item's whole tree of baskets in the memory of one task.
+Pairs come from :func:`pair_counts`, which does not expand a bulk basket. A frequent set is then
+extended only by those later items of a basket that form a frequent pair with each of its own. Every
+level is an aggregation that is taken in each task first and can spill, where FP-growth would have
+to hold an item's whole tree of baskets in the memory of one task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.operators.combine import union_all
-from comptoir.operators.pairs import item_counts
+from comptoir.operators.pairs import both_directions, pair_counts
 from comptoir.operators.skew import lookup
 from comptoir.sources.scratch import materialize, materialize_measured
 
 
-def _frequent_parts(baskets: DataFrame, min_baskets: int) -> DataFrame:
-    """Each distinct combination of frequent ``items`` once, with the number of its ``baskets``."""
-    frequent = item_counts(baskets).where(F.col("baskets") >= min_baskets)
-    listed = ", ".join(["NULL", *(str(row.item) for row in frequent.collect())])
-    parts = baskets.groupBy(F.expr(f"filter(items, item -> item IN ({listed}))").alias("part"))
-    counted = parts.agg(F.count("*").alias("baskets")).withColumnRenamed("part", "items")
-    return materialize(counted)
+def _useful_parts(baskets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each distinct combination of items that have two partners, with the number of its baskets."""
+    partners = both_directions(pairs).groupBy("a").count()
+    useful = materialize(partners.where(F.col("count") > 1).select("a"))
+    members = baskets.where(F.array_size("items") > 2)
+    members = members.select("basket_id", F.explode("items").alias("a"))
+    members = lookup(members, useful, "a", spread_by="basket_id", how="inner")
+    # No regrouped basket is larger than the single input row that it came from.
+    parts = members.groupBy("basket_id").agg(F.sort_array(F.collect_list("a")).alias("rest"))
+    return parts.where(F.array_size("rest") > 2).groupBy("rest").agg(F.count("*").alias("baskets"))
 
 
 def _extended(held: DataFrame) -> DataFrame:
-    """Each ``itemset`` with one more item of its basket, from after the ``place`` it ends at."""
-    size = F.array_size("items")
-    later = F.explode(F.sequence(F.col("place") + 1, size))
-    longer = F.concat("itemset", F.array(F.element_at("items", F.col("place"))))
-    unfinished = held.where(F.col("place") < size)
-    return unfinished.withColumn("place", later).withColumn("itemset", longer)
+    """Each ``itemset`` with one more item ``a``, from the ``rest`` of its basket."""
+    longer = F.concat("itemset", F.array("a"))
+    return held.withColumn("a", F.explode("rest")).withColumn("itemset", longer)
 
 
-def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
+def _narrowed(extended: DataFrame, followers: DataFrame) -> DataFrame:
+    """Leave in ``rest`` the later partners of the item just added, and drop rows without any."""
+    joined = lookup(extended, followers, "a", spread_by="rest", how="inner")
+    rest = F.array_intersect("followers", "rest").alias("rest")
+    return materialize(joined.select("itemset", rest, "baskets").where(F.array_size("rest") > 0))
+
+
+def frequent_sets(baskets: DataFrame, min_baskets: int, largest: int | None = None) -> DataFrame:
     """Every ascending ``itemset`` of two or more integers that ``min_baskets`` ``baskets`` hold.
 
-    The frequent single items are gathered. Make ``min_baskets`` a share of all baskets: with one in
-    n, there are at most n times the mean basket size of them, however many baskets there are.
+    ``largest`` is the size of the largest basket, if it is known.
     """
-    start = {"place": F.lit(0), "itemset": F.slice("items", 1, 0)}
-    held = _extended(_frequent_parts(baskets, min_baskets).withColumns(start))
-    levels = []
-    while True:
-        candidates = _extended(held)
+    counted = pair_counts(baskets, min_baskets, largest=largest)
+    pairs, measured = materialize_measured(counted, sets=F.count("*"))
+    levels = [pairs.select(F.array("a", "b"), "together").toDF("itemset", "baskets")]
+    followers = materialize(pairs.groupBy("a").agg(F.collect_list("b").alias("followers")))
+    parts = materialize(_useful_parts(baskets, pairs)).withColumn("itemset", F.slice("rest", 1, 0))
+    frequent = _extended(_narrowed(_extended(parts), followers))
+    # A frequent set of k + 1 items needs k + 1 frequent sets of k.
+    while measured["sets"] >= len(levels) + 2:
+        candidates = _extended(_narrowed(frequent, followers))
         counts = candidates.groupBy("itemset").agg(F.sum("baskets").alias("baskets"))
         level, measured = materialize_measured(
             counts.where(F.col("baskets") >= min_baskets), sets=F.count("*")
         )
         levels.append(level)
-        # A frequent set of k + 1 items needs k + 1 frequent sets of k.
-        if measured["sets"] < len(levels) + 2:
-            return union_all(levels)
-        extensible = candidates.where(F.col("place") < F.array_size("items"))
-        held = materialize(
-            lookup(extensible, level.select("itemset"), "itemset", spread_by="items", how="inner")
-        )
+        sets = level.select("itemset")
+        frequent = lookup(candidates, sets, "itemset", spread_by="rest", how="inner")
+    return union_all(levels)

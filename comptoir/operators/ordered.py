@@ -17,6 +17,7 @@ from comptoir.operators.columns import computed_once
 from comptoir.operators.combine import union_all
 from comptoir.operators.presence import split_by_presence
 from comptoir.operators.skew import SAMPLE_ROWS_PER_SHARE, share_sample
+from comptoir.sources.scratch import materialize
 
 
 def _cut_points(places: DataFrame) -> tuple[list[int], Column]:
@@ -150,7 +151,7 @@ def as_of_join(
         ]
     )
     order = [event_time, "_is_event", event_id]
-    matched = look_back(sequence, keys, order, latest={"_latest": "_state"})
+    matched = look_back(materialize(sequence), keys, order, latest={"_latest": "_state"})
     return union_all([matched.where("_is_event").select(*events.columns, "_latest.*"), stateless])
 
 

@@ -6,6 +6,8 @@ shuffle. A bulk basket would yield a quadratic number, so it is handled apart: i
 as far as the threshold requires, and then in tiles that are spread over the cluster.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from comptoir.operators.combine import union_all
 from comptoir.operators.ranking import top_per_key
 from comptoir.operators.skew import lookup
 from comptoir.session import shuffle_width
-from comptoir.sources.scratch import materialize
+from comptoir.sources.scratch import materialize, materialize_measured
 
 TILE_ITEMS = 256
 
@@ -81,20 +83,23 @@ def _count_with_bulk(pairs: DataFrame, bulk: DataFrame, min_together: int, width
     return union_all([found, missed]).groupBy("a", "b").agg(F.sum("together").alias("together"))
 
 
-def pair_counts(baskets: DataFrame, min_together: int = 1, width: int = TILE_ITEMS) -> DataFrame:
+def pair_counts(
+    baskets: DataFrame, min_together: int = 1, width: int = TILE_ITEMS, largest: int | None = None
+) -> DataFrame:
     """The pairs ``a < b`` that are ``together`` in at least ``min_together`` baskets.
 
-    A basket of more than ``width`` items is a bulk basket. The result does not depend on it.
+    A basket of more than ``width`` items is a bulk basket. The result does not depend on it. Giving
+    the size of the ``largest`` basket saves the pass that finds out whether there is one.
     """
     is_bulk = F.array_size("items") > width
     ordinary, bulk = baskets.where(~is_bulk), baskets.where(is_bulk)
     pairs = _pairs_of_tiles(ordinary.select("items", "items").toDF("left", "right"))
-    if bulk.count() == 0:
+    if bulk.isEmpty() if largest is None else largest <= width:
         counts = _count(pairs)
     elif min_together <= 1:
         counts = _count(pairs, _pairs_of_tiles(_tiles(bulk, width)))
     else:
-        counts = _count_with_bulk(pairs, bulk, min_together, width)
+        counts = _count_with_bulk(pairs, materialize(bulk), min_together, width)
     return counts.where(F.col("together") >= min_together)
 
 
@@ -104,11 +109,36 @@ def item_counts(baskets: DataFrame) -> DataFrame:
     return items.groupBy("item").agg(F.count("*").alias("baskets"))
 
 
+class Census(NamedTuple):
+    """The stored :func:`item_counts`, the number of baskets and the size of the largest."""
+
+    items: DataFrame
+    baskets: int
+    largest: int
+
+
+def take_census(baskets: DataFrame) -> Census:
+    """Count items and baskets in one pass. No basket may be empty."""
+    items = baskets.select(F.posexplode("items").alias("place", "item")).groupBy("item")
+    counted = items.agg(
+        F.count("*").alias("baskets"),
+        F.count_if(F.col("place") == 0).alias("opened"),
+        F.max("place").alias("place"),
+    )
+    stored, measured = materialize_measured(
+        counted, baskets=F.sum("opened"), largest=F.max("place") + 1
+    )
+    return Census(
+        stored.select("item", "baskets"), measured["baskets"] or 0, measured["largest"] or 0
+    )
+
+
 def pair_statistics(baskets: DataFrame, min_together: int) -> DataFrame:
-    """:func:`pair_counts` with each item's own count, as ``baskets_a`` and ``baskets_b``."""
-    singles = materialize(item_counts(baskets))
-    counted = pairs = materialize(pair_counts(baskets, min_together))
+    """:func:`pair_counts` with the counts ``baskets_a``, ``baskets_b`` and ``all_baskets``."""
+    census = take_census(baskets)
+    counted = pairs = materialize(pair_counts(baskets, min_together, largest=census.largest))
     for end, other in (("a", "b"), ("b", "a")):
-        of_end = singles.toDF(end, f"baskets_{end}")
+        of_end = census.items.toDF(end, f"baskets_{end}")
         counted = lookup(counted, of_end, end, spread_by=other, sample_from=pairs)
-    return counted.select("a", "b", "together", "baskets_a", "baskets_b")
+    all_baskets = F.lit(census.baskets).alias("all_baskets")
+    return counted.select("a", "b", "together", "baskets_a", "baskets_b", all_baskets)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from comptoir.functions import ColumnOrName
 from comptoir.session import shuffle_width
-from comptoir.sources.scratch import materialize
+from comptoir.sources.scratch import materialize_measured
 
 SHARES_PER_TASK = 4
 MAX_SHARES = 20_000
@@ -20,13 +20,22 @@ STREAM_SALTS = 32
 
 
 def share_sample(rows: DataFrame) -> DataFrame:
-    """A uniform sample in which ``SAMPLE_ROWS_PER_SHARE`` rows stand for one share.
+    """A sample in which ``SAMPLE_ROWS_PER_SHARE`` rows stand for one share, taken in one pass.
 
-    Its size depends on the width of the cluster and never on the size of the table.
+    Its size depends on the width of the cluster and never on the size of the table. The pass needs
+    no count beforehand: a task keeps its n-th row with a chance that falls as 1 / n. What it keeps
+    also estimates the count, and is then thinned to an equal chance for all rows. A table of very
+    few partitions gives a smaller sample, since it has no use for so many shares.
     """
     shares = min(SHARES_PER_TASK * shuffle_width(rows.sparkSession), MAX_SHARES)
-    size = shares * SAMPLE_ROWS_PER_SHARE
-    return rows.sample(size / max(rows.count(), size), seed=0)
+    place_in_task = F.monotonically_increasing_id() % 2**33 + 1
+    chance = F.least(2 * SHARES_PER_TASK * SAMPLE_ROWS_PER_SHARE / place_in_task, F.lit(1.0))
+    drawn = rows.withColumns({"_draw": F.rand(0), "_chance": chance}).where("_draw < _chance")
+    kept, measured = materialize_measured(
+        drawn.hint("rebalance"), total=F.sum(1 / F.col("_chance"))
+    )
+    equal_chance = shares * SAMPLE_ROWS_PER_SHARE / (measured["total"] or 1)
+    return kept.where(F.col("_draw") < equal_chance).drop("_draw", "_chance")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -39,8 +48,8 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``_key`` hash of each hot key, and the number of ``_salts`` to spread it over."""
     sample = share_sample(rows.select(F.xxhash64(*keys).alias("_key")))
     salts = F.floor(F.count("*") / SAMPLE_ROWS_PER_SHARE) + 1
-    # Both sides of the join must see the same hot keys, of which there are at most MAX_SHARES.
-    return materialize(sample.groupBy("_key").agg(salts.alias("_salts")).where("_salts > 1"))
+    # The sample is stored, so both sides of the join see the same hot keys, fewer than the shares.
+    return sample.groupBy("_key").agg(salts.alias("_salts")).where("_salts > 1")
 
 
 def lookup(
@@ -59,7 +68,7 @@ def lookup(
     keys' dimension rows are repeated. Adaptive execution alone would not split the join when the
     step after it groups by the same key. A stream cannot be sampled, so all its keys are salted.
 
-    ``how`` is ``left`` or ``inner``. Finding hot keys reads the key columns twice; where ``facts``
+    ``how`` is ``left`` or ``inner``. Finding hot keys reads the key columns once; where ``facts``
     is costly, give a cheaper table with a like spread of keys as ``sample_from``.
     """
     keys = [key] if isinstance(key, str) else list(key)

@@ -36,7 +36,7 @@ def customers_by_age_and_sex(customers: DataFrame, as_of: date) -> DataFrame:
 
 
 def _median_gaps(sales: DataFrame) -> DataFrame:
-    times = sales.select("client_id", "date_achat", "sale_id")
+    times = materialize(sales.select("client_id", "date_achat", "sale_id"))
     order = ["date_achat", "sale_id"]
     followed = look_back(times, ["client_id"], order, latest={"previous": "date_achat"})
     gaps = having(followed, "previous").select(
@@ -48,12 +48,20 @@ def _median_gaps(sales: DataFrame) -> DataFrame:
 def summarise_customers(customers: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
     """One record per customer, buyer or not, from their dated sales."""
     sales = having(sales, "client_id", "date_achat")
-    totals = sales.groupBy("client_id").agg(
-        F.count("*").alias("sales"),
+    by_store = sales.groupBy("client_id", "magasin_id").agg(
+        F.count("*").alias("visits"),
         sum_amount("montant_total").alias("spend"),
         F.min("date_achat").alias("first_sale"),
         F.max("date_achat").alias("last_sale"),
     )
+    preference = F.when(F.isnotnull("magasin_id"), F.struct(-F.col("visits"), "magasin_id"))
+    totals = by_store.groupBy("client_id").agg(
+        F.sum("visits").alias("sales"),
+        sum_amount("spend").alias("spend"),
+        F.min("first_sale").alias("first_sale"),
+        F.max("last_sale").alias("last_sale"),
+        F.min_by("magasin_id", preference).alias("magasin_id"),
+    )
     lines = lookup(
         sale_lines(sales, "produit_id"),
         products.select("produit_id", "categorie"),
@@ -65,7 +73,6 @@ def summarise_customers(customers: DataFrame, sales: DataFrame, products: DataFr
         customers.select("client_id")
         .join(totals, "client_id", "left")
         .join(_median_gaps(sales), "client_id", "left")
-        .join(most_frequent(sales, ["client_id"], "magasin_id"), "client_id", "left")
         .join(most_frequent(lines, ["client_id"], "categorie"), "client_id", "left")
         .select(
             "client_id",

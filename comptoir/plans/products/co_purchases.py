@@ -20,10 +20,9 @@ MIN_SHARED_BASKETS = 3
 
 def association_rules(sales: DataFrame, min_together: int = MIN_SHARED_BASKETS) -> DataFrame:
     """Support, confidence and lift of each product with each other that it is bought with."""
-    sets = baskets(sales)
-    all_baskets = F.lit(sets.count())
+    pairs, all_baskets = pair_statistics(baskets(sales), min_together), F.col("all_baskets")
     confidence = ratio("together", "baskets_a")
-    return both_directions(pair_statistics(sets, min_together), ("baskets_a", "baskets_b")).select(
+    return both_directions(pairs, ("baskets_a", "baskets_b")).select(
         F.col("a").alias("produit_id"),
         F.col("b").alias("other_id"),
         "together",
@@ -68,8 +67,8 @@ def centrality(sales: DataFrame) -> DataFrame:
 def bundles(sales: DataFrame, min_baskets: int = 10, one_in: int = 2000) -> DataFrame:
     """All sets of two or more products held by ``min_baskets`` and by one in ``one_in`` baskets."""
     sets = baskets(sales)
-    total = sets.count()
-    return frequent_sets(sets, max(min_baskets, math.ceil(total / one_in))).select(
+    total, largest = sets.agg(F.count("*"), F.max(F.array_size("items"))).first()
+    return frequent_sets(sets, max(min_baskets, math.ceil(total / one_in)), largest).select(
         F.array_join(F.col("itemset").cast("array<string>"), ",").alias("produit_ids"),
         F.array_size("itemset").alias("set_size"),
         "baskets",

@@ -19,7 +19,7 @@ from comptoir.functions.amounts import (
     sum_count,
 )
 from comptoir.functions.times import day_of, during, each_day, month_of
-from comptoir.operators.combine import union_all, union_tagged
+from comptoir.operators.combine import union_all
 from comptoir.operators.skew import lookup
 from comptoir.sources.tables import from_rows, read_table, read_tables
 
@@ -96,28 +96,27 @@ def cube_of_revenue(sales: DataFrame, stores: DataFrame, products: DataFrame) ->
     totals, where a cube over the lines would shuffle each line eight times.
     """
     place = ("magasin_id", "sale_month")
-    sales = sales.withColumn("sale_month", month_of("date_achat"))
+    priced = {"sale_month": month_of("date_achat"), "details": F.filter("details", is_priced)}
     lines = lookup(
-        having(sale_lines(sales), "quantite", "prix_unitaire"),
+        sale_lines(sales.withColumns(priced)),
         products.select("produit_id", "categorie"),
         "produit_id",
         spread_by="sale_id",
+        sample_from=sale_lines(sales, "produit_id"),
     )
-    amounts = lines.groupBy(*place, "categorie").agg(
-        F.sum("quantite").alias("units"), sum_amount(line_amount()).alias("revenue")
+    amounts = F.sum("units").alias("units"), sum_amount("revenue").alias("revenue")
+    by_sale = (
+        lines.withColumns({"units": F.col("quantite"), "revenue": line_amount()})
+        .groupBy("sale_id", *place, "categorie")
+        .agg(*amounts, F.count_if(F.col("line_no") == 1).alias("first_lines"))
     )
-    category_sales = lines.groupBy(*place, "categorie").agg(
-        F.count_distinct("sale_id").alias("sales")
+    by_category = by_sale.groupBy(*place, "categorie").agg(
+        *amounts, F.count("*").alias("with_category"), F.sum("first_lines").alias("first_lines")
     )
-    all_sales = (
-        sales.where(F.exists("details", is_priced)).groupBy(*place).agg(F.count("*").alias("sales"))
-    )
-    totals = union_tagged(
-        "category_grain",
-        {
-            "C": union_all([amounts, category_sales]),
-            "-": union_all([amounts.drop("categorie"), all_sales]),
-        },
+    # Over all categories, a sale is counted under that of its first line.
+    both_grains = "stack(2, 'C', categorie, with_category, '-', NULL, first_lines)"
+    totals = by_category.selectExpr(
+        *place, "units", "revenue", f"{both_grains} AS (category_grain, categorie, sales)"
     ).join(stores.select("magasin_id", "region"), "magasin_id", "left")
 
     fixed = ["category_grain", "categorie"]

@@ -46,6 +46,13 @@ def test_frequent_sets_of_every_size_equal_a_count_of_all_subsets(spark):
     assert rows_of(found) == sorted((list(s), n) for s, n in subsets.items() if n >= 4)
 
 
+def test_a_giant_basket_of_frequent_items_is_not_expanded_into_its_pairs(spark):
+    items = list(range(50_000))
+    baskets = [items, *([item] for item in items * 2), [1, 2, 3], [1, 2, 3]]
+    found = frequent_sets(from_rows(spark, enumerate(baskets), BASKETS), min_baskets=3)
+    assert rows_of(found) == [([1, 2], 3), ([1, 2, 3], 3), ([1, 3], 3), ([2, 3], 3)]
+
+
 def test_components_of_a_long_chain_a_star_and_loners(spark):
     chain = random.Random(1).sample(range(1_000, 2_000), 300)
     edges = [*pairwise(chain), *((50, leaf) for leaf in range(-20, 60)), (50, 7), (70, 70)]
