@@ -12,7 +12,10 @@ from comptoir.sources.tables import read_table, read_tables
 
 # One labelled product in this many is kept out of training, to measure the model on.
 HOLD_OUT_EVERY = 5
-MAX_FEATURE_BITS = 20
+# Words are hashed to this many features, so no vocabulary is gathered and the model is bounded.
+WORD_FEATURES = 2**18
+# Every category starts with this many words, spread evenly over the features.
+PRIOR_WORDS = 200
 
 
 def _clues() -> Column:
@@ -22,7 +25,7 @@ def _clues() -> Column:
     return F.array_append(F.array_distinct(words), F.concat(F.lit("price:"), band))
 
 
-def predict_categories(products: DataFrame) -> DataFrame:
+def predict_categories(products: DataFrame, features: int = WORD_FEATURES) -> DataFrame:
     """Predict every product's category from its name and price, by naive Bayes.
 
     ``split`` is ``fill`` where the category is missing or unknown, ``test`` for the held-out
@@ -40,11 +43,10 @@ def predict_categories(products: DataFrame) -> DataFrame:
     if not seen:
         return described.drop("clues").withColumn("predicted_category", F.lit(CATEGORIES[0]))
 
-    # Words are hashed, so the model's size is bounded and no vocabulary is gathered.
-    feature_bits = min(sum(sizes.values()).bit_length() + 3, MAX_FEATURE_BITS)
-    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=2**feature_bits)
+    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=features)
     label = F.array_position(F.lit(seen), F.col("categorie")) - 1
-    model = NaiveBayes(smoothing=0.05).fit(hashing.transform(training.withColumn("label", label)))
+    learner = NaiveBayes(smoothing=PRIOR_WORDS / features)
+    model = learner.fit(hashing.transform(training.withColumn("label", label)))
     predicted = F.lit(seen)[F.col("prediction").cast("int")].alias("predicted_category")
     scored = model.transform(hashing.transform(described))
     return scored.select("produit_id", "categorie", "split", predicted)
@@ -76,9 +78,11 @@ def elasticities(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def product_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_category_fill(
+    spark: SparkSession, data_dir: str, features: int = WORD_FEATURES
+) -> DataFrame:
     """Predict a product's category from its name and price, to repair missing and unknown ones."""
-    return predict_categories(read_table(spark, data_dir, "produit"))
+    return predict_categories(read_table(spark, data_dir, "produit"), features)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,20 +2,23 @@
 
 An empty shelf loses nothing at night and much on a Saturday afternoon, so time is measured in
 *trading hours*: clock hours weighted by the store's footfall, 168 to the week. A shelf's demand per
-trading hour is learned while it is stocked and applied to the trading hours for which it was empty.
+trading hour is learned from all its sales outside the periods in which it is known to have been
+empty, and from the product's sales in all stores, and is then applied to those periods.
 """
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comptoir.domain.events import having
+from comptoir.domain.events import having, sale_lines
 from comptoir.domain.values import PERIOD_END, PERIOD_START, SHELF
 from comptoir.functions.amounts import AMOUNT, or_zero, ratio, sum_count
 from comptoir.functions.times import (
     HOURS_PER_WEEK,
+    day_of,
     during,
     hour_of_week,
     moment,
@@ -27,11 +30,11 @@ from comptoir.operators.skew import lookup
 from comptoir.plans.models.forecasts import PRIOR_READINGS, hourly_head_counts, weekly_rhythm
 from comptoir.plans.stock.levels import current_levels
 from comptoir.plans.stock.timelines import shelf_intervals
-from comptoir.sources.scratch import materialize
+from comptoir.sources.scratch import materialize, materialize_measured
 from comptoir.sources.tables import read_tables
 
-# The product's demand in all stores weighs as much as this many of a shelf's own trading hours.
-PRIOR_HOURS = HOURS_PER_WEEK
+# What the product's sales in all stores suggest weighs as much as this many units of a shelf's own.
+PRIOR_UNITS = 10
 # Even an hour in which nobody was ever counted has this weight, so that no week sums to 0.
 MIN_HEADS = 1e-3
 
@@ -63,10 +66,8 @@ def _trading_hours_at(hours_since_monday: Column) -> Column:
     return whole - slot + begun + (hours_since_monday - whole) * (ended - begun)
 
 
-def _with_trading_hours(
-    intervals: DataFrame, counts: DataFrame, cameras: DataFrame, start: date
-) -> DataFrame:
-    """Add each interval's length from ``start`` on, in ``hours`` and in ``trading_hours``."""
+def _timer(counts: DataFrame, cameras: DataFrame, start: date) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds to intervals their ``hours`` and ``trading_hours`` from ``start`` on."""
     hours = materialize(hourly_head_counts(counts, cameras))
     rhythm = weekly_rhythm(hours) + MIN_HEADS
     chain_clock = HOURS_PER_WEEK * np.cumsum([0, *rhythm]) / rhythm.sum()
@@ -74,11 +75,11 @@ def _with_trading_hours(
 
     monday = moment(start - timedelta(days=start.weekday()))
     ends = {
-        name: F.greatest(seconds_between(monday, name) / 3600, F.lit(24.0 * start.weekday()))
-        for name in ("from_time", "to_time")
+        end: F.greatest(seconds_between(monday, time) / 3600, F.lit(24.0 * start.weekday()))
+        for end, time in (("begin", "from_time"), ("end", "to_time"))
     }
-    begin, end = F.col("from_time"), F.col("to_time")
-    return (
+    begin, end = map(F.col, ends)
+    return lambda intervals: (
         lookup(intervals, clocks, "magasin_id", spread_by="from_time")
         .withColumns({"clock": F.coalesce("clock", F.lit(chain_clock)), **ends})
         .withColumn("hours", end - begin)
@@ -87,6 +88,20 @@ def _with_trading_hours(
     )
 
 
+def _empty_intervals(readings: DataFrame, sales: DataFrame, end: date) -> DataFrame:
+    """The intervals that begin with a reading of 0, with the ``units_sold`` in them."""
+    between_readings = shelf_intervals(readings.where(on_or_before("event_time", end)), sales)
+    after_last = current_levels(readings, end).select(
+        *SHELF,
+        F.col("event_time").alias("from_time"),
+        moment(end + timedelta(days=1)).alias("to_time"),
+        F.col("niveau_stock").alias("from_level"),
+    )
+    # An open interval brings the units sold in it, and its twin in ``after_last`` the time.
+    closed = between_readings.withColumn("to_time", F.coalesce("to_time", "from_time"))
+    return materialize(union_all([closed, after_last]).where("from_level = 0"))
+
+
 def estimate_lost_sales(
     sales: DataFrame,
     readings: DataFrame,
@@ -98,43 +113,54 @@ def estimate_lost_sales(
 ) -> DataFrame:
     """One row per shelf that was empty during the period, with the units and revenue it lost.
 
-    A level holds until the next reading or the end of the period. What was sold while the shelf
-    was reported empty is not lost. Revenue is at list price, and null where there is none.
+    A level holds until the next reading or the end of the period, and a store trades from the day
+    of its first sale. What was sold while the shelf was reported empty is not lost. Revenue is at
+    list price, and null where there is none.
     """
-    readings = readings.where(on_or_before("event_time", end))
-    between_readings = shelf_intervals(readings, sales.where(during("date_achat", start, end)))
-    after_last = current_levels(readings, end).select(
-        *SHELF,
-        F.col("event_time").alias("from_time"),
+    sales, timed = sales.where(during("date_achat", start, end)), _timer(counts, cameras, start)
+    gaps = timed(_empty_intervals(readings, sales, end)).groupBy(*SHELF).agg(
+        F.sum("hours").alias("empty_hours"),
+        F.sum("trading_hours").alias("empty_trading_hours"),
+        sum_count("units_sold").alias("sold_while_empty"),
+    )
+    lines = having(sale_lines(sales, "produit_id", "quantite"), *SHELF).where("quantite > 0")
+    first_day = day_of(F.min("date_achat")).cast("timestamp_ntz").alias("from_time")
+    sold = lines.groupBy(*SHELF).agg(F.sum("quantite").alias("units"), first_day)
+    sold, chain = materialize_measured(sold, units=sum_count("units"))
+    stores = sold.groupBy("magasin_id").agg(
+        F.sum("units").alias("units"),
+        F.min("from_time").alias("from_time"),
         moment(end + timedelta(days=1)).alias("to_time"),
-        F.col("niveau_stock").alias("from_level"),
     )
-    # An open interval brings the units sold in it, and its twin in ``after_last`` the time.
-    closed = between_readings.withColumn("to_time", F.coalesce("to_time", "from_time"))
-    intervals = _with_trading_hours(union_all([closed, after_last]), counts, cameras, start)
-
-    empty = F.col("from_level") == 0
-    shelves = intervals.groupBy(*SHELF).agg(
-        or_zero(F.sum(F.when(empty, F.col("hours")))).alias("empty_hours"),
-        or_zero(F.sum(F.when(empty, F.col("trading_hours")))).alias("empty_trading_hours"),
-        or_zero(F.sum(F.when(~empty, F.col("trading_hours")))).alias("stocked_hours"),
-        sum_count(F.when(empty, F.col("units_sold"))).alias("sold_while_empty"),
-        sum_count(F.when(~empty, F.col("units_sold"))).alias("sold"),
+    pace = ratio("units", "trading_hours").alias("store_pace")
+    stores = materialize(timed(stores).select("magasin_id", "trading_hours", pace))
+
+    shelves = materialize(sold.join(gaps, list(SHELF), "full"))
+    shelves = lookup(shelves, stores, "magasin_id", spread_by="produit_id").fillna(0)
+    shelves = shelves.withColumns(
+        {
+            "stocked_units": F.greatest(F.col("units") - F.col("sold_while_empty"), F.lit(0)),
+            "missed_hours": F.least("empty_trading_hours", "trading_hours"),
+        }
     )
-    product = Window.partitionBy("produit_id")
-    usual = or_zero(ratio(F.sum("sold").over(product), F.sum("stocked_hours").over(product)))
-    demand = (F.col("sold") + PRIOR_HOURS * usual) / (F.col("stocked_hours") + PRIOR_HOURS)
-    expected = F.col("units_per_hour") * F.col("empty_trading_hours")
-    lost = F.greatest(expected - F.col("sold_while_empty"), F.lit(0.0))
+    # The product's share of all units that were sold, in any store, while it could be had.
+    missed = F.sum(F.col("store_pace") * F.col("missed_hours"))
+    share = F.sum("stocked_units") / F.greatest(chain["units"] - missed, F.lit(1))
+    shares = shelves.groupBy("produit_id").agg(share.alias("share"))
+
+    usual = F.col("share") * F.col("store_pace")
+    usual_units = usual * (F.col("trading_hours") - F.col("missed_hours"))
+    demand = usual * (F.col("stocked_units") + PRIOR_UNITS) / (usual_units + PRIOR_UNITS)
+    lost = F.greatest(demand * F.col("empty_trading_hours") - F.col("sold_while_empty"), F.lit(0.0))
     return (
-        shelves.withColumn("units_per_hour", demand)
-        .where(F.col("empty_hours") > 0)
+        shelves.where(F.col("empty_hours") > 0)
+        .join(shares, "produit_id")
         .join(products.where(F.col("prix") > 0).select("produit_id", "prix"), "produit_id", "left")
         .select(
             *SHELF,
             "empty_hours",
             "empty_trading_hours",
-            "units_per_hour",
+            demand.alias("units_per_hour"),
             "sold_while_empty",
             lost.alias("lost_units"),
             (lost * F.col("prix")).cast(AMOUNT).alias("lost_revenue"),

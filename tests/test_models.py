@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -127,6 +128,18 @@ def test_held_out_categories_are_not_learned_from(spark, tmp_path):
     assert rows_of(filled, "predicted_category") == [("Sport",)] * 3
 
 
+def test_which_words_collide_does_not_depend_on_the_size_of_the_catalogue(spark, tmp_path):
+    words = ["".join(letters) for letters in permutations("abcdef")][:200]
+    labelled = [
+        product(1) | {"nom": " ".join(words[:100])},
+        product(2, "Livres") | {"nom": " ".join(words[100:])},
+    ]
+    unknown = [product(10 + n, None) | {"nom": word} for n, word in enumerate(words)]
+    filled = models.product_category_fill(spark, write_tables(tmp_path, produit=labelled + unknown))
+    predicted = [row[1] for row in rows_of(filled, "produit_id", "predicted_category")]
+    assert predicted[2:] == ["Sport"] * 100 + ["Livres"] * 100
+
+
 def purchases_around_cutoff(spark, data_dir):
     """Each customer's known products before 2024-03-18, and from then on."""
     sales, products = read_tables(spark, data_dir, "vente", "produit")
@@ -179,11 +192,28 @@ def test_a_substitute_shares_companions_category_and_price(spark, tmp_path):
         reading(3, at(1), 6, produit_id=2),
     ]
     data_dir = write_tables(tmp_path, vente=sales, produit=products, releve_stock=readings)
-    offers = models.product_substitutes(spark, data_dir).where("produit_id = 1")
+    offers = models.product_substitutes(spark, data_dir, same_category=True).where("produit_id = 1")
     columns = ("rank_no", "substitute_id", "empty_stores", "covered_stores")
     assert rows_of(offers, *columns) == [(1, 2, 2, 1), (2, 3, 2, 0)]
 
 
+def test_substitutes_are_often_what_shoppers_really_took_instead(spark, sample_dir):
+    notes = spark.read.parquet(f"{sample_dir}/remplacement.parquet").distinct()
+    taken = rows_of(
+        notes.dropna(subset=["produit_id", "substitut_id"]), "produit_id", "substitut_id"
+    )
+    offered = set(
+        rows_of(models.product_substitutes(spark, sample_dir), "produit_id", "substitute_id")
+    )
+    assert np.mean([pair in offered for pair in taken]) > 0.25
+
+
+def test_products_of_two_equal_bulk_baskets_are_no_substitutes(spark, tmp_path):
+    sales = [sale(n, details=[line(item) for item in range(2_000)]) for n in range(2)]
+    data_dir = write_tables(tmp_path, vente=sales, produit=[product(item) for item in range(2_000)])
+    assert models.product_substitutes(spark, data_dir).collect() == []
+
+
 def test_planted_anomalies_score_highest_for_the_right_reason(spark, tmp_path):
     planted = {
         "amount": {"montant_total": Decimal("9000.00")},
@@ -241,6 +271,17 @@ def test_lost_sales_recover_the_sales_that_were_held_out(spark, tmp_path):
     assert by_night.lost_units < 0.5 and by_night.lost_revenue is None
 
 
+def test_demand_is_learned_before_the_first_reading_and_in_stores_without_any(spark, tmp_path):
+    # Product 1 sells once an hour for a week in store 1, whose shelf is then empty for 504 hours.
+    # Product 2 is never on the shelf there, and sells in store 2, which has no sensors.
+    sales = [sale(n, at(n, 30)) for n in range(168)]
+    sales += [sale(200 + n, at(n), magasin_id=2, details=[line(2), line(3)]) for n in range(100)]
+    readings = [reading(1, at(168), 0), reading(2, at(0), 0, produit_id=2)]
+    data_dir = write_tables(tmp_path, vente=sales, releve_stock=readings)
+    lost = rows_of(models.lost_sales_estimate(spark, data_dir), "produit_id", "lost_units")
+    assert lost == [(1, pytest.approx(504)), (2, pytest.approx(84))]
+
+
 def test_lost_sales_of_rough_shelves_are_never_negative(spark, rough_dir):
     shelves = models.lost_sales_estimate(spark, rough_dir).collect()
     assert len({row[:2] for row in shelves}) == len(shelves) > 0
