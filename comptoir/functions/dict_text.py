@@ -33,7 +33,7 @@ SHORT_ESCAPES = {
 _BASIC_PLANE = r"(?![dD][89a-fA-F])\p{XDigit}{4}"
 _ESCAPE = (
     rf"\\(?:[0-7]{{1,3}}|x\p{{XDigit}}{{2}}|(?:u|U0000){_BASIC_PLANE}"
-    r"|U00(?:0[1-9a-fA-F]|10)\p{XDigit}{4}|[^xuUN\x00])"
+    r"|U00(?:0[1-9a-fA-F]|10)\p{XDigit}{4}|N\{\p{Alnum}[\p{Alnum} -]*+\}|[^xuUN\x00])"
 )
 _STRING = "|".join(rf"{quote}(?:[^{quote}\\\n\r\x00]++|{_ESCAPE})*+{quote}" for quote in "'\"")
 _INTEGER = r"-?(?:0|[1-9][0-9]*+)"
@@ -90,10 +90,25 @@ def dict_text(schema: StructType) -> Column:
     return F.concat(F.lit("{"), F.concat_ws(", ", *entries), F.lit("}"))
 
 
+def _named_code(name: Column) -> Column:
+    """The code point of a Unicode character name; null for an unknown name."""
+    return F.try_reflect(F.lit("java.lang.Character"), F.lit("codePointOf"), name).cast("int")
+
+
+def _names_are_known(text: Column) -> Column:
+    names = F.array_remove(F.regexp_extract_all(text, F.lit(r"(?s)\\(?:N\{([^}]*+)|.)"), 1), "")
+    return ~text.contains("\\N") | F.forall(names, lambda name: _named_code(name).isNotNull())
+
+
 def _unescape(piece: Column) -> Column:
     kind = F.substring(piece, 2, 1)
-    code = F.when(kind.between("0", "7"), F.conv(F.substr(piece, F.lit(2)), 8, 16)).when(
-        kind.isin("x", "u", "U"), F.substr(piece, F.lit(3))
+    code = (
+        F.when(kind.between("0", "7"), F.conv(F.substr(piece, F.lit(2)), 8, 16))
+        .when(kind.isin("x", "u", "U"), F.substr(piece, F.lit(3)))
+        .when(
+            piece.startswith("\\N"),
+            F.hex(_named_code(F.substr(piece, F.lit(4), F.length(piece) - 4))),
+        )
     )
     # The decoder swallows a leading byte order mark, so give it one that is not part of the text.
     numeric = F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(code, 8, "0"))), "UTF-32")
@@ -123,4 +138,4 @@ def parse_dict_text(text: Column, schema: StructType) -> Column:
         unquoted = F.transform(F.array(literal), _unquote)[0]
         value = unquoted if _is_text(field) else literal.try_cast(field.dataType)
         values.append(value.alias(field.name))
-    return F.when(text.rlike(pattern), F.struct(*values))
+    return F.when(text.rlike(pattern) & _names_are_known(text), F.struct(*values))

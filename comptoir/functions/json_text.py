@@ -65,16 +65,17 @@ def parse_object(text: Column, schema: StructType) -> Column:
     Strings and decimals come back as variants. A wrong type in any other field gives null.
 
     The text is parsed as the first element of an array whose second element holds the text's own
-    hash. The parser finds that seal in second place only if the text was one whole value.
+    hash. The parser finds that seal in second place only if the text was one whole value. The seal
+    borrows one of the schema's 64-bit fields, so that no other field name has a meaning.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
-    item = _with_variants(schema).add("_seal", LongType())
+    seal, holder = F.xxhash64(text), next(f.name for f in schema if f.dataType == LongType())
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{holder}":'), seal, F.lit("}]}"))
+    item = _with_variants(schema)
     wrapper = StructType().add("items", ArrayType(item)).add("unparsed", StringType())
 
     def unwrap(parsed: Column) -> Column:
-        intact = parsed["unparsed"].isNull() & (F.get(parsed["items"], 1)["_seal"] == seal)
-        return F.when(intact, F.get(parsed["items"], 0).dropFields("_seal"))
+        intact = parsed["unparsed"].isNull() & (F.get(parsed["items"], 1)[holder] == seal)
+        return F.when(intact, F.get(parsed["items"], 0))
 
     # The one-element array names the parsed value, so that the text is parsed only once.
     return F.transform(F.array(F.from_json(sealed, wrapper, _STANDARD_JSON)), unwrap)[0]

@@ -33,6 +33,7 @@ READABLE = [
     f'{{{TIME}, "details": [null, {{}}, {{"prix_unitaire": 3}}], "metadata": {{}}}}',
     f'{{{TIME}, "other": {{"montant_total": "text", "x": [1, {{}}]}}, "unparsed": 1, "items": 2}}',
     f'{{{TIME}, "montant_total": 1.25e1, "mode_paiement": "\\u00e9\\"]}}"}}',
+    f'{{{TIME}, "_seal": "a"}}',
     f'{{{TIME}, "trace": "{"é" * 100_000}"}}',
 ]
 UNREADABLE = {
@@ -41,6 +42,7 @@ UNREADABLE = {
     "malformed": [
         *("null", "[]", "ping", " ", "12", f"[{{{TIME}}}]", f"{{{TIME}", f"{{{TIME},}}"),
         *(f"{{{TIME}}}{tail}" for tail in (" x", "}", "{}", ",{}", "]}", ',{"_seal":0}]}')),
+        f'{{{TIME}}},{{"client_id":0}}]}}',
         "{'date_achat': '2024-03-04T10:00:00'}",
         '{"date_achat": 20240304}',
         *(
@@ -165,6 +167,7 @@ def test_contacts_are_read_exactly_as_python_reads_them(spark):
     texts = [repr(contact) for contact in awkward_contacts()]
     texts += [
         r"""{'client_id': 1, 'email': '\a\b\f\v\0\101\777\q\8', 'name': "\"\'\u00e9\U0001f33f"}""",
+        r"""{'client_id': 1, 'email': '\N{BULLET}\\N{x}', 'name': '\N{no-break space}\N{HERB}'}""",
         """ {"client_id":1,'email' :'a\\\nb',\n'name':None } """,
     ]
     rows = decoded(spark, CONTACT_TOPIC, decode_contacts, texts)
@@ -176,7 +179,7 @@ def test_contacts_are_read_exactly_as_python_reads_them(spark):
 
 def test_broken_dict_text_is_refused(spark):
     names = ["'open", "'a'b'", "'a\nb'", r"'\x4'", r"'\ud800'", r"'\U00110000'"]
-    names += ["5", "null", "'a\\'"]
+    names += ["5", "null", "'a\\'", r"'\N{NO SUCH NAME}'", r"'\N{}'", r"'\N'"]
     texts = [f"{{'client_id': 1, 'email': None, 'name': {name}}}" for name in names]
     texts += [f"{{'client_id': {n}, 'email': None, 'name': None}}" for n in ("'1'", "1.0", "True")]
     texts += ["{'client_id': 1, 'email': None}", "{'client_id': 1, 'email': None, 'name': None}}"]
