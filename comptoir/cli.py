@@ -1,31 +1,38 @@
 """The command line: ``python -m comptoir COMMAND``. Exits 0 on success and 1 on failure."""
 
 import argparse
+import json
 import logging
 import os
 from argparse import Namespace
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
-from comptoir.domain.messages import CONTACT_TOPIC, FOOTFALL, SALES, STOCK, TOPIC_NAMES
+from comptoir.domain.messages import CONTACT_TOPIC, STOCK
+from comptoir.domain.rules import Limits
 from comptoir.domain.values import PERIOD_END
 from comptoir.jobs import JOBS
 from comptoir.plans.loading.contacts import deliver_contacts, delivered_contacts
+from comptoir.plans.loading.export import export_tables, profile_columns
 from comptoir.plans.loading.merges import CustomerDirectory, DailyRevenue, ShelfLevels
 from comptoir.plans.loading.reference import Snapshot, load_checked
+from comptoir.plans.messages.incremental import Publisher
 from comptoir.plans.messages.raw_log import republish
 from comptoir.plans.messages.receipts import publish_receipts
 from comptoir.plans.messages.sensors import publish_readings
+from comptoir.plans.upkeep.compaction import SalesTable
+from comptoir.plans.upkeep.erasure import CustomerRecords
 from comptoir.session import build_session
-from comptoir.sources.bus import open_bus
-from comptoir.sources.database import Database, open_database
+from comptoir.sources.bus import ACK_TIMEOUT, Bus, open_bus
+from comptoir.sources.database import CONNECTIONS, Database, open_database
 from comptoir.sources.tables import read_reference_tables, read_table, read_tables, stream_table
 from comptoir.streaming import aggregates, alerts, trending
 from comptoir.streaming.delivery import Archive, FanOut
 from comptoir.streaming.end_to_end import run_chain
-from comptoir.streaming.ingest import Ingest, sale_route, sensor_routes
+from comptoir.streaming.ingest import Ingest, Route, sale_route, sensor_routes
+from comptoir.streaming.ledger import consolidate, sales_feeds
 
 log = logging.getLogger("comptoir")
 
@@ -37,6 +44,22 @@ OPTIONS = {
     "--database": {"required": True, "help": "a jdbc: URL, or a folder that stands in for one"},
     "--snapshot-from": {"help": "database of the customers, stores and prices (default: --data)"},
     "--bus": {"required": True, "help": "kafka://HOST:PORT,..., or a folder that stands in for it"},
+    "--bus-option": {"action": "append", "default": [], "help": "NAME=VALUE for Kafka; repeatable"},
+    "--ack-timeout": {
+        "type": float,
+        "default": ACK_TIMEOUT.total_seconds(),
+        "help": "seconds within which Kafka must acknowledge a message (default: %(default)s)",
+    },
+    "--jdbc-class": {"help": "class that implements JDBC for the database (default: by the URL)"},
+    "--connections": {"type": int, "default": CONNECTIONS, "help": "most connections per table"},
+    "--limits": {
+        "type": lambda text: Limits(**json.loads(text)),
+        "default": Limits(),
+        "help": 'changes to the rules, such as {"max_lines": null, "max_level": 255}',
+    },
+    "--replay": {"action": "store_true", "help": "take the quarantine as input instead of the bus"},
+    "--signed-up-before": {"type": date.fromisoformat, "required": True, "help": "a date"},
+    "--absent-since": {"type": date.fromisoformat, "required": True, "help": "a date"},
     "--target": {"required": True, "help": "folder of the tables that the job writes"},
     "--archive": {"required": True, "help": "the target of the archive command"},
     "--since": {"type": date.fromisoformat, "help": "first arrival date (default: all)"},
@@ -44,7 +67,7 @@ OPTIONS = {
     "--every": {"help": "keep running at this interval, such as '30 seconds' (default: catch up)"},
     "--backfill": {"action": "store_true", "help": "replay stored tables in order, then finish"},
     "--as-of": {"type": date.fromisoformat, "default": PERIOD_END, "help": "date of the age check"},
-    "--cutoff": {"type": datetime.fromisoformat, "help": "leave sales received from this time on"},
+    "--cutoff": {"type": datetime.fromisoformat, "help": "leave what came from this time on"},
     "--output": {"help": "write the result to this new Parquet folder (default: show it)"},
 }
 
@@ -61,9 +84,15 @@ MONITORS = {
 }
 
 
-def _database(spark: SparkSession, address: str) -> Database:
+def _database(spark: SparkSession, args: Namespace, address: str | None = None) -> Database:
     given = {name: os.environ[key] for name, key in CREDENTIALS.items() if key in os.environ}
-    return open_database(spark, address, given)
+    given |= {"driver": args.jdbc_class} if args.jdbc_class else {}
+    return open_database(spark, address or args.database, given, args.connections)
+
+
+def _bus(spark: SparkSession, args: Namespace) -> Bus:
+    options = dict(option.split("=", 1) for option in args.bus_option)
+    return open_bus(spark, args.bus, options, timedelta(seconds=args.ack_timeout))
 
 
 def _pacing(args: Namespace) -> dict:
@@ -73,49 +102,76 @@ def _pacing(args: Namespace) -> dict:
 def load_reference(spark: SparkSession, args: Namespace) -> None:
     """Load the five reference tables under one commit; rejected rows go to the target."""
     tables = read_reference_tables(spark, args.data)
-    load_checked(tables, _database(spark, args.database), args.target, args.as_of).show()
+    load_checked(tables, _database(spark, args), args.target, args.as_of).show()
+
+
+def load_new_ids(spark: SparkSession, args: Namespace) -> None:
+    """Load the five reference tables, unchecked, under ids that the database generates."""
+    _database(spark, args).load_generating_ids(read_reference_tables(spark, args.data))
+
+
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Copy every table of a database to the target, with a profile of the columns in _profile."""
+    if copies := export_tables(_database(spark, args), args.target):
+        profile_columns(copies).write.parquet(f"{args.target}/_profile")
+
+
+def publish_new(spark: SparkSession, args: Namespace) -> None:
+    """Publish the receipts and readings that no earlier run with this target has sent."""
+    Publisher(spark, args.target, _bus(spark, args)).run(args.data, args.cutoff)
 
 
 def publish_sales(spark: SparkSession, args: Namespace) -> None:
     """Price the till receipts and publish them as sales."""
     if args.snapshot_from:
-        snapshot = Snapshot.scan(_database(spark, args.snapshot_from))
+        snapshot = Snapshot.scan(_database(spark, args, args.snapshot_from))
     else:
         snapshot = Snapshot.of(*read_tables(spark, args.data, "client", "magasin", "produit"))
     receipts = read_tables(spark, args.data, "ticket", "ticket_ligne")
-    publish_receipts(*receipts, snapshot, open_bus(spark, args.bus))
+    publish_receipts(*receipts, snapshot, _bus(spark, args))
 
 
 def publish_sensors(spark: SparkSession, args: Namespace) -> None:
     """Publish stock readings and head counts to their topics."""
     feeds = read_tables(spark, args.data, "releve_stock", "frequentation")
-    publish_readings(*feeds, open_bus(spark, args.bus))
+    publish_readings(*feeds, _bus(spark, args))
 
 
 def publish_contacts(spark: SparkSession, args: Namespace) -> None:
     """Append the contacts to the database, publish them and show what both now hold."""
-    database, bus = _database(spark, args.database), open_bus(spark, args.bus)
+    database, bus = _database(spark, args), _bus(spark, args)
     deliver_contacts(read_table(spark, args.data, "contact"), database, bus)
     delivered_contacts(database, bus).show()
 
 
+def _ingest(spark: SparkSession, args: Namespace, routes: Sequence[Route]) -> None:
+    job = Ingest(spark, args.target, routes, **_pacing(args))
+    if args.replay:
+        job.replay_quarantine()
+    else:
+        topics = (route.topic.name for route in routes)
+        job.start(_bus(spark, args).stream(*topics)).awaitTermination()
+
+
 def ingest_sales(spark: SparkSession, args: Namespace) -> None:
     """Land the sales topic in a table, checked and enriched."""
-    route = sale_route(*read_tables(spark, args.data, "client", "magasin"))
-    job = Ingest(spark, args.target, [route], **_pacing(args))
-    job.start(open_bus(spark, args.bus).stream(SALES.name)).awaitTermination()
+    route = sale_route(*read_tables(spark, args.data, "client", "magasin"), args.limits)
+    _ingest(spark, args, [route])
 
 
 def ingest_sensors(spark: SparkSession, args: Namespace) -> None:
     """Land the stock and footfall topics in their tables."""
-    routes = sensor_routes(read_table(spark, args.data, "camera"))
-    job = Ingest(spark, args.target, routes, **_pacing(args))
-    job.start(open_bus(spark, args.bus).stream(STOCK.name, FOOTFALL.name)).awaitTermination()
+    _ingest(spark, args, sensor_routes(read_table(spark, args.data, "camera"), args.limits))
+
+
+def consolidate_sales(spark: SparkSession, args: Namespace) -> None:
+    """Send three producers' sales through one topic into one ledger, and check that it balances."""
+    consolidate(spark, sales_feeds(spark, args.data), _bus(spark, args), args.target)
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:
-    """Archive the raw messages of the four topics."""
-    messages = open_bus(spark, args.bus).stream(*TOPIC_NAMES)
+    """Archive the raw messages of all topics."""
+    messages = _bus(spark, args).stream()
     Archive(spark, args.target, **_pacing(args)).start(messages).awaitTermination()
 
 
@@ -124,12 +180,12 @@ def replay_archive(spark: SparkSession, args: Namespace) -> None:
     messages = Archive(spark, args.archive).table.read()
     if args.since:
         messages = messages.where(messages.arrival_date >= args.since)
-    republish(messages, open_bus(spark, args.bus))
+    republish(messages, _bus(spark, args))
 
 
 def fan_out(spark: SparkSession, args: Namespace) -> None:
     """Deliver landed sales, as their files appear, to a table and to the sales topic."""
-    job = FanOut(spark, args.target, open_bus(spark, args.bus), **_pacing(args))
+    job = FanOut(spark, args.target, _bus(spark, args), **_pacing(args))
     job.start(stream_table(spark, args.data, "vente")).awaitTermination()
 
 
@@ -150,14 +206,14 @@ def merge_contacts(spark: SparkSession, args: Namespace) -> None:
     """Bring the customer directory up to date with the contact topic."""
     target = CustomerDirectory(spark, args.target)
     target.start(read_table(spark, args.data, "client"))
-    target.merge(open_bus(spark, args.bus).read(CONTACT_TOPIC))
+    target.merge(_bus(spark, args).read(CONTACT_TOPIC))
 
 
 def merge_stock(spark: SparkSession, args: Namespace) -> None:
     """Bring the table of shelf levels up to date with the stock topic."""
     target = ShelfLevels(spark, args.target)
     target.start(read_table(spark, args.data, "releve_stock"))
-    target.merge(open_bus(spark, args.bus).read(STOCK.name))
+    target.merge(_bus(spark, args).read(STOCK.name))
 
 
 def daily_revenue(spark: SparkSession, args: Namespace) -> None:
@@ -167,8 +223,23 @@ def daily_revenue(spark: SparkSession, args: Namespace) -> None:
 
 def end_to_end(spark: SparkSession, args: Namespace) -> None:
     """Load, publish, consume and report, in order; run it again to resume."""
-    bus = open_bus(spark, args.bus)
-    run_chain(spark, args.data, _database(spark, args.database), bus, args.target).show()
+    bus = _bus(spark, args)
+    run_chain(spark, args.data, _database(spark, args), bus, args.target).show()
+
+
+def compact_sales(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of the sales table at the target, and print the superseded folders."""
+    table = SalesTable(spark, args.target)
+    table.compact()
+    print(*table.superseded(), sep="\n")
+
+
+def erase_lapsed(spark: SparkSession, args: Namespace) -> None:
+    """Erase lapsed customers from the target's copies of the tables, making those that it lacks."""
+    records = CustomerRecords(spark, args.target)
+    records.copy_from(args.data)
+    if leftovers := records.erase(records.lapsed(args.signed_up_before, args.absent_since)):
+        raise RuntimeError(f"to complete the erasure, remove {', '.join(leftovers)}")
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
@@ -181,21 +252,30 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 
 STREAM_OPTIONS = ("--target", "--checkpoint", "--every")
+BUS_OPTIONS = ("--bus", "--bus-option", "--ack-timeout")
+JDBC_OPTIONS = ("--jdbc-class", "--connections")
+DATABASE_OPTIONS = ("--database", *JDBC_OPTIONS)
 COMMANDS = {
-    load_reference: ("--data", "--database", "--target", "--as-of"),
-    publish_sales: ("--data", "--bus", "--snapshot-from"),
-    publish_sensors: ("--data", "--bus"),
-    publish_contacts: ("--data", "--database", "--bus"),
-    ingest_sales: ("--data", "--bus", *STREAM_OPTIONS),
-    ingest_sensors: ("--data", "--bus", *STREAM_OPTIONS),
-    archive: ("--bus", *STREAM_OPTIONS),
-    replay_archive: ("--archive", "--bus", "--since"),
-    fan_out: ("--data", "--bus", *STREAM_OPTIONS),
+    load_reference: ("--data", *DATABASE_OPTIONS, "--target", "--as-of"),
+    load_new_ids: ("--data", *DATABASE_OPTIONS),
+    export: (*DATABASE_OPTIONS, "--target"),
+    publish_new: ("--data", *BUS_OPTIONS, "--target", "--cutoff"),
+    publish_sales: ("--data", *BUS_OPTIONS, "--snapshot-from", *JDBC_OPTIONS),
+    publish_sensors: ("--data", *BUS_OPTIONS),
+    publish_contacts: ("--data", *DATABASE_OPTIONS, *BUS_OPTIONS),
+    ingest_sales: ("--data", *BUS_OPTIONS, *STREAM_OPTIONS, "--limits", "--replay"),
+    ingest_sensors: ("--data", *BUS_OPTIONS, *STREAM_OPTIONS, "--limits", "--replay"),
+    consolidate_sales: ("--data", *BUS_OPTIONS, "--target"),
+    archive: (*BUS_OPTIONS, *STREAM_OPTIONS),
+    replay_archive: ("--archive", *BUS_OPTIONS, "--since"),
+    fan_out: ("--data", *BUS_OPTIONS, *STREAM_OPTIONS),
     monitor: ("--data", *STREAM_OPTIONS, "--backfill"),
-    merge_contacts: ("--data", "--bus", "--target"),
-    merge_stock: ("--data", "--bus", "--target"),
+    merge_contacts: ("--data", *BUS_OPTIONS, "--target"),
+    merge_stock: ("--data", *BUS_OPTIONS, "--target"),
     daily_revenue: ("--data", "--target", "--cutoff"),
-    end_to_end: ("--data", "--database", "--bus", "--target"),
+    end_to_end: ("--data", *DATABASE_OPTIONS, *BUS_OPTIONS, "--target"),
+    compact_sales: ("--target",),
+    erase_lapsed: ("--data", "--target", "--signed-up-before", "--absent-since"),
     run: ("--data", "--output"),
 }
 

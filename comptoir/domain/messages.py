@@ -4,6 +4,8 @@ Decoding never fails on a bad message. It adds the payload's fields to the envel
 ``reason`` that is null for a readable message and otherwise says why the fields are all null.
 """
 
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -55,13 +57,14 @@ class JsonTopic:
         tag = {"type": F.lit(self.type_tag)} if self.type_tag else {}
         return events.withColumns({**tag, "metadata": metadata})
 
-    def encode(self, events: DataFrame, identity: str) -> DataFrame:
-        """Stamped events as envelopes; the ``identity`` column becomes the message id."""
+    def encode(self, events: DataFrame, identity: str, producer: str = "") -> DataFrame:
+        """Stamped events as a producer's envelopes; the ``identity`` column is the message id."""
         fields = (
             iso_text(self.time_column).alias(name) if name == self.time_field else name
             for name in self.schema.names
         )
         return events.select(
+            F.lit(producer).alias("producer"),
             F.col(identity).alias("message_id"),
             F.lit(self.name).alias("topic"),
             message_key(self.key or F.lit(None)).alias("msg_key"),
@@ -74,29 +77,36 @@ class JsonTopic:
         return messages.select("*", F.inline(F.array(payload)))
 
     def decode(self, messages: DataFrame) -> DataFrame:
-        """Decode this topic's messages strictly.
-
-        A message is readable if it is one complete UTF-8 JSON object, each declared field is
-        absent, null or of its type, and its event time is a real time in ISO form.
-        """
-        own = messages.where(F.col("topic") == self.name)
-        parsed = computed_once(own, "_parsed", parse_object(utf8_text("msg_value"), self.schema))
-        raw, typed = F.col("_parsed"), F.col("_typed")
-        converted = parsed.withColumn("_typed", raw.try_cast(self.schema)).withColumn(
-            "_time", parse_iso(typed[self.time_field])
-        )
-        reason = (
-            _byte_faults()
-            .when(raw.isNull() | ~has_types(raw, typed, self.schema), "malformed")
-            .when(F.col("_time").isNull(), "bad_time")
-        )
-        fields = {name: typed[name] for name in self.row_schema.names}
-        fields[self.time_column] = F.col("_time")
-        return computed_once(converted, "reason", reason).select(
-            *messages.columns,
-            "reason",
-            *(F.when(F.isnull("reason"), value).alias(name) for name, value in fields.items()),
-        )
+        """Decode this topic's messages strictly, as :func:`decode_topics` does."""
+        return decode_topics(messages, [self])
+
+
+def decode_topics(messages: DataFrame, topics: Sequence[JsonTopic]) -> DataFrame:
+    """Decode the messages of some topics in one pass. The fields of another topic are null.
+
+    A message is readable if it is one complete UTF-8 JSON object, each declared field is absent,
+    null or of its type, and its event time is a real time in ISO form.
+    """
+    rows = messages.where(F.col("topic").isin([topic.name for topic in topics]))
+    reason, fields = _byte_faults(), defaultdict(list)
+    for number, topic in enumerate(topics):
+        own = F.col("topic") == topic.name
+        names = [f"_{step}{number}" for step in ("parsed", "typed", "time")]
+        raw, typed, time = map(F.col, names)
+        text = F.when(own, utf8_text("msg_value"))
+        rows = computed_once(rows, names[0], parse_object(text, topic.schema))
+        rows = rows.withColumn(names[1], raw.try_cast(topic.schema))
+        rows = rows.withColumn(names[2], parse_iso(typed[topic.time_field]))
+        malformed = raw.isNull() | ~has_types(raw, typed, topic.schema)
+        reason = reason.when(own & malformed, "malformed").when(own & time.isNull(), "bad_time")
+        for name in topic.row_schema.names:
+            fields[name].append(time if name == topic.time_column else typed[name])
+    readable = F.isnull("reason")
+    return computed_once(rows, "reason", reason).select(
+        *messages.columns,
+        "reason",
+        *(F.when(readable, F.coalesce(*values)).alias(name) for name, values in fields.items()),
+    )
 
 
 # Topic names, payload fields, senders and type tags, as they appear on the bus.

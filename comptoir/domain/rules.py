@@ -1,5 +1,7 @@
 """What a sound row looks like. Audits, loads and streaming jobs all check these same rules."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column
@@ -10,6 +12,22 @@ from comptoir.functions.amounts import basket_total
 from comptoir.functions.times import completed_years, day_of
 
 
+@dataclass(frozen=True)
+class Limits:
+    """The parts of the event rules that may be relaxed. ``None`` as a maximum means no limit."""
+
+    payment_modes: Sequence[str] = tuple(values.PAYMENT_SHARES)
+    repeated_products: bool = False
+    max_lines: int | None = values.LINE_COUNT_RANGE[1]
+    max_quantity: int | None = values.QUANTITY_RANGE[1]
+    max_level: int | None = values.STOCK_RANGE[1]
+    max_head_count: int | None = values.HEAD_COUNT_RANGE[1]
+
+
+def _up_to(usual: tuple[int, int], maximum: int | None) -> tuple[int, int]:
+    return usual[0], 2**31 - 1 if maximum is None else maximum
+
+
 def _present(column: str) -> Column:
     return F.col(column).isNotNull()
 
@@ -23,7 +41,7 @@ def _all_between(elements: Column, low, high) -> Column:
     return _all_known(elements) & (F.array_min(elements) >= low) & (F.array_max(elements) <= high)
 
 
-def sale_rules() -> dict[str, Column]:
+def sale_rules(limits: Limits = Limits()) -> dict[str, Column]:
     """The rules of a sale. A missing basket has no lines, so it breaks no rule about a line."""
     products, quantities, prices = (
         F.col("details")[name] for name in ("produit_id", "quantite", "prix_unitaire")
@@ -35,37 +53,40 @@ def sale_rules() -> dict[str, Column]:
     def distinct(elements: Column) -> Column:
         return F.array_size(F.array_distinct(elements)) == F.array_size(elements)
 
+    no_repeat = distinct(products) | distinct(F.array_compact(products))
+    quantity_range = _up_to(values.QUANTITY_RANGE, limits.max_quantity)
     return {
         "client": _present("client_id"),
         "store": _present("magasin_id"),
         "time": _present("date_achat"),
-        "payment": F.col("mode_paiement").isin(*values.PAYMENT_SHARES),
-        "line_count": lines.between(*values.LINE_COUNT_RANGE),
+        "payment": F.col("mode_paiement").isin(*limits.payment_modes),
+        "line_count": lines.between(*_up_to(values.LINE_COUNT_RANGE, limits.max_lines)),
         "product": no_lines | _all_known(products),
-        "repeated_product": no_lines | distinct(products) | distinct(F.array_compact(products)),
-        "quantity": no_lines | _all_between(quantities, *values.QUANTITY_RANGE),
+        "repeated_product": F.lit(limits.repeated_products) | no_lines | no_repeat,
+        "quantity": no_lines | _all_between(quantities, *quantity_range),
         "price": no_lines | _all_between(prices, *values.PRICE_RANGE),
         "total": priced & (F.col("montant_total") == basket_total()),
     }
 
 
-def stock_rules() -> dict[str, Column]:
+def stock_rules(limits: Limits = Limits()) -> dict[str, Column]:
     """The rules of a shelf reading."""
     return {
         "device": _present("capteur_id"),
         "time": _present("event_time"),
         "product": _present("produit_id"),
         "store": _present("magasin_id"),
-        "level": F.col("niveau_stock").between(*values.STOCK_RANGE),
+        "level": F.col("niveau_stock").between(*_up_to(values.STOCK_RANGE, limits.max_level)),
     }
 
 
-def footfall_rules() -> dict[str, Column]:
+def footfall_rules(limits: Limits = Limits()) -> dict[str, Column]:
     """The rules of a camera's head count."""
+    allowed = _up_to(values.HEAD_COUNT_RANGE, limits.max_head_count)
     return {
         "device": _present("camera_id"),
         "time": _present("event_time"),
-        "head_count": F.col("nombre_clients").between(*values.HEAD_COUNT_RANGE),
+        "head_count": F.col("nombre_clients").between(*allowed),
     }
 
 

@@ -20,6 +20,7 @@ from comptoir.plans import (
     sampling,
     sketches,
     stock,
+    upkeep,
 )
 
 Job = Callable[..., DataFrame]
@@ -28,6 +29,7 @@ SUBJECTS = (
     loading,
     messages,
     streaming,
+    upkeep,
     quality,
     sales,
     customers,

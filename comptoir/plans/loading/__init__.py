@@ -6,6 +6,7 @@ from comptoir.plans.loading.contacts import (
     surrogate_keys,
     write_publish_contacts,
 )
+from comptoir.plans.loading.export import export_database
 from comptoir.plans.loading.merges import (
     incremental_daily_revenue,
     merge_contact_messages,
@@ -14,6 +15,7 @@ from comptoir.plans.loading.merges import (
 from comptoir.plans.loading.reference import (
     dimension_keys,
     in_stock_products,
+    load_generated_ids,
     load_reference_tables,
     reference_snapshot,
     scan_customer_table,
@@ -23,8 +25,10 @@ from comptoir.plans.loading.reference import (
 __all__ = [
     "append_contacts",
     "dimension_keys",
+    "export_database",
     "in_stock_products",
     "incremental_daily_revenue",
+    "load_generated_ids",
     "load_reference_tables",
     "merge_contact_messages",
     "merge_stock_levels",

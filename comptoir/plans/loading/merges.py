@@ -80,7 +80,7 @@ class ShelfLevels:
         rules = STOCK.tag_rule() | stock_rules()
         del rules["device"]
         with cached(triage(STOCK.decode(first_deliveries(messages)), rules)) as triaged:
-            self.quarantine.add(triaged)
+            self.quarantine.add(triaged, STOCK.time_column)
             self._upsert(accepted(triaged), "message_id", from_message=True)
 
     def outcomes(self) -> DataFrame:

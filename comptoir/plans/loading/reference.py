@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.domain.events import in_stock
@@ -14,10 +14,11 @@ from comptoir.domain.values import PERIOD_END
 from comptoir.operators.combine import count_tables, union_tagged
 from comptoir.operators.rules import broken_rules
 from comptoir.operators.skew import lookup
-from comptoir.sources.database import Database, scratch_database
+from comptoir.sources.database import SOURCE_ID, Database, scratch_database
 from comptoir.sources.outputs import VersionedTable
 from comptoir.sources.scratch import materialize, materialize_measured, new_folder
 from comptoir.sources.tables import (
+    REFERENCE_TABLES,
     SCHEMAS,
     from_rows,
     read_reference_tables,
@@ -36,7 +37,7 @@ def check_reference_tables(tables: Mapping[str, DataFrame], as_of: date) -> dict
     stores = tables["magasin"].select("magasin_id", F.lit(True).alias("store_found"))
     cameras = lookup(tables["camera"], stores, "magasin_id", spread_by="camera_id")
     checks = {
-        "magasin": (tables["magasin"], {}),
+        "magasin": (tables["magasin"], {"id": F.col("magasin_id").isNotNull()}),
         "produit": (tables["produit"], product_rules()),
         "client": (tables["client"], customer_rules(as_of)),
         "capteur": (tables["capteur"], sensor_rules()),
@@ -57,10 +58,11 @@ def load_checked(
     gains one version per attempt. If anything fails, no target changes.
     """
     spark = tables["magasin"].sparkSession
-    sound, rejected = {}, {}
+    sound, rejected, read = {}, {}, {name: Observation() for name in tables}
     for name, rows in check_reference_tables(tables, as_of).items():
         sound[name] = rows.where(F.col("broken_rules").isNull()).drop("broken_rules")
-        rejected[name] = rows.where(F.col("broken_rules").isNotNull()).select(
+        counted = rows.observe(read[name], F.count("*").alias("rows"))
+        rejected[name] = counted.where(F.col("broken_rules").isNotNull()).select(
             F.col(f"{name}_id").alias("row_id"),
             "broken_rules",
             F.to_json(F.struct(*tables[name].columns)).alias("row_json"),
@@ -71,9 +73,10 @@ def load_checked(
     set_aside.commit(union_tagged("table_name", rejected), attempt)
     database.load(sound)
 
-    read = dict(count_tables(tables).collect())
     refused = dict(set_aside.history([attempt]).groupBy("table_name").count().collect())
-    report = [(name, read[name], database.count(name), refused.get(name, 0)) for name in sound]
+    report = [
+        (name, read[name].get["rows"], database.count(name), refused.get(name, 0)) for name in sound
+    ]
     return from_rows(spark, report, REPORT_SCHEMA)
 
 
@@ -116,6 +119,31 @@ def load_reference_tables(
         return load_checked(tables, database, new_folder(spark, "rejected"), as_of)
 
 
+def generated_ids(database: Database) -> DataFrame:
+    """The source id and new id of every stored row, and for cameras both ids of their store."""
+    stored = {name: database.read(name) for name in REFERENCE_TABLES}
+    stores = materialize(
+        stored["magasin"].selectExpr("magasin_id", f"{SOURCE_ID} AS store_source_id")
+    )
+    cameras = lookup(materialize(stored["camera"]), stores, "magasin_id", spread_by="camera_id")
+    labels = {"magasin": "nom", "produit": "nom", "client": "nom", "capteur": "emplacement"}
+    ids = {
+        name: stored[name].selectExpr(SOURCE_ID, f"{name}_id AS new_id", f"{label} AS label")
+        for name, label in labels.items()
+    }
+    ids["camera"] = cameras.selectExpr(
+        SOURCE_ID, "camera_id AS new_id", "magasin_id AS store_new_id", "store_source_id"
+    )
+    return union_tagged("table_name", ids)
+
+
+def load_generated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the reference tables under ids that the database generates, and list old and new ids."""
+    with scratch_database(spark) as database:
+        database.load_generating_ids(read_reference_tables(spark, data_dir))
+        return materialize(generated_ids(database))
+
+
 def reference_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan a database for all customer ids, all store ids, and in-stock products with prices."""
     names = ("magasin", "produit", "client")

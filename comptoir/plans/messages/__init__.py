@@ -1,6 +1,7 @@
 """Publishing events to the bus, and reading its raw log."""
 
 from comptoir.plans.messages.encodings import encode_dict_text, encode_sales, format_times
+from comptoir.plans.messages.incremental import publish_new_events
 from comptoir.plans.messages.raw_log import (
     decode_events,
     message_key_audit,
@@ -25,6 +26,7 @@ __all__ = [
     "message_key_audit",
     "nest_baskets",
     "price_lines",
+    "publish_new_events",
     "publish_sales",
     "publish_sensor_events",
     "republish_messages",

@@ -5,38 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.domain.events import as_sensor_readings
-from comptoir.domain.messages import JSON_TOPICS, SALES, TOPIC_NAMES
+from comptoir.domain.messages import JSON_TOPICS, SALES, TOPIC_NAMES, decode_topics
 from comptoir.functions.amounts import or_zero, sum_count
 from comptoir.functions.json_text import message_key, utf8_text
 from comptoir.functions.times import day_of
-from comptoir.operators.combine import union_all
 from comptoir.sources.bus import Bus, first_deliveries, scratch_bus
-from comptoir.sources.quarantine import Quarantine, accepted, triage
-from comptoir.sources.scratch import cached, new_folder, write_table
+from comptoir.sources.quarantine import triage
+from comptoir.sources.scratch import new_folder
 from comptoir.sources.tables import read_table
 
-ORIGIN_COLUMNS = ("message_id", "topic", "received_at", "value_bytes")
-
 
 def backfill_events(messages: DataFrame, folder: str) -> DataFrame:
-    """Write one new typed table per JSON topic under ``folder``, and a quarantine for the rest.
+    """Write the new tables ``<folder>/table=<topic>``, and ``table=quarantine`` for the rest.
 
-    No business rule is checked. Returns one row per message, read from what was written.
+    The log is read once and all tables are written together. No business rule is checked. Returns
+    one row per message, read from what was written.
     """
-    value_bytes = F.length("msg_value").cast("long")
-    sized = first_deliveries(messages).withColumn("value_bytes", value_bytes)
-    quarantine = Quarantine(messages.sparkSession, f"{folder}/quarantine")
-    tables = []
-    with cached(triage(union_all(topic.decode(sized) for topic in JSON_TOPICS), {})) as triaged:
-        quarantine.add(triaged)
-        for topic in JSON_TOPICS:
-            events = accepted(triaged).where(F.col("topic") == topic.name)
-            typed = events.select(*ORIGIN_COLUMNS, *topic.row_schema.names)
-            tables.append(write_table(typed, f"{folder}/{topic.name}"))
-
-    unreadable = quarantine.read().withColumn("value_bytes", value_bytes)
-    return union_all([*map(as_sensor_readings, tables), unreadable]).select(
+    sized = first_deliveries(messages).withColumn("value_bytes", F.length("msg_value").cast("long"))
+    triaged = triage(decode_topics(sized, JSON_TOPICS), {})
+    table = F.when(F.isnull("reason"), F.col("topic")).otherwise("quarantine")
+    triaged.withColumn("table", table).write.partitionBy("table").parquet(folder)
+
+    written = messages.sparkSession.read.schema(triaged.schema).parquet(folder)
+    return written.select(
         "message_id",
         "topic",
         F.col("reason").isNull().alias("readable"),
@@ -44,10 +35,10 @@ def backfill_events(messages: DataFrame, folder: str) -> DataFrame:
         "client_id",
         "magasin_id",
         "produit_id",
-        "device_id",
+        F.coalesce("capteur_id", "camera_id").alias("device_id"),
         "montant_total",
         F.array_size("details").alias("line_count"),
-        "reading_value",
+        F.coalesce("niveau_stock", "nombre_clients").alias("reading_value"),
         F.col("metadata.timestamp").alias("epoch_seconds"),
         "value_bytes",
     )
@@ -100,17 +91,20 @@ def miskeyed_sales(messages: DataFrame) -> DataFrame:
     )
 
 
-def republish(messages: DataFrame, bus: Bus, topics: Sequence[str] = TOPIC_NAMES) -> int:
+def republish(messages: DataFrame, bus: Bus, topics: Sequence[str] = ()) -> int:
     """Send logged messages again, each once and to its own topic; return the confirmed count.
 
     They keep their ids and bytes, so a consumer lands only those that it does not have yet.
+    No ``topics`` means all of them.
     """
-    return bus.publish(first_deliveries(messages.where(F.col("topic").isin(*topics))))
+    chosen = messages.where(F.col("topic").isin(*topics)) if topics else messages
+    return bus.publish(first_deliveries(chosen))
 
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill typed events from the log of the JSON topics, setting unreadable ones aside."""
-    return backfill_events(read_table(spark, data_dir, "bus_message"), new_folder(spark, "events"))
+    folder = f"{new_folder(spark, 'events')}/tables"
+    return backfill_events(read_table(spark, data_dir, "bus_message"), folder)
 
 
 def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +120,7 @@ def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def republish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the four topics on an empty bus from the raw log, and report what each holds."""
     bus = scratch_bus(spark)
-    republish(read_table(spark, data_dir, "bus_message"), bus)
+    republish(read_table(spark, data_dir, "bus_message"), bus, TOPIC_NAMES)
     topics = bus.read(*TOPIC_NAMES).groupBy("topic")
     return topics.agg(
         F.count("*").alias("messages"),

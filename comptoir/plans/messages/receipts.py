@@ -1,17 +1,23 @@
 """From till receipts to priced, nested sale messages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.domain.events import having, in_stock
 from comptoir.domain.messages import SALES
 from comptoir.functions.amounts import AMOUNT, SALE_TOTAL, basket_total, line_amount
+from comptoir.operators.columns import computed_once
 from comptoir.operators.rules import broken_rules
 from comptoir.operators.skew import lookup
 from comptoir.plans.loading.reference import Snapshot
 from comptoir.sources.bus import Bus, scratch_bus
+from comptoir.sources.scratch import materialize
 from comptoir.sources.tables import read_tables
 
+TICKET_PRODUCER = "ticket"
+
 
 def add_prices(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """The receipt lines that have a quantity and a price, which becomes ``prix_unitaire``."""
@@ -20,25 +26,39 @@ def add_prices(lines: DataFrame, prices: DataFrame) -> DataFrame:
     return lookup(sold, known, "produit_id", spread_by="ticket_id", how="inner")
 
 
-def nest_lines(lines: DataFrame) -> DataFrame:
+def nest_lines(lines: DataFrame, header: Sequence[str] = ("ticket_id",)) -> DataFrame:
     """Each ticket's priced lines as the array ``details``, in order; repeated rows count once.
 
     A ticket's lines are the one group that has to come together, since they make one message.
     """
     gathered = F.collect_set(F.struct("line_no", "produit_id", "quantite", "prix_unitaire"))
     details = F.transform(F.sort_array(gathered), lambda line: line.dropFields("line_no"))
-    return lines.groupBy("ticket_id").agg(details.alias("details"))
+    return lines.groupBy(*header).agg(details.alias("details"))
 
 
 def assemble_sales(tickets: DataFrame, lines: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """One stamped sale per dated ticket with a known customer and store and a priced line."""
+    """One stamped sale per dated ticket with a known customer and store and a priced line.
+
+    Lines are gathered only once their ticket is known to go out. A ticket whose total does not fit
+    a sale message is left out too.
+    """
     headers = having(tickets, "client_id", "magasin_id", "date_achat")
     for key, parents in (("client_id", snapshot.customers), ("magasin_id", snapshot.stores)):
         headers = lookup(
             headers, parents, key, spread_by="ticket_id", how="inner", sample_from=tickets
         )
-    sales = headers.join(nest_lines(add_prices(lines, snapshot.prices)), "ticket_id")
-    return SALES.stamp(sales.withColumn("montant_total", basket_total().cast(SALE_TOTAL)))
+    priced = add_prices(lines, snapshot.prices)
+    wanted = lookup(
+        priced,
+        materialize(headers),
+        "ticket_id",
+        spread_by="line_no",
+        how="inner",
+        sample_from=lines,
+    )
+    total = basket_total().try_cast(SALE_TOTAL)
+    sales = computed_once(nest_lines(wanted, tickets.columns), "montant_total", total)
+    return SALES.stamp(having(sales, "montant_total"))
 
 
 def unpublishable(tickets: DataFrame, lines: DataFrame, snapshot: Snapshot) -> DataFrame:
@@ -47,12 +67,14 @@ def unpublishable(tickets: DataFrame, lines: DataFrame, snapshot: Snapshot) -> D
     for key, parents in (("client_id", snapshot.customers), ("magasin_id", snapshot.stores)):
         known = parents.withColumn(f"{key}_known", F.lit(True))
         checked = lookup(checked, known, key, spread_by="ticket_id", sample_from=tickets)
-    priced = add_prices(lines, snapshot.prices).groupBy("ticket_id").count()
+    priced = add_prices(lines, snapshot.prices).distinct().groupBy("ticket_id")
+    priced = priced.agg(F.sum(line_amount()).alias("total"))
     rules = {
         "client": F.col("client_id_known"),
         "store": F.col("magasin_id_known"),
         "time": F.col("date_achat").isNotNull(),
-        "lines": F.col("count").isNotNull(),
+        "lines": F.col("total").isNotNull(),
+        "total": F.col("total").try_cast(SALE_TOTAL).eqNullSafe(F.col("total")),
     }
     explained = checked.join(priced, "ticket_id", "left").select(
         "ticket_id", "client_id", "magasin_id", "date_achat", broken_rules(rules).alias("reasons")
@@ -60,9 +82,14 @@ def unpublishable(tickets: DataFrame, lines: DataFrame, snapshot: Snapshot) -> D
     return having(explained, "reasons")
 
 
+def sale_messages(tickets: DataFrame, lines: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """The envelopes of the sales of the given receipts."""
+    return SALES.encode(assemble_sales(tickets, lines, snapshot), "ticket_id", TICKET_PRODUCER)
+
+
 def publish_receipts(tickets: DataFrame, lines: DataFrame, snapshot: Snapshot, bus: Bus) -> int:
     """Publish the sales of the given receipts, keyed by customer; return the confirmed count."""
-    return bus.publish(SALES.encode(assemble_sales(tickets, lines, snapshot), "ticket_id"))
+    return bus.publish(sale_messages(tickets, lines, snapshot))
 
 
 def published_sales(bus: Bus) -> DataFrame:

@@ -9,18 +9,22 @@ from comptoir.operators.combine import union_all
 from comptoir.sources.bus import Bus, scratch_bus
 from comptoir.sources.tables import read_table, read_tables
 
+READING_PRODUCERS = {STOCK.name: "releve_stock", FOOTFALL.name: "frequentation"}
+
 
 def sensor_events(readings: DataFrame, topic: JsonTopic) -> DataFrame:
     """Each dated reading once, stamped for its topic. Values pass unchecked."""
     return topic.stamp(having(readings, "event_time").drop("received_at").distinct())
 
 
+def reading_messages(readings: DataFrame, topic: JsonTopic) -> DataFrame:
+    """The envelopes of the readings that belong on a topic."""
+    return topic.encode(sensor_events(readings, topic), "reading_id", READING_PRODUCERS[topic.name])
+
+
 def publish_readings(readings: DataFrame, counts: DataFrame, bus: Bus) -> int:
     """Publish both kinds in one write, each to its own topic; return the confirmed count."""
-    feeds = ((STOCK, readings), (FOOTFALL, counts))
-    return bus.publish(
-        union_all(topic.encode(sensor_events(rows, topic), "reading_id") for topic, rows in feeds)
-    )
+    return bus.publish(reading_messages(readings, STOCK).union(reading_messages(counts, FOOTFALL)))
 
 
 def published_readings(bus: Bus) -> DataFrame:

@@ -1,9 +1,9 @@
 """The message bus: Kafka, or a folder that stands in for it.
 
-Both take and give the same envelope: ``message_id``, ``topic``, ``msg_key`` and ``msg_value``, to
-which the bus adds ``received_at``. Payloads carry no identity, so ``message_id`` travels beside
-them; where it is null, the bus gives one. Delivery is at least once, and consumers drop repeats
-with :func:`first_deliveries`.
+Both take and give the same ``ENVELOPE``, to which the bus adds ``received_at``. Payloads carry no
+identity, so it travels beside them: the name of the ``producer`` and a ``message_id`` that only has
+to be unique for that producer and topic. Where the id is null, the bus gives one. Delivery is at
+least once, and consumers drop repeats with :func:`first_deliveries`.
 """
 
 import logging
@@ -11,10 +11,11 @@ import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import timedelta
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.functions.times import from_instant
@@ -24,8 +25,11 @@ from comptoir.sources.tables import SCHEMAS, stream_files
 
 log = logging.getLogger(__name__)
 
-ENVELOPE = ("message_id", "topic", "msg_key", "msg_value")
-ID_HEADER = "message_id"
+IDENTITY = ("producer", "message_id")
+ENVELOPE = (*IDENTITY, "topic", "msg_key", "msg_value")
+MESSAGE_SCHEMA = f"producer string, {SCHEMAS['bus_message']}"
+
+ACK_TIMEOUT = timedelta(seconds=10)
 OFFSET_BITS = 47
 BATCH_MESSAGES_PER_CORE = 1_000_000
 
@@ -34,9 +38,15 @@ class PublishError(RuntimeError):
     """The bus did not confirm a write. Some of the messages may have arrived all the same."""
 
 
+def with_producer(messages: DataFrame) -> DataFrame:
+    """Give the empty name to messages whose producer is not known, such as those of the raw log."""
+    named = F.coalesce("producer", F.lit("")) if "producer" in messages.columns else F.lit("")
+    return messages.withColumn("producer", named)
+
+
 def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Each message once. Equal payloads under different ids are different messages."""
-    return messages.dropDuplicates(["message_id", "topic"])
+    """Each message once. Equal payloads under different identities are different messages."""
+    return with_producer(messages).dropDuplicates(["message_id", "producer", "topic"])
 
 
 class Bus(ABC):
@@ -45,7 +55,8 @@ class Bus(ABC):
     def publish(self, messages: DataFrame) -> int:
         """Send each envelope to its topic, from the executors, and return the confirmed count."""
         sent = Observation()
-        counted = messages.select(*ENVELOPE).observe(sent, F.count("*").alias("messages"))
+        envelopes = with_producer(messages).select(*ENVELOPE)
+        counted = envelopes.observe(sent, F.count("*").alias("messages"))
         try:
             self._write(counted)
         except (PySparkException, Py4JJavaError) as failure:
@@ -60,11 +71,11 @@ class Bus(ABC):
 
     @abstractmethod
     def read(self, *topics: str) -> DataFrame:
-        """All messages that the topics hold now."""
+        """All messages that the topics hold now. No topic means every topic."""
 
     @abstractmethod
     def stream(self, *topics: str) -> DataFrame:
-        """The messages of the topics as a stream, from the oldest on."""
+        """The messages of the topics, or of every topic, as a stream from the oldest on."""
 
 
 @dataclass(frozen=True)
@@ -87,28 +98,31 @@ class FolderBus(Bus):
 
     def read(self, *topics: str) -> DataFrame:
         files.make_folder(self.spark, self.path)
-        messages = self.spark.read.schema(SCHEMAS["bus_message"]).parquet(self.path)
-        return messages.where(F.col("topic").isin(*topics)).select(*ENVELOPE, "received_at")
+        return self._of_topics(self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path), topics)
 
     def stream(self, *topics: str) -> DataFrame:
         files.make_folder(self.spark, self.path)
         # A stream's schema must end in its partition column, in case it starts on an empty folder.
         schema = self.read(*topics).drop("topic").schema.add("topic", "string")
-        messages = stream_files(self.spark, self.path, schema)
-        return messages.where(F.col("topic").isin(*topics)).select(*ENVELOPE, "received_at")
+        return self._of_topics(stream_files(self.spark, self.path, schema), topics)
+
+    @staticmethod
+    def _of_topics(messages: DataFrame, topics: tuple[str, ...]) -> DataFrame:
+        chosen = messages.where(F.col("topic").isin(*topics)) if topics else messages
+        return with_producer(chosen).select(*ENVELOPE, "received_at")
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Envelopes as the rows of Spark's Kafka sink, with the id in a header."""
-    header = F.struct(
-        F.lit(ID_HEADER).alias("key"),
-        F.col("message_id").cast("string").cast("binary").alias("value"),
+    """Envelopes as the rows of Spark's Kafka sink, with the identity in headers."""
+    headers = (
+        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+        for name in IDENTITY
     )
     return messages.select(
         "topic",
         F.col("msg_key").alias("key"),
         F.col("msg_value").alias("value"),
-        F.array(header).alias("headers"),
+        F.array(*headers).alias("headers"),
     )
 
 
@@ -118,11 +132,15 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     A message from a producer that sets no id header is identified by its partition and offset,
     packed into a negative number so that it cannot meet an id from a header.
     """
-    header = F.get(F.filter("headers", lambda entry: entry["key"] == ID_HEADER), 0)
+
+    def header(name: str) -> Column:
+        found = F.filter("headers", lambda entry: entry["key"] == name)
+        return F.get(found, 0)["value"].cast("string")
+
     position = F.shiftleft(F.col("partition").cast("long"), OFFSET_BITS) + F.col("offset")
-    identity = F.coalesce(header["value"].cast("string").try_cast("long"), -1 - position)
     return records.select(
-        identity.alias("message_id"),
+        F.coalesce(header("producer"), F.lit("")).alias("producer"),
+        F.coalesce(header("message_id").try_cast("long"), -1 - position).alias("message_id"),
         "topic",
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
@@ -137,21 +155,37 @@ class KafkaBus(Bus):
     spark: SparkSession = field(repr=False)
     brokers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    ack_timeout: timedelta = ACK_TIMEOUT
 
-    def _write(self, messages: DataFrame) -> None:
-        options = {"kafka.bootstrap.servers": self.brokers, "kafka.acks": "all", **self.options}
-        to_kafka_records(messages).write.format("kafka").options(**options).save()
+    def writer_options(self) -> dict[str, str]:
+        """The options of the Kafka sink. A send not acknowledged in time fails the write."""
+        milliseconds = self.ack_timeout // timedelta(milliseconds=1)
+        return {
+            "kafka.bootstrap.servers": self.brokers,
+            "kafka.acks": "all",
+            "kafka.delivery.timeout.ms": str(milliseconds),
+            # Kafka requires a single request to time out before the delivery does.
+            "kafka.request.timeout.ms": str(milliseconds // 2),
+            **self.options,
+        }
 
-    def _subscribe(self, reader, topics: tuple[str, ...]) -> DataFrame:
-        options = {
+    def reader_options(self, *topics: str) -> dict[str, str]:
+        """The options of the Kafka source."""
+        return {
             "kafka.bootstrap.servers": self.brokers,
-            "subscribe": ",".join(topics),
+            **({"subscribe": ",".join(topics)} if topics else {"subscribePattern": ".+"}),
             "startingOffsets": "earliest",
             "includeHeaders": "true",
             # Sales are keyed by customer, so one Kafka partition may hold far more than the rest.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **self.options,
         }
+
+    def _write(self, messages: DataFrame) -> None:
+        to_kafka_records(messages).write.format("kafka").options(**self.writer_options()).save()
+
+    def _subscribe(self, reader, topics: tuple[str, ...]) -> DataFrame:
+        options = self.reader_options(*topics)
         return from_kafka_records(reader.format("kafka").options(**options).load())
 
     def read(self, *topics: str) -> DataFrame:
@@ -163,10 +197,18 @@ class KafkaBus(Bus):
         return self._subscribe(reader, topics)
 
 
-def open_bus(spark: SparkSession, address: str) -> Bus:
-    """The bus at ``kafka://host:port,host:port``, or in the folder with any other address."""
+def open_bus(
+    spark: SparkSession,
+    address: str,
+    options: Mapping[str, str] | None = None,
+    ack_timeout: timedelta = ACK_TIMEOUT,
+) -> Bus:
+    """The bus at ``kafka://host:port,host:port``, or in the folder with any other address.
+
+    A folder takes no options and has no broker to wait for.
+    """
     if address.startswith("kafka://"):
-        return KafkaBus(spark, address.removeprefix("kafka://"))
+        return KafkaBus(spark, address.removeprefix("kafka://"), options or {}, ack_timeout)
     return FolderBus(spark, address)
 
 

@@ -4,36 +4,51 @@ import logging
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, closing, contextmanager, suppress
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
-from comptoir.operators.combine import count_tables
+from comptoir.operators.ordered import number_rows
+from comptoir.operators.skew import lookup
 from comptoir.session import runs_in_one_process
 from comptoir.sources import files
-from comptoir.sources.scratch import new_folder
+from comptoir.sources.scan_ranges import Range, divided, range_conditions
+from comptoir.sources.scratch import materialize, materialize_measured, new_folder, scope
 
 log = logging.getLogger(__name__)
 
+CONNECTIONS = 8
 STAGING_ATTEMPTS = 3
-# A scan is divided by the remainder of the id. A prime keeps ids that share a stride apart.
-SCAN_MODULUS = 1009
+# Where a table whose ids the database generates keeps the id that a row had in its source.
+SOURCE_ID = "source_id"
 
 
 class Database(ABC):
-    """Named tables. The first column of every table is an integer id, which may be null."""
+    """Named tables."""
 
     @abstractmethod
+    def tables(self) -> list[str]:
+        """The names of the user's tables."""
+
     def has_table(self, table: str) -> bool:
         """Whether the table exists."""
+        return table in self.tables()
 
     @abstractmethod
-    def read(self, table: str, schema: str) -> DataFrame:
-        """Scan a table in parallel. Filters and column choices are pushed into the scan."""
+    def read(
+        self, table: str, schema: str | None = None, partition_by: str | None = None
+    ) -> DataFrame:
+        """Scan a table in parallel. Filters and column choices are pushed into the scan.
+
+        Without ``schema`` the columns and types are the database's. Connections share the table by
+        ranges of the integer column ``partition_by``, by default its first, if it has any.
+        """
 
     @abstractmethod
     def count(self, table: str) -> int:
@@ -43,17 +58,38 @@ class Database(ABC):
     def _add(self, tables: Mapping[str, DataFrame]) -> None:
         """Add rows to several tables, in order and under one commit."""
 
+    @abstractmethod
+    def _add_generating_ids(self, tables: Mapping[str, DataFrame]) -> None:
+        """Add rows that have a ``SOURCE_ID`` in place of their id, under one commit."""
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if it is missing. A second call adds them again."""
         self._add({table: rows})
 
     def load(self, tables: Mapping[str, DataFrame]) -> None:
         """Fill missing or empty tables, given parents first, so that all appear or none does."""
-        filled = [table for table in tables if self.has_table(table) and self.count(table)]
-        if filled:
-            raise ValueError(f"already loaded: {', '.join(filled)}")
+        self._require_empty(tables)
         self._add(tables)
 
+    def load_generating_ids(self, tables: Mapping[str, DataFrame]) -> None:
+        """:meth:`load`, but the database generates the id ``X_id`` of each table ``X``.
+
+        The given id is kept as ``SOURCE_ID``. A column that bears the name of another table's id
+        gets the id that was generated for the row that it names, or null if there is none.
+        """
+        self._require_empty(tables)
+        self._add_generating_ids(
+            {name: rows.withColumnRenamed(f"{name}_id", SOURCE_ID) for name, rows in tables.items()}
+        )
+
+    def _require_empty(self, tables: Mapping[str, DataFrame]) -> None:
+        if filled := [table for table in self.tables() if table in tables and self.count(table)]:
+            raise ValueError(f"already loaded: {', '.join(filled)}")
+
+
+def _parents(rows: DataFrame, tables: Mapping[str, DataFrame]) -> list[str]:
+    return [name for name in tables if f"{name}_id" in rows.columns]
+
 
 def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
@@ -66,48 +102,115 @@ class JdbcDatabase(Database):
     Spark commits a JDBC write task by task, and a task that is retried after its commit writes
     its rows twice. So rows first go to a staging table, in parallel; once its count is right, one
     transaction inside the database copies them to the target, or renames the table to become it.
+
+    ``properties`` go to the JDBC connection; ``driver`` among them names its class. A table is read
+    and written over at most ``connections``, and a scan opens one for every
+    ``rows_per_connection``.
     """
 
     spark: SparkSession = field(repr=False)
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = CONNECTIONS
+    rows_per_connection: int = 50_000
 
-    def has_table(self, table: str) -> bool:
+    def tables(self) -> list[str]:
         with closing(self._connect()) as connection:
-            found = connection.getMetaData().getTables(None, connection.getSchema(), table, None)
-            while found.next():
-                if found.getString("TABLE_NAME") == table:
-                    return True
-            return False
-
-    def read(self, table: str, schema: str) -> DataFrame:
-        fields = StructType.fromDDL(schema)
-        # Ranges of ids would leave nearly all rows in one task whenever a few ids lie far out.
-        remainder = f"ABS(MOD(COALESCE({_quoted(fields.names[0])}, 0), {SCAN_MODULUS}))"
-        slices = [f"MOD({remainder}, {self.connections}) = {n}" for n in range(self.connections)]
+            found = connection.getMetaData().getTables(None, connection.getSchema(), "%", None)
+            rows = (
+                [found.getString(n) for n in ("TABLE_NAME", "TABLE_TYPE")]
+                for _ in iter(found.next, False)
+            )
+            return sorted(name for name, kind in rows if kind in ("TABLE", "BASE TABLE"))
+
+    def read(
+        self, table: str, schema: str | None = None, partition_by: str | None = None
+    ) -> DataFrame:
         properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
-        rows = self.spark.read.jdbc(
-            self.url, _quoted(table), predicates=slices, properties=properties
-        )
-        return rows.select(*(F.col(f.name).cast(f.dataType) for f in fields))
+        rows = self.spark.read.jdbc(self.url, _quoted(table), properties=properties)
+        if parts := self._scan_conditions(table, rows.schema, partition_by):
+            rows = self.spark.read.jdbc(
+                self.url, _quoted(table), predicates=parts, properties=properties
+            )
+        fields = StructType.fromDDL(schema) if schema else []
+        return rows.select(*(rows[f.name].cast(f.dataType) for f in fields)) if schema else rows
+
+    def _scan_conditions(self, table: str, fields: StructType, column: str | None) -> list[str]:
+        integers = [f.name for f in fields if isinstance(f.dataType, IntegralType)]
+        if column is not None and column not in integers:
+            raise ValueError(f"{table} has no integer column {column}")
+        rows = self.count(table)
+        connections = min(self.connections, rows // self.rows_per_connection)
+        if connections <= 1:
+            return []
+        # A prime keeps numbers that share a stride apart.
+        terms = [f"ABS(MOD({_quoted(name)}, 1009))" for name in integers]
+        terms += [
+            f"LENGTH({_quoted(f.name)})" for f in fields if isinstance(f.dataType, StringType)
+        ]
+        spread = " + ".join(["0", *(f"COALESCE({term}, 0)" for term in terms)])
+        if not integers:
+            return divided("1 = 1", connections, spread)
+        key = _quoted(column or integers[0])
+
+        def measure(condition: str) -> Range:
+            return Range(*self._numbers(f"COUNT(*), MIN({key}), MAX({key})", table, condition))
+
+        return range_conditions(key, rows, connections, measure, spread)
 
     def count(self, table: str) -> int:
+        return self._numbers("COUNT(*)", table)[0]
+
+    @contextmanager
+    def _select(self, columns: str, table: str, condition: str) -> Iterator:
         with closing(self._connect()) as connection:
-            query = f"SELECT COUNT(*) FROM {_quoted(table)}"
-            result = connection.createStatement().executeQuery(query)
+            query = f"SELECT {columns} FROM {_quoted(table)} WHERE {condition}"
+            yield connection.createStatement().executeQuery(query)
+
+    def _numbers(self, aggregates: str, table: str, condition: str = "1 = 1") -> list[int]:
+        with self._select(aggregates, table, condition) as result:
             result.next()
-            return result.getLong(1)
+            return [result.getLong(n + 1) for n in range(result.getMetaData().getColumnCount())]
+
+    def _generated_columns(self, table: str) -> list[str]:
+        with self._select("*", table, "1 = 0") as result:
+            columns = result.getMetaData()
+            places = range(1, columns.getColumnCount() + 1)
+            return [columns.getColumnName(n) for n in places if columns.isAutoIncrement(n)]
 
     def _add(self, tables: Mapping[str, DataFrame]) -> None:
-        sizes = dict(count_tables(tables).collect())
-        with ExitStack() as stack:
-            statements = []
+        with self._staged(tables) as staging:
+            moves = (self._move(staging[name], name, rows.columns) for name, rows in tables.items())
+            self.execute(*(statement for move in moves for statement in move))
+
+    def _add_generating_ids(self, tables: Mapping[str, DataFrame]) -> None:
+        with self._staged(tables) as staging:
+            statements, source_id = [], _quoted(SOURCE_ID)
             for table, rows in tables.items():
-                staging = stack.enter_context(self._staged(rows, sizes[table]))
-                statements.append(self._move_statement(staging, table, rows.columns))
+                if not self.has_table(table):
+                    statements.append(self._identity_table(table, rows))
+                values = {name: f"s.{name}" for name in map(_quoted, rows.columns)}
+                source = f"{_quoted(staging[table])} s"
+                for name in _parents(rows, tables):
+                    parent, key = _quoted(name), _quoted(f"{name}_id")
+                    values[key] = f"{parent}.{key}"
+                    source += f" LEFT JOIN {parent} ON {parent}.{source_id} = s.{key}"
+                target = f"{_quoted(table)} ({', '.join(values)})"
+                statements.append(
+                    f"INSERT INTO {target} SELECT {', '.join(values.values())} FROM {source}"
+                )
             self.execute(*statements)
 
+    def _identity_table(self, table: str, rows: DataFrame) -> str:
+        sql = self.spark._jvm.org.apache.spark.sql
+        dialect = sql.jdbc.JdbcDialects.get(self.url)
+        types = sql.execution.datasources.jdbc.JdbcUtils
+        columns = [f"{_quoted(f'{table}_id')} BIGINT GENERATED ALWAYS AS IDENTITY PRIMARY KEY"]
+        for column in rows._jdf.schema().fields():
+            kind = types.getJdbcType(column.dataType(), dialect).databaseTypeDefinition()
+            columns.append(f"{_quoted(column.name())} {kind}")
+        return f"CREATE TABLE {_quoted(table)} ({', '.join(columns)})"
+
     def execute(self, *statements: str) -> None:
         """Run SQL statements as one transaction."""
         with closing(self._connect()) as connection:
@@ -127,34 +230,55 @@ class JdbcDatabase(Database):
         options = sql.execution.datasources.jdbc.JDBCOptions(self.url, "unused", properties)
         return sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
 
-    def _move_statement(self, staging: str, table: str, columns: list[str]) -> str:
-        source, target = _quoted(staging), _quoted(table)
-        if self.has_table(table):
-            names = ", ".join(map(_quoted, columns))
-            return f"INSERT INTO {target} ({names}) SELECT {names} FROM {source}"
-        if self.url.startswith("jdbc:derby:"):
-            return f"RENAME TABLE {source} TO {target}"
-        return f"ALTER TABLE {source} RENAME TO {target}"
+    def _move(self, staging: str, table: str, columns: list[str]) -> list[str]:
+        """The statements that bring staged rows into a table."""
+        source, target, names = _quoted(staging), _quoted(table), ", ".join(map(_quoted, columns))
+        if not self.has_table(table):
+            if self.url.startswith("jdbc:derby:"):
+                return [f"RENAME TABLE {source} TO {target}"]
+            return [f"ALTER TABLE {source} RENAME TO {target}"]
+        statements = [f"INSERT INTO {target} ({names}) SELECT {names} FROM {source}"]
+        # Explicit ids leave an identity column's counter behind, and the next insert would collide.
+        for column in map(_quoted, set(columns).intersection(self._generated_columns(table))):
+            new, old = (self._numbers(f"MAX({column})", name)[0] for name in (staging, table))
+            if new > old:
+                statements.append(
+                    f"ALTER TABLE {target} ALTER COLUMN {column} RESTART WITH {new + 1}"
+                )
+        return statements
 
     def _write(self, table: str, rows: DataFrame) -> None:
         writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
         writer.jdbc(self.url, _quoted(table), "append", dict(self.properties))
 
     @contextmanager
-    def _staged(self, rows: DataFrame, expected: int) -> Iterator[str]:
-        """A new table that holds each of the rows exactly once, dropped on leaving."""
-        for _ in range(STAGING_ATTEMPTS):
-            staging = f"staging_{uuid.uuid4().hex}"
-            try:
+    def _staged(self, tables: Mapping[str, DataFrame]) -> Iterator[dict[str, str]]:
+        """For each table a new one that holds each of its rows exactly once, dropped on leaving."""
+        made = []
+
+        @scope()
+        def stage(source: DataFrame) -> str:
+            # Stored first, the rows are computed once and by the whole cluster, however few the
+            # connections and however many the attempts.
+            rows, measured = materialize_measured(source, size=F.count("*"))
+            for _ in range(STAGING_ATTEMPTS):
+                made.append(staging := f"staging_{uuid.uuid4().hex}")
                 self._write(staging, rows)
-                if self.count(staging) == expected:
-                    yield staging
-                    return
+                if self.count(staging) == measured["size"]:
+                    return staging
                 log.warning("a retried task wrote its rows twice; staging them again")
-            finally:
-                if self.has_table(staging):
-                    self.execute(f"DROP TABLE {_quoted(staging)}")
-        raise RuntimeError(f"could not stage {expected} rows in {STAGING_ATTEMPTS} attempts")
+            raise RuntimeError(f"could not stage each row once in {STAGING_ATTEMPTS} attempts")
+
+        try:
+            with ThreadPoolExecutor() as threads:
+                # Each thread needs a copy of its own of the job's properties.
+                jobs = {
+                    name: threads.submit(inheritable_thread_target(self.spark)(stage), rows)
+                    for name, rows in tables.items()
+                }
+            yield {name: job.result() for name, job in jobs.items()}
+        finally:
+            self.execute(*(f"DROP TABLE {_quoted(name)}" for name in self.tables() if name in made))
 
 
 @dataclass(frozen=True)
@@ -184,22 +308,41 @@ class FolderDatabase(Database):
             rows.write.parquet(f"{self.path}/_drafts/{group}/{table}")
         files.move(self.spark, f"{self.path}/_drafts/{group}", f"{self.path}/group={group}")
 
-    def has_table(self, table: str) -> bool:
-        return bool(self._folders(table))
+    def _add_generating_ids(self, tables: Mapping[str, DataFrame]) -> None:
+        numbered = {}
+        for table, rows in tables.items():
+            rows = number_rows(rows, [SOURCE_ID], f"{table}_id")
+            for parent in _parents(rows, numbered):
+                key = f"{parent}_id"
+                ids = numbered[parent].select(SOURCE_ID, key).toDF(key, "_new")
+                rows = lookup(rows, ids, key, spread_by=SOURCE_ID)
+                rows = rows.drop(key).withColumnRenamed("_new", key)
+            numbered[table] = materialize(rows)
+        self._add(numbered)
+
+    def tables(self) -> list[str]:
+        groups = files.partition_values(self.spark, self.path, "group")
+        found = (files.names_in(self.spark, f"{self.path}/group={group}") for group in groups)
+        return sorted(set().union(*found))
 
-    def read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*self._require_folders(table))
+    def read(
+        self, table: str, schema: str | None = None, partition_by: str | None = None
+    ) -> DataFrame:
+        return self.spark.read.load(self._require_folders(table), "parquet", schema)
 
     def count(self, table: str) -> int:
-        return self.spark.read.parquet(*self._require_folders(table)).count()
+        return self.read(table).count()
 
 
 def open_database(
-    spark: SparkSession, address: str, properties: Mapping[str, str] | None = None
+    spark: SparkSession,
+    address: str,
+    properties: Mapping[str, str] | None = None,
+    connections: int = CONNECTIONS,
 ) -> Database:
     """The database at a ``jdbc:`` URL, or in the folder with any other address."""
     if address.startswith("jdbc:"):
-        return JdbcDatabase(spark, address, properties or {})
+        return JdbcDatabase(spark, address, properties or {}, connections)
     return FolderDatabase(spark, address)
 
 

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable
 from contextlib import closing
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -53,21 +54,31 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """The values, numbers or plain words, of the ``column=value`` folders under ``path``."""
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names under ``path`` that are plain words or ``word=word``; none if it does not exist."""
     if not exists(spark, path):
         return []
     system, location = _locate(spark, path)
     # Printed inside the JVM as "{path,path}", a listing of any length comes back in one call.
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
     listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
-    return re.findall(rf"/{column}=([\w-]+)[,}}]", listing)
+    return re.findall(r"/([\w=-]+)[,}]", listing)
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values, numbers or plain words, of the ``column=value`` folders under ``path``."""
+    names = (name.partition("=") for name in names_in(spark, path))
+    return [value for name, _, value in names if name == column and value]
+
 
+def move(spark: SparkSession, source: str, target: str) -> Callable[[], None]:
+    """Give a draft a name that is not yet taken. All its files appear there at once.
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a name that is not yet taken. All its files appear there at once."""
+    Calling the result removes that folder again.
+    """
     system, location = _locate(spark, source)
     if exists(spark, target):
         raise FileExistsError(target)
     if not system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"cannot move {source} to {target}")
+    return partial(system.delete, _locate(spark, target)[1], True)

@@ -1,21 +1,30 @@
 """Parquet output tables whose writes can be repeated without harm.
 
-A streaming batch or a scheduled run may be interrupted and started again. Each table here makes
-the second attempt a no-op or a completion of the first. They only ever add files, expect one
-writer at a time, and can be read by any Parquet reader.
+A streaming batch or a scheduled run may be interrupted and started again. Each table here makes the
+second attempt a no-op or a completion of the first. They only ever add files and expect one writer
+at a time. Any Parquet reader can read a :class:`VersionedTable` or an :class:`EventTable`. In a
+:class:`KeyedTable` it also finds superseded rows, and must keep each key's highest ``version``.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from comptoir.functions import ColumnOrName
 from comptoir.operators.ranking import latest_per_key
 from comptoir.sources import files
 
+MINUTES_PER_DAY = 1440
+ID_BITS_PER_MINUTE = 16
+# An append files its events by the minute, hour or day: as finely as this many folders allow.
+FOLDERS_PER_APPEND = 96
+# An append that touches more partitions than this does not list them, and reads the whole table.
+MAX_LISTED_PARTITIONS = 2000
+
 
 def _read(spark: SparkSession, schema: StructType, root: str, folders: Sequence[str]) -> DataFrame:
     """Read the named partition folders without listing any other."""
@@ -126,16 +135,19 @@ class KeyedTable(VersionedTable):
 class EventTable:
     """A partitioned table in which each event is stored once, however often it is offered.
 
-    All copies of an event must have the same, non-null ``partition_by`` values, which must be
-    safe in a folder name. The table is its own memory of what it has seen: an append looks only
-    at the partitions and the range of ids that it touches, so no state grows with the table and a
-    copy is recognised however late it comes.
+    The table is its own memory of what it has seen, so no state grows with it and a copy is
+    recognised however late it comes. Each partition is divided into folders ``minutes=FIRST-LAST``,
+    and an append opens only those that share a minute with its events. The cost of a small batch
+    thus follows the batch and not the day.
+
+    All copies of an event must have the same minute and the same, non-null ``partition_by`` values,
+    which must be safe in a folder name.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    event_id: str
+    identity: Sequence[str]
     partition_by: Sequence[str]
 
     def read(self) -> DataFrame:
@@ -143,21 +155,46 @@ class EventTable:
         folders = [""] if files.exists(self.spark, self.path) else []
         return _read(self.spark, StructType.fromDDL(self.schema), self.path, folders)
 
-    def append(self, events: DataFrame) -> None:
-        """Add those of the given distinct events that are not stored yet."""
+    def append(self, events: DataFrame, time: ColumnOrName | None = None) -> None:
+        """Add those of the given distinct events that are not stored yet.
+
+        An event's minute is that of ``time``. Where it has none, the last column of its identity, a
+        number that mostly rises from one event to the next, stands in for a clock.
+        """
+        minute = F.pmod(F.shiftright(self.identity[-1], ID_BITS_PER_MINUTE), MINUTES_PER_DAY)
+        if time is not None:
+            minute = F.coalesce(F.hour(time) * 60 + F.minute(time), minute)
+        partition = F.concat_ws("/", *(F.concat(F.lit(f"{c}="), c) for c in self.partition_by))
+        minutes = events.groupBy(partition).agg(F.collect_set(minute))
+        touched = dict(minutes.take(MAX_LISTED_PARTITIONS + 1))
+        width = _folder_width(touched)
+        first = minute - minute % width
+        filed = events.withColumn("minutes", F.concat_ws("-", first, first + width - 1))
         if files.exists(self.spark, self.path):
-            identity = [self.event_id, *self.partition_by]
-            events = events.join(self._stored_near(events), identity, "left_anti")
-        rows = events.to(StructType.fromDDL(self.schema))
-        # Rebalancing gives a quiet partition one file and shares a busy one among several tasks.
-        writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+            stored = self._stored_near(touched)
+            filed = filed.join(stored, [*self.identity, *self.partition_by], "left_anti")
+        rows = filed.to(StructType.fromDDL(f"{self.schema}, minutes string"))
+        # Rebalancing gives a quiet folder one file and shares a busy one among several tasks.
+        folders = [*self.partition_by, "minutes"]
+        writer = rows.hint("rebalance", *folders).write.partitionBy(folders)
         writer.mode("append").parquet(self.path)
 
-    def _stored_near(self, events: DataFrame) -> DataFrame:
-        folder = F.concat_ws("/", *(F.concat(F.lit(f"{c}="), c) for c in self.partition_by))
-        touched, low, high = events.agg(
-            F.collect_set(folder), F.min(self.event_id), F.max(self.event_id)
-        ).first()
-        folders = [name for name in touched if files.exists(self.spark, f"{self.path}/{name}")]
-        stored = _read(self.spark, StructType.fromDDL(self.schema), self.path, folders)
-        return stored.where(F.col(self.event_id).between(low, high))
+    def _stored_near(self, touched: Mapping[str, Sequence[int]]) -> DataFrame:
+        if len(touched) > MAX_LISTED_PARTITIONS:
+            return self.read()
+        folders = []
+        for partition, minutes in touched.items():
+            for span in files.partition_values(self.spark, f"{self.path}/{partition}", "minutes"):
+                first, last = map(int, span.split("-"))
+                if any(first <= minute <= last for minute in minutes):
+                    folders.append(f"{partition}/minutes={span}")
+        return _read(self.spark, StructType.fromDDL(self.schema), self.path, folders)
+
+
+def _folder_width(touched: Mapping[str, Sequence[int]]) -> int:
+    """How many minutes a folder spans, for events in the given minutes of each partition."""
+    for width in (1, 60):
+        folders = sum(len({minute // width for minute in minutes}) for minutes in touched.values())
+        if folders <= FOLDERS_PER_APPEND:
+            return width
+    return MINUTES_PER_DAY

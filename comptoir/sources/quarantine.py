@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comptoir.functions.times import EPOCH, day_of
 from comptoir.operators.rules import Rules, broken_rules
-from comptoir.sources.outputs import EventTable
-from comptoir.sources.tables import SCHEMAS
+from comptoir.sources.bus import IDENTITY, MESSAGE_SCHEMA
+from comptoir.sources.outputs import EventTable, KeyedTable
 
 LANDED, INVALID, UNREADABLE = "landed", "invalid", "unreadable"
 
@@ -33,16 +34,40 @@ def accepted(triaged: DataFrame) -> DataFrame:
 
 
 class Quarantine:
-    """A table of refused messages, each stored once with its status and reason."""
+    """The refused messages, each stored once with its status and reason.
+
+    They are filed by topic and by the date of their event, or under 1970-01-01 if it is unknown.
+    What a later review finds is kept beside them, so no stored message is ever changed.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{SCHEMAS['bus_message']}, status string, reason string"
-        self._table = EventTable(spark, path, schema, "message_id", ["topic"])
+        schema = f"{MESSAGE_SCHEMA}, status string, reason string, event_date date"
+        self._table = EventTable(spark, path, schema, IDENTITY, ["topic", "event_date"])
+        schema = "producer string, message_id bigint, topic string, status string, reason string"
+        self._reviews = KeyedTable(spark, f"{path}/_reviews", schema, [*IDENTITY, "topic"])
+
+    def add(self, triaged: DataFrame, time: str | None = None) -> None:
+        """Store the messages that :func:`triage` did not accept. ``time`` is their event time."""
+        day = F.coalesce(day_of(time or F.lit(None)), F.lit(EPOCH))
+        refused = triaged.where(F.col("status") != LANDED)
+        self._table.append(refused.withColumn("event_date", day), time)
+
+    def review(self, triaged: DataFrame) -> None:
+        """Record a new status for stored messages. Those that have landed leave the quarantine."""
+        self._reviews.commit(triaged, self._reviews.next_version())
 
-    def add(self, triaged: DataFrame) -> None:
-        """Store those of the messages that :func:`triage` did not accept."""
-        self._table.append(triaged.where(F.col("status") != LANDED))
+    def history(self) -> DataFrame:
+        """Every message that was ever refused, with its current status and reason."""
+        refused = self._table.read().drop("event_date")
+        if not self._reviews.versions():
+            return refused
+        verdict = F.struct("status", "reason")
+        reviews = self._reviews.read().select(*self._reviews.key, verdict.alias("review"))
+        current = F.coalesce("review", verdict)
+        reviewed = refused.join(reviews, self._reviews.key, "left")
+        changes = {name: current[name] for name in ("status", "reason")}
+        return reviewed.withColumns(changes).select(refused.columns)
 
     def read(self) -> DataFrame:
-        """All refused messages."""
-        return self._table.read()
+        """The messages that are still refused."""
+        return self.history().where(F.col("status") != LANDED)

@@ -8,12 +8,12 @@ import math
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.functions.times import period_number
+from comptoir.functions.times import EPOCH, moment, seconds_between
+from comptoir.operators.columns import computed_once
 from comptoir.operators.combine import union_all
 from comptoir.sources import files
 
@@ -22,21 +22,19 @@ MIN_SLICES = 2
 
 
 def _cut(tables: Sequence[DataFrame], folder: str, slices: int | None) -> None:
-    """Write each table to ``<folder>/<its number>/slice=N``, in one pass without a shuffle."""
+    """Write each table to ``<folder>/<its number>/slice=N``, cut at quantiles of arrival time."""
     spark = tables[0].sparkSession
-    arrivals = union_all(table.select("received_at") for table in tables)
-    rows, first, last = arrivals.agg(
-        F.count("*"), F.min("received_at"), F.max("received_at")
-    ).first()
+    arrival = seconds_between(moment(EPOCH), "received_at")
+    arrivals = union_all(table.select(arrival.alias("arrival")) for table in tables)
     files.make_folder(spark, folder)
-    if not rows:
-        return
     if slices is None:
         slice_rows = SLICE_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-        slices = max(MIN_SLICES, math.ceil(rows / slice_rows))
-    length = (last - first) / slices + timedelta(seconds=1)
+        slices = max(MIN_SLICES, math.ceil(arrivals.count() / slice_rows))
+    shares = [number / slices for number in range(1, slices + 1)]
+    ends = F.lit(arrivals.approxQuantile("arrival", shares, 0.01 / slices)).cast("array<double>")
     for number, table in enumerate(tables):
-        sliced = table.withColumn("slice", period_number("received_at", length, first))
+        timed = computed_once(table, "slice", arrival)
+        sliced = timed.withColumn("slice", F.size(F.filter(ends, lambda end: end < F.col("slice"))))
         sliced.write.partitionBy("slice").parquet(f"{folder}/{number}")
 
 

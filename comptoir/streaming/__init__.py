@@ -17,10 +17,17 @@ from comptoir.streaming.alerts import (
 )
 from comptoir.streaming.delivery import stream_archive_topics, stream_fan_out_sales
 from comptoir.streaming.end_to_end import retail_end_to_end
-from comptoir.streaming.ingest import stream_ingest_sales, stream_ingest_sensor_events
+from comptoir.streaming.ingest import (
+    quarantine_replay,
+    stream_ingest_sales,
+    stream_ingest_sensor_events,
+)
+from comptoir.streaming.ledger import consolidate_sales_feeds
 from comptoir.streaming.trending import stream_trending_products
 
 __all__ = [
+    "consolidate_sales_feeds",
+    "quarantine_replay",
     "retail_end_to_end",
     "stream_archive_topics",
     "stream_card_sharing_alerts",

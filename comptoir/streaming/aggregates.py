@@ -16,13 +16,20 @@ from pyspark.sql.streaming import StreamingQuery
 from comptoir.domain.events import having, usable_head_counts, usable_readings
 from comptoir.domain.values import SHELF
 from comptoir.functions.amounts import amount_or_zero, sum_amount, sum_count
-from comptoir.functions.times import duration_text, from_instant, hour_of, interval, to_instant
+from comptoir.functions.times import duration_text, from_instant, hour_of, interval
 from comptoir.operators.ranking import latest_per_key
 from comptoir.operators.skew import lookup
 from comptoir.sources.outputs import KeyedTable, VersionedTable
 from comptoir.sources.scratch import new_folder
 from comptoir.sources.tables import read_table, read_tables, stream_table
-from comptoir.streaming.job import FINAL_VERSION, LATENESS, StreamJob, commit_batch, on_time
+from comptoir.streaming.job import (
+    FINAL_VERSION,
+    LATENESS,
+    StreamJob,
+    commit_batch,
+    on_time,
+    watermarked,
+)
 
 log = logging.getLogger(__name__)
 
@@ -30,12 +37,6 @@ HOUR = timedelta(hours=1)
 VISIT_GAP = timedelta(minutes=30)
 
 
-def _watermarked(events: DataFrame, time: Column | str, delay: timedelta) -> DataFrame:
-    """Add the event time as ``instant``. An extra second admits events exactly ``delay`` late."""
-    stamped = events.withColumn("instant", to_instant(time))
-    return stamped.withWatermark("instant", duration_text(delay + timedelta(seconds=1)))
-
-
 def _made_its_hour(event_time: str) -> Column:
     """Whether an event was received after it happened and before its clock hour closed."""
     received = F.col("received_at")
@@ -77,7 +78,7 @@ class SalesRate(UpsertJob):
         marked = sales.withColumn("counted", _made_its_hour("date_achat").eqNullSafe(True))
         time = F.when(counted, F.col("date_achat")).otherwise(F.col("received_at"))
         hours = (
-            _watermarked(marked, time, LATENESS)
+            watermarked(marked, time, LATENESS)
             .groupBy(F.window("instant", duration_text(HOUR)))
             .agg(
                 F.count_if(counted).alias("sales"),
@@ -130,7 +131,7 @@ class StoreFootfall(UpsertJob):
         # Streaming deduplication has no map-side step. A first pass for each input partition
         # keeps a reading that is sent over and over from flooding one task.
         distinct = (
-            _watermarked(timely, "event_time", HOUR + LATENESS)
+            watermarked(timely, "event_time", HOUR + LATENESS)
             .withColumn("lane", F.spark_partition_id())
             .dropDuplicates(["reading_id", "instant", "lane"])
             .dropDuplicates(["reading_id", "instant"])
@@ -164,7 +165,7 @@ class CustomerVisits(StreamJob):
         timely = having(sales, "client_id", "magasin_id").where(on_time("date_achat"))
         session = F.session_window("instant", duration_text(VISIT_GAP))
         sessions = (
-            _watermarked(timely, "date_achat", LATENESS)
+            watermarked(timely, "date_achat", LATENESS)
             .groupBy("client_id", "magasin_id", session)
             .agg(F.count("*").alias("count"), F.sum("montant_total").alias("sum"))
         )

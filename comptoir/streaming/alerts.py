@@ -1,21 +1,22 @@
 """Alerts that compare each event with its neighbours in event time."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.domain.events import having, sale_lines, usable_readings
 from comptoir.domain.values import SHELF
-from comptoir.functions.times import interval, moment, seconds_between
+from comptoir.functions.times import interval, seconds_between
 from comptoir.operators.combine import union_all
 from comptoir.operators.ordered import look_back
 from comptoir.operators.presence import split_by_presence
 from comptoir.operators.ranking import latest_per_key
+from comptoir.sources.outputs import KeyedTable
 from comptoir.sources.scratch import materialize, new_folder
 from comptoir.sources.tables import read_table, read_tables
 from comptoir.streaming.job import on_time
-from comptoir.streaming.ordered_job import OrderedJob
+from comptoir.streaming.windowed_job import OrderedJob
 
 LOW_STOCK = 10
 TRAVEL_TIME = timedelta(minutes=10)
@@ -23,53 +24,59 @@ WATCH_TIME = timedelta(hours=6)
 
 
 class LowStockAlerts(OrderedJob):
-    """One alert each time a shelf falls below ``LOW_STOCK``, or is first seen below it."""
+    """One alert each time a shelf falls below ``LOW_STOCK``, or is first seen below it.
 
-    EVENT_SCHEMA = "reading_id bigint, magasin_id bigint, produit_id bigint, niveau_stock int"
-    RESULT_SCHEMA = """
-        reading_id bigint, magasin_id bigint, produit_id bigint, event_time timestamp_ntz,
-        niveau_stock int, previous_level int"""
-    FEEDS = ("stock",)
+    The reading before may be of any age, so the job also keeps the table ``levels``.
+    """
 
-    def events(self, readings: DataFrame) -> list[DataFrame]:
-        return [usable_readings(readings).where(on_time("event_time"))]
+    LEVEL_SCHEMA = """
+        reading_id bigint, magasin_id bigint, produit_id bigint, event_time timestamp_ntz,
+        niveau_stock int"""
+    RESULT_SCHEMA = f"{LEVEL_SCHEMA}, previous_level int"
+    STEP = timedelta(minutes=1)
 
-    def merge(self, events: DataFrame) -> DataFrame:
-        return latest_per_key(events, [*SHELF, "event_time"], ["reading_id"])
+    @property
+    def levels(self) -> KeyedTable:
+        """Each shelf's last settled reading. A batch writes only the shelves that it changes."""
+        return KeyedTable(self.spark, f"{self.folder}/levels", self.LEVEL_SCHEMA, SHELF)
 
-    def results(self, events: DataFrame) -> DataFrame:
-        levels = look_back(events, SHELF, ["event_time"], latest={"previous_level": "niveau_stock"})
+    def events(self, readings: DataFrame) -> list[DataFrame]:
+        return [usable_readings(readings).where(on_time("event_time")).select(self.levels.columns)]
+
+    def write_results(self, events: DataFrame, version: int) -> None:
+        readings = latest_per_key(events, [*SHELF, "event_time"], ["reading_id"])
+        before = self.levels.read(as_of=version - 1).join(events, list(SHELF), "left_semi")
+        timeline = materialize(union_all([readings, before]))
+        levels = look_back(
+            timeline, SHELF, ["event_time"], latest={"previous_level": "niveau_stock"}
+        )
         was_low = (F.col("previous_level") < LOW_STOCK).eqNullSafe(True)
-        return levels.where((F.col("niveau_stock") < LOW_STOCK) & ~was_low)
-
-    def context(self, settled: DataFrame, horizon: datetime) -> DataFrame:
-        return latest_per_key(settled, SHELF, ["event_time"])
+        alerts = levels.where(F.col("due") & (F.col("niveau_stock") < LOW_STOCK) & ~was_low)
+        self.table.commit(alerts, version)
+        self.levels.commit(latest_per_key(timeline, SHELF, ["event_time"]), version)
 
 
 class CardSharingAlerts(OrderedJob):
     """One alert per sale that follows the card's sale in another store within ``TRAVEL_TIME``."""
 
-    EVENT_SCHEMA = "sale_id bigint, client_id bigint, magasin_id bigint"
     RESULT_SCHEMA = """
         sale_id bigint, client_id bigint, magasin_id bigint, previous_sale_id bigint,
         previous_magasin_id bigint, gap_seconds double"""
-    FEEDS = ("sales",)
+    STEP = LOOK_BACK = TRAVEL_TIME
 
     def events(self, sales: DataFrame) -> list[DataFrame]:
         timely = having(sales, "client_id", "magasin_id").where(on_time("date_achat"))
-        return [timely.withColumnRenamed("date_achat", "event_time")]
+        return [timely.selectExpr("sale_id", "client_id", "magasin_id", "date_achat AS event_time")]
 
-    def results(self, events: DataFrame) -> DataFrame:
+    def write_results(self, events: DataFrame, version: int) -> None:
         previous = {f"previous_{name}": name for name in ("sale_id", "magasin_id", "event_time")}
-        return (
+        alerts = (
             look_back(events, ["client_id"], ["event_time", "sale_id"], latest=previous)
-            .where(F.col("magasin_id") != F.col("previous_magasin_id"))
+            .where(F.col("due") & (F.col("magasin_id") != F.col("previous_magasin_id")))
             .withColumn("gap_seconds", seconds_between("previous_event_time", "event_time"))
             .where(F.col("gap_seconds") <= TRAVEL_TIME.total_seconds())
         )
-
-    def context(self, settled: DataFrame, horizon: datetime) -> DataFrame:
-        return settled.where(F.col("event_time") + interval(TRAVEL_TIME) >= moment(horizon))
+        self.table.commit(alerts, version)
 
 
 class SalesAfterStockout(OrderedJob):
@@ -77,35 +84,36 @@ class SalesAfterStockout(OrderedJob):
 
     A join of the two streams would pair every such reading with every line it matches. Instead the
     shelf's running totals are read off at the start and at the end of the watch, and subtracted.
+    While one feed is silent, the other's events wait in the state store and none is dropped.
     """
 
-    EVENT_SCHEMA = """
-        event_id bigint, magasin_id bigint, produit_id bigint, niveau_stock int, quantite int"""
     RESULT_SCHEMA = """
         reading_id bigint, magasin_id bigint, produit_id bigint, event_time timestamp_ntz,
         sales bigint, units bigint"""
-    FEEDS = ("stock", "sales")
-    LOOK_AHEAD = WATCH_TIME
+    STEP = LOOK_AHEAD = WATCH_TIME
 
     def events(self, readings: DataFrame, sales: DataFrame) -> list[DataFrame]:
-        # Readings of stocked shelves give no result, but they move the stock feed's clock on.
         levels = having(readings, *SHELF).where(on_time("event_time"))
         lines = sale_lines(sales.where(on_time("date_achat")), "produit_id", "quantite")
         sold = having(lines, *SHELF).where(F.col("quantite") > 0)
+        sold = sold.withColumnRenamed("date_achat", "event_time")
         return [
-            levels.withColumnRenamed("reading_id", "event_id"),
-            sold.withColumnsRenamed({"sale_id": "event_id", "date_achat": "event_time"}),
+            levels.selectExpr("reading_id AS event_id", *SHELF, "event_time", "niveau_stock"),
+            sold.selectExpr("sale_id AS event_id", *SHELF, "event_time", "line_no", "quantite"),
         ]
 
-    def results(self, events: DataFrame) -> DataFrame:
+    def matters(self) -> Column:
+        return F.col("quantite").isNotNull() | (F.col("niveau_stock") == 0)
+
+    def write_results(self, events: DataFrame, version: int) -> None:
         time, sign = F.col("event_time"), F.col("sign")
         ends = F.array(
             F.struct(time.alias("at"), F.lit(-1).alias("sign")),
             F.struct((time + interval(WATCH_TIME)).alias("at"), F.lit(1).alias("sign")),
         )
         event = ("event_id", *SHELF, "event_time")
-        empty = events.where(F.col("niveau_stock") == 0)
-        probes = empty.select(*event).distinct().select("*", F.inline(ends))
+        empty = events.where(F.col("due") & (F.col("niveau_stock") == 0))
+        probes = empty.select(*event, F.inline(ends))
         lines, _ = split_by_presence(having(events, "quantite"), empty, SHELF)
         sold = lines.groupBy(*event).agg(F.sum("quantite").alias("quantite")).withColumn("at", time)
         # A sale has no sign, so it sorts before the probes of the same instant.
@@ -116,11 +124,8 @@ class SalesAfterStockout(OrderedJob):
             totals={"sales": sign.isNull().cast("int"), "units": "quantite"},
         )
         reading = (F.col("event_id").alias("reading_id"), *SHELF, "event_time")
-        return (
-            having(running, "sign")
-            .groupBy(*reading)
-            .agg(*(F.sum(sign * F.col(name)).alias(name) for name in ("sales", "units")))
-        )
+        totals = (F.sum(sign * F.col(name)).alias(name) for name in ("sales", "units"))
+        self.table.commit(having(running, "sign").groupBy(*reading).agg(*totals), version)
 
 
 def stream_low_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,14 @@ from comptoir.domain.messages import SALES
 from comptoir.functions.amounts import sum_count
 from comptoir.functions.times import day_of
 from comptoir.operators.combine import union_tagged
-from comptoir.sources.bus import Bus, first_deliveries, scratch_bus
+from comptoir.sources.bus import IDENTITY, MESSAGE_SCHEMA, Bus, first_deliveries, scratch_bus
 from comptoir.sources.outputs import EventTable
 from comptoir.sources.scratch import new_folder
 from comptoir.sources.tables import SCHEMAS, stream_table
 from comptoir.streaming.job import StreamJob
 
+SALE_PRODUCER = "vente"
+
 # A topic with such a name gives it to its folder. Any other topic's folder is named by a digest.
 FOLDER_SAFE = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,199}\z"
 
@@ -24,16 +26,20 @@ class Archive(StreamJob):
     @property
     def table(self) -> EventTable:
         """The archived messages."""
-        schema = f"{SCHEMAS['bus_message']}, topic_folder string, arrival_date date"
+        schema = f"{MESSAGE_SCHEMA}, topic_folder string, arrival_date date"
         partitions = ["topic_folder", "arrival_date"]
-        return EventTable(self.spark, f"{self.folder}/messages", schema, "message_id", partitions)
+        return EventTable(self.spark, f"{self.folder}/messages", schema, IDENTITY, partitions)
 
     def start(self, messages: DataFrame) -> StreamingQuery:
         topic = F.col("topic")
         folder = F.when(topic.rlike(FOLDER_SAFE), topic).otherwise(F.sha2(topic, 256))
         day = day_of("received_at")
         filed = messages.withColumns({"topic_folder": folder, "arrival_date": day})
-        return self._start(filed, lambda batch, _: self.table.append(first_deliveries(batch)))
+        return self._start(filed, self._file)
+
+    def _file(self, messages: DataFrame, batch_id: int) -> None:
+        # A resent message has a new time of arrival, so messages are filed within the day by id.
+        self.table.append(first_deliveries(messages))
 
     def read(self) -> DataFrame:
         """What each folder of the archive holds."""
@@ -57,20 +63,21 @@ class FanOut(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, bus: Bus, **options):
         super().__init__(spark, folder, **options)
         schema = f"{SCHEMAS['vente']}, arrival_date date"
-        self.table = EventTable(spark, f"{folder}/sales", schema, "sale_id", ["arrival_date"])
+        self.table = EventTable(spark, f"{folder}/sales", schema, ["sale_id"], ["arrival_date"])
         self.bus = bus
 
     def start(self, sales: DataFrame) -> StreamingQuery:
         return self._start(sales, self._deliver)
 
     def _deliver(self, sales: DataFrame, batch_id: int) -> None:
-        self.table.append(sales.withColumn("arrival_date", day_of("received_at")))
-        self.bus.publish(SALES.encode(sales, "sale_id"))
+        self.table.append(sales.withColumn("arrival_date", day_of("received_at")), "received_at")
+        self.bus.publish(SALES.encode(sales, "sale_id", SALE_PRODUCER))
 
     def read(self) -> DataFrame:
         """Each sale as found in the table and in the topic."""
         stored = self.table.read().select("sale_id", F.col("montant_total").alias("table_total"))
-        published = SALES.unpack(self.bus.read(SALES.name)).select(
+        messages = self.bus.read(SALES.name).where(F.col("producer") == SALE_PRODUCER)
+        published = SALES.unpack(messages).select(
             F.col("message_id").alias("sale_id"),
             F.col("msg_key").cast("string"),
             F.col("montant_total").alias("topic_total"),

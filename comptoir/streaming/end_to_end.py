@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comptoir.domain.messages import SALES
 from comptoir.plans.loading.reference import Snapshot
-from comptoir.plans.messages.receipts import publish_receipts
+from comptoir.plans.messages.receipts import TICKET_PRODUCER, sale_messages
 from comptoir.plans.sales.revenue import takings
-from comptoir.sources import files
 from comptoir.sources.bus import Bus, scratch_bus
 from comptoir.sources.database import Database, scratch_database
+from comptoir.sources.outbox import Outbox
 from comptoir.sources.outputs import VersionedTable
 from comptoir.sources.scratch import new_folder
 from comptoir.sources.tables import SCHEMAS, read_reference_tables, read_tables
@@ -20,9 +20,9 @@ def run_chain(
 ) -> DataFrame:
     """Run the four steps in order, each only after the one before has succeeded.
 
-    Run again after a stop, the chain skips the steps that were completed. An interrupted publish
-    is repeated, and the consumer drops the tickets that it has already landed. Each run adds a
-    version to the table ``<folder>/takings`` and returns it.
+    Run again, the chain skips a completed load and publishes only the tickets that are new. An
+    interrupted publish is repeated, and the consumer drops the tickets that it has already landed.
+    Each run adds a version to the table ``<folder>/takings`` and returns it.
     """
     tables = read_reference_tables(spark, data_dir)
     loaded = all(
@@ -32,11 +32,10 @@ def run_chain(
     if not loaded:
         database.load(tables)
 
-    published = f"{folder}/_published"
-    if not files.exists(spark, published):
-        receipts = read_tables(spark, data_dir, "ticket", "ticket_ligne")
-        publish_receipts(*receipts, Snapshot.scan(database), bus)
-        files.make_folder(spark, published)
+    outbox = Outbox(spark, f"{folder}/outbox", bus)
+    tickets, lines = read_tables(spark, data_dir, "ticket", "ticket_ligne")
+    new_tickets = outbox.unsent(tickets, "ticket_id", TICKET_PRODUCER)
+    outbox.send(sale_messages(new_tickets, lines, Snapshot.scan(database)))
 
     consumer = Ingest(spark, folder, [Route(SALES, "sales", rules={})])
     consumer.start(bus.stream(SALES.name)).awaitTermination()

@@ -9,19 +9,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from comptoir.domain.events import as_sensor_readings
 from comptoir.domain.messages import FOOTFALL, SALES, STOCK, JsonTopic
-from comptoir.domain.rules import footfall_rules, sale_rules, stock_rules
+from comptoir.domain.rules import Limits, footfall_rules, sale_rules, stock_rules
 from comptoir.functions.times import day_of
 from comptoir.operators.combine import union_all
 from comptoir.operators.rules import Rules
 from comptoir.operators.skew import lookup
 from comptoir.plans.sales.feed import with_customer_and_store
-from comptoir.sources.bus import first_deliveries
+from comptoir.sources.bus import IDENTITY, first_deliveries
 from comptoir.sources.outputs import EventTable
 from comptoir.sources.quarantine import LANDED, Quarantine, accepted, triage
-from comptoir.sources.scratch import cached, new_folder
+from comptoir.sources.scratch import cached, new_folder, scope
 from comptoir.sources.tables import read_table, read_tables, stream_table
 from comptoir.streaming.job import StreamJob
 
+# Rules under which most refused but readable messages can land.
+WIDER_LIMITS = Limits(
+    payment_modes=(*Limits().payment_modes, "CHEQUE"),
+    repeated_products=True,
+    max_lines=None,
+    max_quantity=None,
+    max_level=255,
+    max_head_count=50,
+)
+
 
 @dataclass(frozen=True)
 class Route:
@@ -34,25 +44,25 @@ class Route:
     added_columns: Sequence[str] = ()
 
 
-def sale_route(customers: DataFrame, stores: DataFrame) -> Route:
+def sale_route(customers: DataFrame, stores: DataFrame, limits: Limits = Limits()) -> Route:
     """Sound sales, with their lines, their customer's town and their store's region."""
     return Route(
         SALES,
         "sales",
-        sale_rules(),
+        sale_rules(limits),
         lambda sales: with_customer_and_store(sales, customers, stores, sale_id="message_id"),
         ["client_ville string", "region string"],
     )
 
 
-def sensor_routes(cameras: DataFrame) -> list[Route]:
+def sensor_routes(cameras: DataFrame, limits: Limits = Limits()) -> list[Route]:
     """Sound stock readings, and sound head counts with their camera's store."""
     return [
-        Route(STOCK, "stock", STOCK.tag_rule() | stock_rules()),
+        Route(STOCK, "stock", STOCK.tag_rule() | stock_rules(limits)),
         Route(
             FOOTFALL,
             "footfall",
-            FOOTFALL.tag_rule() | footfall_rules(),
+            FOOTFALL.tag_rule() | footfall_rules(limits),
             lambda counts: lookup(counts, cameras, "camera_id", spread_by="message_id"),
             ["magasin_id bigint"],
         ),
@@ -62,7 +72,7 @@ def sensor_routes(cameras: DataFrame) -> list[Route]:
 class Ingest(StreamJob):
     """Decode and check messages, land the sound ones and quarantine the rest.
 
-    Tables are partitioned by the date of the event, which all deliveries of a message share, so a
+    Tables are partitioned by the time of the event, which all deliveries of a message share, so a
     redelivery or a repeated batch finds its row already there. The job holds no state.
     """
 
@@ -74,25 +84,39 @@ class Ingest(StreamJob):
 
     def _table(self, route: Route) -> EventTable:
         columns = [
-            "message_id bigint, topic string, received_at timestamp_ntz",
+            "producer string, message_id bigint, topic string, received_at timestamp_ntz",
             route.topic.row_schema.toDDL(),
             *route.added_columns,
             "event_date date",
         ]
         path = f"{self.folder}/{route.table}"
-        return EventTable(self.spark, path, ", ".join(columns), "message_id", ["event_date"])
+        return EventTable(self.spark, path, ", ".join(columns), IDENTITY, ["event_date"])
 
     def start(self, messages: DataFrame) -> StreamingQuery:
-        return self._start(messages, self._land)
+        return self._start(messages, self._take)
 
-    def _land(self, messages: DataFrame, batch_id: int) -> None:
+    def _take(self, messages: DataFrame, batch_id: int) -> None:
         for route in self.routes:
             decoded = route.topic.decode(first_deliveries(messages))
             with cached(triage(decoded, route.rules)) as triaged:
-                self.quarantine.add(triaged)
-                events = route.enrich(accepted(triaged))
-                dated = events.withColumn("event_date", day_of(route.topic.time_column))
-                self.tables[route.table].append(dated)
+                self.quarantine.add(triaged, route.topic.time_column)
+                self._land(route, triaged)
+
+    def _land(self, route: Route, triaged: DataFrame) -> None:
+        events, time = route.enrich(accepted(triaged)), route.topic.time_column
+        self.tables[route.table].append(events.withColumn("event_date", day_of(time)), time)
+
+    def replay_quarantine(self) -> None:
+        """Check the stored refusals again, by this job's rules, and land those that now pass.
+
+        A message leaves the quarantine only after it has landed, and a table takes no message
+        twice, so a replay can be interrupted and repeated. Do not run it beside the stream.
+        """
+        for route in self.routes:
+            refused = self.quarantine.read().drop("status", "reason")
+            with scope(), cached(triage(route.topic.decode(refused), route.rules)) as triaged:
+                self._land(route, triaged)
+                self.quarantine.review(triaged)
 
     def read(self) -> DataFrame:
         """Every message with its ``status``: as landed, or as held in the quarantine."""
@@ -134,3 +158,33 @@ def stream_ingest_sensor_events(spark: SparkSession, data_dir: str) -> DataFrame
         "reading_value",
         "event_time",
     )
+
+
+def _plain_routes(limits: Limits) -> list[Route]:
+    return [
+        Route(SALES, "sales", sale_rules(limits)),
+        Route(STOCK, "stock", STOCK.tag_rule() | stock_rules(limits)),
+        Route(FOOTFALL, "footfall", FOOTFALL.tag_rule() | footfall_rules(limits)),
+    ]
+
+
+def quarantine_replay(
+    spark: SparkSession, data_dir: str, limits: Limits = WIDER_LIMITS, replays: int = 2
+) -> DataFrame:
+    """Ingest the JSON topics, replay the quarantine under wider rules and follow each refusal."""
+    folder, messages = new_folder(spark, "replay"), stream_table(spark, data_dir, "bus_message")
+    Ingest(spark, folder, _plain_routes(Limits())).start(messages).awaitTermination()
+    job = Ingest(spark, folder, _plain_routes(limits))
+    for _ in range(replays):
+        job.replay_quarantine()
+
+    key = [*IDENTITY, "topic"]
+    landed = union_all(as_sensor_readings(table.read()) for table in job.tables.values())
+    copies = landed.groupBy(key).agg(
+        F.count("*").alias("landed_copies"),
+        F.max(F.coalesce("date_achat", "event_time")).alias("event_time"),
+        *(F.max(name).alias(name) for name in ("montant_total", "reading_value")),
+    )
+    status = F.when(F.col("status") == LANDED, "recovered").otherwise(F.col("status"))
+    refusals = job.quarantine.history().select(*key, status.alias("status"))
+    return refusals.join(copies, key, "left").fillna(0, "landed_copies").drop("producer")

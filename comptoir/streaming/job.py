@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from comptoir.functions.times import interval
+from comptoir.functions.times import duration_text, interval, to_instant
 from comptoir.session import runs_in_one_process
-from comptoir.sources import files
+from comptoir.sources import files, scratch
 from comptoir.sources.outputs import VersionedTable
 from comptoir.sources.replay import replay
 
@@ -42,6 +42,12 @@ def on_time(event_time: str) -> Column:
     return F.col("received_at").between(time, time + interval(LATENESS))
 
 
+def watermarked(events: DataFrame, time: Column | str, delay: timedelta = LATENESS) -> DataFrame:
+    """Add the event time as ``instant``. An extra second admits events exactly ``delay`` late."""
+    stamped = events.withColumn("instant", to_instant(time))
+    return stamped.withWatermark("instant", duration_text(delay + timedelta(seconds=1)))
+
+
 def commit_batch(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
     """Write a batch of a stateful query once, as the table version of the same number."""
     if not table.commit(rows, batch_id):
@@ -123,7 +129,9 @@ class StreamJob(ABC):
         for name, value in unset.items():
             conf.set(name, value)
         try:
-            writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write)
+            writer = stream.writeStream.outputMode(mode).trigger(**trigger)
+            # Whatever scratch space a batch takes is freed when the batch ends.
+            writer = writer.foreachBatch(scratch.scope()(write))
             return writer.option("checkpointLocation", self.checkpoint).start()
         finally:
             # The query has taken its own copy of the settings.

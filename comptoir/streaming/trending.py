@@ -6,52 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.domain.events import having, sale_lines
-from comptoir.functions.times import duration_text, from_instant, period_number, to_instant
+from comptoir.functions.times import duration_text, from_instant
 from comptoir.operators.ranking import top_per_key
 from comptoir.sources.scratch import new_folder
 from comptoir.sources.tables import read_table
-from comptoir.streaming.job import on_time
-from comptoir.streaming.ordered_job import OrderedJob
+from comptoir.streaming.job import on_time, watermarked
+from comptoir.streaming.windowed_job import WindowedJob
 
 WINDOW = timedelta(hours=24)
 REFRESH = timedelta(hours=6)
 RANKED_PRODUCTS = 10
 
 
-class TrendingProducts(OrderedJob):
-    """The products with most units in each sliding window, written when the window closes.
+class TrendingProducts(WindowedJob):
+    """The products with most units in each sliding window, ranked when the window closes."""
 
-    Lines are summed per product and refresh period before they are dealt to their windows, and
-    only the sums of the open windows are carried.
-    """
-
-    EVENT_SCHEMA = "produit_id bigint, period bigint, units bigint"
     RESULT_SCHEMA = "window_start timestamp_ntz, rank_no int, produit_id bigint, units bigint"
-    FEEDS = ("sales",)
-    LOOK_AHEAD = WINDOW
-
-    def events(self, sales: DataFrame) -> list[DataFrame]:
-        timely = sales.where(on_time("date_achat"))
-        dated = timely.withColumn("period", period_number("date_achat", REFRESH))
-        lines = having(sale_lines(dated, "produit_id", "quantite"), "produit_id")
-        names = {"date_achat": "event_time", "quantite": "units"}
-        return [lines.where(F.col("quantite") > 0).withColumnsRenamed(names)]
-
-    def merge(self, events: DataFrame) -> DataFrame:
-        return events.groupBy("produit_id", "period", "feed").agg(
-            F.sum("units").alias("units"), F.max("event_time").alias("event_time")
-        )
-
-    def results(self, events: DataFrame) -> DataFrame:
+
+    def windows(self, sales: DataFrame) -> DataFrame:
+        timely = watermarked(sales.where(on_time("date_achat")), "date_achat")
+        lines = having(sale_lines(timely, "produit_id", "quantite"), "produit_id")
         window = F.window("instant", duration_text(WINDOW), duration_text(REFRESH))
-        units = (
-            events.withColumn("instant", to_instant("event_time"))
-            .groupBy(window["start"].alias("start"), "produit_id")
-            .agg(F.sum("units").alias("units"))
-        )
-        ranked = top_per_key(units, ["start"], [F.desc("units"), "produit_id"], RANKED_PRODUCTS)
-        start = from_instant("start")
-        return ranked.withColumns({"window_start": start, "event_time": start})
+        sold = lines.where(F.col("quantite") > 0).groupBy(window, "produit_id")
+        return sold.agg(F.sum("quantite").alias("sum"))
+
+    def write_closed(self, windows: DataFrame, version: int) -> None:
+        start = from_instant("window.start").alias("window_start")
+        units = windows.select(start, "produit_id", F.col("sum").alias("units"))
+        order = [F.desc("units"), "produit_id"]
+        self.table.commit(top_per_key(units, ["window_start"], order, RANKED_PRODUCTS), version)
 
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -26,7 +26,7 @@ def test_a_folder_bus_routes_by_topic_and_identifies_every_message(spark, tmp_pa
     assert bus.read("sales").collect() == []
     for _ in range(2):
         assert bus.publish(frame(spark, "bus_message", MESSAGES)) == 3
-    assert rows_of(bus.read("sales"), *ENVELOPE) == [(1, "sales", b"7", b"\xff")] * 2
+    assert rows_of(bus.read("sales"), *ENVELOPE) == [("", 1, "sales", b"7", b"\xff")] * 2
     distinct = rows_of(first_deliveries(bus.read("sales", "stock")), "topic", "msg_value")
     assert distinct == [("sales", b"\xff"), ("stock", None), *[("stock", b"no id")] * 2]
 
@@ -37,15 +37,31 @@ def test_envelopes_survive_the_mapping_to_kafka_records_and_back(spark):
         "offset": F.lit(5),
         "timestamp": F.lit(datetime(2024, 3, 31, 2, 30, tzinfo=UTC)),
     }
-    records = to_kafka_records(frame(spark, "bus_message", MESSAGES)).withColumns(position)
+    envelopes = frame(spark, "bus_message", MESSAGES).withColumn("producer", F.lit("till"))
+    records = to_kafka_records(envelopes).withColumns(position)
     received = datetime(2024, 3, 31, 2, 30)
     assert rows_of(from_kafka_records(records)) == [
-        (-1 - (2 << 47) - 5, "stock", None, b"no id", received),
-        (1, "sales", b"7", b"\xff", received),
-        (1, "stock", None, None, received),
+        ("till", -1 - (2 << 47) - 5, "stock", None, b"no id", received),
+        ("till", 1, "sales", b"7", b"\xff", received),
+        ("till", 1, "stock", None, None, received),
     ]
 
 
 def test_the_address_chooses_the_bus(spark):
     assert open_bus(spark, "kafka://a:9092,b:9092") == KafkaBus(spark, "a:9092,b:9092")
     assert open_bus(spark, "hdfs:///bus") == FolderBus(spark, "hdfs:///bus")
+
+
+def test_kafka_gets_the_timeout_the_topics_and_the_callers_options(spark):
+    secure = {"kafka.security.protocol": "SSL"}
+    bus = open_bus(spark, "kafka://a:9092", secure, timedelta(seconds=4))
+    assert bus.writer_options() == secure | {
+        "kafka.bootstrap.servers": "a:9092",
+        "kafka.acks": "all",
+        "kafka.delivery.timeout.ms": "4000",
+        "kafka.request.timeout.ms": "2000",
+    }
+    assert KafkaBus(spark, "a:9092").writer_options()["kafka.delivery.timeout.ms"] == "10000"
+    assert (secure | {"subscribe": "x,y"}).items() < bus.reader_options("x", "y").items()
+    everything = {"subscribePattern": ".+", "includeHeaders": "true"}
+    assert everything.items() < bus.reader_options().items()

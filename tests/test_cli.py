@@ -2,7 +2,9 @@ import pytest
 
 from comptoir.cli import COMMANDS, main
 from comptoir.plans.sales import store_revenue
+from comptoir.sources.bus import FolderBus
 from comptoir.sources.database import scratch_database
+from tests.builders import frame, message
 from tests.compare import assert_matches_sql
 
 
@@ -30,6 +32,8 @@ def test_the_load_exits_with_0_and_a_failed_load_with_1(spark, comptoir):
         assert comptoir("load-reference", "--database", database.url) == 1
         assert database.count("magasin") == stores > 0
         assert comptoir("publish-sales", "--snapshot-from", database.url) == 0
+        assert comptoir("export", "--database", database.url, "--jdbc-class", "no.Such") == 1
+        assert comptoir("export", "--database", database.url, "--connections", "2") == 0
     assert comptoir("load-reference", "--database", "jdbc:nowhere:retail") == 1
 
 
@@ -51,6 +55,25 @@ def test_every_message_is_landed_or_quarantined_once(spark, comptoir, tmp_path):
     assert count(spark, tmp_path / "ingest-sales/sales") == landed
 
 
+def test_two_producers_on_one_topic_lose_no_sale_and_a_stray_topic_is_archived(
+    spark, comptoir, tmp_path
+):
+    FolderBus(spark, str(tmp_path / "bus")).publish(
+        frame(spark, "bus_message", [message(1, "stray", "?")])
+    )
+    for command in ("publish-sales", "fan-out", "ingest-sales", "archive"):
+        assert comptoir(command) == 0
+    published = count(spark, tmp_path / "bus/topic=transactions")
+    assert count(spark, tmp_path / "archive/messages") == published + 1
+
+    assert comptoir("replay-archive", "--archive", str(tmp_path / "archive")) == 0
+    assert comptoir("ingest-sales") == 0
+    landed = count(spark, tmp_path / "ingest-sales/sales")
+    assert landed + count(spark, tmp_path / "ingest-sales/quarantine") == published
+    assert comptoir("ingest-sales", "--replay", "--limits", '{"max_quantity": null}') == 0
+    assert count(spark, tmp_path / "ingest-sales/sales") > landed
+
+
 @pytest.mark.parametrize(
     ("command", "table"),
     [
@@ -60,6 +83,8 @@ def test_every_message_is_landed_or_quarantined_once(spark, comptoir, tmp_path):
         ("monitor store-footfall", "results"),
         ("monitor sales-rate --backfill", "results"),
         ("fan-out", "sales"),
+        ("publish-new --ack-timeout 5", "withheld"),
+        ("erase-lapsed --signed-up-before 2024-01-01 --absent-since 2024-03-25", "erased"),
     ],
 )
 def test_a_command_fills_its_table(spark, comptoir, tmp_path, command, table):

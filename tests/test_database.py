@@ -1,4 +1,6 @@
-from datetime import date
+from collections import Counter
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -7,10 +9,11 @@ from pyspark.sql import functions as F
 
 from comptoir.domain.events import in_stock
 from comptoir.plans.loading.contacts import CONTACT_TABLE, deliver_contacts, delivered_contacts
-from comptoir.plans.loading.reference import load_checked
+from comptoir.plans.loading.export import export_tables, profile_columns
+from comptoir.plans.loading.reference import generated_ids, load_checked
 from comptoir.sources.bus import FolderBus, PublishError
 from comptoir.sources.database import FolderDatabase, JdbcDatabase, scratch_database
-from comptoir.sources.tables import SCHEMAS, read_reference_tables, read_table
+from comptoir.sources.tables import SCHEMAS, from_rows, read_reference_tables, read_table
 from tests.builders import frame
 from tests.compare import plan_of, rows_of
 
@@ -84,7 +87,8 @@ def test_a_scan_is_whole_however_it_is_divided_and_pushes_filters_down(spark, de
     products = read_table(spark, rough_dir, "produit")
     derby.load({"produit": products})
     for connections in (1, 3):
-        scan = JdbcDatabase(spark, derby.url, {}, connections).read("produit", SCHEMAS["produit"])
+        database = JdbcDatabase(spark, derby.url, {}, connections, rows_per_connection=1)
+        scan = database.read("produit", SCHEMAS["produit"])
         assert scan.rdd.getNumPartitions() == connections
         assert rows_of(scan) == rows_of(products)
     plan = plan_of(in_stock(scan))
@@ -101,3 +105,73 @@ def test_rejected_rows_are_kept_with_their_broken_rules(spark, rough_dir, tmp_pa
         (0, "store", '{"camera_id":0,"magasin_id":999}'),
         (4, "store", '{"camera_id":4}'),
     ]
+
+
+def test_connections_share_a_table_evenly_despite_outliers_nulls_and_a_hot_id(spark, derby):
+    ids = [*range(300), *[None] * 300, *[7] * 300, -(2**63), 2**63 - 1]
+    rows = [("x" * (n % 50), n, client_id) for n, client_id in enumerate(ids)]
+    derby.load({"wide": from_rows(spark, rows, "name string, n int, id long")})
+    derby.load({"texts": from_rows(spark, [row[:1] for row in rows], "name string")})
+    settings = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    database = JdbcDatabase(spark, derby.url, settings, connections=6, rows_per_connection=1)
+    for scan in database.read("wide"), database.read("wide", None, "id"), database.read("texts"):
+        assert Counter(map(tuple, scan.collect())) == Counter(r[: len(scan.columns)] for r in rows)
+        assert max(n for _, n in scan.groupBy(F.spark_partition_id()).count().collect()) < 260
+    with pytest.raises(ValueError, match="no integer column"):
+        database.read("wide", partition_by="name")
+
+
+def test_a_table_with_an_identity_column_takes_an_insert_after_a_load(spark, derby):
+    derby.execute(
+        'CREATE TABLE "t" ("id" BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY, "n" INT)'
+    )
+    derby.load({"t": spark.range(1, 4)})
+    derby.execute('INSERT INTO "t" ("n") VALUES (9)')
+    assert rows_of(derby.read("t"))[-1] == (4, 9)
+
+
+def test_generated_ids_link_each_camera_to_its_store(spark, database, rough_dir):
+    tables = read_reference_tables(spark, rough_dir)
+    database.load_generating_ids(tables)
+    rows = generated_ids(database).collect()
+    for name, source in tables.items():
+        own = [row for row in rows if row.table_name == name]
+        assert sorted((row.source_id,) for row in own) == rows_of(source, f"{name}_id")
+        assert len({row.new_id for row in own} - {None}) == len(own)
+    unchanged = database.read("client").select("source_id", *tables["client"].columns[1:])
+    assert rows_of(unchanged) == rows_of(tables["client"])
+
+    stores = {
+        row.source_id: (row.new_id, row.source_id) for row in rows if row.table_name == "magasin"
+    }
+    cameras = {row.source_id: row[-2:] for row in rows if row.table_name == "camera"}
+    assert cameras == {n: stores.get(store, (None, None)) for n, store in rows_of(tables["camera"])}
+    if isinstance(database, JdbcDatabase):
+        database.execute('INSERT INTO "camera" ("magasin_id") VALUES (1)')
+        assert database.read("camera").select("camera_id").distinct().count() == len(cameras) + 1
+
+
+def test_an_export_copies_and_profiles_tables_that_it_was_not_told_about(spark, database, tmp_path):
+    schema = "Name string, born date, seen timestamp_ntz, price decimal(12,2), n int"
+    rows = [("é", date(1999, 1, 2), datetime(2024, 1, 2, 3, 4, 5), Decimal("9.50"), 10)] * 2
+    rows += [("", None, datetime(2024, 1, 2, 3, 4, 5, 600), Decimal("10.00"), 9), (None,) * 5]
+    people = from_rows(spark, rows, schema)
+    database.load({"People": people, "none": spark.range(0)})
+    copies = export_tables(database, str(tmp_path / "copy"))
+    assert rows_of(copies["People"]) == rows_of(people)
+    assert rows_of(profile_columns(copies)) == [
+        ("none", "id", "integer", 0, 0, 0, None, None),
+        ("people", "born", "date", 4, 2, 1, "1999-01-02", "1999-01-02"),
+        ("people", "n", "integer", 4, 1, 2, "9", "10"),
+        ("people", "name", "text", 4, 1, 2, "", "é"),
+        ("people", "price", "decimal", 4, 1, 2, "9.50", "10.00"),
+        (
+            "people",
+            "seen",
+            "timestamp",
+            4,
+            1,
+            2,
+            *(f"2024-01-02T03:04:05.000{n}00" for n in (0, 6)),
+        ),
+    ]

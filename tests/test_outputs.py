@@ -5,9 +5,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from comptoir.sources import files, outputs
 from comptoir.sources.outputs import EventTable, KeyedTable, VersionedTable
-from comptoir.sources.scratch import materialize, new_folder
+from comptoir.sources.scratch import materialize, new_folder, scope
 from comptoir.sources.tables import from_rows
+from tests.builders import at
 from tests.compare import rows_of
 
 SCHEMA = "id bigint, value string"
@@ -36,13 +38,40 @@ def test_a_keyed_table_reads_the_same_through_its_snapshots(spark, tmp_path):
 
 
 def test_an_event_table_completes_a_partial_append(spark, tmp_path):
-    table = EventTable(spark, str(tmp_path / "events"), SCHEMA, "id", ["value"])
+    table = EventTable(spark, str(tmp_path / "events"), SCHEMA, ["id"], ["value"])
     events = [(1, "a"), (2, "a"), (3, "b")]
     for offered in (events[:1], events, [], events):
         table.append(from_rows(spark, offered, SCHEMA))
     assert rows_of(table.read()) == events
 
 
+def test_an_append_opens_only_the_folders_of_its_own_minutes(spark, tmp_path, monkeypatch):
+    schema = f"{SCHEMA}, time timestamp_ntz"
+    table = EventTable(spark, str(tmp_path / "events"), schema, ["id"], ["value"])
+    morning, late = [(n, "day", at(9, n)) for n in range(180)], (500, "day", at(20))
+    for batch in (morning, [late], [morning[70], late]):
+        table.append(from_rows(spark, batch, schema), "time")
+    with monkeypatch.context() as patch:
+        patch.setattr(outputs, "MAX_LISTED_PARTITIONS", 0)
+        table.append(from_rows(spark, [late], schema), "time")
+    assert rows_of(table.read()) == [*morning, late]
+
+    # Corrupted on purpose: reading any file of the morning now fails.
+    for hour in ("540-599", "600-659", "660-719"):
+        [path] = tmp_path.glob(f"events/value=day/minutes={hour}/*.parquet")
+        path.write_bytes(b"broken")
+    table.append(from_rows(spark, [late, (501, "day", at(20))], schema), "time")
+    assert spark.read.parquet(f"{table.path}/value=day/minutes=1200-1200").count() == 2
+
+
+def test_a_scope_frees_the_scratch_space_taken_inside_it_and_no_other(spark):
+    outside = new_folder(spark, "test")
+    with pytest.raises(KeyError), scope():
+        inside = new_folder(spark, "test")
+        raise KeyError
+    assert files.exists(spark, outside) and not files.exists(spark, inside)
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())

@@ -1,11 +1,12 @@
 """The plans that keep jobs cheap: narrow scans, pushed filters and few shuffles."""
 
 import re
+from contextlib import contextmanager
 
 import pytest
 
 from comptoir.jobs import JOBS
-from tests.compare import plan_of
+from tests.compare import NO_BROADCAST, plan_of, settings
 
 
 @pytest.mark.parametrize(
@@ -66,3 +67,37 @@ def test_each_task_keeps_only_its_best_rows_before_the_shuffle(spark, tiny_dir,
 
 def test_a_filter_on_decoded_messages_does_not_parse_them_again(spark, tiny_dir):
     assert plan_of(JOBS["message_key_audit"](spark, tiny_dir)).count("from_json") == 1
+
+
+@contextmanager
+def counted_scans(spark, table):
+    """Yields a list that gets one entry for each scan of a table made inside the block."""
+    store, scans = spark._jsparkSession.sharedState().statusStore(), []
+    settle = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
+    spark.range(1).collect()
+    settle()
+    before = store.executionsList().last().executionId()
+    yield scans
+    settle()
+    for number in range(before + 1, store.executionsList().last().executionId() + 1):
+        nodes = store.planGraph(number).allNodes()
+        found = (nodes.apply(place).desc() for place in range(nodes.size()))
+        scans += [text for text in found if text.startswith("FileScan") and f"/{table}." in text]
+
+
+@pytest.mark.parametrize("joins", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize(
+    ("name", "table", "most"),
+    [
+        ("stock_at_sale", "vente", 2),
+        ("product_pair_rules", "vente", 2),
+        ("revenue_cube", "vente", 2),
+        ("customer_summary", "vente", 4),
+        ("decode_events", "bus_message", 1),
+        ("load_reference_tables", "client", 2),
+    ],
+)
+def test_passes_over_the_largest_table(spark, tiny_dir, joins, name, table, most):
+    with settings(spark, joins), counted_scans(spark, table) as scans:
+        JOBS[name](spark, tiny_dir).collect()
+    assert 1 <= len(scans) <= most

@@ -2,12 +2,14 @@
 
 from contextlib import suppress
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from comptoir import streaming
 from comptoir.domain.messages import SALES
+from comptoir.domain.rules import sale_rules
 from comptoir.sources.bus import FolderBus, PublishError
 from comptoir.sources.database import FolderDatabase
 from comptoir.sources.replay import replay
@@ -15,9 +17,10 @@ from comptoir.sources.tables import read_table, read_tables
 from comptoir.streaming import aggregates, alerts, trending
 from comptoir.streaming.delivery import Archive, FanOut
 from comptoir.streaming.end_to_end import run_chain
-from comptoir.streaming.ingest import Ingest, Route, sale_route, sensor_routes
+from comptoir.streaming.ingest import WIDER_LIMITS, Ingest, Route, sale_route, sensor_routes
 from comptoir.streaming.job import STATE_SETTINGS, StreamJob
-from tests.builders import Feed, at, frame, reading, sale
+from comptoir.streaming.ledger import UnbalancedLedger, consolidate
+from tests.builders import Feed, at, frame, reading, sale, write_tables
 from tests.compare import assert_matches_sql, rows_of, settings
 from tests.rough_tables import rough_tables
 
@@ -131,15 +134,15 @@ def test_a_running_job_picks_up_topics_that_begin_after_it(spark, tmp_path):
     assert not [name for name in STATE_SETTINGS if spark.conf.get(name, None)]
 
 
-def test_a_replay_delivers_every_row_once_and_in_order_of_arrival(spark, tmp_path):
-    hours = [99, 0, 30, 1, 100]
+def test_a_replay_delivers_every_row_once_in_even_slices_of_arrival(spark, tmp_path):
+    hours = [99, 0, 30, -200_000, 1, 100, 31, 2]
     sales = frame(spark, "vente", [sale(hour, None, received_at=at(hour)) for hour in hours])
     tables, batches = [sales, frame(spark, "releve_stock", [])], []
     for stream, _ in replay(tables, str(tmp_path / "replay"), slices=4):
         writer = stream.writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
         writer = writer.foreachBatch(lambda batch, _: batches.append(rows_of(batch, "sale_id")))
         writer.trigger(availableNow=True).start().awaitTermination()
-    assert batches == [[(0,), (1,)], [(30,)], [(99,), (100,)]]
+    assert batches == [[(-200_000,), (0,)], [(1,), (2,)], [(30,), (31,)], [(99,), (100,)]]
 
 
 def test_an_interrupted_backfill_resumes_but_only_from_its_checkpoint(
@@ -215,6 +218,75 @@ def test_an_alert_is_written_as_soon_as_no_earlier_reading_can_come(spark, tmp_p
     assert rows_of(raised, "reading_id", "previous_level") == [(3, 40)]
 
 
+def state_rows_written(query):
+    query.awaitTermination()
+    return sum(
+        step.numRowsUpdated for batch in query.recentProgress for step in batch.stateOperators
+    )
+
+
+def test_one_reading_writes_one_shelf_and_leaves_no_scratch_space(spark, tmp_path):
+    feed, job = Feed(spark, tmp_path, "releve_stock"), alerts.LowStockAlerts(
+        spark, f"{tmp_path}/job"
+    )
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    folders = set(scratch.iterdir())
+    shelves = [reading(n, at(1), 50, produit_id=n) for n in range(500)]
+    job.catch_up(feed.add(*shelves, reading(500, at(2), 3)))
+    assert state_rows_written(job.start(feed.add(reading(501, at(3), 40)))) == 1
+    assert rows_of(job.levels.history(job.levels.versions()[-1:]), "reading_id") == [(500,)]
+    assert rows_of(job.read(), "reading_id", "previous_level") == [(500, 50)]
+    assert set(scratch.iterdir()) == folders
+
+
+def test_sales_that_wait_for_a_silent_stock_feed_are_not_written_again(spark, tmp_path):
+    stock, sales = Feed(spark, tmp_path, "releve_stock"), Feed(spark, tmp_path, "vente")
+    job = alerts.SalesAfterStockout(spark, str(tmp_path / "job"))
+    job.catch_up(stock.stream, sales.add(*(sale(n, at(2)) for n in range(100))))
+    assert state_rows_written(job.start(stock.stream, sales.add(sale(100, at(50))))) == 2
+    found = job.catch_up(stock.add(reading(1, at(1), 0), reading(2, at(40), 9)), sales.stream)
+    assert rows_of(found, "reading_id", "sales") == [(1, 100)]
+
+
+def test_an_interrupted_replay_of_the_quarantine_lands_nothing_twice(spark, tmp_path, monkeypatch):
+    sales = [
+        sale(1), sale(2, mode_paiement="CHEQUE"), sale(3, mode_paiement="CHEQUE", client_id=None)
+    ]
+    bus, folder = FolderBus(spark, str(tmp_path / "bus")), str(tmp_path / "job")
+    bus.publish(SALES.encode(frame(spark, "vente", sales), "sale_id"))
+    Ingest(spark, folder, [Route(SALES, "sales", sale_rules())]).catch_up(bus.stream())
+
+    job = Ingest(spark, folder, [Route(SALES, "sales", sale_rules(WIDER_LIMITS))])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(job.quarantine, "review", lambda triaged: 1 / 0)
+        job.replay_quarantine()
+    job.replay_quarantine()
+    expected = [(1, "landed", None), (2, "landed", None), (3, "invalid", "client")]
+    assert rows_of(job.read(), "message_id", "status", "reason") == expected
+
+
+def test_the_ledger_keeps_equal_ids_of_two_producers_and_must_balance(spark, tmp_path):
+    messages = SALES.encode(frame(spark, "vente", [sale(1), sale(2, None)]), "sale_id")
+    places = FolderBus(spark, str(tmp_path / "bus")), str(tmp_path / "ledger")
+    for _ in range(2):
+        held = consolidate(spark, {"north": messages, "south": messages}, *places)
+        statuses = rows_of(held, "message_id", "status")
+        assert statuses == [(1, "landed")] * 2 + [(2, "unreadable")] * 2
+    with pytest.raises(UnbalancedLedger):
+        consolidate(spark, {"north": messages.union(messages)}, *places)
+
+
+def test_a_second_run_of_the_chain_sends_and_counts_only_new_tickets(spark, rough_dir, tmp_path):
+    tables, bus = rough_tables(), FolderBus(spark, str(tmp_path / "bus"))
+    earlier = write_tables(tmp_path / "earlier", **(tables | {"ticket": tables["ticket"][1::2]}))
+    places = (FolderDatabase(spark, str(tmp_path / "database")), bus, str(tmp_path / "chain"))
+    run_chain(spark, earlier, *places)
+    first = bus.read().count()
+    report = run_chain(spark, rough_dir, *places)
+    assert_matches_sql(report, streaming.retail_end_to_end, rough_dir)
+    assert 0 < first < bus.read().count() == sum(row.sales for row in report.collect())
+
+
 def test_the_chain_resumes_after_a_publish_that_was_not_confirmed(
     spark, rough_dir, tmp_path, monkeypatch
 ):
