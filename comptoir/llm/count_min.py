@@ -13,7 +13,7 @@ import pyarrow as pa
 
 from comptoir.llm.arrays import Ragged, mix, offsets_of, run_heads
 
-PART_SCHEMA = "block long, shard long, cells binary"
+PART_SCHEMA = "block int, shard int, cells binary"
 
 
 def _pack(cells: Ragged) -> pa.Array:
@@ -62,9 +62,8 @@ class CountMin:
         shards, places = np.divmod(cells, self.shard_cells)
         heads = np.flatnonzero(run_heads(shards))
         packed = _pack(Ragged(places, np.append(heads, len(cells))))
-        return pa.table(
-            [np.full(len(heads), block), shards[heads], packed], ["block", "shard", "cells"]
-        )
+        columns = [np.full(len(heads), block, np.int32), shards[heads].astype(np.int32), packed]
+        return pa.table(columns, ["block", "shard", "cells"])
 
     def sketch(self, block: int, hashes: np.ndarray) -> pa.Table:
         """The sketch of one partition's items, as one part for each shard that they touch."""
@@ -84,7 +83,8 @@ class CountMin:
     def repeated(self, hashes: np.ndarray, merged_parts: pa.Table) -> np.ndarray:
         """The places of the items whose estimate is two. All that occur twice are among them."""
         cells = _unpack(merged_parts["cells"])
-        bases = np.repeat(merged_parts["shard"].to_numpy() * self.shard_cells, cells.lengths)
+        shards = merged_parts["shard"].to_numpy().astype(np.int64)
+        bases = np.repeat(shards * self.shard_cells, cells.lengths)
         full = np.sort(np.append(cells.values + bases, np.iinfo(np.int64).max))
         places = np.arange(len(hashes))
         for row in range(self.depth):

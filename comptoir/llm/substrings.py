@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from comptoir.llm.arrays import Ragged, excerpts, ranges, run_heads
 from comptoir.llm.count_min import PART_SCHEMA, CountMin
-from comptoir.llm.tasks import Columns, id_and_text, map_batches, ship_package, stored
+from comptoir.llm.tasks import (
+    Columns,
+    dealt_in_turn,
+    even_count,
+    id_and_text,
+    map_batches,
+    ship_package,
+    stored,
+)
 from comptoir.llm.words import SPACES, Words, gram_hashes
 
 # At six bytes a word, about one single window in 600 is estimated to be repeated.
@@ -57,8 +65,8 @@ def suspect_passages(texts: DataFrame, window: int, block_bytes: int) -> DataFra
     """Passages ``(doc_id, start, windows, passage)`` that hold every window which occurs twice."""
     ship_package(texts.sparkSession)
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(text_bytes // block_bytes + 1, texts.sparkSession.sparkContext.defaultParallelism)
-    shards = blocks // SKETCH_DEPTH + 1
+    blocks = even_count(texts.sparkSession, text_bytes // block_bytes + 1)
+    shards = max(blocks // SKETCH_DEPTH, 1)
     sketch = CountMin(SKETCH_DEPTH, shards, CELLS_PER_TEXT_BYTE * text_bytes // shards + 1)
 
     def sketch_block(key: tuple, block: pa.Table) -> pa.Table:
@@ -66,10 +74,11 @@ def suspect_passages(texts: DataFrame, window: int, block_bytes: int) -> DataFra
         return sketch.sketch(key[0].as_py(), hashes.values)
 
     # Both passes read the same shuffle of the texts.
-    by_block = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks)).groupBy("block")
-    parts = by_block.applyInArrow(sketch_block, PART_SCHEMA)
-    merged = parts.groupBy("shard").applyInArrow(lambda shard: sketch.merge(shard), PART_SCHEMA)
-    return by_block.cogroup(merged.groupBy("block")).applyInArrow(
+    numbered = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+    by_block = dealt_in_turn(numbered, "block", blocks)
+    by_shard = dealt_in_turn(by_block.applyInArrow(sketch_block, PART_SCHEMA), "shard", blocks)
+    merged = by_shard.applyInArrow(lambda shard: sketch.merge(shard), PART_SCHEMA)
+    return by_block.cogroup(dealt_in_turn(merged, "block", blocks)).applyInArrow(
         lambda block, answers: _suspect_passages(sketch, window, block, answers), _PASSAGES
     )
 

@@ -11,13 +11,14 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import comptoir
 from comptoir.llm.arrays import Ragged, bounded_slices, offsets_of
+from comptoir.session import shuffle_width
 from comptoir.sources import files
 from comptoir.sources.scratch import materialize, new_folder
 
@@ -70,6 +71,21 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def even_count(spark: SparkSession, needed: int) -> int:
+    """At least so many groups: enough for every core, and equally many for each shuffle task."""
+    count = max(needed, spark.sparkContext.defaultParallelism)
+    return count + -count % min(count, shuffle_width(spark))
+
+
+def dealt_in_turn(rows: DataFrame, column: str, count: int) -> GroupedData:
+    """Group by an ``int`` column that numbers ``count`` groups of like size from zero.
+
+    Hashing a few large groups would give some tasks several times their share.
+    """
+    tasks = min(count, shuffle_width(rows.sparkSession))
+    return rows.repartitionById(tasks, column).groupBy(column)
+
+
 def _row_bytes(column: pa.Array) -> np.ndarray:
     if pa.types.is_struct(column.type):
         return sum(_row_bytes(field) for field in column.flatten())
