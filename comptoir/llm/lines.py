@@ -21,12 +21,19 @@ from pyspark.sql import functions as F
 from comptoir.llm import set_join
 from comptoir.llm.arrays import Ragged, run_heads
 from comptoir.llm.set_join import BITMAP_WORDS, POSTING, Filters
-from comptoir.llm.tasks import Columns, id_and_text, map_batches, stored, sum_over
+from comptoir.llm.tasks import (
+    Columns,
+    dealt_in_turn,
+    even_count,
+    id_and_text,
+    map_batches,
+    stored,
+    sum_over,
+)
 from comptoir.llm.words import WORD, Words
 from comptoir.operators.columns import computed_once
 from comptoir.operators.presence import split_by_presence
 from comptoir.operators.skew import lookup
-from comptoir.session import shuffle_width
 
 # The lists of postings are dealt into buckets of about this size, each searched in one piece.
 BUCKET_POSTINGS = 250_000
@@ -75,7 +82,7 @@ def _post(filters: Filters, buckets: int, batch: pa.RecordBatch) -> Columns:
     order = np.argsort(bucket, kind="stable")
     heads = np.flatnonzero(run_heads(bucket[order]))
     packed = Ragged(postings.take(order), np.append(heads, len(order)))
-    return bucket[order[heads]].astype(np.int64), packed.to_bytes()
+    return bucket[order[heads]].astype(np.int32), packed.to_bytes()
 
 
 def _search(filters: Filters, bucket: pa.Table) -> pa.Table:
@@ -140,10 +147,11 @@ def _kept_lines(texts: DataFrame, filters: Filters) -> DataFrame:
     distinct = stored(described.groupBy("digest").agg(first).select("first.*"))
 
     postings = counts.sum(dtype=np.float64) * float(1 - filters.threshold) + distinct.count()
-    buckets = max(int(postings / BUCKET_POSTINGS), shuffle_width(spark))
+    buckets = even_count(spark, int(postings / BUCKET_POSTINGS))
     post = partial(_post, filters, buckets)
-    posted = map_batches(distinct, post, "bucket long, postings binary", POSTING_BATCH_BYTES)
-    searched = posted.groupBy("bucket").applyInArrow(lambda rows: _search(filters, rows), _SEARCHED)
+    posted = map_batches(distinct, post, "bucket int, postings binary", POSTING_BATCH_BYTES)
+    by_bucket = dealt_in_turn(posted, "bucket", buckets)
+    searched = by_bucket.applyInArrow(lambda rows: _search(filters, rows), _SEARCHED)
     kept = distinct.join(_later_matches(texts, stored(searched), filters), _LINE, "left_anti")
     return stored(kept.groupBy("doc_id").agg(F.collect_list("line").alias("kept")))
 
