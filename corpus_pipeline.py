@@ -21,6 +21,7 @@ from comptoir.llm.tokenizing import tokenizer_file
 from comptoir.llm.words import WORD
 from comptoir.operators.columns import computed_once
 from comptoir.operators.presence import split_by_presence
+from comptoir.sources.scratch import new_folder, scope, write_table
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -75,7 +76,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each one's result is written and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "pipeline")
+    for name, stage in STAGES:
+        with scope():
+            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
