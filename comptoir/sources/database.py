@@ -18,7 +18,7 @@ from comptoir.operators.ordered import number_rows
 from comptoir.operators.skew import lookup
 from comptoir.session import runs_in_one_process
 from comptoir.sources import files
-from comptoir.sources.scan_ranges import Range, divided, range_conditions
+from comptoir.sources.scan_ranges import Range, divided, range_conditions, row_hash
 from comptoir.sources.scratch import materialize, materialize_measured, new_folder, scope
 
 log = logging.getLogger(__name__)
@@ -143,12 +143,8 @@ class JdbcDatabase(Database):
         connections = min(self.connections, rows // self.rows_per_connection)
         if connections <= 1:
             return []
-        # A prime keeps numbers that share a stride apart.
-        terms = [f"ABS(MOD({_quoted(name)}, 1009))" for name in integers]
-        terms += [
-            f"LENGTH({_quoted(f.name)})" for f in fields if isinstance(f.dataType, StringType)
-        ]
-        spread = " + ".join(["0", *(f"COALESCE({term}, 0)" for term in terms)])
+        texts = (_quoted(f.name) for f in fields if isinstance(f.dataType, StringType))
+        spread = row_hash([*map(_quoted, integers), *(f"LENGTH({text})" for text in texts)])
         if not integers:
             return divided("1 = 1", connections, spread)
         key = _quoted(column or integers[0])

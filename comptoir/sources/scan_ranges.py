@@ -7,10 +7,11 @@ common for one connection, null included, are divided further by their other col
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 HALVINGS_PER_CONNECTION = 4
+HASH_PRIME = 1009
 
 
 class Range(NamedTuple):
@@ -21,6 +22,15 @@ class Range(NamedTuple):
     high: int | None
 
 
+def row_hash(numbers: Sequence[str]) -> str:
+    """A small hash of SQL numbers, in functions that every database has. Null counts as zero."""
+    terms = (
+        f"COALESCE(ABS(MOD({number}, {HASH_PRIME})), 0) * {pow(389, place, HASH_PRIME)}"
+        for place, number in enumerate(numbers, start=1)
+    )
+    return f"MOD({' + '.join(['0', *terms])}, {HASH_PRIME})"
+
+
 def divided(condition: str, parts: int, spread: str) -> list[str]:
     """Conditions that share the rows of one by the remainder of the SQL number ``spread``."""
     if parts <= 1:

@@ -84,7 +84,8 @@ class SalesAfterStockout(OrderedJob):
 
     A join of the two streams would pair every such reading with every line it matches. Instead the
     shelf's running totals are read off at the start and at the end of the watch, and subtracted.
-    While one feed is silent, the other's events wait in the state store and none is dropped.
+    While one feed is silent, the other's events wait in the state store and none is dropped. After
+    a restart, Spark releases nothing more until it has heard from both feeds again.
     """
 
     RESULT_SCHEMA = """

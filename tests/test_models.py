@@ -13,6 +13,7 @@ from comptoir.domain.values import CATEGORIES
 from comptoir.plans import models
 from comptoir.plans.models.customers import repeat_probabilities
 from comptoir.plans.models.forecasts import forecast_daily_sales, forecast_head_counts
+from comptoir.plans.models.lost_sales import PRIOR_UNITS
 from comptoir.sources.tables import read_table, read_tables
 from tests.builders import at, line, reading, sale, write_tables
 from tests.compare import connect, rows_of
@@ -279,7 +280,10 @@ def test_demand_is_learned_before_the_first_reading_and_in_stores_without_any(sp
     readings = [reading(1, at(168), 0), reading(2, at(0), 0, produit_id=2)]
     data_dir = write_tables(tmp_path, vente=sales, releve_stock=readings)
     lost = rows_of(models.lost_sales_estimate(spark, data_dir), "produit_id", "lost_units")
-    assert lost == [(1, pytest.approx(504)), (2, pytest.approx(84))]
+    # Store 1 sells 0.25 units an hour, and would have sold 126 of the chain's 368 in the 504 hours.
+    usual = 0.25 * 168 / (368 - 126)
+    own = usual * (168 + PRIOR_UNITS) / (usual * 168 + PRIOR_UNITS)
+    assert lost == [(1, pytest.approx(504 * own)), (2, pytest.approx(672 * 0.25 * 100 / 200))]
 
 
 def test_lost_sales_of_rough_shelves_are_never_negative(spark, rough_dir):

@@ -244,7 +244,8 @@ def test_sales_that_wait_for_a_silent_stock_feed_are_not_written_again(spark, tm
     job = alerts.SalesAfterStockout(spark, str(tmp_path / "job"))
     job.catch_up(stock.stream, sales.add(*(sale(n, at(2)) for n in range(100))))
     assert state_rows_written(job.start(stock.stream, sales.add(sale(100, at(50))))) == 2
-    found = job.catch_up(stock.add(reading(1, at(1), 0), reading(2, at(40), 9)), sales.stream)
+    stock.add(reading(1, at(1), 0), reading(2, at(40), 9))
+    found = job.catch_up(stock.stream, sales.add(sale(101, at(51))))
     assert rows_of(found, "reading_id", "sales") == [(1, 100)]
 
 
