@@ -1,6 +1,7 @@
 """Running Arrow functions on the executors in bounded memory, and storing steps between them."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -42,7 +43,7 @@ def ship_package(spark: SparkSession) -> None:
         for source in root.rglob("*.py"):
             archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
     # Executors that start later need the archive too, so it must outlive any scratch scope.
-    path = f"{Context().run(new_folder, spark, 'code')}/comptoir-tasks.zip"
+    path = f"{Context().run(new_folder, spark, 'code')}/comptoir-{uuid.uuid4().hex}.zip"
     files.write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(files.qualified(spark, path))
     _shipped_to.add(spark.sparkContext)

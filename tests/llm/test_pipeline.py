@@ -42,3 +42,17 @@ def test_each_stage_removes_what_it_is_for_and_keeps_clean_documents(spark, tmp_
     tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_BPE))
     encoded = rows_of(STAGES[-1][1](spark, docs, str(tmp_path)), "doc_id", "token_ids")
     assert encoded == [(n, tokenizer.encode(text).ids) for n, text in expected]
+
+
+def test_texts_of_very_many_lines_or_without_any_space_pass_every_stage(spark, tmp_path):
+    lines = [f"line{number} x{number} y{number}" for number in range(60_000)]
+    texts = [(1, "\n".join(lines + lines[:10])), (2, "".join(prose(random.Random(17), 100_000)))]
+    from_rows(spark, [], SCHEMAS["benchmark"]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = from_rows(spark, [(*row, None, None, None) for row in texts], SCHEMAS["documents"])
+    assert rows_of(STAGES[0][1](spark, docs, str(tmp_path)), "doc_id") == [(1,)]
+    for _, stage in STAGES[1:]:
+        docs = stored(stage(spark, docs, str(tmp_path)))
+
+    tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_BPE))
+    expected = [(1, tokenizer.encode("\n".join(lines)).ids), (2, tokenizer.encode(texts[1][1]).ids)]
+    assert rows_of(docs, "doc_id", "token_ids") == expected
