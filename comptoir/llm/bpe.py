@@ -8,7 +8,7 @@ until the new ids agree with the chunks' ids at both ends.
 """
 
 import json
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.llm.arrays import Ragged, excerpts, mix, offsets_of, run_heads
-from comptoir.llm.tasks import Columns, id_and_text, map_batches, stored
+from comptoir.llm.tasks import Columns, id_and_text, map_batches, resident, stored
 from comptoir.llm.tokenizing import (
-    ENCODING_BATCH_BYTES,
+    ENCODING_TASK,
     Encoder,
     encoder_for,
     share_tokenizer,
@@ -54,7 +54,7 @@ def _share_byte_level(spark: SparkSession, path: str) -> Broadcast:
     return shared
 
 
-@lru_cache(maxsize=1)
+@resident
 def _spellings(encoder: Encoder) -> Ragged:
     """The bytes that each id stands for."""
     hidden = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
@@ -172,7 +172,7 @@ def shared_chunks(texts: DataFrame, tokenizer: Broadcast, chunk_bytes: int) -> D
 
     holders = split_by_presence(texts, wanted, ["doc_id"])[0].join(wanted, "doc_id")
     encode = partial(_encode_wanted, tokenizer, chunk_bytes)
-    encoded = map_batches(holders, encode, "digest long, ids binary", ENCODING_BATCH_BYTES)
+    encoded = map_batches(holders, encode, "digest long, ids binary", **ENCODING_TASK)
     encoded = stored(encoded.dropDuplicates(["digest"]))
     found = lookup(uses, encoded, "digest", spread_by="doc_id", how="inner")
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("digest", "ids")).alias("known"))
@@ -222,7 +222,7 @@ def encode_documents(
     prepared = sharing.join(known, "doc_id", "left").unionByName(alone, allowMissingColumns=True)
     schema = "doc_id long, token_ids array<int>, reused_bytes long" + ", decoded string" * decode
     encode = partial(_encode_texts, tokenizer, chunk_bytes, decode)
-    return map_batches(prepared, encode, schema, ENCODING_BATCH_BYTES)
+    return map_batches(prepared, encode, schema, **ENCODING_TASK)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -238,4 +238,5 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
         return batch["doc_id"], _decode(encoder, ids.where(known))
 
     rows = encoded.select(F.col("doc_id").cast("long"), F.array_compact("token_ids"))
-    return map_batches(rows.toDF("doc_id", "token_ids"), decode, "doc_id long, text string")
+    schema = "doc_id long, text string"
+    return map_batches(rows.toDF("doc_id", "token_ids"), decode, schema, **ENCODING_TASK)

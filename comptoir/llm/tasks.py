@@ -6,7 +6,9 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import Context
+from functools import partial, wraps
 from pathlib import Path
+from typing import TypeVar
 from weakref import WeakSet
 
 import numpy as np
@@ -25,13 +27,34 @@ from comptoir.sources.scratch import materialize, new_folder
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | list]
+Key = TypeVar("Key")
+Value = TypeVar("Value")
 
 # Working arrays are some tens of times larger than the batch that they describe.
 BATCH_BYTES = 2**20
 SUM_SLICES = 512
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The JVM holds each batch that it sends to Python several times over, outside its heap.
+TRANSFER_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 _shipped_to: WeakSet[SparkContext] = WeakSet()
+_resident: dict = {}
+
+
+def resident(make: Callable[[Key], Value]) -> Callable[[Key], Value]:
+    """Keep a function's last result in the worker, up to a task without ``keep_resident``."""
+
+    @wraps(make)
+    def get(key: Key) -> Value:
+        if make not in _resident or _resident[make][0] != key:
+            _resident[make] = key, make(key)
+        return _resident[make][1]
+
+    return get
+
+
+def _release_resident() -> None:
+    _resident.clear()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -68,7 +91,8 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write a step to shared scratch space, and free its shuffle files as soon as it is there."""
-    with setting(rows.sparkSession, SHUFFLE_CLEANUP, "true"):
+    spark = rows.sparkSession
+    with setting(spark, SHUFFLE_CLEANUP, "true"), setting(spark, *TRANSFER_LIMIT):
         return materialize(rows)
 
 
@@ -103,6 +127,7 @@ def map_partitions(
     function: Callable[[Batches], Iterable[Columns]],
     schema: str,
     batch_bytes: int = BATCH_BYTES,
+    keep_resident: bool = False,
 ) -> DataFrame:
     """``mapInArrow`` over batches of about ``batch_bytes``; ``function`` yields column lists."""
     ship_package(rows.sparkSession)
@@ -114,6 +139,8 @@ def map_partitions(
                 yield batch.slice(start, end - start)
 
     def run(batches: Batches) -> Batches:
+        if not keep_resident:
+            _release_resident()
         for columns in function(small(batches)):
             yield pa.record_batch(list(columns), schema=fields)
 
@@ -125,9 +152,10 @@ def map_batches(
     function: Callable[[pa.RecordBatch], Columns],
     schema: str,
     batch_bytes: int = BATCH_BYTES,
+    keep_resident: bool = False,
 ) -> DataFrame:
     """:func:`map_partitions` for a function that turns one batch into one list of columns."""
-    return map_partitions(rows, lambda batches: map(function, batches), schema, batch_bytes)
+    return map_partitions(rows, partial(map, function), schema, batch_bytes, keep_resident)
 
 
 def sum_over(
@@ -163,6 +191,8 @@ def sum_over(
     schema = "start long, part binary"
     merged = map_partitions(map_partitions(rows, fill, schema).repartition("start"), merge, schema)
     result = np.zeros(shape, np.float32)
-    for start, part in merged.collect():
+    with setting(rows.sparkSession, *TRANSFER_LIMIT):
+        parts = merged.collect()
+    for start, part in parts:
         result.ravel()[start : start + len(part) // 4] = np.frombuffer(part, np.float32)
     return result

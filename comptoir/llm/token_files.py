@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from comptoir.llm import stream_vbyte
 from comptoir.llm.arrays import Ragged, offsets_of
 from comptoir.llm.tasks import Batches, Columns, id_and_text, map_partitions, setting, stored
-from comptoir.llm.tokenizing import ENCODING_BATCH_BYTES, encoder_for, share_tokenizer
+from comptoir.llm.tokenizing import ENCODING_TASK, encoder_for, share_tokenizer
 from comptoir.sources import files, scratch
 
 MAGIC = b"SVB1"
@@ -138,7 +138,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, *, end_
     order = ["doc_id", F.xxhash64("text")]
     ordered = id_and_text(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     tokenize = partial(_tokenize, share_tokenizer(spark, tokenizer_path), end_id)
-    tokenized = map_partitions(ordered, tokenize, _BLOCKS, ENCODING_BATCH_BYTES)
+    tokenized = map_partitions(ordered, tokenize, _BLOCKS, **ENCODING_TASK)
     # A row of ``blocks`` takes megabytes, so the reader must not gather thousands of them.
     with scratch.scope(), setting(spark, "spark.sql.parquet.columnarReaderBatchSize", "4"):
         blocks = stored(tokenized)

@@ -3,7 +3,6 @@
 import json
 import os
 import string
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -14,13 +13,15 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from comptoir.llm.arrays import Ragged, offsets_of
+from comptoir.llm.tasks import resident
 from comptoir.llm.words import between
 
 # Each Python worker remembers the ids of so many words, at some 160 bytes a word.
 REMEMBERED_WORDS = 600_000
 LONGEST_REMEMBERED_WORD = 32
 WORDS_PER_CALL = 512
-ENCODING_BATCH_BYTES = 2**21
+# The options of ``map_batches`` and ``map_partitions`` for tasks that use :func:`encoder_for`.
+ENCODING_TASK = {"batch_bytes": 2**21, "keep_resident": True}
 
 # The normalisers and the split pattern of word-level BPE files that never look past a word.
 _WORDWISE_NORMALIZERS = (
@@ -148,7 +149,7 @@ class Encoder:
         return Ragged(ids.values, ids.offsets[np.searchsorted(bounds, texts.offsets)])
 
 
-@lru_cache(maxsize=1)
+@resident
 def encoder_for(definition: str) -> Encoder:
     """The one encoder of this process, whose memory of words outlives a task."""
     return Encoder(definition)
