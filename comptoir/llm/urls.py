@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from comptoir.llm.tasks import stored
 from comptoir.operators.columns import computed_once
 from comptoir.operators.skew import lookup
+from comptoir.session import shuffle_width
 from comptoir.sources.tables import from_rows
 
 LIST_SCHEMA = "host string, path string, verdict string"
@@ -51,6 +52,36 @@ def _with_contained_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return met.where(F.size(F.array_except("tokens", "own")) == 0)
 
 
+def _frequent_tokens(uses: DataFrame, needed: float) -> DataFrame:
+    """Each ``token`` of enough blocked URLs; of those in the very same ``urls``, the longest."""
+    counted = uses.groupBy("token").agg(
+        F.count_if("blocked").alias("support"),
+        F.count("*").alias("urls"),
+        F.bit_xor(F.xxhash64("url")).alias("holders"),
+    )
+    longest = F.max(F.struct(F.length("token"), "token"))["token"].alias("token")
+    alike = counted.where(F.col("support") >= needed).groupBy("urls", "holders")
+    return alike.agg(longest).drop("holders")
+
+
+def _short_baskets(baskets: DataFrame, size: int, rule_tokens: int) -> DataFrame:
+    """Baskets of at most ``size`` ``items``, one of which holds any ``rule_tokens`` of a URL.
+
+    A longer basket is cut into runs, and gives one basket for each choice of ``rule_tokens`` runs.
+    """
+    run, is_long = size // rule_tokens, F.size("items") > size
+    parts = baskets.where(is_long).selectExpr("url", "items AS rest", "slice(items, 1, 0) AS items")
+    for later_runs in reversed(range(rule_tokens)):
+        starts = F.sequence(F.lit(1), F.size("rest") - later_runs * run, F.lit(run))
+        spread = parts.repartition(shuffle_width(baskets.sparkSession), "url", "items")
+        parts = spread.withColumn("start", F.explode(starts)).select(
+            "url",
+            F.concat("items", F.slice("rest", F.col("start"), run)).alias("items"),
+            F.slice("rest", F.col("start") + run, F.size("rest")).alias("rest"),
+        )
+    return baskets.where(~is_long).select("items").union(parts.select("items"))
+
+
 def mine_blocking_rules(
     labelled: DataFrame,
     *,
@@ -58,7 +89,7 @@ def mine_blocking_rules(
     min_count: int = 10,
     min_confidence: float = 0.9,
     max_rule_tokens: int = 3,
-    tokens_per_url: int = 10,
+    basket_tokens: int = 10,
 ) -> DataFrame:
     """Learn which combinations of URL tokens mark a page as one to block.
 
@@ -66,11 +97,16 @@ def mine_blocking_rules(
     its labels says so, and null labels are ignored. A rule is kept if the blocked URLs that hold
     its ``tokens`` number at least ``min_count`` and the share ``min_support`` of all labelled ones,
     if they are the share ``min_confidence`` of the URLs that hold them, and if no rule with fewer
-    tokens already covers it.
+    tokens already covers it. The labels cannot tell apart tokens that stand in exactly the same
+    URLs, so the longest of them speaks for all. No labels give no rules.
 
-    FP-growth would list all subsets of a long, common URL. Candidates therefore come from each
-    URL's ``tokens_per_url`` most telling tokens, and are then counted on all tokens of all URLs.
+    FP-growth would list all subsets of a long, common URL. A URL of more than ``basket_tokens``
+    frequent tokens is therefore given to it as overlapping baskets of that size. These can only
+    overstate a support, and candidates are counted again on the URLs themselves, so the rules are
+    the same whatever ``basket_tokens``.
     """
+    if not 1 <= max_rule_tokens <= basket_tokens:
+        raise ValueError("max_rule_tokens must lie between one and basket_tokens")
     urls = labelled.where("blocked IS NOT NULL").groupBy("url").agg(
         F.max("blocked").alias("blocked")
     )
@@ -80,15 +116,11 @@ def mine_blocking_rules(
     if blocked < needed:
         return from_rows(labelled.sparkSession, [], MINED_SCHEMA)
 
-    support = F.count_if("blocked").alias("support")
-    confidence = F.avg(F.col("blocked").cast("int")).alias("confidence")
     uses = examples.select("url", "blocked", F.explode("own").alias("token"))
-    frequent = uses.groupBy("token").agg(support, confidence, F.count("*").alias("urls"))
-    frequent = stored(frequent.where(F.col("support") >= needed))
-
-    telling = lookup(uses.where("blocked"), frequent, "token", spread_by="url", how="inner")
-    ranked = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)["token"]
-    baskets = stored(telling.groupBy("url").agg(F.slice(ranked, 1, tokens_per_url).alias("items")))
+    frequent = stored(_frequent_tokens(uses, needed))
+    held = lookup(uses.where("blocked"), frequent, "token", spread_by="url", how="inner")
+    baskets = held.groupBy("url").agg(F.sort_array(F.collect_list("token")).alias("items"))
+    baskets = stored(_short_baskets(baskets, basket_tokens, max_rule_tokens))
     share = min((needed - 0.5) / max(baskets.count(), 1), 1.0)
     itemsets = FPGrowth(minSupport=share).fit(baskets).freqItemsets
     itemsets = itemsets.where(F.size("items") <= max_rule_tokens)
@@ -98,6 +130,8 @@ def mine_blocking_rules(
     anchor = F.min(F.struct("urls", "token"))["token"].alias("anchor")
     candidates = stored(members.join(frequent, "token").groupBy("tokens").agg(anchor))
 
+    support = F.count_if("blocked").alias("support")
+    confidence = F.avg(F.col("blocked").cast("int")).alias("confidence")
     counted = _with_contained_rules(examples.drop("url"), candidates)
     counted = counted.groupBy("tokens", "anchor").agg(support, confidence)
     sound = (F.col("support") >= needed) & (F.col("confidence") >= min_confidence)

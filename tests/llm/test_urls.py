@@ -63,6 +63,17 @@ def made_up_pages(rng, count):
         yield url, sorted(tokens), bad, rng.random() < 0.02
 
 
+def brute_force(examples):
+    seen, blocked = Counter(), Counter()
+    for tokens, bad in examples:
+        subsets = [subset for size in (1, 2, 3) for subset in combinations(tokens, size)]
+        seen.update(subsets)
+        blocked.update(subsets * bad)
+    sound = [s for s, count in blocked.items() if count >= 10 and count / seen[s] >= 0.9]
+    shortest = sorted(s for s in sound if not any(set(other) < set(s) for other in sound))
+    return [(list(s), blocked[s], pytest.approx(blocked[s] / seen[s])) for s in shortest]
+
+
 def test_mined_rules_equal_brute_force_and_judge_held_out_pages(spark):
     rng = random.Random(15)
     pages = list(made_up_pages(rng, 2500))
@@ -71,15 +82,7 @@ def test_mined_rules_equal_brute_force_and_judge_held_out_pages(spark):
         spark, [*labels, *labels[:50], (None, None)], "url string, blocked boolean"
     )
     rules = mine_blocking_rules(labelled)
-
-    seen, blocked = Counter(), Counter()
-    for _, tokens, bad, wrong in pages[:2000]:
-        subsets = [subset for size in (1, 2, 3) for subset in combinations(tokens, size)]
-        seen.update(subsets)
-        blocked.update(subsets * (bad != wrong))
-    sound = [s for s, count in blocked.items() if count >= 10 and count / seen[s] >= 0.9]
-    shortest = sorted(s for s in sound if not any(set(other) < set(s) for other in sound))
-    expected = [(list(s), blocked[s], pytest.approx(blocked[s] / seen[s])) for s in shortest]
+    expected = brute_force((tokens, bad != wrong) for _, tokens, bad, wrong in pages[:2000])
     assert rows_of(rules, "tokens", "support", "confidence") == expected
 
     held_out = from_rows(spark, [(n, page[0]) for n, page in enumerate(pages[2000:])], PAGES)
@@ -93,3 +96,25 @@ def test_many_long_urls_that_are_alike_do_not_give_all_their_subsets(spark):
     labels = [(f"http://trap.test{LONG_PATH[:300]}/{n}", True) for n in range(20)]
     rules = mine_blocking_rules(from_rows(spark, labels, "url string, blocked boolean")).collect()
     assert 0 < len(rules) <= 10 and {len(rule.tokens) for rule in rules} == {1}
+
+
+@pytest.mark.parametrize("basket_tokens", [10, 6])
+def test_a_rule_among_the_least_telling_tokens_of_long_urls_is_found(spark, basket_tokens):
+    rng, trio = random.Random(18), ["a", "m", "z"]
+    others = [f"{letter}{letter}" for letter in "bcdefghnopqrstu"]
+    pages = [(trio + rng.sample(others, 13), True) for _ in range(10)]
+    pages += [(rng.sample(trio, 2) + rng.sample(others, 3), False) for _ in range(200)]
+    labels = [(f"x:///{'/'.join(words)}?{n}", bad) for n, (words, bad) in enumerate(pages)]
+    labelled = from_rows(spark, labels, "url string, blocked boolean")
+    rules = mine_blocking_rules(labelled, basket_tokens=basket_tokens)
+
+    expected = brute_force((sorted(f"path:{word}" for word in words), bad) for words, bad in pages)
+    assert (["path:a", "path:m", "path:z"], 10, 1.0) in expected
+    assert rows_of(rules, "tokens", "support", "confidence") == expected
+
+
+def test_thousands_of_tokens_that_always_go_together_count_as_one(spark):
+    kinds = [("a", LONG_PATH, True), ("a", "", False), ("b", LONG_PATH, False)]
+    labels = [(f"x://{host}{path}?{n}", bad) for n, (host, path, bad) in enumerate(kinds * 12)]
+    rules = mine_blocking_rules(from_rows(spark, labels, "url string, blocked boolean"))
+    assert rows_of(rules, "tokens", "support") == [(["host:a", "path:p4999"], 12)]
