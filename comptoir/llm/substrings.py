@@ -8,6 +8,7 @@ Every other place that the sketch suspected is a repeat.
 """
 
 from functools import partial
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,11 @@ CELLS_PER_TEXT_BYTE = 4
 MEAN_PASSAGE_WINDOWS = 64
 MAX_PASSAGE_WINDOWS = 1024
 
+# No string that Spark can hold has this many words.
+MAX_TEXT_WORDS = 2**31
+
 _PASSAGES = "doc_id long, start long, windows long, passage string"
+_WINDOWS = "doc_id long, start long, low long, high long"
 _RESULT = """
     doc_id long, text string, n_words long, n_removed long,
     removed array<struct<start: long, end: long>>"""
@@ -83,19 +88,32 @@ def suspect_passages(texts: DataFrame, window: int, block_bytes: int) -> DataFra
     )
 
 
+def _name_windows(window: int, batch: pa.RecordBatch) -> Columns:
+    """The place of each window of some passages, and 128 bits of the SHA-256 of its words."""
+    words = Words(batch["passage"])
+    spaced = excerpts(words.texts.values, words.starts, words.ends + 1)
+    spaced.values[spaced.offsets[1:] - 1] = ord(" ")
+    content, counts = spaced.values.tobytes(), np.diff(words.offsets) - window + 1
+    firsts = ranges(words.offsets[:-1], counts)
+    bounds = zip(spaced.offsets[firsts].tolist(), spaced.offsets[firsts + window].tolist())
+    digests = (sha256(content[start:end]).digest() for start, end in bounds)
+    halves = np.fromiter(digests, "S16", len(firsts)).view(np.int64).reshape(-1, 2).T.copy()
+    doc_ids, starts = (batch[name].to_numpy() for name in ("doc_id", "start"))
+    return np.repeat(doc_ids, counts), ranges(starts, counts), *halves
+
+
+def _earliest(rows: DataFrame, *keys: str) -> DataFrame:
+    """The first ``doc_id`` and ``start`` of each key."""
+    # Spark finds the least number in a hash table, but has to sort to find the least struct.
+    place = F.col("doc_id").cast("decimal(19, 0)") * MAX_TEXT_WORDS + F.col("start")
+    first = F.min("doc_id").alias("doc_id"), F.min_by("start", place).alias("start")
+    return rows.groupBy(*keys).agg(*first)
+
+
 def _first_places(passages: DataFrame, window: int) -> DataFrame:
     """The ``doc_id`` and ``start`` of the first occurrence of each window of the passages."""
-    first = F.min(F.struct("doc_id", "start")).alias("first")
-    distinct = passages.groupBy("passage").agg(first)
-    words = distinct.select("first.*", F.split("passage", SPACES).alias("words"))
-    windows = words.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("words") - window)))
-    content = F.concat_ws(" ", F.slice("words", F.col("shift") + 1, window))
-    named = windows.select(
-        F.unhex(F.substring(F.sha2(content, 256), 1, 32)).alias("content"),
-        "doc_id",
-        (F.col("start") + F.col("shift")).alias("start"),
-    )
-    return named.groupBy("content").agg(first).select("first.*")
+    named = map_batches(_earliest(passages, "passage"), partial(_name_windows, window), _WINDOWS)
+    return _earliest(named, "low", "high").select("doc_id", "start")
 
 
 def _cut(window: int, batch: pa.RecordBatch) -> Columns:

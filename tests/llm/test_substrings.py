@@ -52,6 +52,13 @@ def test_white_space_outside_a_removed_passage_stays(spark):
     assert rows_of(remove_repeated_passages(docs, 3), "doc_id", "text")[1] == (2, " x\ty\n\n\nz ")
 
 
+def test_the_first_place_is_told_exactly_at_both_ends_of_the_range_of_ids(spark):
+    least, most = -(2**63), 2**63 - 1
+    rows = [(least, "x a b"), (least + 1, "a\tb"), (most - 1, "y c d"), (most, "c d")]
+    removed = rows_of(remove_repeated_passages(documents(spark, rows), 2), "doc_id", "n_removed")
+    assert removed == [(least, 0), (least + 1, 2), (most - 1, 0), (most, 2)]
+
+
 def test_few_single_windows_get_past_the_sketch(spark):
     rng = random.Random(2)
     docs = documents(spark, [(n, " ".join(prose(rng, 1019))) for n in range(100)])
