@@ -43,8 +43,8 @@ def replay(
 ) -> Iterator[list[DataFrame]]:
     """Release tables in consecutive slices of ``received_at``, yielding their streams after each.
 
-    Run the streaming job from its checkpoint at every step; it then takes the new slice of all the
-    tables as one micro-batch. By default slices are sized to the cluster, which bounds the job's
+    Let the streaming job take all that is available at every step; no micro-batch then holds more
+    than one slice of a table. By default slices are sized to the cluster, which bounds the job's
     state. No row is changed, added or left out.
 
     The slices are cut once and kept in ``folder``, so an interrupted replay goes on where it was.

@@ -1,7 +1,8 @@
 """What all streaming jobs share: where they write, how they start and how they resume."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,6 +75,7 @@ class StreamJob(ABC):
         self.folder = folder
         self.checkpoint = checkpoint or f"{folder}/_checkpoint"
         self.every = every
+        self._trigger = {"processingTime": every} if every else {"availableNow": True}
 
     @abstractmethod
     def start(self, *streams: DataFrame) -> StreamingQuery:
@@ -94,13 +96,32 @@ class StreamJob(ABC):
     def backfill(self, *tables: DataFrame, slices: int | None = None) -> DataFrame:
         """Feed the job stored events in order of arrival, finish it and return its result.
 
-        Called again after a stop, it resumes with the events that were stored at the first call.
+        One query takes all slices, without a pause, so its state stays loaded between them. Called
+        again after a stop, it resumes with the events that were stored at the first call.
         """
-        for streams in replay(tables, f"{self.folder}/replay", slices):
-            self.start(*streams).awaitTermination()
+        with ExitStack() as running:
+            query = None
+            for streams in replay(tables, f"{self.folder}/replay", slices):
+                query = query or running.enter_context(self._without_pause(streams))
+                query.processAllAvailable()
+                if not query.isActive:
+                    raise RuntimeError(f"the backfill in {self.folder} was stopped before its end")
         self.finish()
         return self.read()
 
+    @contextmanager
+    def _without_pause(self, streams: list[DataFrame]) -> Iterator[StreamingQuery]:
+        """Run the job for the length of a ``with`` block, taking input as soon as it appears."""
+        usual, self._trigger = self._trigger, {"processingTime": "0 seconds"}
+        try:
+            query = self.start(*streams)
+        finally:
+            self._trigger = usual
+        try:
+            yield query
+        finally:
+            query.stop()
+
     def _require_resumable(self, table: VersionedTable) -> None:
         """Refuse a start whose batches would be mistaken for versions that the table has."""
         if table.has_version(FINAL_VERSION):
@@ -122,14 +143,13 @@ class StreamJob(ABC):
     def _start(
         self, stream: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         conf = stream.sparkSession.conf
         defaults = self._default_settings().items()
         unset = {name: value for name, value in defaults if conf.get(name, None) is None}
         for name, value in unset.items():
             conf.set(name, value)
         try:
-            writer = stream.writeStream.outputMode(mode).trigger(**trigger)
+            writer = stream.writeStream.outputMode(mode).trigger(**self._trigger)
             # Whatever scratch space a batch takes is freed when the batch ends.
             writer = writer.foreachBatch(scratch.scope()(write))
             return writer.option("checkpointLocation", self.checkpoint).start()

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from comptoir import streaming
 from comptoir.domain.messages import SALES
@@ -159,6 +160,40 @@ def test_an_interrupted_backfill_resumes_but_only_from_its_checkpoint(
         aggregates.SalesRate(spark, str(tmp_path), str(tmp_path / "new")).backfill(sales)
 
 
+@pytest.fixture
+def started(monkeypatch):
+    """The queries that streaming jobs start."""
+    start, queries = StreamJob._start, []
+
+    def start_and_note(*arguments, **options):
+        queries.append(start(*arguments, **options))
+        return queries[-1]
+
+    monkeypatch.setattr(StreamJob, "_start", start_and_note)
+    return queries
+
+
+def test_one_query_takes_all_slices_of_a_backfill_whatever_the_jobs_pace(
+    spark, rough_dir, tmp_path, started
+):
+    job = aggregates.SalesRate(spark, str(tmp_path), every="1 hour")
+    hours = job.backfill(read_table(spark, rough_dir, "vente"), slices=4)
+    assert_matches_sql(hours, streaming.stream_sales_rate, rough_dir)
+    (query,) = started
+    assert not query.isActive
+    assert sum(batch.numInputRows > 0 for batch in query.recentProgress) == 4
+
+
+def test_a_backfill_that_is_stopped_from_outside_is_not_taken_for_finished(
+    spark, rough_dir, tmp_path, monkeypatch
+):
+    job, sales = aggregates.SalesRate(spark, str(tmp_path)), read_table(spark, rough_dir, "vente")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="before its end"):
+        patch.setattr(StreamingQuery, "processAllAvailable", StreamingQuery.stop)
+        job.backfill(sales)
+    assert_matches_sql(job.backfill(sales), streaming.stream_sales_rate, rough_dir)
+
+
 def test_empty_shelves_are_reported_even_if_nothing_is_ever_sold(spark, tmp_path):
     readings = frame(spark, "releve_stock", [reading(1, at(1), 0), reading(2, at(90), 0)])
     job = alerts.SalesAfterStockout(spark, str(tmp_path))
