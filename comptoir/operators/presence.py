@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.sources.scratch import materialize
+from comptoir.sources.scratch import materialize_measured
 
 # The bitmap has at most this many 64-bit words, whatever the size of the table.
 BITMAP_WORDS = 2**20
+# A fuller bitmap sets aside too few rows to pay for reading them a second time.
+MOST_BITS_SET = 0.8
 
 
 def split_by_presence(
@@ -17,12 +19,16 @@ def split_by_presence(
     """The rows whose key may occur in ``others``, and the rest. ``rows`` is not shuffled.
 
     The keys of ``others`` are hashed into a bitmap of bounded size, which is broadcast. The more
-    keys there are, the more rows pass needlessly, but a row with a match always passes.
+    keys there are, the more rows pass needlessly, but a row with a match always passes. Once the
+    bitmap is nearly full all rows pass untested, and the rest is empty without being read.
     """
     hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     word = F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
-    bitmap = materialize(others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    bitmap, measured = materialize_measured(words, bits_set=F.sum(F.bit_count("_bits")))
+    if (measured["bits_set"] or 0) > MOST_BITS_SET * 64 * BITMAP_WORDS:
+        return rows, rows.where(F.lit(False))
 
     present = (word == bitmap["_word"]) & (bitmap["_bits"].bitwiseAND(bit) != 0)
     return tuple(rows.join(F.broadcast(bitmap), present, how) for how in ("left_semi", "left_anti"))

@@ -55,3 +55,13 @@ def test_a_row_with_a_match_passes_even_a_full_bitmap(spark, monkeypatch, words,
     passed, rest = map(rows_of, presence.split_by_presence(spark.range(1_000), others, ["id"]))
     assert sorted(passed + rest) == [(n,) for n in range(1_000)]
     assert passed[:300] == rows_of(others) and len(passed) <= most_passed
+
+
+@pytest.mark.parametrize(("keys", "is_tested"), [(0, True), (40, True), (300, False)])
+def test_a_nearly_full_bitmap_costs_no_broadcast_and_no_second_read(
+    spark, monkeypatch, keys, is_tested
+):
+    monkeypatch.setattr(presence, "BITMAP_WORDS", 1)
+    passed, rest = presence.split_by_presence(spark.range(1_000), spark.range(keys), ["id"])
+    assert ("Broadcast" in plan_of(passed)) == ("Range" in plan_of(rest)) == is_tested
+    assert rest.where(F.col("id") < keys).isEmpty() and passed.union(rest).count() == 1_000
