@@ -89,10 +89,16 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+@contextmanager
+def lean_jobs(spark: SparkSession) -> Iterator[None]:
+    """The jobs of a ``with`` block send Python small batches and leave no shuffle files."""
+    with setting(spark, SHUFFLE_CLEANUP, "true"), setting(spark, *TRANSFER_LIMIT):
+        yield
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write a step to shared scratch space, and free its shuffle files as soon as it is there."""
-    spark = rows.sparkSession
-    with setting(spark, SHUFFLE_CLEANUP, "true"), setting(spark, *TRANSFER_LIMIT):
+    with lean_jobs(rows.sparkSession):
         return materialize(rows)
 
 

@@ -12,6 +12,7 @@ byte in Stream VByte. A dataset is a folder of
 All numbers are little-endian.
 """
 
+import re
 import struct
 import uuid
 import zlib
@@ -28,7 +29,15 @@ from pyspark.sql import functions as F
 
 from comptoir.llm import stream_vbyte
 from comptoir.llm.arrays import Ragged, offsets_of
-from comptoir.llm.tasks import Batches, Columns, id_and_text, map_partitions, setting, stored
+from comptoir.llm.tasks import (
+    Batches,
+    Columns,
+    id_and_text,
+    lean_jobs,
+    map_partitions,
+    setting,
+    stored,
+)
 from comptoir.llm.tokenizing import ENCODING_TASK, encoder_for, share_tokenizer
 from comptoir.sources import files, scratch
 
@@ -93,7 +102,8 @@ def _put_file(folder: str, name: str, pieces: Iterable[bytes]) -> None:
     if folder.startswith("file:"):
         system, path = LocalFileSystem(), folder.removeprefix("file:")
     else:
-        system, path = FileSystem.from_uri(folder)
+        # Hadoop and Arrow name the S3 scheme differently.
+        system, path = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))
     draft = f"{path}/_{uuid.uuid4().hex}.draft"
     with system.open_output_stream(draft) as stream:
         for piece in pieces:
@@ -101,15 +111,18 @@ def _put_file(folder: str, name: str, pieces: Iterable[bytes]) -> None:
     system.move(draft, f"{path}/{name}")
 
 
-def _write_files(folder: str, layout: Broadcast, batches: Batches) -> Iterator[Columns]:
-    """Write one file for each run of blocks that follow each other in the corpus."""
+def _write_files(
+    folder: str, file_tokens: int, layout: Broadcast, batches: Batches
+) -> Iterator[Columns]:
+    """Write blocks that follow each other in the corpus to one file, until it is full."""
     part_starts, rank_of = layout.value
 
     def blocks_by_file() -> Iterator[tuple[int, bytes]]:
         file_start = end = None
         for row in (row for batch in batches for row in batch.to_pylist()):
             start = part_starts[row["part"]] + row["offset"]
-            file_start = file_start if start == end else start
+            if start != end or start - file_start >= file_tokens:
+                file_start = start
             end = start + row["n_tokens"]
             ids = np.frombuffer(row["ids"], f"u{len(row['ids']) // row['n_tokens']}")
             yield file_start, pack_block(start, row["entries"], rank_of.take(ids))
@@ -119,14 +132,18 @@ def _write_files(folder: str, layout: Broadcast, batches: Batches) -> Iterator[C
         yield [[name]]
 
 
-def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, *, end_id: int) -> int:
+def write_token_files(
+    docs: DataFrame, tokenizer_path: str, folder: str, *, end_id: int, file_tokens: int = 2**23
+) -> int:
     """Tokenize documents into a new or empty folder, in order of ``doc_id``. Returns the id count.
 
     Each text is encoded with ``add_special_tokens=False`` and followed by ``end_id``, so a null or
     empty text is that id alone. Every row is written, repeated ones too. Rows without id come
     first, and rows with one id are ordered by a hash of their text. Other columns are ignored. No
-    documents give a dataset without ``.tokens`` files. The executors write the files, through
-    ``pyarrow.fs``.
+    documents give a dataset without ``.tokens`` files.
+
+    A file ends with the block that brings it to ``file_tokens`` ids, so that a reader can hold it
+    whole however large the corpus is. The executors write the files, through ``pyarrow.fs``.
     """
     spark = docs.sparkSession
     if not 0 <= end_id < 2**31:
@@ -152,8 +169,9 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, *, end_
         starts = list(accumulate((size for _, size in sizes), initial=0))
         part_starts = {part: start for (part, _), start in zip(sizes, starts)}
         layout = spark.sparkContext.broadcast((part_starts, rank_of))
-        write = partial(_write_files, files.qualified(spark, folder), layout)
-        map_partitions(blocks.drop("counts"), write, "file string").count()
+        write = partial(_write_files, files.qualified(spark, folder), file_tokens, layout)
+        with lean_jobs(spark):
+            map_partitions(blocks.drop("counts"), write, "file string").count()
     files.write_bytes(spark, f"{folder}/{RANKS_FILE}", MAGIC + ranked.tobytes())
     return starts[-1]
 

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from comptoir.llm import stream_vbyte
 from comptoir.llm.queries import WORD_BPE
 from comptoir.llm.token_files import read_token_files, unpack_blocks, write_token_files
-from comptoir.llm.tokenizing import tokenizer_file
+from comptoir.llm.tokenizing import ENCODING_TASK, tokenizer_file
 from tests.compare import settings as session_settings
 from tests.llm.corpora import documents, in_order, odd_documents, prose
 
@@ -60,6 +60,16 @@ def test_files_in_order_of_name_are_one_stream_of_frequency_ranks(dataset):
     assert sum(path.stat().st_size for path in paths) < 1.6 * len(ranks)
 
 
+def test_a_large_partition_becomes_several_files_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(ENCODING_TASK, "batch_bytes", 1)
+    docs = documents(spark, [(n, "one two three") for n in range(100)])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        write_token_files(docs, tokenizer_file(WORD_BPE), str(tmp_path), end_id=2, file_tokens=40)
+    assert sorted(int(path.stem) for path in tmp_path.glob("*.tokens")) == list(range(0, 400, 40))
+    starts = read_token_files(spark, str(tmp_path)).select("doc_id", "start").collect()
+    assert sorted(starts) == [(n, 4 * n) for n in range(100)]
+
+
 def test_damage_is_noticed(dataset):
     # Corrupted on purpose for this test.
     content = np.fromfile(min(dataset[0].glob("*.tokens")), np.uint8)
