@@ -16,7 +16,7 @@ from comptoir.llm.lines import remove_similar_lines
 from comptoir.llm.near_duplicates import near_duplicate_classes
 from comptoir.llm.quality import judge_quality
 from comptoir.llm.substrings import remove_repeated_passages
-from comptoir.llm.tables import read_table
+from comptoir.llm.tables import read_benchmark, read_table
 from comptoir.llm.token_files import read_token_files, write_token_files
 from comptoir.llm.tokenizing import tokenizer_file
 from comptoir.llm.words import SPACES
@@ -82,8 +82,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, and which."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return find_contamination(docs, benchmark)
+    docs = read_table(spark, data_dir, "documents")
+    return find_contamination(docs, read_benchmark(spark, data_dir))
 
 
 def url_filter(

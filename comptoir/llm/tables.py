@@ -14,3 +14,16 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark with all its columns, since it may or may not have an ``answer``."""
+    return spark.read.option("mergeSchema", True).parquet(f"{data_dir}/benchmark.parquet")
+
+
+def version_of(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A name that changes whenever a file of some tables does. No file is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listed = reader.load([f"{data_dir}/{name}.parquet" for name in names])
+    digest = listed.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+    return f"{(digest or 0) % 2**64:016x}"
