@@ -6,6 +6,8 @@ stage to stage and leaves at the first. Rows that repeat an id stay or go togeth
 pass through up to the encoding, and no documents give no rows.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +17,14 @@ from comptoir.llm.lines import remove_similar_lines
 from comptoir.llm.near_duplicates import near_duplicate_classes
 from comptoir.llm.quality import judge_quality
 from comptoir.llm.queries import BYTE_BPE
-from comptoir.llm.tables import read_table
-from comptoir.llm.tasks import stored
+from comptoir.llm.tables import read_benchmark, read_table, version_of
+from comptoir.llm.tasks import lean_jobs, stored
 from comptoir.llm.tokenizing import tokenizer_file
 from comptoir.llm.words import WORD
 from comptoir.operators.columns import computed_once
 from comptoir.operators.presence import split_by_presence
-from comptoir.sources.scratch import new_folder, scope, write_table
+from comptoir.sources import files
+from comptoir.sources.scratch import new_folder, scope
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -51,7 +54,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark. Wordless texts all stay."""
-    verdicts = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
+    verdicts = find_contamination(docs, read_benchmark(spark, sf_dir))
     return _without(docs, verdicts.where("contaminated"))
 
 
@@ -74,10 +77,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each one's result is written and read by the next."""
-    docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "pipeline")
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each one's result is written and read by the next.
+
+    With a ``target``, the results stay in a folder there that is named for the present state of
+    the input files. A run that was interrupted then resumes after its last finished stage, and
+    changed input starts afresh. Give a new target after changing the stages or the tokenizer.
+    """
+    if target:
+        folder = f"{target}/{version_of(spark, sf_dir, 'documents', 'benchmark')}"
+    else:
+        folder = new_folder(spark, "pipeline")
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with scope():
-            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        result, draft = f"{folder}/{name}", f"{folder}/_drafts/{uuid.uuid4().hex}"
+        if not files.exists(spark, result):
+            with scope():
+                rows = stage(spark, docs, sf_dir)
+                with lean_jobs(spark):
+                    rows.write.parquet(draft)
+            files.move(spark, draft, result)
+        docs = spark.read.parquet(result)
     return docs
