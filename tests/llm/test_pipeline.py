@@ -1,7 +1,10 @@
 import random
 
+import pytest
+from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from comptoir.llm.queries import BYTE_BPE
 from comptoir.llm.tables import SCHEMAS
 from comptoir.llm.tasks import stored
@@ -56,3 +59,32 @@ def test_texts_of_very_many_lines_or_without_any_space_pass_every_stage(spark, t
     tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_BPE))
     expected = [(1, tokenizer.encode("\n".join(lines)).ids), (2, tokenizer.encode(texts[1][1]).ids)]
     assert rows_of(docs, "doc_id", "token_ids") == expected
+
+
+def test_an_interrupted_run_resumes_and_changed_input_starts_afresh(spark, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name, condition):
+        def apply(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, apply
+
+    def run(last_condition):
+        stages = [stage("first", "doc_id > 0"), stage("last", last_condition)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return rows_of(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/target"), "doc_id")
+
+    def add(table, rows):
+        writer = from_rows(spark, rows, SCHEMAS[table]).write
+        writer.mode("append").parquet(f"{tmp_path}/{table}.parquet")
+
+    add("benchmark", [])
+    add("documents", [(n, "text", None, None, 4) for n in range(3)])
+    with pytest.raises(PySparkException):
+        run("assert_true(doc_id < 2) IS NULL")
+    assert run("true") == run("true") == [(1,), (2,)]
+    assert started == ["first", "last", "last"]
+    add("documents", [(3, "text", None, None, 4)])
+    assert run("true") == [(1,), (2,), (3,)]

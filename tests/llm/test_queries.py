@@ -1,4 +1,5 @@
 import hashlib
+import random
 import zlib
 
 import duckdb
@@ -13,6 +14,7 @@ from comptoir.llm.tables import SCHEMAS, read_table
 from comptoir.llm.tokenizing import tokenizer_file
 from comptoir.sources.tables import from_rows
 from tests.compare import assert_same_table, rows_of
+from tests.llm.corpora import prose
 
 
 def sha256(text: str) -> str:
@@ -48,6 +50,21 @@ def test_token_file_checksums_equal_those_of_the_library(spark, sample_dir):
     assert rows_of(queries.token_file_index(spark, sample_dir)) == expected
 
 
+def test_jobs_use_the_answers_of_a_benchmark_that_has_them(spark, tmp_path):
+    # A made-up question, retold with every other word changed.
+    question = [f"q{number}" for number in range(30)]
+    retold = " ".join(word if number % 2 else "other" for number, word in enumerate(question))
+    filler = " ".join(prose(random.Random(18), 5_000))
+    rows = [(n, f"{filler} {retold} it is {41 + n}", None, None, None) for n in range(2)]
+    docs = from_rows(spark, rows, SCHEMAS["documents"])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    items = from_rows(spark, [(7, " ".join(question), 42)], "item_id int, text string, answer int")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = queries.benchmark_decontamination(spark, str(tmp_path))
+    assert rows_of(found, "doc_id", "item_ids") == [(0, []), (1, [7])]
+    assert rows_of(corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))) == rows[:1]
+
+
 @pytest.fixture(scope="module")
 def empty_corpus(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
