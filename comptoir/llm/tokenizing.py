@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -16,7 +17,7 @@ from comptoir.llm.arrays import Ragged, offsets_of
 from comptoir.llm.tasks import resident
 from comptoir.llm.words import between
 
-# Each Python worker remembers the ids of so many words, at some 160 bytes a word.
+# Each Python worker remembers the ids of so many words, at some 25 bytes a word.
 REMEMBERED_WORDS = 600_000
 LONGEST_REMEMBERED_WORD = 32
 WORDS_PER_CALL = 512
@@ -74,6 +75,32 @@ def encodes_words_apart(config: dict) -> bool:
     )
 
 
+class WordMemory:
+    """The packed ids of the first short words that were met, without a Python object per word."""
+
+    def __init__(self, capacity: int = REMEMBERED_WORDS):
+        self._capacity = capacity
+        self._words = self._ids = pa.array([], pa.binary())
+
+    def __len__(self) -> int:
+        return len(self._words)
+
+    def recall(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, or null if it is not remembered."""
+        # The hash table is built on the batch, which is the smaller side.
+        places = pc.index_in(self._words, distinct)
+        sources = np.full(len(distinct), -1)
+        sources[places.drop_null()] = pc.indices_nonzero(places.is_valid())
+        return self._ids.take(pa.array(sources, mask=sources < 0))
+
+    def learn(self, words: pa.Array, ids: pa.Array) -> None:
+        """Remember new words for as long as there is room."""
+        short = pc.less_equal(pc.binary_length(words), LONGEST_REMEMBERED_WORD)
+        if len(kept := pc.indices_nonzero(short)[: self._capacity - len(self)]):
+            self._words = pa.concat_arrays([self._words, words.take(kept)])
+            self._ids = pa.concat_arrays([self._ids, ids.take(kept)])
+
+
 class Encoder:
     """Gives the ids of ``encode(text, add_special_tokens=False)``, untruncated and unpadded."""
 
@@ -85,7 +112,7 @@ class Encoder:
         self.tokenizer.no_padding()
         self.id_count = max(self.tokenizer.get_vocab().values()) + 1
         self.dtype = np.uint16 if self.id_count <= 2**16 else np.uint32
-        self._remembered: dict[str, bytes] = {}
+        self._remembered = WordMemory()
         self._separator = self.encode_plainly([_SEPARATOR]).values
 
         config = json.loads(self.tokenizer.to_str())
@@ -119,21 +146,27 @@ class Encoder:
         ends = np.flatnonzero(separators) - np.arange(len(words))
         return Ragged(ids[~separators], np.append(0, ends))
 
-    def _encode_distinct(self, distinct: pa.Array) -> Ragged:
-        words = distinct.view(pa.string()).to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._remembered.get, words), object, len(words))
-        new = np.flatnonzero(np.equal(ids, None))
-        content = Ragged.from_bytes(distinct.take(new))
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        """The packed ids of one word or more, from the library."""
+        content = Ragged.from_bytes(words)
         spaced = self.word_starts(content.values)[content.offsets[:-1]] & (content.lengths > 1)
-        ways = (new[spaced], self._encode_spaced), (new[~spaced], self.encode_plainly)
-        for chosen, encode in ways:
-            for start in range(0, len(chosen), WORDS_PER_CALL):
-                call = chosen[start : start + WORDS_PER_CALL]
-                ids[call] = encode(words[call].tolist()).to_bytes().to_numpy(zero_copy_only=False)
-        room = REMEMBERED_WORDS - len(self._remembered)
-        worth_keeping = new[content.lengths <= LONGEST_REMEMBERED_WORD][:room]
-        self._remembered.update(zip(words[worth_keeping], ids[worth_keeping]))
-        return Ragged.from_bytes(pa.array(ids, pa.binary()), self.dtype)
+        encoded = []
+        for chosen, encode in (~spaced, self.encode_plainly), (spaced, self._encode_spaced):
+            alike = words.filter(chosen).view(pa.string())
+            for start in range(0, len(alike), WORDS_PER_CALL):
+                call = alike.slice(start, WORDS_PER_CALL).to_numpy(zero_copy_only=False)
+                encoded.append(encode(call.tolist()).to_bytes())
+        places = np.where(spaced, np.cumsum(spaced) + np.sum(~spaced), np.cumsum(~spaced)) - 1
+        return pa.concat_arrays(encoded).take(places)
+
+    def _encode_distinct(self, distinct: pa.Array) -> Ragged:
+        ids = self._remembered.recall(distinct)
+        if ids.null_count:
+            new = distinct.filter(ids.is_null())
+            new_ids = self._encode_new(new)
+            self._remembered.learn(new, new_ids)
+            ids = pc.replace_with_mask(ids, ids.is_null(), new_ids)
+        return Ragged.from_bytes(ids, self.dtype)
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each text, given as UTF-8."""

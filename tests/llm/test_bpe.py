@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from comptoir.llm.arrays import Ragged
 from comptoir.llm.bpe import cut_chunks, decode_documents, encode_documents, repair_joins
 from comptoir.llm.queries import BYTE_BPE, WORD_BPE
-from comptoir.llm.tokenizing import Encoder, tokenizer_file
+from comptoir.llm.tokenizing import Encoder, WordMemory, tokenizer_file
 from comptoir.sources.tables import from_rows
 from tests.compare import rows_of
 from tests.llm.corpora import documents, in_order, odd_documents, prose
@@ -49,6 +49,14 @@ def test_encoding_word_by_word_equals_the_library(encoders, name, texts):
     assert [row.tolist() for row in ids] == [library_ids(encoder.tokenizer, text) for text in texts]
 
 
+def test_only_short_words_are_remembered_and_only_while_there_is_room():
+    memory, words = WordMemory(capacity=3), pa.array([b"a", b"x" * 33, b"a\0", b"b", b"c"])
+    assert memory.recall(words).null_count == 5
+    memory.learn(words[:3], pa.array([b"1", b"2", b""]))
+    memory.learn(words[3:], pa.array([b"4", b"5"]))
+    assert memory.recall(words[::-1]).to_pylist() == [None, b"4", b"", None, b"1"]
+
+
 @pytest.mark.parametrize("name", [BYTE_BPE, "unsplit"])
 def test_joins_need_repair_and_get_it(encoders, name):
     encoder, rng = encoders[name], random.Random(3)
