@@ -12,6 +12,13 @@ from comptoir.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# On a mounted folder, Hadoop would write a checksum file beside every file. Parquet has its own.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+_VERIFY_PAGES = {"parquet.page.verify-checksum.enabled": "true"}
+
 _releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
 
 
@@ -46,8 +53,8 @@ def scope() -> Iterator[None]:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return what it holds. An existing path is an error."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.options(**_NO_CHECKSUM_FILES).parquet(path)
+    return rows.sparkSession.read.options(**_VERIFY_PAGES).schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
