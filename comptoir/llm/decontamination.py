@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from comptoir.llm import lsa
 from comptoir.llm.arrays import Ragged, excerpts, ranges
-from comptoir.llm.tasks import Batches, Columns, id_and_text, map_batches, map_partitions, stored
+from comptoir.llm.tasks import (
+    Batches,
+    Columns,
+    id_and_text,
+    map_batches,
+    map_partitions,
+    stored,
+    stored_compactly,
+)
 from comptoir.sources.tables import from_rows
 
 # Longer items are searched for in pieces of this many words that overlap by half.
@@ -191,7 +199,8 @@ def find_contamination(
         index = lsa.fit_index(corpus, idf, n_passages, sought, rank, passes)
         item_ids, answers = block["item_id"].combine_chunks(), block["answer"].to_pylist()
         shared = spark.sparkContext.broadcast(_Search(index, pieces, item_ids, answers, evidence))
-        found.append(stored(map_partitions(corpus, partial(_find, shared, idf), _MATCHES)))
+        matches = map_partitions(corpus, partial(_find, shared, idf), _MATCHES)
+        found.append(stored_compactly(matches))
         shared.destroy()
 
     by_document = reduce(DataFrame.union, found).groupBy("doc_id").agg(

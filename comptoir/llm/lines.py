@@ -28,6 +28,7 @@ from comptoir.llm.tasks import (
     id_and_text,
     map_batches,
     stored,
+    stored_compactly,
     sum_over,
 )
 from comptoir.llm.words import WORD, Words
@@ -128,7 +129,7 @@ def _later_matches(texts: DataFrame, searched: DataFrame, filters: Filters) -> D
 
     posting = F.struct(F.struct(*_LINE).alias("place"), "size", "rest", *_BITS)
     still_open = searched.where("is_open").join(settled, _LINE, "left_anti")
-    still_open = stored(still_open.select("token", posting.alias("own")))
+    still_open = stored_compactly(still_open.select("token", posting.alias("own")))
     others = searched.select("token", posting.alias("other"))
     met = lookup(others, still_open, "token", spread_by="other.place", how="inner")
     earlier = F.col("other.place") < F.col("own.place")

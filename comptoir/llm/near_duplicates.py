@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from comptoir.llm.arrays import Ragged, range_pairs, run_heads
 from comptoir.llm.minhash import MinHash
-from comptoir.llm.tasks import Columns, id_and_text, map_batches, stored
+from comptoir.llm.tasks import Columns, id_and_text, map_batches, stored, stored_compactly
 from comptoir.llm.words import Words, gram_hashes, gram_ids, padded
 from comptoir.operators.components import connected_components
 from comptoir.operators.presence import split_by_presence
@@ -54,7 +54,7 @@ def _tiles(distinct: DataFrame, minhash: MinHash) -> DataFrame:
     entries = banded.select(bucket.alias("bucket"), "band", "doc_id", "bytes")
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("bytes") / BLOCK_BYTES))
     buckets = entries.groupBy("bucket").agg(blocks.alias("blocks"), F.count("*").alias("texts"))
-    buckets = stored(buckets.where("texts > 1").drop("texts"))
+    buckets = stored_compactly(buckets.where("texts > 1").drop("texts"))
 
     met = lookup(entries.drop("bytes"), buckets, "bucket", spread_by="doc_id", how="inner")
     met = met.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))

@@ -33,6 +33,8 @@ Value = TypeVar("Value")
 # Working arrays are some tens of times larger than the batch that they describe.
 BATCH_BYTES = 2**20
 SUM_SLICES = 512
+# Groups are a few megabytes each, too little for a task and an output file of their own.
+GROUPS_PER_TASK = 8
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # The JVM holds each batch that it sends to Python several times over, outside its heap.
 TRANSFER_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
@@ -102,10 +104,20 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def stored_compactly(rows: DataFrame) -> DataFrame:
+    """:func:`stored` for a step that keeps few of its rows, so that no task leaves a tiny file."""
+    return stored(rows.hint("rebalance"))
+
+
+def _task_count(spark: SparkSession, groups: int) -> int:
+    cores = spark.sparkContext.defaultParallelism
+    return min(-(-groups // (GROUPS_PER_TASK * cores)) * cores, shuffle_width(spark))
+
+
 def even_count(spark: SparkSession, needed: int) -> int:
     """At least so many groups: enough for every core, and equally many for each shuffle task."""
     count = max(needed, spark.sparkContext.defaultParallelism)
-    return count + -count % min(count, shuffle_width(spark))
+    return count + -count % _task_count(spark, count)
 
 
 def dealt_in_turn(rows: DataFrame, column: str, count: int) -> GroupedData:
@@ -113,8 +125,7 @@ def dealt_in_turn(rows: DataFrame, column: str, count: int) -> GroupedData:
 
     Hashing a few large groups would give some tasks several times their share.
     """
-    tasks = min(count, shuffle_width(rows.sparkSession))
-    return rows.repartitionById(tasks, column).groupBy(column)
+    return rows.repartitionById(_task_count(rows.sparkSession, count), column).groupBy(column)
 
 
 def _row_bytes(column: pa.Array) -> np.ndarray:
