@@ -18,7 +18,7 @@ from comptoir.llm.near_duplicates import near_duplicate_classes
 from comptoir.llm.quality import judge_quality
 from comptoir.llm.queries import BYTE_BPE
 from comptoir.llm.tables import read_benchmark, read_table, version_of
-from comptoir.llm.tasks import lean_jobs, stored
+from comptoir.llm.tasks import lean_jobs, stored_compactly
 from comptoir.llm.tokenizing import tokenizer_file
 from comptoir.llm.words import WORD
 from comptoir.operators.columns import computed_once
@@ -29,7 +29,7 @@ from comptoir.sources.scratch import new_folder, scope
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Documents less those of some ids. Only the texts that may be among them are shuffled."""
-    ids = stored(rejected.select("doc_id"))
+    ids = stored_compactly(rejected.select("doc_id"))
     doubtful, clear = split_by_presence(docs.where("doc_id IS NOT NULL"), ids, ["doc_id"])
     return clear.unionByName(doubtful.join(ids, "doc_id", "left_anti"))
 
