@@ -10,29 +10,39 @@ import numpy as np
 from comptoir.llm.arrays import Ragged, mix
 
 VALUES_PER_STEP = 25
+# The largest chance that a pair right at the threshold agrees on no band.
+BAND_MISS = 1e-6
 
 
 @dataclass(frozen=True)
 class MinHash:
-    """Signatures of ``bands`` times ``band_size`` values, of which 16 bits each are kept.
+    """Signatures of ``size`` values, of which 16 bits each are kept.
 
-    Two sets are candidates if they agree on a whole band. With the defaults, a pair of similarity
-    0.8 fails to be one about once in eight million, and a more similar pair far less often. A
-    candidate is dropped when its chance of reaching ``threshold`` falls below ``tolerance``.
+    Two sets are candidates if they agree on a whole band, and bands are as long as ``threshold``
+    allows. The defaults give 40 bands of 5: a pair of similarity 0.8 fails to be a candidate about
+    once in eight million, and a more similar pair far less often. A candidate is dropped when its
+    chance of reaching ``threshold`` falls below ``tolerance``.
     """
 
     threshold: float = 0.8
     tolerance: float = 1e-7
-    bands: int = 40
-    band_size: int = 5
+    size: int = 200
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 0 <= self.tolerance < 1):
             raise ValueError("threshold must lie in (0, 1] and tolerance in [0, 1)")
+        if not self.band_size:
+            raise ValueError(f"{self.size} values would miss pairs at {self.threshold}")
+
+    @cached_property
+    def band_size(self) -> int:
+        even = (length for length in range(self.size, 0, -1) if self.size % length == 0)
+        safe = (n for n in even if (1 - self.threshold**n) ** (self.size // n) <= BAND_MISS)
+        return next(safe, 0)
 
     @property
-    def size(self) -> int:
-        return self.bands * self.band_size
+    def bands(self) -> int:
+        return self.size // self.band_size
 
     @cached_property
     def _multipliers(self) -> np.ndarray:

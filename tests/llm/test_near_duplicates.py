@@ -46,6 +46,17 @@ def test_buckets_cut_into_many_tiles_lose_and_double_no_link(spark, rows, monkey
         assert rows_of(near_duplicate_classes(documents(spark, rows))) == brute_force(rows)
 
 
+def test_a_lower_threshold_gets_shorter_bands_and_loses_no_link(spark):
+    assert [MinHash(threshold).band_size for threshold in (0.3, 0.5, 0.8, 1)] == [1, 2, 5, 200]
+    with pytest.raises(ValueError, match="would miss"):
+        MinHash(0.05)
+    # Each two texts share 20 of their 40 n-grams.
+    starts = [n // 2 * 100 + n % 2 * 10 for n in range(200)]
+    texts = [" ".join(f"w{n}" for n in range(start, start + 34)) for start in starts]
+    classes = near_duplicate_classes(documents(spark, enumerate(texts)), minhash=MinHash(0.5))
+    assert rows_of(classes) == [(n, n - n % 2, 1) for n in range(200)]
+
+
 def test_the_posterior_is_the_tail_of_the_beta_distribution():
     similarity = (np.arange(100_000) + 0.5) / 100_000
     for matches in (5, 15, 22):
