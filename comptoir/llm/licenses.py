@@ -23,9 +23,16 @@ RESERVED = "LicenseRef-All-Rights-Reserved"
 
 LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser))?$"
 # A line with one of these belongs to a notice, as do up to NOTICE_GAP other lines between two such.
-CUES = r"(?i)licen[cs]|copyright|rights reserved|permission|redistribut|warrant|public domain"
+CUES = r"(?i)licen[cs]|copyright|rights\W+reserved|permission|redistribut|warrant|public\W+domain"
 NOTICE_GAP = 3
 
+# Lines without a word part paragraphs, also inside a comment.
+_BLANK_LINES = r"\n(?:[^\p{L}\p{N}\n]*+\n)++"
+_COMMENT = (
+    r"(?msd)^[ \t﻿]*+(?:(?:/\*|<!--|\(\*|\{-|\x22{3}|'{3})"
+    r".*?(?:\*/|-->|\*\)|-\}|\x22{3}|'{3}|\z)"
+    r"|(#|//|--|[;%!*'])[^\n]*+(?:\n[ \t]*+\1[^\n]*+)*+)"
+)
 _HOLDER_LINE = r"(?im)^[^\p{L}\n]*copyright\s*(\(c\)|©|\d{4}).*?(?=all rights|licen[cs]|\. |$)"
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
 
@@ -76,9 +83,25 @@ def _best_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
     )
 
 
+def _paragraphs_with_cues(text: Column) -> Column:
+    """The whole paragraphs that hold a cue, each alone and joined to like ones next to it."""
+    marked = F.transform(F.split(text, _BLANK_LINES), lambda part: F.when(part.rlike(CUES), part))
+    runs = F.split(F.array_join(marked, "\n", ""), r"\n{2,}")
+    found = F.concat(F.array_compact(marked), runs)
+    return F.array_remove(F.transform(found, lambda part: F.btrim(part, F.lit("\n"))), "")
+
+
 def _with_notices(files: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``notices``: lines with a cue, runs of them, a whole licence file."""
-    files = computed_once(files, "lines", F.split("text", "\n"))
+    """Replace ``text`` by ``notices``, the parts of it that may state a licence.
+
+    These are lines with a cue, runs of them, the whole paragraphs and comments around them, and a
+    whole licence file.
+    """
+    text = F.col("text")
+    files = computed_once(files, "cued", F.when(text.rlike(CUES), text).otherwise(""))
+    files = computed_once(files, "lines", F.split("cued", "\n"))
+    comments = F.regexp_extract_all("cued", F.lit(_COMMENT), 0)
+    files = computed_once(files, "comments", F.filter(comments, lambda part: part.rlike(CUES)))
     numbers = F.sequence(F.lit(0), F.size("lines") - 1)
     files = computed_once(files, "cues", F.filter(numbers, lambda n: F.col("lines")[n].rlike(CUES)))
 
@@ -94,9 +117,12 @@ def _with_notices(files: DataFrame) -> DataFrame:
     notices = F.concat(
         F.transform("cues", lambda n: F.col("lines")[n]),
         F.zip_with(far_from(-1), far_from(1), joined),
+        "comments",
+        F.flatten(F.transform(F.array_append("comments", F.col("cued")), _paragraphs_with_cues)),
         F.when(F.col("is_license_file"), F.array("text")).otherwise(F.array()),
     )
-    return files.withColumn("notices", F.array_distinct(notices)).drop("text", "lines", "cues")
+    files = files.withColumn("notices", F.array_distinct(notices))
+    return files.drop("text", "cued", "lines", "comments", "cues")
 
 
 def _own_licenses(files: DataFrame, templates: DataFrame, min_score: float) -> DataFrame:

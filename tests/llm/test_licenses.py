@@ -27,6 +27,39 @@ def test_every_template_is_recognised_as_a_commented_header(spark):
     assert found == [(number, template.license) for number, template in enumerate(templates)]
 
 
+def test_every_template_is_recognised_at_ordinary_widths(spark):
+    rows, expected = [], []
+    for template in default_templates(spark).collect():
+        words = " ".join(template.text.split())
+        for width in range(60, 81):
+            header = "".join(f"# {line}\n" for line in textwrap.wrap(words, width))
+            expected.append((len(rows), template.license))
+            rows.append((len(rows), "repo", "main.py", f"{header}import os\nprint(os.name)\n"))
+    assert rows_of(scan_licenses(from_rows(spark, rows, FILES)), "doc_id", "license") == expected
+
+
+def test_a_header_counts_whole_though_only_one_of_its_lines_has_a_cue(spark):
+    lines = [
+        "This Source Code Form is subject to the terms of the Mozilla Public",
+        "License, v. 2.0. If a copy of the MPL was not distributed with this",
+        "file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ]
+    code = "".join(f"value{n} = compute({n})\n" for n in range(100))
+    layouts = [
+        "# {}\n# {}\n# {}\n",
+        "// {}\r\n// {}\r\n// {}\r\n",
+        "/* {}\n * {}\n * {} */\n",
+        "<!-- {}\n   - {}\n   - {} -->\n",
+        '"""{}\n{}\n{}"""\n',
+        "{}\n{}\n{}\n\n",
+        textwrap.indent(code * 200, "# ") + "#\n# {}\n# {}\n# {}\n",
+    ]
+    rows = [(n, "a", f"{n}.c", layout.format(*lines) + code) for n, layout in enumerate(layouts)]
+    found = scan_licenses(from_rows(spark, [*rows, (-1, "a", "LICENSE", MIT)], FILES))
+    headers = rows_of(found.where("doc_id >= 0 AND score > 0.9"), "license", "origin")
+    assert headers == [("MPL-2.0", "header")] * len(layouts)
+
+
 def test_files_inherit_from_the_nearest_directory_with_a_licence_file(spark):
     cases = [
         ("a", "LICENSE", MIT, "MIT", "license_file", "LICENSE"),
