@@ -34,7 +34,7 @@ OPTIONS = {
     "--benchmark": {"required": True, "help": "table of item_id, text and perhaps answer"},
     "--rules": {"required": True, "help": "CSV file of host, path and verdict, without a header"},
     "--labels": {"required": True, "help": "table of url and the boolean blocked"},
-    "--templates": {"help": "table of license and text (default: the usual notices)"},
+    "--templates": {"help": "table of license and text (default: usual notices and full texts)"},
     "--tokenizer": {"required": True, "help": "a JSON file of the tokenizers library"},
     "--end-id": {"type": int, "required": True, "help": "the id that follows each document"},
 }

@@ -37,10 +37,15 @@ _HOLDER_LINE = r"(?im)^[^\p{L}\n]*copyright\s*(\(c\)|©|\d{4}).*?(?=all rights|l
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
 
 
+def _packaged(name: str) -> dict:
+    return tomllib.loads(resources.files(__package__).joinpath(name).read_text("utf-8"))
+
+
 def default_templates(spark: SparkSession) -> DataFrame:
-    """The usual wordings ``(license, text)`` of widespread licences, under their SPDX names."""
-    content = resources.files(__package__).joinpath("license_templates.toml").read_text("utf-8")
-    rows = [(name, text) for name, texts in tomllib.loads(content).items() for text in texts]
+    """The notices and full texts ``(license, text)`` of widespread licences, by SPDX name."""
+    notices = _packaged("license_templates.toml")
+    rows = [(name, text) for name, texts in notices.items() for text in texts]
+    rows += _packaged("license_texts.toml").items()
     rows += [(name, f"SPDX-License-Identifier: {name}") for name in dict(rows)]
     return from_rows(spark, rows, "license string, text string")
 

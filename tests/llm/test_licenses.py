@@ -3,6 +3,7 @@
 import math
 import textwrap
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -85,6 +86,21 @@ def test_files_inherit_from_the_nearest_directory_with_a_licence_file(spark):
     assert found == in_order((number, *case[3:]) for number, case in numbered)
 
 
+def test_full_licence_files_are_named_and_inherited(spark):
+    folder = Path("/usr/share/common-licenses")
+    names = {name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-2.0")}
+    names |= {"GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0", "BSD": "BSD-3-Clause"}
+    names |= {"GPL-1": "GPL-1.0", "LGPL-2": "LGPL-2.0", "MPL-1.1": "MPL-1.1"}
+    if not all((folder / name).exists() for name in names):
+        pytest.skip("this system keeps no copies of the common licences")
+    rows = [(0, name, "COPYING", (folder / name).read_text("utf-8")) for name in names]
+    rows += [(1, name, "src/main.c", "int main;") for name in names]
+    found = scan_licenses(from_rows(spark, rows, FILES)).where("score > 0.85")
+    assert rows_of(found, "repo", "license", "origin") == sorted(
+        (*named, origin) for named in names.items() for origin in ("inherited", "license_file")
+    )
+
+
 def test_the_score_is_the_cosine_of_tf_idf_vectors(spark):
     templates = {"Open": "use use and share freely", "Closed": "do not share"}
     text = "use and share and enjoy freely"
