@@ -1,21 +1,23 @@
 """Finding documents that hold benchmark items, word for word or paraphrased.
 
 Every passage of the corpus is compared with the items in a latent semantic space. Where the cosine
-is high, the text around the passage is aligned with the item, and that alignment decides.
+is high, or the two share a long run of words, the text around the passage is aligned with the item,
+and that alignment decides.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.llm import lsa
-from comptoir.llm.arrays import Ragged, excerpts, ranges
+from comptoir.llm.arrays import Ragged, excerpts, range_pairs, ranges
 from comptoir.llm.tasks import (
     Batches,
     Columns,
@@ -35,6 +37,7 @@ IMPLIED_ANSWER_WORDS = 3
 ALIGNMENTS_AT_ONCE = 512
 
 _MATCHES = "doc_id long, item_id long, overlap double"
+_RUN_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
@@ -46,8 +49,9 @@ class Evidence:
     - it holds ``overlap_with_answer``, and the item's answer stands in or soon after that text;
     - ``run_words`` words of the item stand in the text one after another.
 
-    Only passages whose latent cosine reaches ``cosine`` are examined. Items of fewer than
-    ``min_words`` words occur by chance and prove nothing.
+    A passage is examined if its latent cosine reaches ``cosine``, or if such a run starts in it.
+    Fewer than ``min_words`` words occur by chance and prove nothing. A shorter item is therefore
+    searched for with its answer after it, and the text must hold ``min_words`` words of the two.
     """
 
     cosine: float = 0.2
@@ -64,8 +68,21 @@ def _windows(terms: Ragged, rows: np.ndarray, starts: np.ndarray, width: int) ->
     return terms.values.take(places + terms.offsets[rows, None], mode="clip") * inside
 
 
+def _run_hashes(terms: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every ``width`` consecutive terms along the last axis."""
+    count = max(terms.shape[-1] - width + 1, 0)
+    hashes = terms[..., :count].copy()
+    for shift in range(1, width):
+        hashes *= _RUN_MULTIPLIER
+        hashes += terms[..., shift : shift + count]
+    return hashes
+
+
 def _cut_items(min_words: int, batch: pa.RecordBatch) -> Columns:
-    terms, answers = lsa.terms_of(batch["text"]), lsa.terms_of(batch["answer"])
+    lengths = lsa.terms_of(batch["text"]).lengths
+    short = (lengths > 0) & (lengths < min_words)
+    terms = lsa.terms_of(pc.if_else(short, batch["answered"], batch["text"]))
+    answers = lsa.terms_of(batch["answer"])
     spare = np.maximum(terms.lengths - PIECE_WORDS, 0)
     counts = (-(-spare // (PIECE_WORDS // 2)) + 1) * (terms.lengths >= min_words)
     rows = np.repeat(np.arange(len(terms)), counts)
@@ -76,6 +93,7 @@ def _cut_items(min_words: int, batch: pa.RecordBatch) -> Columns:
         batch["item_id"].take(rows),
         [piece.tobytes() for piece in _windows(terms, rows, starts, PIECE_WORDS)],
         [bytes(given) or bytes(last) for given, last in zip(answers.take(rows), implied)],
+        short[rows],
     )
 
 
@@ -86,8 +104,9 @@ def _blocks(benchmark: DataFrame, min_words: int, size: int) -> Iterator[pa.Tabl
     items = benchmark.select(F.col("item_id").cast("long"), *texts).toDF(
         "item_id", "text", "answer"
     )
+    items = items.withColumn("answered", F.concat_ws(" ", "text", "answer"))
     cut = partial(_cut_items, max(min_words, lsa.MIN_PASSAGE_WORDS))
-    pieces = map_batches(items, cut, "item_id long, terms binary, answer binary")
+    pieces = map_batches(items, cut, "item_id long, terms binary, answer binary, short boolean")
     remaining = pieces = stored(pieces.withColumn("key", F.xxhash64("*")).dropDuplicates(["key"]))
     while len(block := remaining.orderBy("key").limit(size).toArrow()):
         yield block
@@ -118,8 +137,34 @@ class _Search:
     pieces: np.ndarray
     item_ids: pa.Array
     answers: list[bytes]
+    short: np.ndarray
     evidence: Evidence
 
+    @cached_property
+    def _runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sorted hashes of all runs, the piece of each, and which leading bits occur."""
+        width = self.evidence.run_words
+        whole = self.pieces[:, width - 1 :] > 0
+        hashes = _run_hashes(self.pieces, width)[whole]
+        order, present = np.argsort(hashes), np.zeros(2**lsa.FEATURE_BITS, bool)
+        present[lsa.features_of(hashes)] = True
+        return hashes[order], np.nonzero(whole)[0][order], present
+
+    def candidates(self, idf: np.ndarray, terms: Ragged) -> Iterator[np.ndarray]:
+        """The rows and starts of the passages to examine, and the piece sought in each."""
+        known, owners, present = self._runs
+        hashes = _run_hashes(terms.values, self.evidence.run_words)
+        places = np.flatnonzero(present.take(lsa.features_of(hashes)))
+        lows, highs = (np.searchsorted(known, hashes[places], side) for side in ("left", "right"))
+        for hits, runs in range_pairs(lows, highs):
+            rows = np.searchsorted(terms.offsets, places[hits], "right") - 1
+            starts = (places[hits] - terms.offsets[rows]) // lsa.SEGMENT_WORDS * lsa.SEGMENT_WORDS
+            inside = places[hits] + self.evidence.run_words <= terms.offsets[rows + 1]
+            yield np.unique(np.stack([rows, starts, owners[runs]])[:, inside], axis=1)
+        for passages in lsa.cut_passages(terms):
+            passage, sought = self.index.candidates(passages, idf, self.evidence.cosine)
+            yield np.stack([passages.rows[passage], passages.starts[passage], sought])
+
     def judge(
         self,
         idf: np.ndarray,
@@ -134,11 +179,15 @@ class _Search:
         with_sequel = _windows(terms, rows, starts - margins, width + PIECE_WORDS)
         nearby = np.arange(width) < 2 * (lsa.SEGMENT_WORDS + margins[:, None])
         weights = idf.take(lsa.features_of(pieces))
-        common, runs = align(pieces, weights, with_sequel[:, :width] * nearby)
+        texts = with_sequel[:, :width] * nearby
+        common, runs = align(pieces, weights, texts)
         overlaps = np.round(common.astype(np.float64) / weights.sum(axis=1), 4)
         matches = (overlaps >= self.evidence.overlap) | (runs >= self.evidence.run_words)
         for doubt in np.flatnonzero(~matches & (overlaps >= self.evidence.overlap_with_answer)):
             matches[doubt] = self.answers[sought[doubt]] in with_sequel[doubt].tobytes()
+        if len(short := np.flatnonzero(matches & self.short[sought])):
+            words, _ = align(pieces[short], np.ones_like(weights[short]), texts[short])
+            matches[short] = words >= self.evidence.min_words
         return overlaps, matches
 
 
@@ -146,13 +195,9 @@ def _find(shared: Broadcast, idf: Broadcast, batches: Batches) -> Iterator[Colum
     search = shared.value
     for batch in batches:
         terms = Ragged.from_bytes(batch["terms"], np.uint32)
-        for passages in lsa.cut_passages(terms):
-            candidates = np.stack(
-                search.index.candidates(passages, idf.value, search.evidence.cosine)
-            )
+        for candidates in search.candidates(idf.value, terms):
             for start in range(0, candidates.shape[1], ALIGNMENTS_AT_ONCE):
-                passage, sought = candidates[:, start : start + ALIGNMENTS_AT_ONCE]
-                rows, starts = passages.rows[passage], passages.starts[passage]
+                rows, starts, sought = candidates[:, start : start + ALIGNMENTS_AT_ONCE]
                 overlaps, matches = search.judge(idf.value, terms, rows, starts, sought)
                 doc_ids = batch["doc_id"].take(rows[matches])
                 yield doc_ids, search.item_ids.take(sought[matches]), overlaps[matches]
@@ -198,7 +243,8 @@ def find_contamination(
         sought = lsa.damped(lsa.features_of(pieces))
         index = lsa.fit_index(corpus, idf, n_passages, sought, rank, passes)
         item_ids, answers = block["item_id"].combine_chunks(), block["answer"].to_pylist()
-        shared = spark.sparkContext.broadcast(_Search(index, pieces, item_ids, answers, evidence))
+        search = _Search(index, pieces, item_ids, answers, block["short"].to_numpy(), evidence)
+        shared = spark.sparkContext.broadcast(search)
         matches = map_partitions(corpus, partial(_find, shared, idf), _MATCHES)
         found.append(stored_compactly(matches))
         shared.destroy()

@@ -70,6 +70,27 @@ def test_answers_excerpts_and_odd_rows(spark):
     assert rows_of(result, "doc_id", "contaminated", "item_ids") == in_order(expected)
 
 
+def test_a_short_item_is_found_only_together_with_its_answer(spark):
+    # The question and its answer are made up for the test.
+    rng, question, answer = random.Random(19), "Who first mapped the Velm river?", "Oda Brisk"
+    texts = [f"{question} {answer}", f"Q: {question} A: {answer}", question, answer]
+    docs = documents(spark, [(n, surrounded(rng, [text])) for n, text in enumerate(texts)])
+    found = find_contamination(docs, from_rows(spark, [(1, question, answer)], ITEMS))
+    assert rows_of(found, "doc_id", "item_ids") == [(0, [1]), (1, [1]), (2, []), (3, [])]
+
+
+def test_every_run_of_thirteen_words_is_found_however_common_they_are(spark):
+    rng = random.Random(20)
+    common = prose(rng, 30, 20)
+    item = [f"a{n}" for n in range(17)] + common + [f"z{n}" for n in range(17)]
+    runs = [item[start : start + 13] for start in range(52)] + [["x", *common[:12], "x"]]
+    rows = [(n, surrounded(rng, run)) for n, run in enumerate(runs)]
+    rows += [(100 + n, " ".join(prose(rng, 200, 20))) for n in range(50)]
+    benchmark = from_rows(spark, [(1, " ".join(item), None)], ITEMS)
+    found = find_contamination(documents(spark, rows), benchmark).where("contaminated")
+    assert rows_of(found, "doc_id") == [(n,) for n in range(52)]
+
+
 @pytest.mark.parametrize(
     "text, items", [("a b c d e f g h", []), (None, [(1, "a b c d e f g h", None)])]
 )
