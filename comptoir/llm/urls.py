@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.llm.tasks import stored
-from comptoir.operators.columns import computed_once
 from comptoir.operators.skew import lookup
 from comptoir.session import shuffle_width
 from comptoir.sources.tables import from_rows
 
 LIST_SCHEMA = "host string, path string, verdict string"
-MINED_SCHEMA = "tokens array<string>, anchor string, support long, confidence double"
+MINED_SCHEMA = (
+    "tokens array<string>, anchor string, support long, confidence double,"
+    " alike array<struct<token: string, members: array<string>>>"
+)
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -53,7 +55,10 @@ def _with_contained_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _frequent_tokens(uses: DataFrame, needed: float) -> DataFrame:
-    """Each ``token`` of enough blocked URLs; of those in the very same ``urls``, the longest."""
+    """The tokens of enough blocked URLs, as classes of ``members`` in the very same ``urls``.
+
+    A class is named by its longest ``token``, and is no larger than any URL that holds it.
+    """
     counted = uses.groupBy("token").agg(
         F.count_if("blocked").alias("support"),
         F.count("*").alias("urls"),
@@ -61,7 +66,8 @@ def _frequent_tokens(uses: DataFrame, needed: float) -> DataFrame:
     )
     longest = F.max(F.struct(F.length("token"), "token"))["token"].alias("token")
     alike = counted.where(F.col("support") >= needed).groupBy("urls", "holders")
-    return alike.agg(longest).drop("holders")
+    members = F.sort_array(F.collect_list("token")).alias("members")
+    return alike.agg(longest, members).drop("holders")
 
 
 def _short_baskets(baskets: DataFrame, size: int, rule_tokens: int) -> DataFrame:
@@ -98,7 +104,8 @@ def mine_blocking_rules(
     its ``tokens`` number at least ``min_count`` and the share ``min_support`` of all labelled ones,
     if they are the share ``min_confidence`` of the URLs that hold them, and if no rule with fewer
     tokens already covers it. The labels cannot tell apart tokens that stand in exactly the same
-    URLs, so the longest of them speaks for all. No labels give no rules.
+    URLs, so the longest of them is mined for all, and ``alike`` lists the ``members`` that may take
+    its place. A rule has at most ``max_rule_tokens`` tokens. No labels give no rules.
 
     FP-growth would list all subsets of a long, common URL. A URL of more than ``basket_tokens``
     frequent tokens is therefore given to it as overlapping baskets of that size. These can only
@@ -117,7 +124,8 @@ def mine_blocking_rules(
         return from_rows(labelled.sparkSession, [], MINED_SCHEMA)
 
     uses = examples.select("url", "blocked", F.explode("own").alias("token"))
-    frequent = stored(_frequent_tokens(uses, needed))
+    classes = stored(_frequent_tokens(uses, needed))
+    frequent = classes.drop("members")
     held = lookup(uses.where("blocked"), frequent, "token", spread_by="url", how="inner")
     baskets = held.groupBy("url").agg(F.sort_array(F.collect_list("token")).alias("items"))
     baskets = stored(_short_baskets(baskets, basket_tokens, max_rule_tokens))
@@ -138,7 +146,9 @@ def mine_blocking_rules(
     rules = stored(counted.where(sound))
     covered = _with_contained_rules(rules.select(F.col("tokens").alias("own")), rules)
     covered = covered.where("own != tokens").select(F.col("own").alias("tokens"))
-    return stored(rules.join(covered, "tokens", "left_anti"))
+    parts = rules.join(covered, "tokens", "left_anti").withColumn("token", F.explode("tokens"))
+    alike = F.sort_array(F.collect_list(F.struct("token", "members"))).alias("alike")
+    return stored(parts.join(classes, "token").groupBy(*rules.columns).agg(alike))
 
 
 def listed_verdicts(pages: DataFrame, rule_list: DataFrame) -> DataFrame:
@@ -170,21 +180,38 @@ def listed_verdicts(pages: DataFrame, rule_list: DataFrame) -> DataFrame:
     return chosen.select(url, "longest.rule", "longest.verdict")
 
 
+def _mined_findings(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """The surest ``mined_rule`` of each distinct ``url`` that holds one, in its own tokens."""
+    classes = rules.select(F.inline("alike")).distinct()
+    names = stored(classes.select("token", F.explode("members").alias("member")).distinct())
+    uses = pages.select("url").distinct().withColumn("member", F.explode(tokens_of(F.col("url"))))
+    held = lookup(uses, names, "member", spread_by="url", how="inner").groupBy("url")
+    longest_first = F.collect_list(F.struct(F.length("member"), "member", "token"))
+    held = held.agg(F.sort_array(longest_first, asc=False).alias("held"))
+    met = _with_contained_rules(held.withColumn("own", F.col("held.token")), rules.drop("alike"))
+
+    def spelled(token: Column) -> Column:
+        return F.element_at("held.member", F.array_position("own", token).cast("int"))
+
+    tokens = F.sort_array(F.transform("tokens", spelled)).alias("tokens")
+    surest = F.max(F.struct("confidence", "support", tokens))["tokens"].alias("mined_rule")
+    return met.groupBy("url").agg(surest)
+
+
 def judge_urls(pages: DataFrame, rule_list: DataFrame, mined_rules: DataFrame) -> DataFrame:
     """Give each page's ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``mined_rule``.
 
     The list of ``LIST_SCHEMA`` decides first, as in :func:`listed_verdicts`. Any other URL is
-    blocked if it holds all tokens of a rule of :func:`mine_blocking_rules`, and else allowed.
-    ``mined_rule`` gives the tokens of the most confident such rule, whatever the list says.
+    blocked if it holds each token of a rule of :func:`mine_blocking_rules` or one ``alike``, and
+    else allowed. ``mined_rule`` gives the URL's tokens that meet the most confident such rule,
+    whatever the list says.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Every row is
     judged, also repeated rows and those without id. Other columns are left out. No pages give no
     rows, and no rules allow everything.
     """
     url = F.col("url")
-    tokenized = computed_once(pages.select(url).distinct(), "own", tokens_of(url))
-    surest = F.max(F.struct("confidence", "support", "tokens"))["tokens"].alias("mined_rule")
-    mined = _with_contained_rules(tokenized, mined_rules).groupBy(url).agg(surest)
+    mined = _mined_findings(pages, mined_rules)
     findings = stored(listed_verdicts(pages, rule_list).join(mined, "url", "full"))
     learnt = F.when(F.col("mined_rule").isNull(), "allow").otherwise("block")
     return lookup(pages.select("page_id", url), findings, "url", spread_by="page_id").select(

@@ -118,3 +118,19 @@ def test_thousands_of_tokens_that_always_go_together_count_as_one(spark):
     labels = [(f"x://{host}{path}?{n}", bad) for n, (host, path, bad) in enumerate(kinds * 12)]
     rules = mine_blocking_rules(from_rows(spark, labels, "url string, blocked boolean"))
     assert rows_of(rules, "tokens", "support") == [(["host:a", "path:p4999"], 12)]
+
+
+def test_any_of_the_tokens_that_the_labels_cannot_tell_apart_blocks(spark):
+    labels = [(f"http://spam.test/downloads/{n}", True) for n in range(12)]
+    labels += [(f"http://news.test/today/{n}", False) for n in range(12)]
+    rules = mine_blocking_rules(from_rows(spark, labels, "url string, blocked boolean"))
+    cases = [
+        ("http://spam.test/about", "block", ["host:spam"]),
+        ("http://wiki.test/downloads", "block", ["path:downloads"]),
+        ("http://spam.test/downloads", "block", ["path:downloads"]),
+        ("http://news.test/spam", "allow", None),
+    ]
+    pages = from_rows(spark, [(n, case[0]) for n, case in enumerate(cases)], PAGES)
+    judged = judge_urls(pages, from_rows(spark, [], LIST_SCHEMA), rules)
+    found = rows_of(judged, "page_id", "verdict", "mined_rule")
+    assert found == [(n, *case[1:]) for n, case in enumerate(cases)]
