@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.llm.tasks import ship_package
+from comptoir.sources.workers import ship_package
 
 Turn = tuple[str, str]
 

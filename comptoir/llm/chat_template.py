@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.llm.chat_layouts import Turn
-from comptoir.llm.tasks import Batches, Columns, map_partitions, ship_package
+from comptoir.llm.tasks import Batches, Columns, map_partitions
+from comptoir.sources.workers import ship_package
 
 Span = tuple[int, int]
 

@@ -19,10 +19,10 @@ from comptoir.llm.lines import remove_similar_lines
 from comptoir.llm.minhash import MinHash
 from comptoir.llm.near_duplicates import near_duplicate_classes
 from comptoir.llm.substrings import remove_repeated_passages
-from comptoir.llm.tasks import lean_jobs
 from comptoir.llm.token_files import write_token_files
 from comptoir.session import build_session
 from comptoir.sources import files, scratch
+from comptoir.sources.workers import lean_jobs
 
 log = logging.getLogger("comptoir")
 

@@ -23,10 +23,10 @@ from comptoir.llm.tasks import (
     even_count,
     id_and_text,
     map_batches,
-    ship_package,
     stored,
 )
 from comptoir.llm.words import SPACES, Words, gram_hashes
+from comptoir.sources.workers import ship_package
 
 # At six bytes a word, about one single window in 600 is estimated to be repeated.
 SKETCH_DEPTH = 2

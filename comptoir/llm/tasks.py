@@ -1,29 +1,19 @@
 """Running Arrow functions on the executors in bounded memory, and storing steps between them."""
 
-import io
-import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from contextvars import Context
 from functools import partial, wraps
-from pathlib import Path
 from typing import TypeVar
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import comptoir
 from comptoir.llm.arrays import Ragged, bounded_slices, offsets_of
 from comptoir.session import shuffle_width
-from comptoir.sources import files
-from comptoir.sources.scratch import materialize, new_folder
+from comptoir.sources.workers import TRANSFER_LIMIT, setting, ship_package, stored
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | list]
@@ -35,11 +25,7 @@ BATCH_BYTES = 2**20
 SUM_SLICES = 512
 # Groups are a few megabytes each, too little for a task and an output file of their own.
 GROUPS_PER_TASK = 8
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# The JVM holds each batch that it sends to Python several times over, outside its heap.
-TRANSFER_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
-_shipped_to: WeakSet[SparkContext] = WeakSet()
 _resident: dict = {}
 
 
@@ -59,51 +45,12 @@ def _release_resident() -> None:
     _resident.clear()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on executors on which it is not installed."""
-    if spark.sparkContext in _shipped_to:
-        return
-    root, content = Path(comptoir.__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for source in root.rglob("*.py"):
-            archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
-    # Executors that start later need the archive too, so it must outlive any scratch scope.
-    path = f"{Context().run(new_folder, spark, 'code')}/comptoir-{uuid.uuid4().hex}.zip"
-    files.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(files.qualified(spark, path))
-    _shipped_to.add(spark.sparkContext)
-
-
 def id_and_text(docs: DataFrame, *others: Column) -> DataFrame:
     """The ``doc_id`` and ``text`` of documents. The text is valid UTF-8 and never null."""
     text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *others)
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """A session setting for the jobs of a ``with`` block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
-@contextmanager
-def lean_jobs(spark: SparkSession) -> Iterator[None]:
-    """The jobs of a ``with`` block send Python small batches and leave no shuffle files."""
-    with setting(spark, SHUFFLE_CLEANUP, "true"), setting(spark, *TRANSFER_LIMIT):
-        yield
-
-
-def stored(rows: DataFrame) -> DataFrame:
-    """Write a step to shared scratch space, and free its shuffle files as soon as it is there."""
-    with lean_jobs(rows.sparkSession):
-        return materialize(rows)
-
-
 def stored_compactly(rows: DataFrame) -> DataFrame:
     """:func:`stored` for a step that keeps few of its rows, so that no task leaves a tiny file."""
     return stored(rows.hint("rebalance"))

@@ -29,17 +29,10 @@ from pyspark.sql import functions as F
 
 from comptoir.llm import stream_vbyte
 from comptoir.llm.arrays import Ragged, offsets_of
-from comptoir.llm.tasks import (
-    Batches,
-    Columns,
-    id_and_text,
-    lean_jobs,
-    map_partitions,
-    setting,
-    stored,
-)
+from comptoir.llm.tasks import Batches, Columns, id_and_text, map_partitions
 from comptoir.llm.tokenizing import ENCODING_TASK, encoder_for, share_tokenizer
 from comptoir.sources import files, scratch
+from comptoir.sources.workers import lean_jobs, setting, stored
 
 MAGIC = b"SVB1"
 # Magic, ids before the block, documents, data bytes, CRC-32 of the rest of the block.

@@ -18,13 +18,14 @@ from comptoir.llm.near_duplicates import near_duplicate_classes
 from comptoir.llm.quality import judge_quality
 from comptoir.llm.queries import BYTE_BPE
 from comptoir.llm.tables import read_benchmark, read_table, version_of
-from comptoir.llm.tasks import lean_jobs, stored_compactly
+from comptoir.llm.tasks import stored_compactly
 from comptoir.llm.tokenizing import tokenizer_file
 from comptoir.llm.words import WORD
 from comptoir.operators.columns import computed_once
 from comptoir.operators.presence import split_by_presence
 from comptoir.sources import files
 from comptoir.sources.scratch import new_folder, scope
+from comptoir.sources.workers import lean_jobs
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
