@@ -106,6 +106,11 @@ class SalesAfterStockout(OrderedJob):
     def matters(self) -> Column:
         return F.col("quantite").isNotNull() | (F.col("niveau_stock") == 0)
 
+    def needed(self, events: DataFrame) -> DataFrame:
+        empty = events.where(F.col("due") & (F.col("niveau_stock") == 0))
+        watched, _ = split_by_presence(events, empty, ["window", *SHELF])
+        return watched
+
     def write_results(self, events: DataFrame, version: int) -> None:
         time, sign = F.col("event_time"), F.col("sign")
         ends = F.array(
@@ -115,7 +120,7 @@ class SalesAfterStockout(OrderedJob):
         event = ("event_id", *SHELF, "event_time")
         empty = events.where(F.col("due") & (F.col("niveau_stock") == 0))
         probes = empty.select(*event, F.inline(ends))
-        lines, _ = split_by_presence(having(events, "quantite"), empty, SHELF)
+        lines = having(events, "quantite")
         sold = lines.groupBy(*event).agg(F.sum("quantite").alias("quantite")).withColumn("at", time)
         # A sale has no sign, so it sorts before the probes of the same instant.
         running = look_back(

@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from comptoir.functions.times import duration_text, from_instant, interval
+from comptoir.functions.times import from_instant, interval
 from comptoir.operators.combine import union_all
 from comptoir.sources import files, scratch
 from comptoir.sources.outputs import VersionedTable
-from comptoir.streaming.job import FINAL_VERSION, StreamJob, watermarked
+from comptoir.streaming.bundles import bundles_by_window, unbundled
+from comptoir.streaming.job import FINAL_VERSION, StreamJob
 
 
 class WindowedJob(StreamJob):
@@ -65,7 +66,7 @@ class WindowedJob(StreamJob):
 class OrderedJob(WindowedJob):
     """A job that sets each event beside those from ``LOOK_BACK`` before to ``LOOK_AHEAD`` after.
 
-    Each window is one ``STEP`` of events with that much around it. An event is a key of its own in
+    Each window is one ``STEP`` of events with that much around it. A bundle of events is a key of
     the state, so it is written once for each of its windows, however long it has to wait.
     """
 
@@ -80,20 +81,29 @@ class OrderedJob(WindowedJob):
         """Whether an event has to be kept. The others only move their feed's watermark on."""
         return F.lit(True)
 
+    def needed(self, events: DataFrame) -> DataFrame:
+        """Of the events of each closed ``window``, at least those on which its results depend."""
+        return events
+
     @abstractmethod
     def write_results(self, events: DataFrame, version: int) -> None:
         """Commit the results of the distinct events that are ``due``; the rest is context."""
 
     def windows(self, *streams: DataFrame) -> DataFrame:
-        events = union_all(watermarked(feed, "event_time") for feed in self.events(*streams))
-        # A filter that does not name the event time would be moved below the watermark.
-        kept = events.where(F.when(self.matters(), F.col("instant")).isNotNull())
+        feeds = self.events(*streams)
+        columns = union_all(feeds).columns
+
+        def marked(feed: DataFrame) -> DataFrame:
+            absent = {name: F.lit(None) for name in columns if name not in feed.columns}
+            marks = {"_time": F.col("event_time"), "_kept": self.matters()}
+            return feed.withColumns(absent).withColumns(marks).drop(*absent)
+
         length = self.LOOK_BACK + self.STEP + self.LOOK_AHEAD
-        window = F.window("instant", duration_text(length), duration_text(self.STEP))
-        return kept.groupBy(window, *kept.drop("instant").columns).count()
+        return bundles_by_window([marked(feed) for feed in feeds], length, self.STEP)
 
     def write_closed(self, windows: DataFrame, version: int) -> None:
         time, first = F.col("event_time"), from_instant("window.start") + interval(self.LOOK_BACK)
-        due = F.bool_or((time >= first) & (time < first + interval(self.STEP))).alias("due")
-        events = windows.groupBy(windows.drop("window", "count").columns).agg(due)
-        self.write_results(scratch.materialize(events), version)
+        due = (time >= first) & (time < first + interval(self.STEP))
+        needed = self.needed(unbundled(windows).withColumn("due", due))
+        events = needed.groupBy(windows.drop("window", "count").columns)
+        self.write_results(scratch.materialize(events.agg(F.bool_or("due").alias("due"))), version)

@@ -21,7 +21,7 @@ from comptoir.streaming.end_to_end import run_chain
 from comptoir.streaming.ingest import WIDER_LIMITS, Ingest, Route, sale_route, sensor_routes
 from comptoir.streaming.job import STATE_SETTINGS, StreamJob
 from comptoir.streaming.ledger import UnbalancedLedger, consolidate
-from tests.builders import Feed, at, frame, reading, sale, write_tables
+from tests.builders import Feed, at, frame, line, reading, sale, write_tables
 from tests.compare import assert_matches_sql, rows_of, settings
 from tests.rough_tables import rough_tables
 
@@ -284,6 +284,17 @@ def test_sales_that_wait_for_a_silent_stock_feed_are_not_written_again(spark, tm
     assert rows_of(found, "reading_id", "sales") == [(1, 100)]
 
 
+def test_the_lines_that_follow_a_stockout_share_few_rows_of_state(spark, tmp_path):
+    stock, sales = Feed(spark, tmp_path, "releve_stock"), Feed(spark, tmp_path, "vente")
+    job = alerts.SalesAfterStockout(spark, str(tmp_path / "job"))
+    basket = [line(n) | {"quantite": 2} for n in range(100)]
+    stock.add(reading(1, at(1), 0), reading(1, at(1), 0), reading(2, at(3), 0))
+    sales.add(*(sale(n, at(2), details=basket) for n in range(40)))
+    assert state_rows_written(job.start(stock.stream, sales.stream)) < 100
+    job.finish()
+    assert rows_of(job.read(), "reading_id", "sales", "units") == [(1, 40, 80), (2, 0, 0)]
+
+
 def test_an_interrupted_replay_of_the_quarantine_lands_nothing_twice(spark, tmp_path, monkeypatch):
     sales = [
         sale(1), sale(2, mode_paiement="CHEQUE"), sale(3, mode_paiement="CHEQUE", client_id=None)
