@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.domain.events import having, sale_lines
-from comptoir.functions.times import duration_text, from_instant
+from comptoir.functions.times import from_instant
 from comptoir.operators.ranking import top_per_key
 from comptoir.sources.scratch import new_folder
 from comptoir.sources.tables import read_table
-from comptoir.streaming.job import on_time, watermarked
+from comptoir.streaming.bundles import bundles_by_window, unbundled
+from comptoir.streaming.job import on_time
 from comptoir.streaming.windowed_job import WindowedJob
 
 WINDOW = timedelta(hours=24)
@@ -24,15 +25,15 @@ class TrendingProducts(WindowedJob):
     RESULT_SCHEMA = "window_start timestamp_ntz, rank_no int, produit_id bigint, units bigint"
 
     def windows(self, sales: DataFrame) -> DataFrame:
-        timely = watermarked(sales.where(on_time("date_achat")), "date_achat")
-        lines = having(sale_lines(timely, "produit_id", "quantite"), "produit_id")
-        window = F.window("instant", duration_text(WINDOW), duration_text(REFRESH))
-        sold = lines.where(F.col("quantite") > 0).groupBy(window, "produit_id")
-        return sold.agg(F.sum("quantite").alias("sum"))
+        lines = sale_lines(sales.where(on_time("date_achat")), "produit_id", "quantite")
+        sold = having(lines, "produit_id").where(F.col("quantite") > 0)
+        events = sold.selectExpr("produit_id", "quantite", "date_achat AS _time", "true AS _kept")
+        return bundles_by_window([events], WINDOW, REFRESH)
 
     def write_closed(self, windows: DataFrame, version: int) -> None:
         start = from_instant("window.start").alias("window_start")
-        units = windows.select(start, "produit_id", F.col("sum").alias("units"))
+        sold = unbundled(windows).groupBy(start, "produit_id")
+        units = sold.agg(F.sum(F.col("quantite") * F.col("count")).alias("units"))
         order = [F.desc("units"), "produit_id"]
         self.table.commit(top_per_key(units, ["window_start"], order, RANKED_PRODUCTS), version)
 

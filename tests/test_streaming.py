@@ -295,6 +295,15 @@ def test_the_lines_that_follow_a_stockout_share_few_rows_of_state(spark, tmp_pat
     assert rows_of(job.read(), "reading_id", "sales", "units") == [(1, 40, 80), (2, 0, 0)]
 
 
+def test_trending_products_share_few_rows_of_state_and_equal_lines_all_count(spark, tmp_path):
+    feed, job = Feed(spark, tmp_path, "vente"), trending.TrendingProducts(spark, f"{tmp_path}/job")
+    basket = [line(n) | {"quantite": 1} for n in [7] * 1_000 + list(range(1_000))]
+    assert state_rows_written(job.start(feed.add(sale(1, at(2), details=basket)))) < 100
+    job.finish()
+    best = job.read().where("rank_no <= 2")
+    assert rows_of(best, "rank_no", "produit_id", "units") == [(1, 7, 1_001)] * 4 + [(2, 0, 1)] * 4
+
+
 def test_an_interrupted_replay_of_the_quarantine_lands_nothing_twice(spark, tmp_path, monkeypatch):
     sales = [
         sale(1), sale(2, mode_paiement="CHEQUE"), sale(3, mode_paiement="CHEQUE", client_id=None)
