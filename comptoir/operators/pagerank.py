@@ -12,21 +12,31 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.operators.combine import union_all
 from comptoir.operators.pairs import both_directions
 from comptoir.operators.skew import lookup
-from comptoir.sources.scratch import cached, materialize_measured
+from comptoir.sources.scratch import cached, materialize, materialize_measured
 
 NEIGHBOURS_PER_ROW = 4096
+EDGES_PER_TASK = 2**23
 MAX_STEPS = 200
 
 
 def _adjacency(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Neighbour lists. That of a hub is spread over as many ``parts`` as its degree calls for."""
-    parts = nodes.select(F.col("node").alias("a"), "parts")
-    part = F.pmod(F.xxhash64("b"), F.col("parts")).alias("part")
-    lists = lookup(edges, parts, "a", spread_by="b").groupBy(F.col("a").alias("node"), part)
-    return lists.agg(F.collect_list(F.struct("b", "weight")).alias("links"))
+    """Neighbour lists. That of a hub is spread over as many ``parts`` as its degree calls for.
+
+    In every step each partition sends one sum for each node that it reaches. Partitions are
+    therefore few and large: many small ones would shuffle nearly a row for every edge.
+    """
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    size = nodes.agg(F.sum("neighbours")).first()[0] or 1
+    tasks = -(-size // (EDGES_PER_TASK * cores)) * cores
+    hubs = materialize(nodes.where("parts > 1").select(F.col("node").alias("a"), "parts"))
+    part = F.pmod(F.xxhash64("b"), F.coalesce("parts", F.lit(1))).alias("part")
+    link = F.struct("b", "weight").alias("link")
+    links = lookup(edges, hubs, "a", spread_by="b").select(F.col("a").alias("node"), part, link)
+    lists = links.repartition(tasks, "node", "part").groupBy("node", "part")
+    gathered = lists.agg(F.collect_list("link").alias("links"))
+    return gathered.selectExpr("node", "part", "links.b AS targets", "links.weight AS weights")
 
 
 def _multiplier(adjacency: DataFrame, columns: list[str], damping: float) -> Callable:
@@ -34,9 +44,8 @@ def _multiplier(adjacency: DataFrame, columns: list[str], damping: float) -> Cal
     scaled = F.col("residual") / F.col("strength")
     part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     sending = ("node", part.alias("part"), scaled.alias("scaled"))
-    receiving = (F.col("b").alias("node"), (F.col("weight") * F.col("scaled")).alias("inflow"))
-    gathering = [F.max(name).alias(name) for name in columns if name != "node"]
-    gathering.append((F.max("residual") - damping * F.sum("inflow")).alias("product"))
+    inflow = F.sum(F.col("weights")[F.col("place")] * F.col("scaled")).alias("inflow")
+    product = (F.col("residual") - damping * F.col("inflow")).alias("product")
     sums = {
         "energy": F.sum(scaled * F.col("residual")),
         "curvature": F.sum(scaled * F.col("product")),
@@ -44,10 +53,10 @@ def _multiplier(adjacency: DataFrame, columns: list[str], damping: float) -> Cal
     }
 
     def multiply(state: DataFrame) -> tuple[DataFrame, dict]:
-        sent = state.select(*sending).join(adjacency, ["node", "part"])
-        received = sent.select("scaled", F.inline("links")).select(*receiving)
-        gathered = union_all([state, received]).groupBy("node").agg(*gathering)
-        return materialize_measured(gathered, **sums)
+        sent = adjacency.join(state.select(*sending).hint("shuffle_hash"), ["node", "part"])
+        links = sent.select("scaled", "weights", F.posexplode("targets").alias("place", "node"))
+        received = links.groupBy("node").agg(inflow).hint("shuffle_hash")
+        return materialize_measured(state.join(received, "node").select(*columns, product), **sums)
 
     return multiply
 
@@ -79,6 +88,8 @@ def pagerank(pairs: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
         }
     )
     with cached(_adjacency(edges, nodes)) as adjacency:
+        # Spark knows how a cache is partitioned only once it is filled.
+        adjacency.count()
         multiply = _multiplier(adjacency, state.columns, damping)
         energy, stride = float("inf"), 1.0
         for _ in range(MAX_STEPS):

@@ -11,7 +11,7 @@ from comptoir.operators.itemsets import frequent_sets
 from comptoir.operators.pairs import pair_counts
 from comptoir.plans.products import product_centrality
 from comptoir.sources.tables import from_rows, read_table
-from tests.compare import rows_of
+from tests.compare import rows_of, settings
 
 BASKETS = "basket_id bigint, items array<bigint>"
 
@@ -94,6 +94,25 @@ def test_pagerank_of_a_split_hub_and_bipartite_parts(spark, monkeypatch):
     assert_solves_pagerank(pagerank.pagerank(edges), weights)
 
 
+def test_pagerank_sums_in_few_partitions_however_wide_the_shuffles_are(spark, monkeypatch):
+    cached, widths = pagerank.cached, []
+
+    def measure_and_cache(lists):
+        widths.append(lists.rdd.getNumPartitions())
+        return cached(lists)
+
+    monkeypatch.setattr(pagerank, "cached", measure_and_cache)
+    cores, weights = spark.sparkContext.defaultParallelism, {(1, 2): 3, (2, 3): 1}
+    edges = from_rows(spark, [(*e, w) for e, w in weights.items()], "a long, b long, weight long")
+    wide = {
+        "spark.sql.shuffle.partitions": str(3 * cores),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, wide):
+        assert_solves_pagerank(pagerank.pagerank(edges), weights)
+    assert widths == [cores]
+
+
 def test_product_centrality_solves_its_equations(spark, rough_dir):
     baskets = (
         {line.produit_id for line in sale.details or [] if line} - {None}
