@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import string
 from itertools import chain
 from pathlib import Path
@@ -36,6 +37,13 @@ _WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
+# Text of ASCII and these letters is already in NFC, and each character has a lower case of its own.
+_LATIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_NOT_LATIN = rf"[^\t\n\r -~{_LATIN_LETTERS}]"
+# ``_WORD_SPLIT`` for such text, with a null character between words.
+_LATIN_SPLIT = re.compile(
+    rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LATIN_LETTERS}]+|[0-9\0]|[^\s{_LATIN_LETTERS}0-9\0]+"
+)
 # The bytes with which white space begins in UTF-8, and the control characters.
 _SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 _SEPARATOR = " ~"
@@ -75,6 +83,16 @@ def encodes_words_apart(config: dict) -> bool:
     )
 
 
+def _splits_lower_case_words(config: dict) -> bool:
+    """Whether a wordwise tokenizer only lowers, splits by ``_WORD_SPLIT`` and spells in bytes."""
+    steps = steps_of(config["pre_tokenizer"])
+    return (
+        {"type": "Lowercase"} in steps_of(config["normalizer"])
+        and [step["type"] for step in steps] == ["Split", "ByteLevel"]
+        and not steps[1]["use_regex"]
+    )
+
+
 class WordMemory:
     """The packed ids of the first short words that were met, without a Python object per word."""
 
@@ -123,11 +141,21 @@ class Encoder:
         self._ends_word = np.zeros(256, bool)
         self._ends_word[list(set(string.punctuation.encode()).difference(b"'", *added))] = True
 
+        self._spelling = None
+        if self._wordwise and _splits_lower_case_words(config):
+            letters = re.findall(f"[{_LATIN_LETTERS}]", bytes(range(256)).decode("latin-1"))
+            spell = self.tokenizer.pre_tokenizer.pre_tokenize_str
+            self._spelling = [spell(c)[0][0] if c in letters else c for c in map(chr, range(256))]
+            self._not_latin = "|".join([_NOT_LATIN, *(re.escape(a.decode()) for a in added)])
+
     def encode_plainly(self, texts: list[str]) -> Ragged:
         """The ids of each text, straight from the library."""
         rows = [
             row.ids for row in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ]
+        return self._packed(rows)
+
+    def _packed(self, rows: list[list[int]]) -> Ragged:
         offsets = offsets_of(np.fromiter(map(len, rows), np.int64, len(rows)))
         return Ragged(np.fromiter(chain.from_iterable(rows), self.dtype, offsets[-1]), offsets)
 
@@ -146,18 +174,36 @@ class Encoder:
         ends = np.flatnonzero(separators) - np.arange(len(words))
         return Ragged(ids[~separators], np.append(0, ends))
 
+    def _encode_latin(self, words: list[str]) -> Ragged:
+        """Hand words straight to the library's model, sparing the costly tracking of offsets."""
+        pieces = " ".join(_LATIN_SPLIT.findall("\0".join(words).lower()))
+        spelt, tokenize = pieces.translate(self._spelling), self.tokenizer.model.tokenize
+        rows = [
+            [token.id for piece in word.split() for token in tokenize(piece)]
+            for word in spelt.split("\0")
+        ]
+        return self._packed(rows)
+
     def _encode_new(self, words: pa.Array) -> pa.Array:
         """The packed ids of one word or more, from the library."""
         content = Ragged.from_bytes(words)
         spaced = self.word_starts(content.values)[content.offsets[:-1]] & (content.lengths > 1)
+        other = np.ones(len(words), bool)
+        if self._spelling:
+            other = np.asarray(pc.match_substring_regex(words.view(pa.string()), self._not_latin))
+        ways = (
+            (~other, self._encode_latin),
+            (other & spaced, self._encode_spaced),
+            (other & ~spaced, self.encode_plainly),
+        )
         encoded = []
-        for chosen, encode in (~spaced, self.encode_plainly), (spaced, self._encode_spaced):
+        for chosen, encode in ways:
             alike = words.filter(chosen).view(pa.string())
             for start in range(0, len(alike), WORDS_PER_CALL):
                 call = alike.slice(start, WORDS_PER_CALL).to_numpy(zero_copy_only=False)
                 encoded.append(encode(call.tolist()).to_bytes())
-        places = np.where(spaced, np.cumsum(spaced) + np.sum(~spaced), np.cumsum(~spaced)) - 1
-        return pa.concat_arrays(encoded).take(places)
+        sources = np.concatenate([np.flatnonzero(chosen) for chosen, _ in ways])
+        return pa.concat_arrays(encoded).take(np.argsort(sources, kind="stable"))
 
     def _encode_distinct(self, distinct: pa.Array) -> Ragged:
         ids = self._remembered.recall(distinct)

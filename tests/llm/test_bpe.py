@@ -49,6 +49,17 @@ def test_encoding_word_by_word_equals_the_library(encoders, name, texts):
     assert [row.tolist() for row in ids] == [library_ids(encoder.tokenizer, text) for text in texts]
 
 
+def test_latin_words_reach_the_model_directly_and_get_the_librarys_ids(encoders, monkeypatch):
+    encoder, rng = encoders[WORD_BPE], random.Random(6)
+    # Made-up jumbles of every ASCII sign and Latin-1 letter.
+    codes = [9, 10, 13, *range(32, 127), *range(192, 215), *range(216, 247), *range(248, 256)]
+    parts = [*map(chr, codes), *" " * 30, "'s", "'T", "'re", "'VE", "'m", "'ll", "'d", "the"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(200))) for _ in range(2_000)]
+    monkeypatch.setattr(encoder, "encode_plainly", lambda _: pytest.fail("took the slow way"))
+    ids = encoder.encode(Ragged.from_bytes(pa.array(texts)))
+    assert [row.tolist() for row in ids] == [library_ids(encoder.tokenizer, text) for text in texts]
+
+
 def test_only_short_words_are_remembered_and_only_while_there_is_room():
     memory, words = WordMemory(capacity=3), pa.array([b"a", b"x" * 33, b"a\0", b"b", b"c"])
     assert memory.recall(words).null_count == 5
